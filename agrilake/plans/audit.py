@@ -1,0 +1,17 @@
+"""The audit columns that warehouse loads add to their rows."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from agrilake.functions.structs import named
+
+SYNC_INTERVAL_MIN = 60
+AUDIT_COLUMNS = "warehouse_load_time timestamp, load_mode string, sync_interval_min int"
+
+
+def with_load_audit(
+    rows: DataFrame, as_of: datetime, load_mode: str = "incremental", sync_interval_min: int = SYNC_INTERVAL_MIN
+) -> DataFrame:
+    """Say on every row when and how it was loaded, and how often loads run."""
+    return rows.select("*", *named(warehouse_load_time=as_of, load_mode=load_mode, sync_interval_min=sync_interval_min))

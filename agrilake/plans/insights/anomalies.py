@@ -1,0 +1,67 @@
+"""Flagging readings that are far from their own sensor's normal behaviour.
+
+Normal is described by the median and the spread between the quartiles, which the faults being looked for cannot
+drag along as they would a mean. A reading's score is its distance from the median in robust standard deviations.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from agrilake.functions.arrays import names_where
+from agrilake.functions.structs import named, record
+from agrilake.operators.joins import lookup
+from agrilake.plans.migration.register import MEASURES
+
+SCORE_LIMIT = 3.5
+MIN_READINGS = 8
+# The least spread credited to a sensor. It keeps ordinary irrigation, the daily swing of temperature and slow
+# discharge from looking abnormal on a sensor that has been steady.
+MIN_SPREAD = {"soil_moisture": 8.0, "temp_c": 3.0, "battery_v": 0.1}
+
+_QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+_GRID_STEPS_PER_SPREAD = 20
+_GRID_LIMIT = 2000
+
+
+def _own_baseline(measure: str) -> Column:
+    """Aggregate: the median and spread of a measure, null from too few values.
+
+    Values are put on a grid of a few thousand points, which bounds the histogram behind the exact quartiles.
+    """
+    step = MIN_SPREAD[measure] / _GRID_STEPS_PER_SPREAD
+    on_grid = F.greatest(F.least(F.rint(F.col(measure) / step), F.lit(_GRID_LIMIT)), F.lit(-_GRID_LIMIT))
+    quartiles = F.percentile(F.when(F.col(measure).isNotNull(), on_grid.cast("int")), [0.25, 0.5, 0.75])
+    spread = (quartiles[2] - quartiles[0]) * step / _QUARTILE_RANGE_IN_DEVIATIONS
+    baseline = record(center=quartiles[1] * step, spread=F.greatest(spread, F.lit(MIN_SPREAD[measure])))
+    return F.when(F.count(measure) >= MIN_READINGS, baseline).alias(f"{measure}_baseline")
+
+
+def _pooled_baseline(measure: str) -> Column:
+    """Aggregate over sensors' baselines: their mean centre, and a spread that includes how much they differ."""
+    own = F.col(f"{measure}_baseline")
+    spread = F.sqrt(F.avg(own["spread"] ** 2) + F.var_pop(own["center"]))
+    return record(center=F.round(F.avg(own["center"]), 6), spread=F.round(spread, 6)).alias(f"{measure}_pooled")
+
+
+def learn_baselines(readings: DataFrame) -> DataFrame:
+    """One row per sensor with a `<measure>_baseline` each. A sensor with few readings borrows that of its model."""
+    own = readings.groupBy("sensor_id", "model").agg(*map(_own_baseline, MEASURES))
+    pooled = own.groupBy("model").agg(*map(_pooled_baseline, MEASURES))
+    chosen = [F.coalesce(f"{name}_baseline", f"{name}_pooled").alias(f"{name}_baseline") for name in MEASURES]
+    return lookup(own, pooled, ["model"]).select("sensor_id", *chosen)
+
+
+def flag_anomalies(readings: DataFrame, baselines: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame:
+    """Add each reading's highest score, the measures that exceed the limit, and `anomaly_detected`."""
+    scores = {
+        name: F.abs(F.col(name) - F.col(f"{name}_baseline.center")) / F.col(f"{name}_baseline.spread") for name in MEASURES
+    }
+    highest = F.greatest(*scores.values())
+    return lookup(readings, baselines, ["sensor_id"], "left").select(
+        *readings.columns,
+        *named(
+            anomaly_score=highest,
+            anomalous_measures=names_where({name: score > score_limit for name, score in scores.items()}),
+            anomaly_detected=F.coalesce(highest > score_limit, F.lit(False)),
+        ),
+    )

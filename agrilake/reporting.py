@@ -1,0 +1,11 @@
+"""Counts that jobs report about their runs."""
+
+import logging
+
+log = logging.getLogger("agrilake")
+
+
+def report(job: str, **figures) -> dict:
+    """Log what a job did and hand the same figures to its caller."""
+    log.info("%s: %s", job, figures)
+    return figures

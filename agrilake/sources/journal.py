@@ -1,0 +1,20 @@
+"""Counting an input once, although later loads may deliver it again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from agrilake.operators.joins import not_matching
+from agrilake.sources.tables import Table
+
+
+def first_deliveries(journal: Table, rows: DataFrame, load_id: str) -> DataFrame:
+    """The rows, unique by the journal's key, that no other load has delivered; they are noted under `load_id`.
+
+    The journal is a table of that key, what its partitioning needs and `load_id`. A load that is repeated under
+    the same id gets the same rows again, so pass that id on to `Table.merge`.
+    """
+    if journal.folder.exists():
+        others = journal.read(journal.partitions_of(rows)).where(F.col("load_id") != load_id)
+        rows = not_matching(rows, others, journal.spec.keys)
+    journal.append(rows.withColumn("load_id", F.lit(load_id)))
+    return rows
