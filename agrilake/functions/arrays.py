@@ -38,4 +38,5 @@ def exact_mean(values: Column) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """The list of the names whose condition is true, in the given order."""
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
+    # `array_compact` over nulls would be shorter, but takes the whole projection out of generated code.
+    return F.array_remove(F.array(*[F.when(condition, name).otherwise("") for name, condition in conditions.items()]), "")
