@@ -9,6 +9,7 @@ from agrilake.session import configure
 
 # Spark's default would cut instants to milliseconds and write them in the session's zone.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+JSON_WITH_NULLS = {**JSON_OPTIONS, "ignoreNullFields": "false"}
 
 # RFC 4180 quoting. The fixed line separator keeps carriage returns inside values from being normalised.
 CSV_OPTIONS = {
@@ -24,9 +25,14 @@ ROWS_PER_JSON_ARRAY = 25_000
 ROWS_PER_CSV_FILE = 500_000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `<data_dir>/<name>.parquet`, in a session set up for the jobs."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    """An input table, in a session set up for the jobs."""
+    return configure(spark).read.parquet(table_path(data_dir, name))
 
 
 def arriving_files(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named, record
 from agrilake.functions.times import MICROS_PER_SECOND
-from agrilake.sources.files import JSON_OPTIONS
+from agrilake.sources.files import JSON_WITH_NULLS
 from agrilake.sources.tables import TableSpec, by_hash
 
 DEFAULT_TTL_SECONDS = 3600
@@ -23,7 +23,7 @@ def snapshot_table(name: str, more_columns: str | None = None) -> TableSpec:
 
 def json_body(value: Column) -> Column:
     """A struct as JSON, with its null fields written out."""
-    return F.to_json(value, {**JSON_OPTIONS, "ignoreNullFields": "false"})
+    return F.to_json(value, JSON_WITH_NULLS)
 
 
 def entries(
