@@ -1,5 +1,8 @@
 """Aggregates over the lists inside a row; they need no shuffle."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,4 +42,10 @@ def exact_mean(values: Column) -> Column:
 def names_where(conditions: dict[str, Column]) -> Column:
     """The list of the names whose condition is true, in the given order."""
     # `array_compact` over nulls would be shorter, but takes the whole projection out of generated code.
-    return F.array_remove(F.array(*[F.when(condition, name).otherwise("") for name, condition in conditions.items()]), "")
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names), "")
+
+
+def constant_numbers(numbers: Sequence[int]) -> Column:
+    """A constant list of whole numbers. It is handed over as one text, where `lit` makes a JVM call per element."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")

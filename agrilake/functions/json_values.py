@@ -26,15 +26,19 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def first_given(document: Column, *paths: str) -> Column:
-    """The first of several alternative keys that is present and not null."""
-    values = [field(document, path) for path in paths]
-    return F.coalesce(*[F.when(~F.is_variant_null(value), value) for value in values])
+def first_given(document: Column, *names: str) -> Column:
+    """The first of several alternative fields of a struct of JSON values that is present and not null."""
+    return F.coalesce(*[F.when(~F.is_variant_null(document[name]), document[name]) for name in names])
+
+
+def is_string(value: Column) -> Column:
+    """Whether the value is a JSON string."""
+    return _type_name(value) == "STRING"
 
 
 def as_string(value: Column) -> Column:
     """The value if it is a JSON string."""
-    return F.when(_type_name(value) == "STRING", value.try_cast("string"))
+    return F.when(is_string(value), value.try_cast("string"))
 
 
 def as_number(value: Column) -> Column:
@@ -44,8 +48,8 @@ def as_number(value: Column) -> Column:
 
 def as_numeric(value: Column) -> Column:
     """The value as a double if it is a JSON number or decimal text."""
-    from_text = F.when(as_string(value).rlike(DECIMAL_TEXT), finite(value.try_cast("double")))
-    return F.coalesce(as_number(value), from_text)
+    is_numeric = _type_name(value).isin(*_NUMBER_TYPES) | value.try_cast("string").rlike(DECIMAL_TEXT)
+    return F.when(is_numeric, finite(value.try_cast("double")))
 
 
 def as_whole(value: Column) -> Column:

@@ -12,8 +12,11 @@ def nan_to_null(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """Null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
+    """Null in place of NaN and the infinities.
+
+    The remainder turns an infinity into NaN and keeps every other number, so a costly value is computed once.
+    """
+    return nan_to_null(value % float("inf"))
 
 
 def or_zero(value: Column | str) -> Column:

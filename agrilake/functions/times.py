@@ -3,7 +3,7 @@
 Nothing here depends on the session's time zone, and unparsable text gives null instead of an error.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,21 +56,29 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def _utc_clock_text(instant: Column) -> Column:
-    """`YYYY-MM-DDTHH:MM:SS` in UTC, with a fraction only where the instant has one."""
-    clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
+def _iso_text(epoch_micros: Column) -> Column:
+    """`YYYY-MM-DDTHH:MM:SS[.fraction]Z`, the fraction without trailing zeros. `date_format` uses the session's zone."""
+    clock = F.timestamp_add("MICROSECOND", epoch_micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def iso_seconds(instant: Column) -> Column:
-    """The instant as `YYYY-MM-DDTHH:MM:SSZ`."""
-    return F.concat(F.substring_index(_utc_clock_text(instant), ".", 1), F.lit("Z"))
+    """The instant as `YYYY-MM-DDTHH:MM:SSZ`, its fraction cut."""
+    return _iso_text(F.unix_seconds(instant) * MICROS_PER_SECOND)
 
 
 def iso_millis(instant: Column) -> Column:
     """The instant as `YYYY-MM-DDTHH:MM:SS.mmmZ`, finer digits cut."""
-    millis = F.lpad(F.pmod(F.unix_millis(instant), 1000).cast("string"), 3, "0")
-    return F.concat(F.substring_index(_utc_clock_text(instant), ".", 1), F.lit("."), millis, F.lit("Z"))
+    # One extra microsecond has all digits written out; it is taken off the text again.
+    return F.replace(_iso_text(F.unix_millis(instant) * 1000 + 1), F.lit("001Z"), F.lit("Z"))
+
+
+def may_be_since(text: Column, start: datetime) -> Column:
+    """A cheap test that every ISO time text at or after `start` passes, whatever its offset.
+
+    Unlike a comparison of parsed times it reaches the scan, where it skips old row groups.
+    """
+    return text >= (start.astimezone(UTC) - timedelta(days=1)).date().isoformat()
 
 
 def periods(day: Column) -> Column:

@@ -23,6 +23,32 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query positions, positions of their `k` nearest vectors, and squared distances. Ties go to the earlier vector.
+
+    A matrix product shortlists all that could be among the best within its rounding error. The shortlist's distances
+    are then summed term by term, so that they do not depend on how rows are divided among tasks.
+    """
+    norms = (vectors**2).sum(axis=1)
+    axes = vectors.T.copy()
+    weights = np.vstack([-2 * axes, norms])
+    # The k-th least of the minima of some stretches is quick to find, and at least k scores do not exceed it.
+    stretches = np.arange(0, len(vectors), max(1, len(vectors) // (4 * k)))
+    block_rows = max(16, DISTANCES_PER_BLOCK // len(vectors))
+    found = []
+    for start in range(0, len(queries), block_rows):
+        block = queries[start : start + block_rows]
+        scores = np.hstack([block, np.ones((len(block), 1))]) @ weights
+        bound = np.sort(np.minimum.reduceat(scores, stretches, axis=1))[:, :k].max(axis=1)
+        slack = 1e-12 * (norms.max() + (block**2).sum(axis=1))
+        query, vector = np.divmod(np.flatnonzero(scores <= (bound + slack)[:, None]), len(vectors))
+        distance = sum((own[query] - other[vector]) ** 2 for own, other in zip(block.T, axes, strict=True))
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        best = np.lexsort((vector, distance, query))[place < k]
+        found.append((start + query[best], vector[best], distance[best]))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
 def nearest_centers(vector: Column, centers: np.ndarray, count: int = 1) -> Column:
     """The positions of the `count` centres nearest to the vector, the nearest first.
 

@@ -8,24 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrilake.functions import json_values
+from agrilake.functions.structs import record
 from agrilake.operators.reuse import with_columns_once
 
 _JSON_WHITE_SPACE = " \t\r\n"
 _ALIAS_READERS = {"bigint": json_values.as_whole, "double": json_values.as_numeric, "string": json_values.as_string}
 
 
-def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the text as a VARIANT column, which is null unless the text is exactly one well-formed JSON object.
+def with_json_fields(rows: DataFrame, text: Column, paths: Mapping[str, str]) -> DataFrame:
+    """Add the struct `document`, which holds under each name the VARIANT at a dotted path of the JSON text.
 
-    Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the first
-    element of a list, and counts only if the seal written behind it comes out as the second.
+    The struct is null unless the text is exactly one well-formed JSON object. Spark's parser stops after the
+    first value and overlooks what follows. So the text is parsed as the first element of a list, and counts
+    only if the seal written behind it comes out as the second.
     """
     seal = F.xxhash64(text)
     starts_object = F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     pairs = rows.withColumn("_pair", F.when(starts_object, sealed))
-    intact = F.try_variant_get("_pair", "$[1]", "bigint") == seal
-    return with_columns_once(pairs, **{name: F.when(intact, F.try_variant_get("_pair", "$[0]", "variant"))}).drop("_pair")
+    is_intact = F.try_variant_get("_pair", "$[1]", "bigint") == seal
+    values = {name: F.try_variant_get("_pair", f"$[0].{path}", "variant") for name, path in paths.items()}
+    return with_columns_once(pairs, document=F.when(is_intact, record(**values))).drop("_pair")
 
 
 def fill_from_aliases(rows: DataFrame, aliases: Mapping[str, Sequence[str]], source: str = "extra") -> DataFrame:
@@ -35,17 +38,17 @@ def fill_from_aliases(rows: DataFrame, aliases: Mapping[str, Sequence[str]], sou
     type. The added column `used_alias` says whether any value came from there. Complete rows are not parsed.
     """
     types = dict(rows.dtypes)
-    incomplete = reduce(or_, [F.col(name).isNull() for name in aliases])
-    parsed = with_json_object(rows, F.when(incomplete, F.col(source)), "_aliases")
-    document = F.col("_aliases")
-    found = {
-        f"_{name}": F.when(
-            F.col(name).isNull() & document.isNotNull(),
-            _ALIAS_READERS[types[name]](json_values.first_given(document, *keys)),
-        )
+    is_incomplete = reduce(or_, [F.col(name).isNull() for name in aliases])
+    paths = {key: key for keys in aliases.values() for key in keys}
+    parsed = with_json_fields(rows, F.when(is_incomplete, F.col(source)), paths)
+
+    given = {
+        f"_given_{name}": F.when(F.col(name).isNull(), json_values.first_given(F.col("document"), *keys))
         for name, keys in aliases.items()
     }
-    filled = {name: F.coalesce(name, f"_{name}") for name in aliases}
-    used_alias = reduce(or_, [F.col(name).isNotNull() for name in found])
-    resolved = with_columns_once(parsed, **found).withColumns({**filled, "used_alias": used_alias})
-    return resolved.drop(source, "_aliases", *found)
+    typed = {f"_typed_{name}": _ALIAS_READERS[types[name]](F.col(f"_given_{name}")) for name in aliases}
+    resolved = with_columns_once(parsed.withColumns(given), **typed)
+
+    filled = {name: F.coalesce(name, f"_typed_{name}") for name in aliases}
+    used_alias = reduce(or_, [F.col(name).isNotNull() for name in typed])
+    return resolved.withColumns({**filled, "used_alias": used_alias}).drop(source, "document", *given, *typed)

@@ -1,24 +1,23 @@
-"""Equi-joins that tolerate a hot key."""
+"""Equi-joins that tolerate a hot key. In all of them null equals null."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_join_key"
-
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts to a dimension of any size on equal `keys`, where null equals null.
+    """Join facts, in which a key may be hot, to a dimension of any size.
 
     There is no broadcast hint: Spark broadcasts the dimension only if its size is under the threshold.
     Beyond that, adaptive execution splits a hot key over many tasks, but only if both sides come straight
-    from a shuffle, and a dimension that was just grouped by the key would reuse that partitioning instead.
-    Joining on the keys packed into a struct gives each side a shuffle of its own, and makes a later grouping
-    by the same keys aggregate inside the split tasks first.
+    from a shuffle, and with `=` a dimension that was just grouped by the key would keep that partitioning.
+    The null-safe comparison gives each side a shuffle of its own, and makes a later grouping by the same
+    keys aggregate inside the split tasks first.
     """
-    packed = F.struct(*keys)
-    return facts.withColumn(_KEY, packed).join(dimension.withColumn(_KEY, packed).drop(*keys), _KEY, how).drop(_KEY)
+    renamed = {key: f"_dimension_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return facts.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,3 +28,8 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`, which must not repeat a key heavily."""
     return lookup(rows, others.select(*keys), keys, "left_anti")
+
+
+def replace_matching(stored: DataFrame, new: DataFrame, gone: DataFrame) -> DataFrame:
+    """The `new` rows, together with the stored rows that differ from every row of `gone` in one of its columns."""
+    return not_matching(stored, gone, gone.columns).unionByName(new.select(*stored.columns))

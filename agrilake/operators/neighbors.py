@@ -13,14 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrilake.functions.arrays import constant_numbers
 from agrilake.functions.structs import named
-from agrilake.functions.vectors import DISTANCES_PER_BLOCK, nearest_centers, to_matrix
+from agrilake.functions.vectors import nearest_centers, nearest_rows, to_matrix
 from agrilake.operators.clustering import improve_centers
 from agrilake.operators.ranking import top_per_key
 from agrilake.operators.reuse import materialize, persisted
 
 MAX_BROADCAST_QUERIES = 10_000
 TILE_ROWS = 50_000
+# Searching a cell of this size takes a few times as long as shuffling the query to it.
+CELL_ROWS = 4_000
 MAX_CELLS = 16_384
 TRAINING_ROWS_PER_CELL = 200
 TRAINING_STEPS = 3
@@ -30,33 +33,12 @@ _MATCHES = "query_id bigint, neighbor_id bigint, distance double"
 
 
 def _best_matches(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
-    """The `k` nearest candidates of each query.
-
-    A matrix product shortlists everything within its rounding error of the k-th best, and the shortlist's
-    distances are then summed term by term, so that the result does not depend on how rows are divided.
-    """
-    query_vectors, vectors = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
-    norms = (vectors**2).sum(axis=1)
-    slack = 1e-12 * (norms.max() + (query_vectors**2).sum(axis=1))
-    weights = np.vstack([-2 * vectors.T, norms])
-    padded = np.hstack([query_vectors, np.ones((len(query_vectors), 1))])
-    last = min(k, len(vectors)) - 1
-    block_rows = max(16, DISTANCES_PER_BLOCK // len(vectors))
-    shortlist = []
-    for start in range(0, len(padded), block_rows):
-        scores = padded[start : start + block_rows] @ weights
-        bound = np.partition(scores, last, axis=1)[:, last] + slack[start : start + block_rows]
-        shortlist.append(np.flatnonzero(scores <= bound[:, None]) + start * len(vectors))
-    query, candidate = np.divmod(np.concatenate(shortlist), len(vectors))
-
-    distance = np.zeros(len(query))
-    for query_axis, axis in zip(query_vectors.T.copy(), vectors.T.copy(), strict=True):
-        distance += (query_axis[query] - axis[candidate]) ** 2
-    neighbor_id = candidates["id"].to_numpy()[candidate]
-    place = np.arange(len(query)) - np.searchsorted(query, query)
-    best = np.lexsort((neighbor_id, distance, query))[place < k]
-    query_id = queries["id"].to_numpy()[query[best]]
-    return pa.table({"query_id": query_id, "neighbor_id": neighbor_id[best], "distance": distance[best]})
+    """The `k` nearest candidates of each query."""
+    by_id = candidates.sort_by("id")
+    query, candidate, distance = nearest_rows(to_matrix(queries["vector"]), to_matrix(by_id["vector"]), k)
+    return pa.table(
+        {"query_id": queries["id"].take(query), "neighbor_id": by_id["id"].take(candidate), "distance": distance}
+    )
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -118,8 +100,8 @@ def _pick(rows: DataFrame, count: int, purpose: str) -> DataFrame:
 
 
 def _train_cells(candidates: DataFrame, row_count: int) -> np.ndarray:
-    """Centres that divide the vectors into cells, about a quarter as many as the root of their number."""
-    cells = min(MAX_CELLS, math.ceil(math.sqrt(row_count) / 4))
+    """Centres that divide the vectors into cells, which grow with the input only until they hold `CELL_ROWS`."""
+    cells = min(MAX_CELLS, math.ceil(max(math.sqrt(row_count) / 4, row_count / CELL_ROWS)))
     seeds = to_matrix(_pick(candidates, cells, "seeds").toArrow()["vector"])
     in_training_set = F.pmod(F.xxhash64("id"), row_count) < cells * TRAINING_ROWS_PER_CELL
     with persisted(candidates.where(in_training_set)) as training_set:
@@ -130,8 +112,10 @@ def _probes_for_recall(candidates: DataFrame, centers: np.ndarray, k: int, recal
     """How many cells a query must search to find this share of its true neighbours, measured on a few queries."""
     trials = _pick(candidates, CALIBRATION_QUERIES, "calibration")
     truth = exact_neighbors(trials, candidates, k).where(F.col("query_id") != F.col("neighbor_id"))
-    search_orders = trials.select("id", nearest_centers(F.col("vector"), centers, len(centers))).toDF("query_id", "cells")
-    found = truth.join(search_orders, "query_id").join(candidates.select("id", "cell").toDF("neighbor_id", "cell"), "neighbor_id")
+    search_order = nearest_centers(F.col("vector"), centers, len(centers))
+    searches = trials.select(*named(query_id=F.col("id"), cells=search_order))
+    homes = candidates.select(F.col("id").alias("neighbor_id"), "cell")
+    found = truth.join(searches, "query_id").join(homes, "neighbor_id")
     needed = found.agg(F.percentile(F.array_position("cells", F.col("cell")), recall)).first()[0]
     return math.ceil(needed or 1)
 
@@ -159,7 +143,7 @@ def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.75, tile
     visits = dict(queries.groupBy("cell").count().collect())
 
     def blocks(rows_per_cell: list[int]) -> Column:
-        return F.from_json(F.lit(str([1 + rows // tile_rows for rows in rows_per_cell])), "array<int>")[F.col("cell")]
+        return constant_numbers([1 + rows // tile_rows for rows in rows_per_cell])[F.col("cell")]
 
     query_blocks = blocks([visits.get(cell, 0) for cell in range(len(centers))])
     matches = _match_in_tiles(queries, candidates, k, query_blocks, blocks([sizes[cell] for cell in sorted(sizes)]))

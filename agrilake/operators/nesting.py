@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.arrays import or_empty
 from agrilake.operators.joins import lookup
-from agrilake.operators.ranking import number_within
+from agrilake.operators.ranking import number_within, with_copy_number
 
 
 def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
@@ -19,15 +19,21 @@ def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str)
 
 
 def nest_in_pages(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, page_size: int) -> DataFrame:
-    """Like `nest`, but a key's sorted list continues over rows numbered `page` 1, 2, ... of bounded size."""
+    """Like `nest`, but a key's sorted list continues over rows numbered `page` 1, 2, ... of bounded size.
+
+    The rows must come straight from files; see `with_copy_number`.
+    """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    numbered = number_within(rows.select(*keys, *fields), keys, fields, "_number")
+    copies = with_copy_number(rows.select(*keys, *fields), "_copy")
+    numbered = number_within(copies, keys, [*fields, "_copy"], "_number")
     paged = numbered.withColumn("page", F.expr(f"(_number - 1) div {page_size} + 1"))
     return nest(paged, [*keys, "page"], fields, name)
 
 
-def embed(parents: DataFrame, parent_key: str, children: DataFrame, child_key: str, fields: Sequence[str], name: str) -> DataFrame:
+def embed(
+    parents: DataFrame, parent_key: str, children: DataFrame, child_key: str, fields: Sequence[str], name: str
+) -> DataFrame:
     """Give each parent the list of its children; it is empty if there are none. Null keys match nothing."""
     keyed = children.where(F.col(child_key).isNotNull()).withColumn(parent_key, F.col(child_key))
     lists = nest(keyed, [parent_key], fields, name)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agrilake.functions.arrays import constant_numbers
 from agrilake.operators.joins import lookup
 from agrilake.operators.reuse import materialize
 
@@ -28,25 +29,29 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn(rank, place).where(F.col(rank) <= n)
 
 
+def with_copy_number(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells equal rows apart, so that a sort can spread a large group of copies over many tasks.
+
+    The rows must come straight from files: only then does a retried task give each row the same number.
+    """
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps in `order`; ties take neighbouring numbers.
 
     The rows are range-sorted and written once, which fixes the ranges even if tasks are retried. A row's number
-    is its place in its range plus the sizes of the ranges before; only those sizes are collected. A tie-breaker
-    lets a large group of equal rows spread over several ranges.
+    is its place in its range plus the sizes of the ranges before; only those sizes are collected.
     """
-    ordered = rows.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
-    placed = materialize(
-        ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "numbering"
-    )
+    place = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(place), "numbering")
     ranges = placed.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()
     shifts = [0] * (max((index for index, _, _ in ranges), default=0) + 1)
     next_number = 1
     for index, size, first_place in sorted(ranges):
         shifts[index] = next_number - first_place
         next_number += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
-    return placed.withColumn(name, F.col("_place") + shift).drop("_range", "_place")
+    return placed.withColumn(name, F.col("_place") + constant_numbers(shifts)[F.col("_range")]).drop(*place)
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -88,7 +88,8 @@ def nearest_points(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     in_reach = lookup(gridded, balls, ["level", *cells]).where(distance <= F.col("reach"))
 
     order = ["distance", "neighbor_id"]
-    per_position = top_per_key(in_reach.select(*axes, "neighbor_id", distance.alias("distance")), axes, order, k, "_rank")
+    measured = in_reach.select(*axes, "neighbor_id", distance.alias("distance"))
+    per_position = top_per_key(measured, axes, order, k, "_rank")
     matches = lookup(points.select("id", *axes), per_position.drop("_rank"), axes)
     others = top_per_key(matches.where(F.col("id") != F.col("neighbor_id")), ["id"], order, k - 1, "_rank")
     return itself.unionByName(others.select("id", (F.col("_rank") + 1).alias("neighbor_rank"), *order))

@@ -13,11 +13,11 @@ from agrilake.functions.weather import day_temperature, rain_category
 from agrilake.operators.nesting import embed
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import persisted
-from agrilake.plans.archive.payloads import DAILY, PAYLOAD_COLUMNS, PAYLOAD_ORDER
+from agrilake.plans.archive.payloads import BAD_ENTRIES, DAILY, PAYLOAD_COLUMNS, PAYLOAD_ORDER
 from agrilake.plans.audit import AUDIT_COLUMNS, with_load_audit
-from agrilake.reporting import report
 from agrilake.sources import schemas, snapshots
-from agrilake.sources.tables import TableSpec, by_hash, by_month
+from agrilake.sources.partitioning import by_hash, by_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 SERIES_TTL_SECONDS = 600
@@ -26,9 +26,13 @@ ENTRY_KEY = ["payload_id", "list_index"]
 DOCUMENT_CONTENT = """
     payload_id bigint, list_index int, city string, obs_date date,
     location struct<city: string, state: string, latitude: double, longitude: double>,
-    metrics struct<temp_max_c: double, temp_min_c: double, temp_avg_c: double, precip_mm: double, precip_category: string>
+    metrics struct<
+        temp_max_c: double, temp_min_c: double, temp_avg_c: double, precip_mm: double, precip_category: string
+    >
+"""
+_DOCUMENT = f"""
+    {DOCUMENT_CONTENT}, team string, metadata struct<{schemas.PAYLOAD_METADATA_FIELDS}>, ingested_at timestamp
 """
-_DOCUMENT = f"{DOCUMENT_CONTENT}, team string, metadata struct<{schemas.PAYLOAD_METADATA_FIELDS}>, ingested_at timestamp"
 _FLAT = f"""
     payload_id bigint, list_index int, obs_date date, city string, state string, latitude double, longitude double,
     temp_max_c double, temp_min_c double, temp_avg_c double, precip_mm double, precip_category string,
@@ -72,7 +76,8 @@ def day_documents(payloads: DataFrame, as_of: datetime) -> DataFrame:
 
 def flat_days(documents: DataFrame) -> DataFrame:
     """Day documents as flat warehouse rows, with empty text and 0 for what is missing."""
-    numbers = ("location.latitude", "location.longitude", "metrics.temp_avg_c", *(f"metrics.{m}" for m in DAILY.measures))
+    measures = [f"metrics.{name}" for name in (*DAILY.measures, "temp_avg_c")]
+    numbers = ("location.latitude", "location.longitude", *measures)
     texts = (
         "location.state",
         "metrics.precip_category",
@@ -91,18 +96,22 @@ def flat_days(documents: DataFrame) -> DataFrame:
 
 
 def load_by_owner(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) -> dict:
-    """Per city and team in the load, replace the stored day documents by those of the newest payload."""
+    """Per city and team in the load, replace the stored day documents by those of the newest payload.
+
+    That payload's entries with bad dates are listed in `BAD_ENTRIES`.
+    """
     owned = DAILY.payloads(payloads).select(*PAYLOAD_COLUMNS, "daily", "metadata.team")
     with persisted(latest_per_key(owned, ["city", "team"], PAYLOAD_ORDER)) as newest:
         warehouse.table(OWNED_DOCUMENTS).replace_slices(day_documents(newest, as_of), newest.select("city", "team"))
-        return report("load_by_owner", bad_dates=DAILY.count_bad_times(newest))
+        bad_dates = warehouse.table(BAD_ENTRIES).insert_new(DAILY.bad_entries(newest))
+    return warehouse.report("load_by_owner", bad_dates=bad_dates)
 
 
 def append_team_days(warehouse: Warehouse, payloads: DataFrame, team: str, as_of: datetime) -> dict:
     """Append the days of one team's payloads to the flat table; overlapping payloads all stay."""
     documents = day_documents(payloads.where(F.col("metadata.team") == team), as_of)
     loaded = warehouse.table(FLAT_DAYS).insert_new(with_load_audit(flat_days(documents), as_of))
-    return report("append_team_days", rows_loaded=loaded)
+    return warehouse.report("append_team_days", rows_loaded=loaded)
 
 
 _AVERAGES = {"avg_temperature_c": "temp_avg_c", "avg_rainfall_mm": "precip_mm"}
@@ -143,7 +152,7 @@ def full_refresh(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) ->
     )
     key = F.concat(F.lit("weather:"), "city", F.lit(":daily"))
     warehouse.table(SERIES_SNAPSHOTS).overwrite(snapshots.versioned_entries(content, key, as_of, SERIES_TTL_SECONDS))
-    return report("full_refresh", cities=cities, days=day_count)
+    return warehouse.report("full_refresh", cities=cities, days=day_count)
 
 
 def cached_series(warehouse: Warehouse) -> DataFrame:

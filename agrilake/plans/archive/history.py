@@ -13,9 +13,9 @@ from agrilake.operators.nesting import nest
 from agrilake.operators.reuse import with_columns_once
 from agrilake.plans.archive.payloads import DAILY, PAYLOAD_ORDER
 from agrilake.plans.audit import AUDIT_COLUMNS, SYNC_INTERVAL_MIN, with_load_audit
-from agrilake.reporting import report
 from agrilake.sources import snapshots
-from agrilake.sources.tables import TableSpec, by_month
+from agrilake.sources.partitioning import by_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 HISTORY = TableSpec(
@@ -106,4 +106,4 @@ def sync_trailing_year(
     key = F.concat(F.lit("weather:"), "city", F.lit(":trailing_year"))
     ttl_seconds = 2 * 60 * sync_interval_min
     warehouse.table(TRAILING_SNAPSHOTS).upsert(snapshots.versioned_entries(content, key, as_of, ttl_seconds))
-    return report("sync_trailing_year", months=month_count)
+    return warehouse.report("sync_trailing_year", months=month_count)

@@ -13,11 +13,11 @@ from agrilake.operators.joins import matching
 from agrilake.operators.nesting import nest
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import persisted
-from agrilake.plans.archive.payloads import ENTRY_ORDER, HOURLY
+from agrilake.plans.archive.payloads import BAD_ENTRIES, ENTRY_ORDER, HOURLY
 from agrilake.plans.audit import AUDIT_COLUMNS, with_load_audit
-from agrilake.reporting import report
 from agrilake.sources import schemas, snapshots
-from agrilake.sources.tables import TableSpec, by_month, by_utc_month
+from agrilake.sources.partitioning import by_month, by_utc_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 RAW_PAYLOADS = TableSpec("hourly_payloads_raw", schemas.WEATHER_PAYLOADS, ["payload_id"], by_utc_month("fetched_at"))
@@ -57,11 +57,14 @@ def hourly_rows(payloads: DataFrame) -> DataFrame:
 
 
 def load_hours(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) -> dict:
-    """Append the hourly payloads and their rows, except what an earlier load has stored."""
+    """Append the hourly payloads, their rows and their entries with bad times, except what is stored already."""
     payloads = HOURLY.payloads(payloads)
-    raw = warehouse.table(RAW_PAYLOADS).insert_new(payloads)
-    loaded = warehouse.table(HOURS).insert_new(with_load_audit(hourly_rows(payloads), as_of))
-    return report("load_hours", payloads=raw, rows_loaded=loaded, bad_times=HOURLY.count_bad_times(payloads))
+    return warehouse.report(
+        "load_hours",
+        payloads=warehouse.table(RAW_PAYLOADS).insert_new(payloads),
+        rows_loaded=warehouse.table(HOURS).insert_new(with_load_audit(hourly_rows(payloads), as_of)),
+        bad_times=warehouse.table(BAD_ENTRIES).insert_new(HOURLY.bad_entries(payloads)),
+    )
 
 
 def city_months(hours: DataFrame) -> DataFrame:

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 from agrilake.functions.times import parse_date, parse_local_minute
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import with_columns_once
+from agrilake.sources.partitioning import by_utc_month
+from agrilake.sources.tables import TableSpec
 
 PAYLOAD_COLUMNS = ("payload_id", "fetched_at", "city", "place", "metadata")
 PAYLOAD_ORDER = ("fetched_at", "payload_id")
 ENTRY_ORDER = (*PAYLOAD_ORDER, "list_index")
 
+BAD_ENTRIES = TableSpec(
+    "bad_payload_entries",
+    "series string, payload_id bigint, list_index int, fetched_at timestamp, city string, time string",
+    ["series", "payload_id", "list_index"],
+    by_utc_month("fetched_at"),
+)
+
 
 @dataclass(frozen=True)
 class Series:
@@ -48,10 +57,11 @@ class Series:
         entries = self.entries(payloads, *measures).select(*keys, *measures, *ENTRY_ORDER)
         return latest_per_key(entries, keys, ENTRY_ORDER)
 
-    def count_bad_times(self, payloads: DataFrame) -> int:
-        """How many entries are left out because their time is missing, malformed or impossible."""
-        times = payloads.select(F.explode(F.col(self.struct)["time"]).alias("time"))
-        return times.where(self.parse_time(F.col("time")).isNull()).count()
+    def bad_entries(self, payloads: DataFrame) -> DataFrame:
+        """The entries that are left out because their time is missing, malformed or impossible."""
+        times = F.posexplode(F.col(self.struct)["time"]).alias("list_index", "time")
+        entries = payloads.select(F.lit(self.struct).alias("series"), "payload_id", "fetched_at", "city", times)
+        return entries.where(self.parse_time(F.col("time")).isNull())
 
 
 DAILY = Series(

@@ -19,16 +19,13 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_payloads")
 
 
-def _payloads_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_json(spark, replay.as_json_files(_payloads(spark, data_dir)), schemas.WEATHER_PAYLOADS)
-
-
 def daily_weather_load(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep one enriched document per day of each city's and owner's newest payload, and return the days."""
     warehouse = Warehouse(spark, root)
-    daily.load_by_owner(warehouse, _payloads_from_files(spark, data_dir), as_of)
+    with replay.json_files(spark, data_dir, "weather_payloads") as path:
+        daily.load_by_owner(warehouse, read_json(spark, path, schemas.WEATHER_PAYLOADS), as_of)
     documents = warehouse.table(daily.OWNED_DOCUMENTS).read()
     return documents.select("payload_id", "list_index", "city", "team", "obs_date", "metrics.*")
 
@@ -55,15 +52,18 @@ def daily_weather_full_refresh(
 ) -> DataFrame:
     """Rebuild all daily layers from each city's newest payload, and return the cached series."""
     warehouse = Warehouse(spark, root)
-    daily.full_refresh(warehouse, _payloads_from_files(spark, data_dir), as_of)
+    with replay.json_files(spark, data_dir, "weather_payloads") as path:
+        daily.full_refresh(warehouse, read_json(spark, path, schemas.WEATHER_PAYLOADS), as_of)
     series = daily.cached_series(warehouse)
     return series.select("city", "payload_id", "etl_batch_id", "day_count", "series", "ttl_seconds")
 
 
-def daily_weather_range_replace(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Merge overlapping payloads into one history over two loads, each replacing its date range, and return it."""
+def daily_weather_range_replace(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2
+) -> DataFrame:
+    """Merge overlapping payloads into one history, each replacing the date range that it covers, and return it."""
     warehouse = Warehouse(spark, root)
-    for _, load in replay.successive_loads(_payloads(spark, data_dir), "fetched_at", 2):
+    for _, load in replay.successive_loads(_payloads(spark, data_dir), "fetched_at", loads):
         history.apply_payloads(warehouse, load)
     return warehouse.table(history.HISTORY).read().drop("fetched_at")
 
@@ -109,7 +109,7 @@ def soil_weather_day_keys(
 ) -> DataFrame:
     """Publish each city's newest seven days of soil weather under a key each, and return what the keys hold."""
     warehouse = Warehouse(spark, root)
-    hours = SOIL.current_entries(_payloads(spark, data_dir), "rain", "temperature", "soil_moisture", "relative_humidity")
+    hours = SOIL.current_entries(_payloads(spark, data_dir), *soil.SUMMARY_MEASURES)
     soil.publish_days(warehouse, soil.daily_summary(hours), as_of)
     values = ["total_rain", "temp_high", "temp_low", "soil_moisture", "peak_humidity"]
     return soil.published_days(warehouse).select("cache_key", "report_date", *values, "ttl_seconds")

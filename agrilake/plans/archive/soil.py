@@ -12,12 +12,13 @@ from agrilake.functions.times import parse_date
 from agrilake.operators.ranking import top_per_key
 from agrilake.plans.archive.payloads import ENTRY_ORDER, SOIL
 from agrilake.plans.audit import AUDIT_COLUMNS, with_load_audit
-from agrilake.reporting import report
 from agrilake.sources import snapshots
-from agrilake.sources.tables import TableSpec, by_month, by_utc_month
+from agrilake.sources.partitioning import by_month, by_utc_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 SUMMARY_VIEW = "soil_daily_summary"
+SUMMARY_MEASURES = ("rain", "temperature", "soil_moisture", "relative_humidity")
 PUBLISHED_DAYS = 7
 KEY_PREFIX = "weather:"
 
@@ -65,7 +66,7 @@ def load_layers(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) -> d
     raw = warehouse.table(RAW_HOURS).insert_new(hours)
     enriched = warehouse.table(ENRICHED_HOURS).insert_new(documents)
     warehouse.table(HOURS).keep_latest(with_load_audit(hours, as_of), ENTRY_ORDER)
-    return report("load_layers", raw_rows=raw, enriched_documents=enriched)
+    return warehouse.report("load_layers", raw_rows=raw, enriched_documents=enriched)
 
 
 def daily_summary(hours: DataFrame) -> DataFrame:
@@ -83,16 +84,18 @@ def daily_summary(hours: DataFrame) -> DataFrame:
 
 
 def create_summary_view(warehouse: Warehouse, name: str = SUMMARY_VIEW) -> DataFrame:
-    """Offer the summary of the hourly table to the session's SQL under `name`, and return the view."""
-    daily_summary(warehouse.table(HOURS).read()).createOrReplaceTempView(name)
-    return warehouse.spark.table(name)
+    """Offer the summary of the hourly table to the session's SQL under `name`, and return it."""
+    summary = daily_summary(warehouse.table(HOURS).read())
+    summary.createOrReplaceTempView(name)
+    return summary
 
 
 def publish_days(warehouse: Warehouse, summary: DataFrame, as_of: datetime, days: int = PUBLISHED_DAYS) -> None:
     """Publish each city's newest days under `weather:<date>:<city>`, replacing earlier values."""
     recent = top_per_key(summary, ["city"], [F.desc("report_date")], days, "age")
     key = F.concat(F.lit(KEY_PREFIX), F.col("report_date").cast("string"), F.lit(":"), "city")
-    value = record("total_rain", "soil_moisture", "peak_humidity", temp_high=F.col("max_temp"), temp_low=F.col("min_temp"))
+    extremes = named(temp_high=F.col("max_temp"), temp_low=F.col("min_temp"))
+    value = record("total_rain", *extremes, "soil_moisture", "peak_humidity")
     warehouse.table(DAY_KEYS).upsert(snapshots.entries(recent, key, value, as_of, snapshots.DEFAULT_TTL_SECONDS))
 
 

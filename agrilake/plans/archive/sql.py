@@ -45,7 +45,9 @@ FROM {_newest_daily_payloads("city")} LEFT JOIN series USING (payload_id)
 
 DAILY_HISTORY = f"""
 WITH entries AS {_DAYS},
-ranges AS (SELECT city, fetched_at, payload_id, min(moment) AS first_day, max(moment) AS last_day FROM entries GROUP BY ALL)
+ranges AS (
+    SELECT city, fetched_at, payload_id, min(moment) AS first_day, max(moment) AS last_day FROM entries GROUP BY ALL
+)
 SELECT payload_id, list_index, city, moment AS obs_date, temperature_2m_max AS temp_max_c,
     temperature_2m_min AS temp_min_c, precipitation_sum AS precipitation_mm
 FROM entries e

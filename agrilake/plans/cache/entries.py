@@ -11,10 +11,9 @@ from agrilake.functions.numbers import zero_to_null
 from agrilake.functions.structs import named, record
 from agrilake.functions.text import piece
 from agrilake.functions.times import MICROS_PER_SECOND, parse_instant
-from agrilake.operators.documents import with_json_object
+from agrilake.operators.documents import with_json_fields
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import materialize
-from agrilake.reporting import report
 from agrilake.sources import snapshots
 from agrilake.sources.warehouse import Warehouse
 
@@ -40,8 +39,13 @@ def last_writes(writes: DataFrame, as_of: datetime, prefix: str = "") -> DataFra
     return latest_per_key(as_entries(writes, prefix, as_of), ["cache_key"], WRITE_ORDER)
 
 
-def _body(path: str) -> Column:
-    return field(F.col("document"), path)
+def _with_body(entries: DataFrame, *keys: str) -> DataFrame:
+    """Parse some top-level keys of each entry's body, for `_body` to read."""
+    return with_json_fields(entries, F.col("body"), {key: key for key in keys})
+
+
+def _body(key: str) -> Column:
+    return F.col("document")[key]
 
 
 def freshness(writes: DataFrame, as_of: datetime) -> DataFrame:
@@ -50,7 +54,8 @@ def freshness(writes: DataFrame, as_of: datetime) -> DataFrame:
     micros_left = F.unix_micros(snapshots.expires_at()) - F.unix_micros(F.lit(as_of))
     ttl_left = F.when(alive, F.floor(micros_left / MICROS_PER_SECOND)).otherwise(0)
     interval = F.coalesce(zero_to_null(as_number(_body("refresh_interval_sec"))), F.lit(snapshots.DEFAULT_TTL_SECONDS))
-    described = with_json_object(last_writes(writes, as_of), F.when(alive, F.col("body")), "document").select(
+    live_bodies = last_writes(writes, as_of).withColumn("body", F.when(alive, F.col("body")))
+    described = _with_body(live_bodies, "data", "data_version", "refresh_interval_sec").select(
         "cache_key",
         *named(
             alive=alive,
@@ -93,14 +98,14 @@ def invalidate(warehouse: Warehouse, writes: DataFrame, target: Column, as_of: d
     kept = warehouse.table(PURGED_SNAPSHOTS).overwrite(judged.where(is_kept))
     flushed = judged.where(F.col("outcome") == "flushed").count()
     outcomes = judged.select("cache_key", "write_id", "outcome", "body", "expires_at")
-    return outcomes, report("invalidate", flushed=flushed, kept=kept)
+    return outcomes, warehouse.report("invalidate", flushed=flushed, kept=kept)
 
 
 def crop_snapshot_rows(writes: DataFrame, as_of: datetime, prefix: str = CROP_PREFIX) -> DataFrame:
     """One typed row per element of the `data` list in every live `<prefix><farm>:<crop>` entry."""
     live = last_writes(writes, as_of, prefix).where(snapshots.is_fresh(as_of))
     key = F.col("cache_key")
-    described = with_json_object(live, F.col("body"), "document").select(
+    described = _with_body(live, "data", "data_version").select(
         key,
         *named(
             farm_id=piece(key, ":", 1),
@@ -120,7 +125,7 @@ def lookup_with_fallback(warehouse: Warehouse, writes: DataFrame, as_of: datetim
 
     Answers of the second kind are cached again for a short time.
     """
-    parsed = with_json_object(as_entries(writes, SENSOR_PREFIX, as_of), F.col("body"), "document")
+    parsed = _with_body(as_entries(writes, SENSOR_PREFIX, as_of), "updatedAt")
     is_document = F.col("document").isNotNull()
     updated_at = parse_instant(as_string(_body("updatedAt"))).alias("updated_at")
     described = parsed.select(
@@ -139,7 +144,7 @@ def lookup_with_fallback(warehouse: Warehouse, writes: DataFrame, as_of: datetim
     chosen = candidates.select("cache_key", *named(source=source, answer=F.coalesce("hit", "stored")))
     answers = materialize(chosen.select("cache_key", "source", "answer.*"), "answers")
 
-    recached = answers.where(F.col("source") == "db").select("*", *named(cached_at=as_of, ttl_seconds=FALLBACK_TTL_SECONDS))
-    warehouse.table(FALLBACK_SNAPSHOTS).upsert(recached)
+    short_life = named(cached_at=as_of, ttl_seconds=FALLBACK_TTL_SECONDS)
+    warehouse.table(FALLBACK_SNAPSHOTS).upsert(answers.where(F.col("source") == "db").select("*", *short_life))
     values = named(reading=as_number(_body("reading")), unit=as_string(_body("unit")))
-    return with_json_object(answers, F.col("body"), "document").select("cache_key", "source", "write_id", *values)
+    return _with_body(answers, "reading", "unit").select("cache_key", "source", "write_id", *values)

@@ -15,10 +15,10 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cache_writes")
 
 
-def write_through_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Apply sensor writes to store and cache together over two loads, and show where the cache lacks fields."""
+def write_through_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
+    """Apply sensor writes to the store and its cache together, and show where the cached value lacks fields."""
     warehouse = Warehouse(spark, root)
-    for _, load in replay.successive_loads(_writes(spark, data_dir), "written_at", 2):
+    for _, load in replay.successive_loads(_writes(spark, data_dir), "written_at", loads):
         store.write_through(warehouse, load)
     return store.store_beside_cache(warehouse)
 

@@ -26,7 +26,8 @@ _FIELDS = {
     "author": ("meta", json_string("document", "meta.author")),
 }
 STORED_FIELDS = ", ".join(
-    f"last({value} {IN_ORDER}) FILTER (json_exists(document, '$.{key}')) AS {name}" for name, (key, value) in _FIELDS.items()
+    f"last({value} {IN_ORDER}) FILTER (json_exists(document, '$.{key}')) AS {name}"
+    for name, (key, value) in _FIELDS.items()
 )
 _BODY_IS_COMPLETE = " AND ".join(
     f"({name} IS NOT DISTINCT FROM last({value} {IN_ORDER}))" for name, (_, value) in _FIELDS.items()
@@ -46,7 +47,8 @@ WITH candidates AS (
     UNION ALL BY NAME
     SELECT 3 AS preference, 'none' AS source, cache_key FROM {_LAST_WRITES}
 )
-SELECT cache_key, source, write_id, {json_number("document", "reading")} AS reading, {json_string("document", "unit")} AS unit
+SELECT cache_key, source, write_id,
+    {json_number("document", "reading")} AS reading, {json_string("document", "unit")} AS unit
 FROM candidates WHERE starts_with(cache_key, 'reading:')
 QUALIFY row_number() OVER (
     PARTITION BY cache_key

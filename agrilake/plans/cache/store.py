@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrilake.functions.json_values import as_number, as_string, field
+from agrilake.functions.json_values import as_number, as_string
 from agrilake.functions.structs import named, record
-from agrilake.operators.documents import with_json_object
+from agrilake.operators.documents import with_json_fields
 from agrilake.operators.patches import FieldMerge
 from agrilake.operators.reuse import persisted
 from agrilake.plans.cache.entries import SENSOR_PREFIX, WRITE_ORDER, as_entries
 from agrilake.sources.journal import first_deliveries
+from agrilake.sources.partitioning import by_hash, by_utc_day
 from agrilake.sources.snapshots import snapshot_table
-from agrilake.sources.tables import TableSpec, by_hash, by_utc_day
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 # Each stored field's path in a body, and the JSON type that it must have there.
@@ -47,17 +48,23 @@ def _sensor_code() -> Column:
     return F.substr(F.col("cache_key"), F.lit(len(SENSOR_PREFIX) + 1)).alias("sensor_code")
 
 
+def _with_body(entries: DataFrame) -> DataFrame:
+    """Parse each field's value and, as `<field>_key`, the top-level key under which it lies."""
+    values = {name: path for name, (path, _) in BODY_FIELDS.items()}
+    keys = {f"{name}_key": path.partition(".")[0] for name, path in values.items()}
+    return with_json_fields(entries, F.col("body"), values | keys)
+
+
 def _body_values() -> list[Column]:
-    return [typed(field(F.col("document"), path)).alias(name) for name, (path, typed) in BODY_FIELDS.items()]
+    return [typed(F.col("document")[name]).alias(name) for name, (_, typed) in BODY_FIELDS.items()]
 
 
 def _patches(entries: DataFrame) -> DataFrame:
     """The entries whose body is a JSON object. A key that is present sets its field, even to null."""
-    parsed = with_json_object(entries, F.col("body"), "document").where(F.col("document").isNotNull())
-    has_key = {
-        name: field(F.col("document"), path.partition(".")[0]).isNotNull() for name, (path, _) in BODY_FIELDS.items()
-    }
-    return parsed.select(*entries.columns, _sensor_code(), *_body_values(), _MERGE.set_at(record(*WRITE_ORDER), has_key))
+    has_key = {name: F.col("document")[f"{name}_key"].isNotNull() for name in BODY_FIELDS}
+    set_at = _MERGE.set_at(record(*WRITE_ORDER), has_key)
+    parsed = _with_body(entries).where(F.col("document").isNotNull())
+    return parsed.select(*entries.columns, _sensor_code(), *_body_values(), set_at)
 
 
 def write_through(warehouse: Warehouse, writes: DataFrame) -> None:
@@ -73,12 +80,12 @@ def write_through(warehouse: Warehouse, writes: DataFrame) -> None:
 
 def store_beside_cache(warehouse: Warehouse) -> DataFrame:
     """Each sensor's stored fields and cached body, and whether that body alone gives the same fields."""
-    parsed = with_json_object(warehouse.table(WRITE_THROUGH_SNAPSHOTS).read(), F.col("body"), "document")
-    cached = parsed.select(
+    cached = _with_body(warehouse.table(WRITE_THROUGH_SNAPSHOTS).read()).select(
         _sensor_code(), F.col("body").alias("cached_body"), "cached_at", record(*_body_values()).alias("cached_fields")
     )
     both = warehouse.table(WRITE_THROUGH_STORE).read().drop("set_at").join(cached, "sensor_code", "left")
-    return both.withColumn("cache_complete", record(*BODY_FIELDS).eqNullSafe(F.col("cached_fields"))).drop("cached_fields")
+    is_complete = record(*BODY_FIELDS).eqNullSafe(F.col("cached_fields"))
+    return both.withColumn("cache_complete", is_complete).drop("cached_fields")
 
 
 def flush(warehouse: Warehouse, writes: DataFrame, load_id: str) -> None:
@@ -86,7 +93,7 @@ def flush(warehouse: Warehouse, writes: DataFrame, load_id: str) -> None:
     table = warehouse.table(WRITE_BEHIND_STORE)
     if table.has_load(load_id):
         return
-    queued = as_entries(writes, SENSOR_PREFIX).dropDuplicates(["write_id"])
+    queued = as_entries(writes, SENSOR_PREFIX).drop("ttl_seconds").dropDuplicates(list(WRITE_ORDER))
     patches = _patches(first_deliveries(warehouse.table(FLUSHED_WRITES), queued, load_id))
     counted = patches.select("*", *named(write_count=1, last_write=record(*WRITE_ORDER)))
     table.merge(_COUNTING_MERGE.reduce(counted), _COUNTING_MERGE.combine, load_id)

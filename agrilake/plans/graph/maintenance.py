@@ -8,10 +8,10 @@ from agrilake.functions.text import is_filled
 from agrilake.operators.patches import FieldMerge
 from agrilake.operators.reuse import materialize, persisted
 from agrilake.plans.graph.paths import with_end_nodes
-from agrilake.reporting import report
 from agrilake.sources.files import write_parquet
 from agrilake.sources.journal import first_deliveries
-from agrilake.sources.tables import TableSpec, by_hash
+from agrilake.sources.partitioning import by_hash
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 _PROPERTY_TYPES = {
@@ -39,6 +39,7 @@ RELATIONSHIPS = TableSpec(
 )
 MERGED_NODES = TableSpec("graph_merged_nodes", "node_id bigint, load_id string", ["node_id"], by_hash("node_id"))
 MERGED_EDGES = TableSpec("graph_merged_edges", "edge_id bigint, load_id string", ["edge_id"], by_hash("edge_id"))
+REMAINING_NODES, REMAINING_EDGES = "remaining_graph/nodes", "remaining_graph/edges"
 
 
 def _is_identified() -> Column:
@@ -56,7 +57,7 @@ def merge_nodes(warehouse: Warehouse, nodes: DataFrame, load_id: str) -> dict:
         flat = new.select("node_id", "node_label", "props.*").withColumnsRenamed(_RENAMED_PROPERTIES)
         patches = flat.select("*", NODE_MERGE.set_at(F.col("node_id")), *named(merged_nodes=1))
         table.merge(patches, NODE_MERGE.combine, load_id)
-    return report("merge_nodes", load_id=load_id, skipped=nodes.where(~_is_identified()).count())
+    return warehouse.report("merge_nodes", load_id=load_id, skipped=nodes.where(~_is_identified()).count())
 
 
 def merge_edges(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, load_id: str) -> dict:
@@ -65,27 +66,29 @@ def merge_edges(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, load_i
     An edge counts once, in whichever loads it comes. Repeat a stopped load under the same `load_id`.
     """
     table = warehouse.table(RELATIONSHIPS)
-    between_entities = with_end_nodes(edges, nodes.where(_is_identified()), label=F.col("node_label"), key=F.col("props.id"))
-    with persisted(between_entities) as usable:
+    entities = nodes.where(_is_identified())
+    with persisted(with_end_nodes(edges, entities, label=F.col("node_label"), key=F.col("props.id"))) as usable:
         skipped = edges.count() - usable.count()
         if not table.has_load(load_id):
             new = first_deliveries(warehouse.table(MERGED_EDGES), usable, load_id)
             counted = new.select(*RELATIONSHIPS.keys, *named(first_edge_id=F.col("edge_id"), edge_count=1))
             table.accumulate(counted, {"first_edge_id": F.min, "edge_count": F.sum}, load_id)
-    return report("merge_edges", load_id=load_id, skipped=skipped)
+    return warehouse.report("merge_edges", load_id=load_id, skipped=skipped)
 
 
-def detach_delete(nodes: DataFrame, edges: DataFrame, label: str, path: str) -> tuple[DataFrame, dict]:
-    """Write the graph without the nodes of a label and their edges to `path/nodes` and `path/edges`.
+def detach_delete(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, label: str) -> DataFrame:
+    """Write the graph without the nodes of a label and their edges, and report how many of both were deleted.
 
-    Returns every remaining node with its numbers of remaining and lost edges, and a report of what was deleted.
+    Returns every remaining node with its numbers of remaining and lost edges.
     """
     doomed = F.col("node_label").eqNullSafe(label)
     joined = with_end_nodes(edges, nodes.where(doomed), "left", deleted=F.lit(True))
     lost = F.coalesce("src_deleted", "dst_deleted", F.lit(False)).alias("lost")
     marked = materialize(joined.select(*edges.columns, lost), "edges")
-    kept_nodes = write_parquet(nodes.where(~doomed), f"{path}/nodes")
-    write_parquet(marked.where(~F.col("lost")).drop("lost"), f"{path}/edges")
+    kept_nodes = write_parquet(nodes.where(~doomed), warehouse.path(REMAINING_NODES))
+    write_parquet(marked.where(~F.col("lost")).drop("lost"), warehouse.path(REMAINING_EDGES))
+    deleted = {"nodes_deleted": nodes.where(doomed).count(), "edges_deleted": marked.where("lost").count()}
+    warehouse.report("detach_delete", **deleted)
 
     ends = F.array(record(node_id=F.col("src_id"), outgoing=True), record(node_id=F.col("dst_id"), outgoing=False))
     degrees = (
@@ -99,6 +102,4 @@ def detach_delete(nodes: DataFrame, edges: DataFrame, label: str, path: str) ->
             )
         )
     )
-    remaining = kept_nodes.select("node_id", "node_label").join(degrees, "node_id", "left").fillna(0)
-    deleted = {"nodes_deleted": nodes.where(doomed).count(), "edges_deleted": marked.where("lost").count()}
-    return remaining, report("detach_delete", **deleted)
+    return kept_nodes.select("node_id", "node_label").join(degrees, "node_id", "left").fillna(0)

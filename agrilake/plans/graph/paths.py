@@ -22,6 +22,10 @@ def _edges(edges: DataFrame, rel_type: str, edge: str, source: str, target: str)
     return edges.where(F.col("rel_type") == rel_type).select("edge_id", "src_id", "dst_id").toDF(edge, source, target)
 
 
+def _generating_edges(edges: DataFrame) -> DataFrame:
+    return _edges(edges, GENERATES, "measurement_edge_id", "device_node_id", "reading_node_id")
+
+
 def ownerships(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The first half of a path: one row per edge from a farm to a device, with the properties of both."""
     links = _edges(edges, HAS_DEVICE, "ownership_edge_id", "farm_node_id", "device_node_id")
@@ -30,8 +34,7 @@ def ownerships(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def measurements(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The second half of a path: one row per edge that generates a reading, with the reading's properties."""
-    links = _edges(edges, GENERATES, "measurement_edge_id", "device_node_id", "reading_node_id")
-    return lookup(links, _nodes(nodes, READING), ["reading_node_id"])
+    return lookup(_generating_edges(edges), _nodes(nodes, READING), ["reading_node_id"])
 
 
 def numbered_path_rows(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -59,22 +62,31 @@ def counts_per_farm(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     A reading with a single device is distinct on every farm of that device, so such readings are counted per
     device. Only readings shared by several devices are followed to their farms one by one.
     """
-    pairs = ["farm_node_id", "device_node_id"]
-    owned = ownerships(nodes, edges).groupBy(*pairs).agg(F.count("*").alias("ownership_edges"))
-    links = measurements(nodes, edges).groupBy("device_node_id", "reading_node_id").agg(F.count("*").alias("edges"))
-    readings = links.groupBy("reading_node_id").agg(*named(devices=F.count("*"), device_node_id=F.min("device_node_id")))
-
-    edges_per_device = links.groupBy("device_node_id").agg(F.sum("edges").alias("edges"))
-    own_per_device = readings.where(F.col("devices") == 1).groupBy("device_node_id").count()
-    per_device = edges_per_device.join(own_per_device, "device_node_id", "left")
+    owned = ownerships(nodes, edges).groupBy("farm_node_id", "device_node_id").agg(F.count("*").alias("owning_edges"))
+    links = _generating_edges(edges)
+    readings = (
+        links.groupBy("reading_node_id")
+        .agg(
+            F.count("*").alias("edges"),
+            F.min("device_node_id").alias("device_node_id"),
+            (F.min("device_node_id") != F.max("device_node_id")).alias("is_shared"),
+        )
+        .join(_nodes(nodes, READING), "reading_node_id", "left_semi")
+    )
+
+    unshared = readings.where(~F.col("is_shared")).groupBy("device_node_id")
+    per_device = unshared.agg(*named(edges=F.sum("edges"), reading_count=F.count("*")))
     by_device = lookup(owned, per_device, ["device_node_id"], "left").select(
-        "farm_node_id",
-        *named(device_count=1, path_count=F.col("ownership_edges") * F.col("edges"), reading_count=F.col("count")),
+        "farm_node_id", "reading_count", *named(device_count=1, path_count=F.col("owning_edges") * F.col("edges"))
     )
 
-    shared = lookup(links, readings.where(F.col("devices") > 1), ["reading_node_id"], "left_semi")
-    reached = lookup(shared, owned, ["device_node_id"]).select("farm_node_id", "reading_node_id").distinct()
-    by_reading = reached.select("farm_node_id", *named(reading_count=1))
+    shared_links = lookup(links, readings.where("is_shared"), ["reading_node_id"], "left_semi")
+    shared = shared_links.groupBy("device_node_id", "reading_node_id").agg(F.count("*").alias("edges"))
+    by_reading = (
+        lookup(shared, owned, ["device_node_id"])
+        .groupBy("farm_node_id", "reading_node_id")
+        .agg(*named(reading_count=1, path_count=F.sum(F.col("owning_edges") * F.col("edges"))))
+    )
 
     counts = ["device_count", "path_count", "reading_count"]
     parts = by_device.unionByName(by_reading, allowMissingColumns=True)

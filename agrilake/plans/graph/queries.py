@@ -1,13 +1,9 @@
 """Entry points of the graph jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from agrilake.functions.structs import named
-from agrilake.operators.components import with_component
-from agrilake.operators.joins import lookup
 from agrilake.operators.reuse import materialize
-from agrilake.plans.graph import maintenance, paths
+from agrilake.plans.graph import groups, maintenance, paths
 from agrilake.sources import replay
 from agrilake.sources.files import read_table, write_json
 from agrilake.sources.warehouse import Warehouse
@@ -17,19 +13,19 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "graph_nodes"), read_table(spark, data_dir, "graph_edges")
 
 
-def graph_node_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Merge the nodes by label and business id over two loads, and return the entities."""
+def graph_node_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
+    """Merge the nodes by label and business id, later properties updating earlier ones, and return the entities."""
     warehouse = Warehouse(spark, root)
-    for load_id, load in replay.successive_loads(read_table(spark, data_dir, "graph_nodes"), "node_id", 2):
+    for load_id, load in replay.successive_loads(read_table(spark, data_dir, "graph_nodes"), "node_id", loads):
         maintenance.merge_nodes(warehouse, load, load_id)
     return warehouse.table(maintenance.ENTITIES).read().drop("set_at")
 
 
-def graph_edge_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Keep each relationship between two existing entities once, over two loads, and return the relationships."""
+def graph_edge_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
+    """Keep each relationship between two existing entities once, and return the relationships."""
     warehouse = Warehouse(spark, root)
     nodes, edges = _graph(spark, data_dir)
-    for load_id, load in replay.successive_loads(edges, "edge_id", 2):
+    for load_id, load in replay.successive_loads(edges, "edge_id", loads):
         maintenance.merge_edges(warehouse, nodes, load, load_id)
     return warehouse.table(maintenance.RELATIONSHIPS).read()
 
@@ -38,9 +34,7 @@ def graph_detach_delete(
     spark: SparkSession, data_dir: str, *, root: str | None = None, label: str = paths.FARM
 ) -> DataFrame:
     """Write the graph without one label's nodes and their edges, and return the remaining nodes' edge counts."""
-    target = Warehouse(spark, root).path("remaining_graph")
-    remaining, _ = maintenance.detach_delete(*_graph(spark, data_dir), label, target)
-    return remaining
+    return maintenance.detach_delete(Warehouse(spark, root), *_graph(spark, data_dir), label)
 
 
 def graph_path_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +59,4 @@ def graph_triples(spark: SparkSession, data_dir: str, *, root: str | None = None
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every node its connected group, which shows farms tied by shared devices and nodes without any farm."""
-    nodes, edges = _graph(spark, data_dir)
-    labelled = with_component(nodes.select("node_id", "node_label"), paths.with_end_nodes(edges, nodes))
-    groups = labelled.groupBy("component").agg(
-        *named(
-            component_id=F.min("node_id"),
-            component_size=F.count("*"),
-            farm_count=F.count_if(F.col("node_label") == paths.FARM),
-        )
-    )
-    return lookup(labelled, groups, ["component"]).drop("component", "node_label")
+    return groups.connected_groups(*_graph(spark, data_dir))

@@ -9,7 +9,8 @@ from agrilake.functions.structs import named
 from agrilake.functions.times import parse_instant
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import materialize
-from agrilake.sources.tables import TableSpec, by_utc_month
+from agrilake.sources.partitioning import by_utc_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 BATCH_SIZE = 10

@@ -14,19 +14,20 @@ def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sync_envelopes")
 
 
-def sync_replace_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Sync envelope files by whole-row upsert over two loads, write each author's row count, and return the table."""
+def sync_replace_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
+    """Sync envelope files by whole-row upsert, write each author's row count, and return the central table."""
     warehouse = Warehouse(spark, root)
-    for _, load in replay.successive_loads(_envelopes(spark, data_dir), "received_at", 2):
-        sync.replace_records(warehouse, read_json(spark, replay.as_json_files(load), schemas.SYNC_ENVELOPES))
+    with replay.json_files(spark, data_dir, "sync_envelopes") as path:
+        for _, load in replay.successive_loads(read_json(spark, path, schemas.SYNC_ENVELOPES), "received_at", loads):
+            sync.replace_records(warehouse, load)
     write_parquet(sync.rows_per_author(warehouse), warehouse.path("synced_rows_per_author"))
     return warehouse.table(sync.REPLACED_RECORDS).read().drop("received_at", "list_index")
 
 
-def sync_merge_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Sync the records field by field over two loads, so that fields left out survive, and return the table."""
+def sync_merge_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
+    """Sync the records field by field, so that fields left out survive, and return the central table."""
     warehouse = Warehouse(spark, root)
-    for load_id, load in replay.successive_loads(_envelopes(spark, data_dir), "received_at", 2):
+    for load_id, load in replay.successive_loads(_envelopes(spark, data_dir), "received_at", loads):
         sync.merge_records(warehouse, load, load_id)
     last_envelope_id = F.col("last_update.envelope_id").alias("last_envelope_id")
     merged = warehouse.table(sync.MERGED_RECORDS).read()

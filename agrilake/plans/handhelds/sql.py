@@ -63,7 +63,8 @@ WITH counting AS (
     FROM (SELECT DISTINCT metadata.author AS author FROM sync_envelopes) LEFT JOIN counting USING (author)
     WHERE author IS NOT NULL GROUP BY author
 )
-SELECT author, len(found)::INT AS found_count, [id FOR id IN range(1, 11) IF NOT list_contains(found, id)] AS missing_ids,
+SELECT author, len(found)::INT AS found_count,
+    [id FOR id IN range(1, 11) IF NOT list_contains(found, id)] AS missing_ids,
     extra_count, CASE WHEN found_count = 10 AND extra_count = 0 THEN 'ok' ELSE 'mismatch' END AS status,
     mean_reading, latest_at
 FROM authors

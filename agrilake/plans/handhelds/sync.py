@@ -1,6 +1,8 @@
 """Syncing envelopes into a central table keyed by author and record id, by whole rows or field by field."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named
@@ -19,9 +21,9 @@ from agrilake.plans.handhelds.envelopes import (
     records_of,
     signed,
 )
-from agrilake.reporting import report
 from agrilake.sources.journal import first_deliveries
-from agrilake.sources.tables import TableSpec, by_hash, by_utc_month
+from agrilake.sources.partitioning import by_hash, by_utc_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 RECORD_KEY = ["author", "record_id"]
@@ -39,10 +41,18 @@ LAST_ENVELOPES = TableSpec(
     ["author"],
     by_hash("author"),
 )
+REFUSED_ENVELOPES = TableSpec(
+    "refused_envelopes",
+    "envelope_id bigint, received_at timestamp, author string, refusal string",
+    ["envelope_id"],
+    by_utc_month("received_at"),
+)
 
 _VERSION = f"struct<{RECORD_ORDER_COLUMNS}>"
 RECORD_MERGE = FieldMerge(
-    RECORD_KEY, ["sensor_code", "reading", "measured_at", "notes", "tags"], {"last_update": F.max, "update_count": F.sum}
+    keys=RECORD_KEY,
+    fields=["sensor_code", "reading", "measured_at", "notes", "tags"],
+    totals={"last_update": F.max, "update_count": F.sum},
 )
 MERGED_RECORDS = TableSpec(
     "merged_records",
@@ -60,19 +70,24 @@ MERGED_ENVELOPES = TableSpec(
 )
 
 
+def _refusal() -> Column:
+    """Why an envelope is refused whole; null if it is not."""
+    has_invalid_time = F.exists("records.ts", lambda ts: parse_instant(ts).isNull())
+    return F.when(F.col("metadata.author").isNull(), "no_author").when(has_invalid_time, "invalid_time")
+
+
 def replace_records(warehouse: Warehouse, envelopes: DataFrame) -> dict:
     """Let each record replace its whole stored row; an id above 10 lasts only until its author's next envelope.
 
-    An envelope without author or with an invalid time in its batch is refused whole. Rows and authors remember
-    the envelope that last wrote them, so loads may repeat or come out of order.
+    An envelope without author or with an invalid time in its batch goes to `REFUSED_ENVELOPES` instead. Rows and
+    authors remember the envelope that last wrote them, so loads may repeat or come out of order.
     """
-    refusal = F.when(F.col("metadata.author").isNull(), "no_author").when(
-        F.exists("records.ts", lambda ts: parse_instant(ts).isNull()), "invalid_time"
-    )
     envelope = F.struct(*ENVELOPE_ORDER)
     authors = warehouse.table(LAST_ENVELOPES)
-    with persisted(cut_to_batch(envelopes).withColumn("refusal", refusal)) as judged:
-        refused = judged.dropna(subset="refusal").groupBy("refusal").agg(F.count_distinct("envelope_id")).collect()
+    with persisted(cut_to_batch(envelopes).withColumn("refusal", _refusal())) as judged:
+        refused = judged.dropna(subset="refusal").select(*ENVELOPE_ORDER, "metadata.author", "refusal").distinct()
+        refused_count = warehouse.table(REFUSED_ENVELOPES).insert_new(refused)
+
         applied = judged.where(F.col("refusal").isNull())
         senders = applied.groupBy("metadata.author").agg(F.max(envelope).alias("last_envelope"))
         authors.accumulate(senders, {"last_envelope": F.max}, load_id=None)
@@ -84,7 +99,15 @@ def replace_records(warehouse: Warehouse, envelopes: DataFrame) -> dict:
             return lookup(rows, authors.read(), ["author"]).where(~is_stray)
 
         warehouse.table(REPLACED_RECORDS).merge(senders, replace_and_sweep)
-    return report("replace_records", refused_envelopes=dict(refused))
+    return warehouse.report("replace_records", refused_envelopes=refused_count)
+
+
+def find_records(warehouse: Warehouse, author: str, record_ids: Collection[int] | None = None) -> DataFrame:
+    """An author's rows after `replace_records`, or those with the given ids. Only the author's bucket is read."""
+    table = warehouse.table(REPLACED_RECORDS)
+    bucket = table.partitions_of(warehouse.spark.range(1).select(*named(author=author)))
+    rows = table.read(bucket).where(F.col("author") == author)
+    return rows if record_ids is None else rows.where(F.col("record_id").isin(list(record_ids)))
 
 
 def rows_per_author(warehouse: Warehouse) -> DataFrame:
@@ -100,7 +123,7 @@ def merge_records(warehouse: Warehouse, envelopes: DataFrame, load_id: str) -> d
     """
     table = warehouse.table(MERGED_RECORDS)
     if table.has_load(load_id):
-        return report("merge_records", load_id=load_id, inserted=0, updated=0)
+        return warehouse.report("merge_records", load_id=load_id, inserted=0, updated=0)
     unique = signed(envelopes).dropDuplicates(["envelope_id"])
     records = records_of(first_deliveries(warehouse.table(MERGED_ENVELOPES), unique, load_id))
     version = F.struct(*RECORD_ORDER)
@@ -110,7 +133,7 @@ def merge_records(warehouse: Warehouse, envelopes: DataFrame, load_id: str) -> d
         .select("*", RECORD_MERGE.set_at(version), *named(last_update=version, update_count=1))
     )
     with persisted(RECORD_MERGE.reduce(patches)) as changes:
-        changed = changes.count()
-        updated = matching(table.read(table.partitions_of(changes)), changes, RECORD_KEY).count()
-        table.merge(changes, RECORD_MERGE.combine, load_id)
-    return report("merge_records", load_id=load_id, inserted=changed - updated, updated=updated)
+        sizes = table.rows_per_partition(changes)
+        updated = matching(table.read(sizes), changes, RECORD_KEY).count()
+        table.rewrite(sizes, lambda stored: RECORD_MERGE.combine(stored, changes), load_id)
+    return warehouse.report("merge_records", load_id=load_id, inserted=sum(sizes.values()) - updated, updated=updated)

@@ -75,6 +75,7 @@ def daily_conditions(readings: DataFrame, sensors: DataFrame, nodes: DataFrame,
         .agg(*named(reading_count=F.sum("count"), avg_moisture=F.sum("total") / F.sum("count")))
     )
     located = nodes.where((F.col("node_label") == FARM) & F.col("props.location").isNotNull())
-    cities = located.groupBy(F.col("props.id").alias("farm_id")).agg(F.max_by("props.location", "node_id").alias("city"))
+    last_location = F.max_by("props.location", "node_id").alias("city")
+    cities = located.groupBy(F.col("props.id").alias("farm_id")).agg(last_location)
     rain = DAILY.current_entries(payloads, "precip_mm").select("city", "obs_date", F.col("precip_mm").alias("rain_mm"))
     return lookup(lookup(farm_days, cities, ["farm_id"], "left"), rain, ["city", "obs_date"], "left")

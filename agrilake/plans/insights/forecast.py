@@ -16,8 +16,9 @@ from agrilake.functions.numbers import finite, or_zero
 from agrilake.functions.structs import named
 from agrilake.operators.reuse import materialize
 from agrilake.plans.archive.payloads import DAILY
-from agrilake.reporting import report
+from agrilake.sources.warehouse import Warehouse
 
+MODEL_FOLDER = "models/next_day_temperature"
 RECENT_SPANS_DAYS = (2, 7, 30)
 RIDGE_PENALTY = 1e-3
 
@@ -62,19 +63,20 @@ def predict(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     return rows.withColumn("predicted_max_c", predicted).drop("features")
 
 
-def train_and_score(payloads: DataFrame, holdout_from: date, model_path: str) -> tuple[DataFrame, dict]:
-    """Learn from the dates before `holdout_from`, save the model, and predict the dates from then on.
+def train_and_score(warehouse: Warehouse, payloads: DataFrame, holdout_from: date) -> DataFrame:
+    """Learn from the dates before `holdout_from`, save the model, and return its predictions from then on.
 
-    Returns the predictions and a report of their root mean squared error beside that of the previous-day guess.
+    Their root mean squared error is reported beside that of the previous-day guess.
     """
     rows = materialize(examples(payloads), "examples")
     model = train(rows.where(F.col("obs_date") < holdout_from))
     if model is not None:
-        model.write().overwrite().save(model_path)
+        model.write().overwrite().save(warehouse.path(MODEL_FOLDER))
     scored = predict(rows.where(F.col("obs_date") >= holdout_from), model)
 
     def rmse(guess: str) -> Column:
         return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("actual_max_c"), 2)))
 
     errors = named(held_out=F.count("*"), model_rmse=rmse("predicted_max_c"), previous_day_rmse=rmse("previous_max_c"))
-    return scored, report("train_and_score", **scored.agg(*errors).first().asDict())
+    warehouse.report("train_and_score", **scored.agg(*errors).first().asDict())
+    return scored

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.vectors import is_usable
 from agrilake.operators.neighbors import approximate_neighbors, exact_neighbors
-from agrilake.plans.insights import anomalies, farms, forecast, sketches
-from agrilake.plans.migration.documents import document_id, merge_readings
-from agrilake.sources.files import read_table, write_parquet
+from agrilake.plans.insights import farms, forecast, sketches
+from agrilake.sources.files import read_table
 from agrilake.sources.warehouse import Warehouse
 
 
@@ -63,16 +62,5 @@ def next_day_temperature_model(
     spark: SparkSession, data_dir: str, *, root: str | None = None, holdout_from: date = date(2026, 5, 1)
 ) -> DataFrame:
     """Learn and save a model of a city's next maximum temperature, and return its predictions of held-out dates."""
-    model_path = Warehouse(spark, root).path("models/next_day_temperature")
-    predictions, _ = forecast.train_and_score(read_table(spark, data_dir, "weather_payloads"), holdout_from, model_path)
-    return predictions
-
-
-def reading_anomaly_flags(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, score_limit: float = anomalies.SCORE_LIMIT
-) -> DataFrame:
-    """Learn and save each sensor's normal behaviour, and return the anomaly flag of every migrated document."""
-    exports = [read_table(spark, data_dir, name) for name in ("soil_readings", "sensors")]
-    readings = merge_readings(*exports, sensor_columns=("farm_id", "device_id", "model"))
-    baselines = write_parquet(anomalies.learn_baselines(readings), Warehouse(spark, root).path("models/sensor_baselines"))
-    return anomalies.flag_anomalies(readings.select(document_id().alias("doc_id"), "*").drop("model"), baselines, score_limit)
+    payloads = read_table(spark, data_dir, "weather_payloads")
+    return forecast.train_and_score(Warehouse(spark, root), payloads, holdout_from)

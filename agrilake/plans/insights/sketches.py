@@ -20,10 +20,10 @@ def active_devices(readings: DataFrame) -> DataFrame:
     Weeks and months merge the daily sketches, so the readings are scanned once. A merged theta sketch holds the
     smallest hashes of its values, which makes the estimate independent of row order and repeats.
     """
-    counted = {"active_devices": "device_id", "active_farms": "farm_id"}
+    counted = {"active_devices": F.col("device_id"), "active_farms": F.col("farm_id")}
     days = readings.groupBy(utc_date(F.col("ingested_at")).alias("day")).agg(
         F.count("*").alias("reading_count"),
-        *[F.theta_sketch_agg(first_filled(F.col(id_column)), SKETCH_SIZE_LOG2).alias(name) for name, id_column in counted.items()],
+        *[F.theta_sketch_agg(first_filled(ids), SKETCH_SIZE_LOG2).alias(name) for name, ids in counted.items()],
     )
     return (
         days.select("*", periods(F.col("day")))

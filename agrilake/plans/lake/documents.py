@@ -9,13 +9,12 @@ from agrilake.functions.numbers import or_zero
 from agrilake.functions.structs import named, pick, record
 from agrilake.functions.text import first_filled, is_filled
 from agrilake.functions.times import iso_millis, iso_seconds
-from agrilake.operators.joins import lookup
+from agrilake.operators.joins import lookup, replace_matching
 from agrilake.operators.ranking import latest_per_key
-from agrilake.operators.reuse import persisted
 from agrilake.plans.graph import paths
 from agrilake.plans.handhelds.envelopes import RECORD_ORDER, records_of, signed
-from agrilake.reporting import report
-from agrilake.sources.tables import TableSpec, by_hash, replace_matching
+from agrilake.sources.partitioning import by_hash
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 # The names and id prefixes by which the lake's readers know the two source stores.
@@ -67,7 +66,8 @@ def handheld_documents(envelopes: DataFrame, as_of: datetime) -> DataFrame:
         ),
     )
     provenance = named(source_db=HANDHELD_SOURCE, tags=_handheld_tags(), ingested_at=as_of)
-    return latest_per_key(candidates, ["author", "lake_id"], RECORD_ORDER).select("author", "lake_id", "record", *provenance)
+    last_records = latest_per_key(candidates, ["author", "lake_id"], RECORD_ORDER)
+    return last_records.select("author", "lake_id", "record", *provenance)
 
 
 def _deciding_paths(measured: DataFrame, owned: DataFrame, best_owner: str) -> DataFrame:
@@ -111,10 +111,8 @@ def graph_documents(nodes: DataFrame, edges: DataFrame, as_of: datetime) -> Data
 def upsert_documents(warehouse: Warehouse, documents: DataFrame) -> dict:
     """Store one source's documents in place of those with the same ids; all other documents stay."""
     table = warehouse.table(DOCUMENTS)
-    with persisted(table.read([]).unionByName(documents, allowMissingColumns=True)) as complete:
-        upserted = complete.count()
-        table.upsert(complete)
-    return report("upsert_documents", upserted=upserted)
+    with_all_columns = table.read([]).unionByName(documents, allowMissingColumns=True)
+    return warehouse.report("upsert_documents", upserted=table.upsert(with_all_columns))
 
 
 def documents_of_source(warehouse: Warehouse, source_db: str) -> DataFrame:
@@ -171,7 +169,8 @@ def load_combined(warehouse: Warehouse, documents: DataFrame, load_id: str) -> d
     table = warehouse.table(COMBINED)
 
     def replace_or_append(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return replace_matching(stored, new.dropna(subset="lake_id"), new, ["lake_id"])
+        return replace_matching(stored, new, gone=new.select("lake_id").dropna())
 
     table.merge(documents, replace_or_append, load_id)
-    return report("load_combined", documents_per_source=dict(table.read().groupBy("source_db").count().collect()))
+    per_source = dict(table.read().groupBy("source_db").count().collect())
+    return warehouse.report("load_combined", documents_per_source=per_source)

@@ -73,7 +73,8 @@ def mark_payloads_loaded(
     team: str = "irrigation",
 ) -> DataFrame:
     """Note a finished load on one team's documents in a stored copy of the payloads, and return that copy."""
-    table = Warehouse(spark, root).table(weather.SOURCE_PAYLOADS)
+    warehouse = Warehouse(spark, root)
+    table = warehouse.table(weather.SOURCE_PAYLOADS)
     table.insert_new(read_table(spark, data_dir, "weather_payloads"))
-    weather.mark_loaded(table, team, as_of)
+    weather.mark_loaded(warehouse, team, as_of)
     return table.read().select("payload_id", "city", weather.belongs_to(team).alias("marked"), "metadata")

@@ -28,7 +28,9 @@ SELECT 'neo4j_' || coalesce(
     ) AS reading,
     'Neo4j' AS source_db, ['graph'] AS tags, {RUN_TIME} AS ingested_at
 FROM {PATHS} p
-QUALIFY row_number() OVER (PARTITION BY lake_id ORDER BY reading_node_id DESC, device_node_id DESC, farm_node_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY lake_id ORDER BY reading_node_id DESC, device_node_id DESC, farm_node_id DESC
+) = 1
 """
 
 COMBINED_DOCUMENTS = f"""

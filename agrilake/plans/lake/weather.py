@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from agrilake.functions.structs import stamp
 from agrilake.plans.archive.daily import DOCUMENT_CONTENT, ENTRY_KEY, day_documents
 from agrilake.plans.archive.payloads import DAILY
-from agrilake.reporting import report
 from agrilake.sources import schemas
-from agrilake.sources.tables import Table, TableSpec, by_month, by_utc_month
+from agrilake.sources.partitioning import by_month, by_utc_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 _STAMPED = f"metadata struct<{schemas.PAYLOAD_METADATA_FIELDS}, author: string>"
 
-RAW = TableSpec("raw_observations", f"{schemas.PAYLOAD_CONTENT}, {_STAMPED}", ["payload_id"], by_utc_month("fetched_at"))
+RAW = TableSpec(
+    "raw_observations", f"{schemas.PAYLOAD_CONTENT}, {_STAMPED}", ["payload_id"], by_utc_month("fetched_at")
+)
 ENRICHED = TableSpec(
     "enriched_observations", f"{DOCUMENT_CONTENT}, {_STAMPED}, ingested_at timestamp", ENTRY_KEY, by_month("obs_date")
 )
@@ -28,7 +30,7 @@ def export_daily_payloads(warehouse: Warehouse, payloads: DataFrame, team: str,
     stamped = DAILY.payloads(payloads).withColumn("metadata", metadata)
     raw = warehouse.table(RAW).insert_new(stamped)
     enriched = warehouse.table(ENRICHED).insert_new(day_documents(stamped, as_of))
-    return report("export_daily_payloads", raw_documents=raw, day_documents=enriched)
+    return warehouse.report("export_daily_payloads", raw_documents=raw, day_documents=enriched)
 
 
 def belongs_to(team: str) -> Column:
@@ -36,8 +38,8 @@ def belongs_to(team: str) -> Column:
     return F.col("metadata.team").eqNullSafe(team)
 
 
-def mark_loaded(payloads: Table, team: str, as_of: datetime, load_mode: str = "incremental") -> dict:
+def mark_loaded(warehouse: Warehouse, team: str, as_of: datetime, load_mode: str = "incremental") -> dict:
     """Write the load's mode and time into the metadata of a team's stored payloads; nothing else changes."""
     marked = F.col("metadata").withField("load_mode", F.lit(load_mode)).withField("warehouse_load_time", F.lit(as_of))
-    payloads.update_where(belongs_to(team), metadata=marked)
-    return report("mark_loaded", marked=payloads.read().where(belongs_to(team)).count())
+    marked_count = warehouse.table(SOURCE_PAYLOADS).update_where(belongs_to(team), metadata=marked)
+    return warehouse.report("mark_loaded", marked=marked_count)

@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrilake.functions.arrays import names_where
-from agrilake.functions.structs import named, record
+from agrilake.functions.structs import record
 from agrilake.operators.joins import lookup
+from agrilake.operators.reuse import materialize
+from agrilake.plans.migration.documents import MigrationRun, enriched_document, merge_readings
 from agrilake.plans.migration.register import MEASURES
+from agrilake.sources.files import write_parquet
+from agrilake.sources.warehouse import Warehouse
+
+BASELINES_FOLDER = "models/sensor_baselines"
+DOCUMENTS_FOLDER = "flagged_documents"
 
 SCORE_LIMIT = 3.5
 MIN_READINGS = 8
@@ -45,23 +52,33 @@ def _pooled_baseline(measure: str) -> Column:
 
 def learn_baselines(readings: DataFrame) -> DataFrame:
     """One row per sensor with a `<measure>_baseline` each. A sensor with few readings borrows that of its model."""
-    own = readings.groupBy("sensor_id", "model").agg(*map(_own_baseline, MEASURES))
+    own = materialize(readings.groupBy("sensor_id", "model").agg(*map(_own_baseline, MEASURES)), "baselines")
     pooled = own.groupBy("model").agg(*map(_pooled_baseline, MEASURES))
     chosen = [F.coalesce(f"{name}_baseline", f"{name}_pooled").alias(f"{name}_baseline") for name in MEASURES]
     return lookup(own, pooled, ["model"]).select("sensor_id", *chosen)
 
 
-def flag_anomalies(readings: DataFrame, baselines: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame:
-    """Add each reading's highest score, the measures that exceed the limit, and `anomaly_detected`."""
-    scores = {
-        name: F.abs(F.col(name) - F.col(f"{name}_baseline.center")) / F.col(f"{name}_baseline.spread") for name in MEASURES
-    }
-    highest = F.greatest(*scores.values())
-    return lookup(readings, baselines, ["sensor_id"], "left").select(
-        *readings.columns,
-        *named(
-            anomaly_score=highest,
-            anomalous_measures=names_where({name: score > score_limit for name, score in scores.items()}),
-            anomaly_detected=F.coalesce(highest > score_limit, F.lit(False)),
-        ),
+def _score(measure: str) -> Column:
+    baseline = F.col(f"{measure}_baseline")
+    return F.abs(F.col(measure) - baseline["center"]) / baseline["spread"]
+
+
+def with_anomaly(readings: DataFrame, baselines: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame:
+    """Add the struct `anomaly`: whether a measure exceeds the limit, which ones do, and the highest score."""
+    highest = F.greatest(*map(_score, MEASURES))
+    anomaly = record(
+        anomaly_detected=F.coalesce(highest > score_limit, F.lit(False)),
+        anomalous_measures=names_where({name: _score(name) > score_limit for name in MEASURES}),
+        anomaly_score=highest,
     )
+    return lookup(readings, baselines, ["sensor_id"], "left").select(*readings.columns, anomaly.alias("anomaly"))
+
+
+def flag_documents(
+    warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, run: MigrationRun, score_limit: float = SCORE_LIMIT
+) -> DataFrame:
+    """Learn and save the baselines, then write and return the migrated documents with their anomaly flags filled."""
+    merged = merge_readings(readings, sensors)
+    baselines = write_parquet(learn_baselines(merged), warehouse.path(BASELINES_FOLDER))
+    documents = with_anomaly(merged, baselines, score_limit).select(*enriched_document(run, ["anomaly.*"]))
+    return write_parquet(documents, warehouse.path(DOCUMENTS_FOLDER))

@@ -45,7 +45,8 @@ def row_accounts(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 def orphans(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per sensor id that readings name but the register lacks; readings without an id form one row."""
     keyed = register.normalize_readings(readings.select("reading_id", "sensor_id", "extra"))
-    registered = register.normalize_sensors(sensors.select("sensor_id", "extra")).select("sensor_id").dropna().distinct()
+    listed = register.normalize_sensors(sensors.select("sensor_id", "extra"))
+    registered = listed.select("sensor_id").dropna().distinct()
     per_sensor = (
         not_matching(keyed, registered, ["sensor_id"])
         .groupBy("sensor_id")
@@ -81,10 +82,17 @@ def match_rule_comparison(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def duplicates(readings: DataFrame) -> DataFrame:
-    """One row per content stored more than once. An `id_count` of 1 means repeated exports; more means retries."""
+    """One row per content stored more than once. An `id_count` of 1 means repeated exports; more means retries.
+
+    A first pass shuffles only a hash of each row. Just the few rows whose hash recurs are then formatted and compared.
+    """
+    hashed = readings.dropna(subset=["sensor_id", "ts_utc"]).withColumn("moment", F.xxhash64("sensor_id", "ts_utc"))
+    recurring = hashed.groupBy("moment").count().where(F.col("count") > 1)
+    suspects = lookup(hashed, recurring, ["moment"], "left_semi")
+
     rounded = {name: fixed_text(F.col(name), 2) for name in MEASURES}
     content = ["sensor_id", "ts_utc", *MEASURES]
-    per_id = readings.dropna(subset=["sensor_id", "ts_utc"]).withColumns(rounded).groupBy(*content, "reading_id").count()
+    per_id = suspects.withColumns(rounded).groupBy(*content, "reading_id").count()
     per_content = per_id.groupBy(*content).agg(
         *named(row_count=F.sum("count"), id_count=F.count("*"), first_reading_id=F.min("reading_id"))
     )

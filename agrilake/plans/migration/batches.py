@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrilake.functions.text import zero_padded
-from agrilake.operators.ranking import number_rows
+from agrilake.operators.ranking import number_rows, with_copy_number
 
 
 def assign_batches(readings: DataFrame, run_date: date, batch_size: int = 10) -> DataFrame:
-    """Number the readings by id (`seq_no`) and name the batch of each; only the last batch may be short."""
+    """Number readings from files by id (`seq_no`) and name the batch of each; only the last batch may be short."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     batch_number = zero_padded(F.expr(f"(seq_no - 1) div {batch_size}"), 4)
     batch_id = F.concat(F.lit(f"BATCH-{run_date.isoformat()}-"), batch_number)
-    numbered = number_rows(readings, ["reading_id"], "seq_no")
+    numbered = number_rows(with_copy_number(readings, "copy"), ["reading_id", "copy"], "seq_no")
     return numbered.select("seq_no", *readings.columns, batch_id.alias("ingest_batch_id"))

@@ -1,137 +1,103 @@
-"""The two migrations from relational rows to documents: a strict one, and one that keeps orphans."""
+"""The migration from relational rows to nested, checksummed documents. Readings without a sensor are left out."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrilake.functions.numbers import fixed_text, zero_to_null
+from agrilake.functions.numbers import fixed_text
 from agrilake.functions.structs import named, record
-from agrilake.functions.text import canonical_text, first_filled, or_text, stable_id
-from agrilake.functions.times import iso_millis, parse_instant
-from agrilake.operators.joins import lookup
+from agrilake.functions.text import canonical_text, or_text, stable_id
+from agrilake.functions.times import iso_millis
 from agrilake.operators.reuse import materialize
 from agrilake.plans.migration import register, shards
 from agrilake.plans.migration.quality import quality_flags
-from agrilake.plans.migration.register import MEASURES, UNKNOWN
-from agrilake.reporting import report
+from agrilake.plans.migration.register import MEASURES, SENSOR_COLUMNS, UNKNOWN
 from agrilake.sources import files, schemas
+from agrilake.sources.warehouse import Warehouse
 
+SHARDS_FOLDER = "migrated_readings/shards"
+INDEX_FOLDER = "migrated_readings/index"
+PREVIEW_DOCUMENTS = 3
 SOURCE_TABLES = ["sensors", "soil_readings"]
 UNITS = {"soil_moisture": "%", "temp_c": "C", "battery_v": "V"}
-SENSOR_COLUMNS = ("farm_id", "device_id", "crop", "lat", "lon")
 
 
 @dataclass(frozen=True)
 class MigrationRun:
-    """What every document says about the run that made it."""
+    """What every document says about the run that made it. Without a `batch_id`, the sync time names the batch."""
 
     sync_time: datetime
-    batch_id: str
+    batch_id: str | None = None
     author: str = "agrilake"
     source_db: str = "farm_telemetry"
 
 
-def document_id() -> Column:
-    """The id of the document that a reading becomes."""
-    return stable_id("soil_readings", F.col("reading_id"))
+def content_checksum() -> Column:
+    """The MD5 of what a reading says: its farm, its device, its time and its measures to two places."""
+    measures = [fixed_text(F.col(name), 2) for name in MEASURES]
+    return F.md5(canonical_text(F.col("farm_id"), F.col("device_id"), F.col("ts_utc"), *measures))
 
 
-def merge_readings(readings: DataFrame, sensors: DataFrame, sensor_columns: tuple[str, ...] = SENSOR_COLUMNS) -> DataFrame:
-    """Resolve the aliases of both exports and give each usable reading its sensor; orphans are left out."""
-    usable = register.normalize_readings(readings).where(register.is_migratable()).drop("used_alias")
-    return register.with_sensor(usable, register.current_sensors(register.normalize_sensors(sensors), *sensor_columns))
+def merge_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Resolve the aliases of both exports and give each usable reading its sensor and its `shard`."""
+    known = register.current_sensors(register.normalize_sensors(sensors), *SENSOR_COLUMNS, "model")
+    merged = register.with_sensor(register.usable_readings(readings).drop("used_alias"), known)
+    return merged.withColumn("shard", shards.shard_as_written())
 
 
-def enriched_documents(merged: DataFrame, run: MigrationRun) -> DataFrame:
-    """Merged readings with a `shard` as nested documents with a stable id, a checksum and lineage metadata."""
-    content = [F.col("farm_id"), F.col("device_id"), F.col("ts_utc"), *[fixed_text(F.col(m), 2) for m in MEASURES]]
+def enriched_document(run: MigrationRun, anomaly_flags: Sequence[Column | str] = ()) -> list[Column | str]:
+    """The fields of a merged reading's document: a stable id, its content, and checksum and lineage metadata.
+
+    Without `anomaly_flags`, the document says that no anomaly was detected.
+    """
+    doc_id = stable_id("soil_readings", F.col("reading_id")).alias("doc_id")
     metadata = record(
-        "doc_id",
-        checksum_md5=F.md5(canonical_text(*content)),
+        doc_id,
+        checksum_md5=content_checksum(),
         author=run.author,
         sync_time_utc=iso_millis(F.lit(run.sync_time)),
         source_db=run.source_db,
         source_tables=SOURCE_TABLES,
-        ingest_batch_id=run.batch_id,
+        ingest_batch_id=run.batch_id or f"batch_{int(run.sync_time.timestamp() * 1000)}",
         lineage=F.concat(or_text("device_id", UNKNOWN), F.lit("/"), "ts_utc"),
         units=record(**UNITS),
-        quality_flags=record(*quality_flags()),
+        quality_flags=record(*quality_flags(), *(anomaly_flags or named(anomaly_detected=False))),
         record_source="relational_export",
         transform_status="merged",
     )
-    return shards.plain_documents(merged).select(document_id().alias("doc_id"), "*").withColumn("metadata", metadata)
+    return [doc_id, *shards.plain_document(), metadata.alias("metadata")]
 
 
-def migrate_files(spark: SparkSession, sensors_path: str, readings_path: str, path: str, run: MigrationRun) -> tuple[DataFrame, dict]:
-    """Migrate two exports of JSON arrays to `path/shards` and `path/index`, replacing an earlier run's output.
+def migrate(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, run: MigrationRun) -> DataFrame:
+    """Write the documents and their shard index, replacing an earlier run's output, and return the documents.
 
-    Returns the documents and a report of the counts in and out with the first three documents.
+    The counts in and out are reported together with the first few documents.
     """
-    sensors = files.read_json(spark, sensors_path, schemas.SENSORS, whole_files=True)
-    readings = files.read_json(spark, readings_path, schemas.SOIL_READINGS, whole_files=True)
-    merged = materialize(merge_readings(readings, sensors).withColumn("shard", shards.shard_as_written()), "merged")
-    shards.write_shards(merged, lambda rows: enriched_documents(rows, run), f"{path}/shards")
-    index = merged.groupBy("shard").agg(F.count("*").alias("doc_count"))
-    shards.write_index(index, f"{path}/index")
+    document = enriched_document(run)
+    merged = materialize(merge_readings(readings, sensors).drop("sensor_id", "model"), "merged")
+    shards.write_shards(merged, document, warehouse.path(SHARDS_FOLDER))
+    counts = merged.groupBy("shard").agg(F.count("*").alias("doc_count"))
+    index = shards.write_index(counts, warehouse.path(INDEX_FOLDER))
+
     shard_count, document_count = index.agg(F.count("*"), F.sum("doc_count")).first()
-    preview = enriched_documents(merged.orderBy("reading_id").limit(3), run).collect()
-    return enriched_documents(merged, run), report(
-        "migrate_files",
+    preview = merged.orderBy("reading_id").limit(PREVIEW_DOCUMENTS).select(*document).collect()
+    warehouse.report(
+        "migrate",
         sensors=sensors.count(),
         readings=readings.count(),
         documents=document_count or 0,
         shards=shard_count,
-        preview=[document.asDict(recursive=True) for document in preview],
+        preview=[row.asDict(recursive=True) for row in preview],
     )
+    return merged.select(*document)
 
 
-def merge_keeping_orphans(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """One flat row per reading with a sensor id, with defaults where the register does not know or name it.
-
-    Zero means "not measured" in this export and becomes null. The checksum covers the values in order of name.
-    """
-    device_id = first_filled(F.col("device_id"), F.concat(F.lit("SNS-"), F.col("sensor_id").cast("string")))
-    known = register.current_sensors(sensors, *SENSOR_COLUMNS).withColumn("shard_id", shards.hash_shard(device_id))
-    joined = lookup(readings.where(F.col("sensor_id").isNotNull()), known, ["sensor_id"], "left")
-    cleaned = joined.select(
-        "reading_id",
-        *named(
-            matched=F.col("shard_id").isNotNull(),
-            farm_id=first_filled(F.col("farm_id"), default="FARM-UNKNOWN"),
-            device_id=device_id,
-            crop=first_filled(F.col("crop"), default="Unknown"),
-            lat=zero_to_null(F.col("lat")),
-            lon=zero_to_null(F.col("lon")),
-            ts_iso=iso_millis(parse_instant(F.col("ts_utc"))),
-            **{name: zero_to_null(F.col(name)) for name in MEASURES},
-            shard_id=F.coalesce("shard_id", shards.hash_shard(device_id)),
-        ),
-    )
-    content = {name: F.col(name) for name in ("farm_id", "device_id", "crop", "ts_iso")}
-    content |= {name: fixed_text(F.col(name), 6) for name in ("lat", "lon", *MEASURES)}
-    return cleaned.withColumn("checksum_sha256", F.sha2(canonical_text(*[content[n] for n in sorted(content)]), 256))
-
-
-def orphan_tolerant_documents(merged: DataFrame, created_at: datetime) -> DataFrame:
-    """The rows of `merge_keeping_orphans` as nested documents that say how they were looked up."""
-    return merged.select(
-        "reading_id",
-        "farm_id",
-        "device_id",
-        "crop",
-        "ts_iso",
-        "shard_id",
-        *named(
-            gps=record("lat", "lon"),
-            measures=record(*MEASURES),
-            metadata=record(
-                "matched",
-                "checksum_sha256",
-                source_tables=SOURCE_TABLES,
-                lookup_key="sensor_id",
-                created_at=iso_millis(F.lit(created_at)),
-            ),
-        ),
-    )
+def migrate_files(warehouse: Warehouse, readings_path: str, sensors_path: str, run: MigrationRun) -> DataFrame:
+    """`migrate` two exports of JSON arrays."""
+    readings = files.read_json(warehouse.spark, readings_path, schemas.SOIL_READINGS, whole_files=True)
+    sensors = files.read_json(warehouse.spark, sensors_path, schemas.SENSORS, whole_files=True)
+    # As JSON the register looks many times its size, and the readings would be shuffled to meet even a small one.
+    return migrate(warehouse, readings, materialize(sensors, "sensors"), run)

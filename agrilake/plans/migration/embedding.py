@@ -10,9 +10,9 @@ from agrilake.functions.numbers import or_zero
 from agrilake.functions.structs import named, record
 from agrilake.functions.text import or_text, stable_id
 from agrilake.functions.times import iso_millis
-from agrilake.operators.joins import lookup
+from agrilake.operators.joins import not_matching
 from agrilake.operators.nesting import embed, nest, nest_in_pages
-from agrilake.plans.migration.register import MEASURES, UNKNOWN, current_sensors, day_as_written
+from agrilake.plans.migration.register import MEASURES, UNKNOWN, current_sensors, day_as_written, with_sensor
 from agrilake.sources.files import JSON_OPTIONS
 
 
@@ -41,14 +41,15 @@ def sensor_days(readings: DataFrame, sensors: DataFrame, page_size: int | None =
     """
     keys, fields = ["sensor_id", "day_bucket"], ["reading_id", "ts_utc", *MEASURES]
     dated = readings.dropna(subset="sensor_id").withColumn("day_bucket", or_text(day_as_written(), UNKNOWN))
+    register = current_sensors(sensors, "device_id", "farm_id")
     if page_size is None:
-        days, page = nest(dated, keys, fields, "readings"), {}
+        days = nest(dated, keys, fields, "readings")
     else:
-        days, page = nest_in_pages(dated, keys, fields, "readings", page_size), {"page": F.coalesce("page", F.lit(1))}
-    return lookup(current_sensors(sensors, "device_id", "farm_id"), days, ["sensor_id"], "left").select(
-        "sensor_id",
-        *named(day_bucket=or_text("day_bucket", UNKNOWN), **page),
-        "device_id",
-        "farm_id",
-        *named(reading_count=arrays.length("readings").cast("bigint"), readings=arrays.or_empty("readings")),
-    )
+        days = nest_in_pages(dated, keys, fields, "readings", page_size)
+        keys.append("page")
+
+    silent = not_matching(register, dated.select("sensor_id").distinct(), ["sensor_id"])
+    empty_days = silent.select("*", *named(day_bucket=UNKNOWN, page=1, readings=F.array()))
+    documents = with_sensor(days, register).unionByName(empty_days, allowMissingColumns=True)
+    reading_count = F.size("readings").cast("bigint").alias("reading_count")
+    return documents.select(*keys, "device_id", "farm_id", reading_count, "readings")

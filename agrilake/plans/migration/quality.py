@@ -21,7 +21,10 @@ class Thresholds:
     min_moisture: float = 0.0
 
 
-def quality_flags(limits: Thresholds = Thresholds()) -> list[Column]:
+DEFAULT_THRESHOLDS = Thresholds()
+
+
+def quality_flags(limits: Thresholds = DEFAULT_THRESHOLDS) -> list[Column]:
     """The flag columns of a reading. None is ever null: a comparison with a missing measure is false."""
     moisture, temperature, battery = map(F.col, MEASURES)
 

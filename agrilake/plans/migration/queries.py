@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agrilake.operators.reuse import materialize
 from agrilake.plans import DEFAULT_AS_OF
-from agrilake.plans.migration import audits, batches, documents, embedding, quality, register, shards
-from agrilake.reporting import report
+from agrilake.plans.migration import (
+    anomalies,
+    audits,
+    batches,
+    documents,
+    embedding,
+    lenient,
+    quality,
+    register,
+    shards,
+    verification,
+)
 from agrilake.sources import replay
 from agrilake.sources.files import read_table, write_json
 from agrilake.sources.warehouse import Warehouse
@@ -26,26 +36,42 @@ def migrate_readings_to_documents(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Migrate the exports into checksummed JSON documents, sharded by farm and day, and return the documents."""
-    readings_path, sensors_path = (replay.as_json_files(rows, arrays=True) for rows in _exports(spark, data_dir))
-    run = documents.MigrationRun(as_of, batch_id or f"batch_{int(as_of.timestamp() * 1000)}")
-    target = Warehouse(spark, root).path("migrated_readings")
-    migrated, _ = documents.migrate_files(spark, sensors_path, readings_path, target, run)
+    run = documents.MigrationRun(as_of, batch_id)
+    with (
+        replay.json_files(spark, data_dir, "soil_readings", arrays=True) as readings_path,
+        replay.json_files(spark, data_dir, "sensors", arrays=True) as sensors_path,
+    ):
+        migrated = documents.migrate_files(Warehouse(spark, root), readings_path, sensors_path, run)
     content = migrated.drop("shard", "metadata").columns
     return migrated.select(*content, "metadata.checksum_md5", "metadata.lineage", "shard")
 
 
+def verify_migrated_shards(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Check shard by shard that the migrated files hold exactly the exports' readings, migrating first if needed."""
+    warehouse = Warehouse(spark, root)
+    readings, sensors = _exports(spark, data_dir)
+    if not (warehouse.root / documents.SHARDS_FOLDER).exists():
+        documents.migrate(warehouse, readings, sensors, documents.MigrationRun(as_of))
+    return verification.verify_shards(warehouse, readings, sensors)
+
+
 def shard_readings_by_farm_day(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Write the merged readings as one safely named shard per farm and UTC day, and return the shard index."""
-    return shards.shard_by_farm_day(*_exports(spark, data_dir), Warehouse(spark, root).path("farm_day_readings"))
+    return shards.shard_readings(Warehouse(spark, root), *_exports(spark, data_dir), key=["farm_id", "day"])
+
+
+def shard_readings_by_farm_crop(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Write the merged readings as one safely named shard per farm and crop, and return the shard index."""
+    return shards.shard_readings(Warehouse(spark, root), *_exports(spark, data_dir), key=["farm_id", "crop"])
 
 
 def migrate_keeping_orphans(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Migrate every reading that names a sensor, registered or not, and return the documents as flat rows."""
-    merged = materialize(documents.merge_keeping_orphans(*_exports(spark, data_dir)), "merged")
-    write_json(documents.orphan_tolerant_documents(merged, as_of), Warehouse(spark, root).path("readings_with_orphans"))
-    return merged
+    return lenient.migrate(Warehouse(spark, root), *_exports(spark, data_dir), as_of)
 
 
 def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +79,11 @@ def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.row_accounts(*_exports(spark, data_dir))
 
 
-def normalize_reading_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_reading_aliases(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Bring readings exported under other key names, or with numbers as text, into one typed schema."""
     readings = read_table(spark, data_dir, "soil_readings")
-    doubtful = readings.where(~register.is_migratable()).select("sensor_id", "ts_utc", "extra")
-    report("normalize_readings", dropped=register.normalize_readings(doubtful).where(~register.is_migratable()).count())
-    return register.normalize_readings(readings).where(register.is_migratable())
+    Warehouse(spark, root).report("normalize_readings", dropped=register.unusable_readings(readings).count())
+    return register.usable_readings(readings)
 
 
 def embed_related_rows(
@@ -97,12 +122,29 @@ def sensor_match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.match_rule_comparison(*_exports(spark, data_dir))
 
 
-def reading_quality_flags(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
-    """Flag low batteries, abnormal temperatures, implausible values and gaps, with limits as in `Thresholds`."""
-    flags = quality.quality_flags(quality.Thresholds(**thresholds))
+def reading_quality_flags(
+    spark: SparkSession, data_dir: str, *, thresholds: quality.Thresholds = quality.DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Flag every reading for a low battery, an abnormal temperature, implausible values and missing measures."""
+    flags = quality.quality_flags(thresholds)
     return read_table(spark, data_dir, "soil_readings").select("reading_id", "sensor_id", *flags)
 
 
+def reading_anomaly_flags(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    score_limit: float = anomalies.SCORE_LIMIT,
+) -> DataFrame:
+    """Learn each sensor's normal behaviour, fill the anomaly flag of the migrated documents, and return the flags."""
+    run = documents.MigrationRun(as_of)
+    flagged = anomalies.flag_documents(Warehouse(spark, root), *_exports(spark, data_dir), run, score_limit)
+    flags = [f"metadata.quality_flags.{name}" for name in ("anomaly_detected", "anomalous_measures", "anomaly_score")]
+    return flagged.select("doc_id", "reading_id", "farm_id", "device_id", "ts_utc", *register.MEASURES, *flags)
+
+
 def ingest_batch_numbering(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, batch_size: int = 10
 ) -> DataFrame:

@@ -25,6 +25,7 @@ READING_ALIASES = {
 }
 
 MEASURES = ("soil_moisture", "temp_c", "battery_v")
+SENSOR_COLUMNS = ("farm_id", "device_id", "crop", "lat", "lon")
 UNKNOWN = "UNKNOWN"
 
 
@@ -47,6 +48,17 @@ def is_migratable() -> Column:
     return F.col("sensor_id").isNotNull() & is_filled(F.col("ts_utc"))
 
 
+def usable_readings(readings: DataFrame) -> DataFrame:
+    """The readings that can be migrated once their aliases are filled in."""
+    return normalize_readings(readings).where(is_migratable())
+
+
+def unusable_readings(readings: DataFrame) -> DataFrame:
+    """The ids and keys of all other readings. Only rows that lack a key of their own have their aliases read."""
+    doubtful = readings.where(~is_migratable()).select("reading_id", "sensor_id", "ts_utc", "extra")
+    return normalize_readings(doubtful).where(~is_migratable())
+
+
 def day_as_written() -> Column:
     """The date part of a reading's time text, neither checked nor moved to UTC."""
     return F.substring("ts_utc", 1, 10)

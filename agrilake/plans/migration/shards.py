@@ -1,6 +1,6 @@
 """Naming, writing and comparing shards of reading documents."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,21 @@ from agrilake.functions.numbers import or_zero
 from agrilake.functions.structs import named, record
 from agrilake.functions.text import code_unit_sum, first_filled, or_text, safe_name
 from agrilake.functions.times import parse_instant, utc_date
-from agrilake.operators.reuse import materialize
-from agrilake.plans.migration.register import MEASURES, UNKNOWN, current_sensors, day_as_written, with_sensor
+from agrilake.plans.migration.register import (
+    MEASURES,
+    SENSOR_COLUMNS,
+    UNKNOWN,
+    current_sensors,
+    day_as_written,
+    with_sensor,
+)
 from agrilake.sources.files import write_json
+from agrilake.sources.warehouse import Warehouse
 
 HASH_SHARDS = 4
 MAX_FOLDER_NAME = 200
+# What shards can be named after, and the word for a value that is missing or empty.
+UNKNOWN_PARTS = {"farm_id": "FARM-UNKNOWN", "device_id": "unknown-device", "crop": "unknown-crop", "day": "unknown-day"}
 SHARD_KEYS = {
     "farm_day": ("farm_id", "day"),
     "farm_crop": ("farm_id", "crop"),
@@ -23,8 +32,9 @@ SHARD_KEYS = {
 }
 
 
-def shard_name(farm: Column, day: Column) -> Column:
-    return F.concat(F.lit("readings_"), farm, F.lit("_"), day)
+def shard_name(*parts: Column) -> Column:
+    """The name of the shard with these values, none of which may be null."""
+    return F.concat_ws("_", F.lit("readings"), *parts)
 
 
 def shard_as_written() -> Column:
@@ -32,49 +42,60 @@ def shard_as_written() -> Column:
     return shard_name(or_text("farm_id", UNKNOWN), day_as_written())
 
 
-def shard_by_utc_day() -> Column:
-    """A document's shard by its farm and the UTC date of its parsed time."""
-    day = utc_date(parse_instant(F.col("ts_utc"))).cast("string")
-    return shard_name(first_filled(F.col("farm_id"), default="FARM-UNKNOWN"), or_text(day, "unknown-day"))
-
-
 def hash_shard(device_id: Column, shards: int = HASH_SHARDS) -> Column:
     """The device's shard, counted from 1."""
     return (code_unit_sum(device_id) % shards + 1).cast("int")
 
 
-def write_shards(rows: DataFrame, to_documents: Callable[[DataFrame], DataFrame], path: str) -> None:
-    """Write JSON documents into one folder `safe_name=<name>` per value of `shard`, replacing earlier output.
+def shard_folder(shard: Column) -> Column:
+    """The shard's safe name, which ends in its checksum instead if it is too long for a folder."""
+    name = safe_name(shard)
+    shortened = F.concat(F.substring(name, 1, MAX_FOLDER_NAME - 33), F.lit("-"), F.md5(name))
+    return F.when(F.length(shard) <= MAX_FOLDER_NAME, name).otherwise(shortened)
+
+
+def write_shards(rows: DataFrame, document: Sequence[Column | str], path: str) -> None:
+    """Write each row's `document` as JSON into its shard's folder `safe_name=<name>`, replacing earlier output.
 
-    The narrow rows are shuffled first and become documents only in the writing tasks. A small shard gets one
-    file and a large one is split over many tasks. A name too long for a folder ends in its checksum instead.
+    The narrow rows are shuffled and sorted, and become documents only as they are written. A small shard gets
+    one file and a large one is split over many tasks.
     """
-    name = safe_name(F.col("shard"))
-    shortened = F.concat(F.substring(name, 1, MAX_FOLDER_NAME - 33), F.lit("-"), F.md5(name))
-    folder = F.when(F.length("shard") <= MAX_FOLDER_NAME, name).otherwise(shortened)
-    write_json(to_documents(rows.hint("rebalance", "shard")).withColumn("safe_name", folder), path, "safe_name")
+    gathered = rows.hint("rebalance", "shard").withColumn("safe_name", shard_folder(F.col("shard")))
+    write_json(gathered.sortWithinPartitions("safe_name").select(*document, "safe_name"), path, "safe_name")
 
 
-def write_index(index: DataFrame, path: str) -> None:
-    """Write a shard index as JSON, sorted by shard."""
+def write_index(index: DataFrame, path: str) -> DataFrame:
+    """Write a shard index as JSON, sorted by shard, and return it as read from there."""
     write_json(index.orderBy("shard"), path)
+    return index.sparkSession.read.schema(index.schema).json(path)
 
 
-def plain_documents(merged: DataFrame) -> DataFrame:
-    """Merged readings as nested documents without metadata."""
+def plain_document() -> list[Column | str]:
+    """The fields of a merged reading's nested document, without metadata."""
     gps = record("lat", "lon").alias("gps")
-    return merged.select("reading_id", "farm_id", "device_id", "crop", gps, "ts_utc", *MEASURES, "shard")
-
-
-def shard_by_farm_day(readings: DataFrame, sensors: DataFrame, path: str) -> DataFrame:
-    """Write one shard per farm and UTC day under `path/shards` and their index under `path/index`; return it."""
-    register = current_sensors(sensors, "farm_id", "device_id", "crop", "lat", "lon")
-    merged = materialize(with_sensor(readings.drop("extra"), register).withColumn("shard", shard_by_utc_day()), "merged")
-    write_shards(merged, plain_documents, f"{path}/shards")
-    counts = merged.groupBy("shard").agg(*named(doc_count=F.count("*"), device_count=F.count_distinct("device_id")))
-    index = counts.select("shard", safe_name(F.col("shard")).alias("safe_name"), "doc_count", "device_count")
-    write_index(index, f"{path}/index")
-    return readings.sparkSession.read.schema(index.schema).json(f"{path}/index")
+    return ["reading_id", "farm_id", "device_id", "crop", gps, "ts_utc", *MEASURES, "shard"]
+
+
+def shard_readings(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Write one shard per value of `key`, which combines `UNKNOWN_PARTS`, and write and return the shard index.
+
+    The day is the UTC date of the parsed time. The index comes from the readings counted per sensor and day,
+    which is far less than the documents.
+    """
+    if not key or not set(key) <= set(UNKNOWN_PARTS):
+        raise ValueError(f"a shard key is made of {list(UNKNOWN_PARTS)}, not {key}")
+    path = warehouse.path(f"readings_by_{'_'.join(key)}")
+    register = current_sensors(sensors, *SENSOR_COLUMNS)
+    dated = readings.withColumn("day", utc_date(parse_instant(F.col("ts_utc"))))
+    shard = shard_name(*[first_filled(F.col(part).cast("string"), default=UNKNOWN_PARTS[part]) for part in key])
+    write_shards(with_sensor(dated, register).withColumn("shard", shard), plain_document(), f"{path}/shards")
+
+    counted = dated.groupBy("sensor_id", *(["day"] if "day" in key else [])).count()
+    index = with_sensor(counted, register).withColumn("shard", shard).groupBy("shard")
+    columns = named(
+        safe_name=safe_name(F.col("shard")), doc_count=F.sum("count"), device_count=F.count_distinct("device_id")
+    )
+    return write_index(index.agg(*columns), f"{path}/index")
 
 
 def key_balance(readings: DataFrame, sensors: DataFrame) -> DataFrame:

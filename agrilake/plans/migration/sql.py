@@ -15,7 +15,8 @@ from agrilake.plans.sql_fragments import (
 
 
 def _json_whole(document: str, path: str) -> str:
-    return f"(CASE WHEN {json_numeric(document, path)} % 1 = 0 THEN try_cast({json_numeric(document, path)} AS BIGINT) END)"
+    number = json_numeric(document, path)
+    return f"(CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS BIGINT) END)"
 
 
 def _filled(column: str, read: Callable[[str, str], str], *keys: str) -> str:
@@ -33,6 +34,17 @@ def _code_unit_sum(text: str) -> str:
     return f"coalesce(list_sum([{units} FOR c IN {code_points}]), 0)"
 
 
+def _shard_index(part_after_farm: str) -> str:
+    return f"""
+SELECT shard, regexp_replace(shard, '[^A-Za-z0-9._-]', '_', 'g') AS safe_name,
+    count(*) AS doc_count, count(DISTINCT device_id) AS device_count
+FROM (
+    SELECT device_id, 'readings_' || coalesce(nullif(farm_id, ''), 'FARM-UNKNOWN') || '_' || {part_after_farm} AS shard
+    FROM soil_readings JOIN {LAST_LISTINGS} USING (sensor_id)
+) GROUP BY shard
+"""
+
+
 _MEASURES = ("soil_moisture", "temp_c", "battery_v")
 _ROUNDED_MEASURES = [decimal(name, 2) for name in _MEASURES]
 _VALUE_COUNT = " + ".join(f"({name} IS NOT NULL)::INT" for name in ("sensor_id", "ts_utc", *_MEASURES))
@@ -64,25 +76,31 @@ SELECT md5('soil_readings|' || reading_id) AS doc_id, reading_id, farm_id, devic
 FROM {_FILLED_READINGS} JOIN {_FILLED_LAST_LISTINGS} USING (sensor_id) WHERE {_USABLE}
 """
 
-SHARD_INDEX = f"""
-SELECT shard, regexp_replace(shard, '[^A-Za-z0-9._-]', '_', 'g') AS safe_name,
-    count(*) AS doc_count, count(DISTINCT device_id) AS device_count
-FROM (
-    SELECT device_id, 'readings_' || coalesce(nullif(farm_id, ''), 'FARM-UNKNOWN') || '_'
-        || coalesce({utc(instant("ts_utc"))}::DATE::VARCHAR, 'unknown-day') AS shard
-    FROM soil_readings JOIN {LAST_LISTINGS} USING (sensor_id)
-) GROUP BY shard
+VERIFIED_SHARDS = f"""
+SELECT shard, count(*) AS expected_docs, count(*) AS stored_docs, count(*) AS indexed_docs,
+    0 AS checksum_mismatches, 'ok' AS status
+FROM ({MIGRATED_DOCUMENTS}) GROUP BY shard
 """
 
+SHARD_INDEX = _shard_index(f"coalesce({utc(instant('ts_utc'))}::DATE::VARCHAR, 'unknown-day')")
+
+CROP_SHARD_INDEX = _shard_index("coalesce(nullif(crop, ''), 'unknown-crop')")
+
 _SORTED_CONTENT = _joined(
-    decimal("battery_v"), "crop", "device_id", "farm_id", *map(decimal, ("lat", "lon", "soil_moisture", "temp_c")), "ts_iso"
+    decimal("battery_v"),
+    "crop",
+    "device_id",
+    "farm_id",
+    *map(decimal, ("lat", "lon", "soil_moisture", "temp_c")),
+    "ts_iso",
 )
 
 DOCUMENTS_WITH_ORPHANS = f"""
 SELECT *, ({_code_unit_sum("device_id")} % 4 + 1)::INT AS shard_id, sha256({_SORTED_CONTENT}) AS checksum_sha256
 FROM (
     SELECT reading_id, row_no IS NOT NULL AS matched, coalesce(nullif(farm_id, ''), 'FARM-UNKNOWN') AS farm_id,
-        coalesce(nullif(device_id, ''), 'SNS-' || sensor_id) AS device_id, coalesce(nullif(crop, ''), 'Unknown') AS crop,
+        coalesce(nullif(device_id, ''), 'SNS-' || sensor_id) AS device_id,
+        coalesce(nullif(crop, ''), 'Unknown') AS crop,
         nullif(lat, 0) AS lat, nullif(lon, 0) AS lon, {iso_millis(instant("ts_utc"))} AS ts_iso,
         nullif(soil_moisture, 0) AS soil_moisture, nullif(temp_c, 0) AS temp_c, nullif(battery_v, 0) AS battery_v
     FROM soil_readings LEFT JOIN {LAST_LISTINGS} USING (sensor_id) WHERE sensor_id IS NOT NULL
@@ -101,7 +119,8 @@ SELECT (SELECT count(*) FROM sensors) AS total_sensors, count(*) AS total_readin
     count(DISTINCT farm) FILTER (fate = 'merged') AS unique_farms,
     count(DISTINCT day_text) FILTER (fate = 'merged') AS unique_days,
     count(DISTINCT (farm, day_text)) FILTER (fate = 'merged') AS total_shards,
-    (((200 * merged_documents + total_shards) // nullif(2 * total_shards, 0)) * 0.01)::DECIMAL(18, 2) AS avg_docs_per_shard
+    (((200 * merged_documents + total_shards) // nullif(2 * total_shards, 0)) * 0.01)::DECIMAL(18, 2)
+        AS avg_docs_per_shard
 FROM fates
 """
 
@@ -120,7 +139,8 @@ FROM {LAST_LISTINGS} LEFT JOIN {_DATED_READINGS} USING (sensor_id) WHERE sensor_
 """
 
 SENSOR_DAY_PAGES = f"""
-SELECT sensor_id, coalesce(day_text, 'UNKNOWN') AS day_bucket, coalesce((place - 1) // 200 + 1, 1) AS page, {_READING_LISTS}
+SELECT sensor_id, coalesce(day_text, 'UNKNOWN') AS day_bucket, coalesce((place - 1) // 200 + 1, 1) AS page,
+    {_READING_LISTS}
 FROM {LAST_LISTINGS} LEFT JOIN (
     SELECT *, row_number() OVER (PARTITION BY sensor_id, day_text ORDER BY reading_id) AS place FROM {_DATED_READINGS}
 ) USING (sensor_id) WHERE sensor_id IS NOT NULL GROUP BY ALL

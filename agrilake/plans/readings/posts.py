@@ -6,14 +6,14 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrilake.functions.json_values import as_numeric, as_string, field, is_given
+from agrilake.functions.json_values import as_numeric, as_string, is_given, is_string
 from agrilake.functions.structs import named, record
 from agrilake.functions.times import parse_instant
-from agrilake.operators.documents import with_json_object
+from agrilake.operators.documents import with_json_fields
 from agrilake.operators.reuse import persisted
 from agrilake.operators.validation import LATITUDE_RANGE, LONGITUDE_RANGE, broken_rules
-from agrilake.reporting import report
-from agrilake.sources.tables import TableSpec, by_utc_day
+from agrilake.sources.partitioning import by_utc_day
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 # Where a body holds each value.
@@ -27,6 +27,7 @@ REQUIRED_PATHS = {
     "measured_at": "timestamp",
 }
 WHOLE_BODY = "body"
+ERRORS = (WHOLE_BODY, *REQUIRED_PATHS.values())
 
 ACCEPTED = TableSpec(
     "posted_readings",
@@ -44,24 +45,19 @@ QUARANTINE = TableSpec(
 )
 
 
-def _with_fields(posts: DataFrame, paths: dict[str, str]) -> DataFrame:
-    """Each post once, with the untyped JSON values at the paths and whether its body is an object at all."""
-    parsed = with_json_object(posts.distinct(), F.col("body"), "document")
-    document = F.col("document")
-    values = {name: field(document, path) for name, path in paths.items()}
-    return parsed.select(*posts.columns, *named(is_object=document.isNotNull(), **values))
-
-
 def check_posts(posts: DataFrame) -> DataFrame:
     """Each post once, with its typed values and `errors`: every failing path, so empty for a good post."""
-    time_text = as_string(F.col("measured_at"))
-    typed = _with_fields(posts, {**REQUIRED_PATHS, "note": "note"}).withColumns(
-        {
-            **{name: F.trim(as_string(F.col(name))) for name in ("device_id", "farm_id")},
-            **{name: as_numeric(F.col(name)) for name in (*MEASURE_PATHS, "lat", "lon")},
-            "measured_at": F.when(time_text.endswith("Z"), parse_instant(time_text)),
-            "note": as_string(F.col("note")),
-        }
+    document = F.col("document")
+    parsed = with_json_fields(posts.distinct(), F.col("body"), {**REQUIRED_PATHS, "note": "note"})
+    typed = parsed.withColumn("time_text", as_string(document["measured_at"])).select(
+        *posts.columns,
+        *[F.trim(as_string(document[name])).alias(name) for name in ("device_id", "farm_id")],
+        *[as_numeric(document[name]).alias(name) for name in (*MEASURE_PATHS, "lat", "lon")],
+        *named(
+            measured_at=F.when(F.col("time_text").endswith("Z"), parse_instant(F.col("time_text"))),
+            note=as_string(document["note"]),
+            is_object=document.isNotNull(),
+        ),
     )
     stricter = {
         "device_id": F.col("device_id") != "",
@@ -80,37 +76,35 @@ def ingest(warehouse: Warehouse, posts: DataFrame) -> dict:
     A redelivered post has the same arrival time, so only the ids of that day are searched for it.
     """
     is_good = F.size("errors") == 0
+    nested = {"sensor": record(*MEASURE_PATHS), "gps": record("lat", "lon"), "ingested_at": F.col("received_at")}
     with persisted(check_posts(posts).withColumn("body", F.when(~is_good, F.col("body")))) as checked:
-        failures = {path: F.count_if(F.array_contains("errors", path)) for path in (WHOLE_BODY, *REQUIRED_PATHS.values())}
-        counts = checked.agg(*named(accepted=F.count_if(is_good), rejected=F.count_if(~is_good), **failures)).first()
-        nested = {"sensor": record(*MEASURE_PATHS), "gps": record("lat", "lon"), "ingested_at": F.col("received_at")}
-        warehouse.table(ACCEPTED).insert_new(checked.where(is_good).withColumns(nested))
-        warehouse.table(QUARANTINE).insert_new(checked.where(~is_good))
-    return report(
+        newly_stored = warehouse.table(ACCEPTED).insert_new(checked.where(is_good).withColumns(nested))
+        newly_stored += warehouse.table(QUARANTINE).insert_new(checked.where(~is_good))
+        per_path = {path: F.count_if(F.array_contains("errors", path)) for path in ERRORS}
+        accepted, rejected, failed = checked.agg(F.count_if(is_good), F.count_if(~is_good), record(**per_path)).first()
+    return warehouse.report(
         "ingest_posts",
-        accepted=counts["accepted"],
-        rejected=counts["rejected"],
-        failures={path: counts[path] for path in failures if counts[path]},
+        accepted=accepted,
+        rejected=rejected,
+        already_stored=accepted + rejected - newly_stored,
+        failures={path: count for path, count in failed.asDict().items() if count},
     )
 
 
 def measure_stats(posts: DataFrame) -> DataFrame:
     """Per farm named in unvalidated posts, the means of the usable measures and how many are text or junk."""
-    fields = _with_fields(posts.select("post_id", "body"), {"farm_id": "farmId", **MEASURE_PATHS})
-    typed = fields.select(
-        as_string(F.col("farm_id")).alias("farm_id"),
-        *[
-            record(number=as_numeric(value), is_text=as_string(value).isNotNull(), is_given=is_given(value)).alias(name)
-            for name, value in ((name, F.col(name)) for name in MEASURE_PATHS)
-        ],
+    document = F.col("document")
+    unique = posts.select("post_id", "body").distinct()
+    typed = with_json_fields(unique, F.col("body"), {"farm_id": "farmId", **MEASURE_PATHS}).select(
+        document,
+        as_string(document["farm_id"]).alias("farm_id"),
+        *[as_numeric(document[name]).alias(name) for name in MEASURE_PATHS],
     )
-    measures = [F.col(name) for name in MEASURE_PATHS]
+    texts = [F.count_if(F.col(name).isNotNull() & is_string(document[name])) for name in MEASURE_PATHS]
+    junk = [F.count_if(F.col(name).isNull() & is_given(document[name])) for name in MEASURE_PATHS]
     stats = typed.groupBy("farm_id").agg(
-        *named(
-            post_count=F.count("*"),
-            **{f"avg_{name}": F.avg(f"{name}.number") for name in MEASURE_PATHS},
-            text_values=reduce(add, [F.count_if(m["is_text"] & m["number"].isNotNull()) for m in measures]),
-            bad_values=reduce(add, [F.count_if(m["is_given"] & m["number"].isNull()) for m in measures]),
-        )
+        F.count("*").alias("post_count"),
+        *[F.avg(name).alias(f"avg_{name}") for name in MEASURE_PATHS],
+        *named(text_values=reduce(add, texts), bad_values=reduce(add, junk)),
     )
     return stats.dropna(subset="farm_id")

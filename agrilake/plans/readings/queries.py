@@ -52,7 +52,8 @@ def device_stats_since(
     device_id: str | None = None,
 ) -> DataFrame:
     """Give statistics per farm and device over the readings ingested since a time."""
-    return collection.device_stats(_readings(spark, data_dir, farm_id=farm_id, device_id=device_id, ingested_since=since))
+    chosen = _readings(spark, data_dir, farm_id=farm_id, device_id=device_id, ingested_since=since)
+    return collection.device_stats(chosen)
 
 
 def recent_readings(

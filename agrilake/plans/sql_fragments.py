@@ -51,7 +51,8 @@ def json_object(text: str) -> str:
 
 
 def json_string(document: str, path: str) -> str:
-    return f"(CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN json_extract_string({document}, '$.{path}') END)"
+    is_string = f"json_type({document}, '$.{path}') = 'VARCHAR'"
+    return f"(CASE WHEN {is_string} THEN json_extract_string({document}, '$.{path}') END)"
 
 
 def json_number(document: str, path: str) -> str:

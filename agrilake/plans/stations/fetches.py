@@ -11,16 +11,18 @@ from agrilake.functions.text import first_filled, or_text
 from agrilake.functions.times import floor_instant, parse_instant
 from agrilake.functions.weather import repair_rainfall, repair_temperature, to_celsius
 from agrilake.operators.reuse import with_columns_once
-from agrilake.reporting import report
 from agrilake.sources import schemas
-from agrilake.sources.tables import TableSpec, by_utc_month
+from agrilake.sources.partitioning import by_utc_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 RECORD_SOURCE = "station_service"
 FORECAST_PERIODS = 7
 REPORT_LISTS = ("observations", "historical_observations")
 
-_INGEST = "ingest struct<ingest_time_utc: timestamp, record_source: string, sync_type: string, transform_status: string>"
+_INGEST = """
+    ingest struct<ingest_time_utc: timestamp, record_source: string, sync_type: string, transform_status: string>
+"""
 
 RAW_FETCHES = TableSpec(
     "station_fetches_raw", f"{schemas.STATION_FETCHES}, {_INGEST}", ["fetch_id"], by_utc_month("source_timestamp")
@@ -90,7 +92,7 @@ def store_fetches(warehouse: Warehouse, fetches: DataFrame, as_of: datetime) ->
     """Append the fetches not stored yet to the raw table and, with their metrics, to the enriched table."""
     raw = warehouse.table(RAW_FETCHES).insert_new(_with_ingest(fetches, as_of, "raw"))
     enriched = warehouse.table(ENRICHED_FETCHES).insert_new(_with_ingest(with_metrics(fetches), as_of, "enriched"))
-    return report("store_fetches", raw_documents=raw, enriched_documents=enriched)
+    return warehouse.report("store_fetches", raw_documents=raw, enriched_documents=enriched)
 
 
 def flatten_observations(fetches: DataFrame) -> DataFrame:
@@ -140,4 +142,5 @@ def load_observations(warehouse: Warehouse, fetches: DataFrame, as_of: datetime,
     if mode not in writers:
         raise ValueError(f"mode must be one of {sorted(writers)}, not {mode!r}")
     loaded = writers[mode](flatten_observations(fetches).withColumn("ingest_time_utc", F.lit(as_of)))
-    return report("load_observations", rows_loaded=loaded, observations_skipped=_count_untimed_observations(fetches))
+    skipped = _count_untimed_observations(fetches)
+    return warehouse.report("load_observations", rows_loaded=loaded, observations_skipped=skipped)

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from agrilake.operators.joins import matching
 from agrilake.operators.reuse import persisted
 from agrilake.plans.stations import fetches, rollups, serving
-from agrilake.reporting import report
 from agrilake.sources import files, schemas
 from agrilake.sources.snapshots import snapshot_table
 from agrilake.sources.warehouse import Warehouse
@@ -15,27 +16,35 @@ CITY_MONTHLY = rollups.period_table("city_monthly_station_weather", "city", "mon
 CITY_SNAPSHOTS = snapshot_table("city_station_snapshots")
 
 
+def _refresh_rollups(warehouse: Warehouse, documents: DataFrame, as_of: datetime) -> dict:
+    """Recompute the months and cities that the documents touch from all their stored observations."""
+    observations = warehouse.table(fetches.OBSERVATIONS)
+    touched_months = observations.partitions_of(fetches.flatten_observations(documents))
+    touched = matching(observations.read(touched_months), documents, ["city"])
+    with persisted(rollups.daily_weather(touched, "city")) as days:
+        months = rollups.months_from_days(days, "city")
+        return {
+            "days": rollups.store_periods(warehouse.table(CITY_DAILY), days, as_of),
+            "months": rollups.store_periods(warehouse.table(CITY_MONTHLY), months, as_of),
+        }
+
+
+def _refresh_snapshots(warehouse: Warehouse, documents: DataFrame, as_of: datetime) -> dict:
+    days, months = (matching(warehouse.table(spec).read(), documents, ["city"]) for spec in (CITY_DAILY, CITY_MONTHLY))
+    return {"snapshots": warehouse.table(CITY_SNAPSHOTS).upsert(serving.all_snapshots(days, months, "city", as_of))}
+
+
+STAGES = (fetches.store_fetches, fetches.load_observations, _refresh_rollups, _refresh_snapshots)
+
+
 def sync_fetch_files(warehouse: Warehouse, path: str, as_of: datetime) -> dict:
     """Take the JSON fetch documents at `path` through all stages, stopping at the first failure.
 
-    No stage stores anything twice, so a stopped run is simply run again. The months and cities that the files
-    touch are recomputed from all their stored observations; everything else is left alone.
+    No stage stores anything twice, so a stopped run is simply run again. Cities and months that the files do not
+    touch are left alone.
     """
-    observations, daily, monthly = map(warehouse.table, (fetches.OBSERVATIONS, CITY_DAILY, CITY_MONTHLY))
+    figures = {}
     with persisted(files.read_json(warehouse.spark, path, schemas.STATION_FETCHES)) as documents:
-        stored = fetches.store_fetches(warehouse, documents, as_of)
-        loaded = fetches.load_observations(warehouse, documents, as_of)
-
-        def of_touched_cities(rows):
-            return matching(rows, documents, ["city"])
-
-        touched_months = observations.partitions_of(fetches.flatten_observations(documents))
-        days = rollups.daily_weather(of_touched_cities(observations.read(touched_months)), "city")
-        with persisted(days):
-            day_count = rollups.store_periods(daily, days, as_of)
-            month_count = rollups.store_periods(monthly, rollups.months_from_days(days, "city"), as_of)
-
-        by_month = serving.monthly_snapshots(of_touched_cities(monthly.read()), "city", as_of)
-        by_day = serving.daily_snapshots(of_touched_cities(daily.read()), "city", as_of)
-        warehouse.table(CITY_SNAPSHOTS).upsert(by_month.unionByName(by_day))
-    return report("sync_fetch_files", **stored, **loaded, days=day_count, months=month_count)
+        for stage in STAGES:
+            figures |= stage(warehouse, documents, as_of)
+    return warehouse.report("sync_fetch_files", **figures)

@@ -1,6 +1,6 @@
 """Entry points of the weather station jobs."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from agrilake.functions.structs import named
 from agrilake.operators.reuse import materialize
 from agrilake.plans import DEFAULT_AS_OF
-from agrilake.plans.stations import fetches, full_sync, rollups, serving
+from agrilake.plans.stations import audits, fetches, full_sync, rollups, serving
 from agrilake.sources import replay
 from agrilake.sources.files import read_table, write_parquet
 from agrilake.sources.warehouse import Warehouse
@@ -31,7 +31,8 @@ def station_weather_full_sync(
 ) -> DataFrame:
     """Run every station stage from fetch files to snapshots, and return each city's published overview."""
     warehouse = Warehouse(spark, root)
-    full_sync.sync_fetch_files(warehouse, replay.as_json_files(read_table(spark, data_dir, "station_fetches")), as_of)
+    with replay.json_files(spark, data_dir, "station_fetches") as path:
+        full_sync.sync_fetch_files(warehouse, path, as_of)
     published = serving.read_monthly_snapshots(warehouse.table(full_sync.CITY_SNAPSHOTS).read(), "city")
     used = F.aggregate("monthly_data.observation_count", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
     return published.select(
@@ -130,3 +131,13 @@ def weather_dashboard_feed(spark: SparkSession, data_dir: str, *, root: str | No
     recent_days = serving.with_capped_humidity(serving.newest(days, "station_id", "obs_date", serving.DASHBOARD_DAYS))
     write_parquet(recent_days, Warehouse(spark, root).path("station_dashboard_days"))
     return serving.dashboard_feed(rollups.months_from_days(days))
+
+
+def observation_delivery_report(spark: SparkSession, data_dir: str, *, late_after_hours: float = 24) -> DataFrame:
+    """Count per station the observations that were delivered again, corrected or late."""
+    return audits.deliveries(read_table(spark, data_dir, "weather_observations"), timedelta(hours=late_after_hours))
+
+
+def weather_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per station and month how many hours the rollups rest on, and how much rain they skip or count once."""
+    return audits.monthly_coverage(read_table(spark, data_dir, "weather_observations"))

@@ -70,6 +70,11 @@ def daily_snapshots(days: DataFrame, place: str, as_of: datetime, count: int = S
     return snapshots.versioned_entries(content, _key(place, ":daily_averages"), as_of)
 
 
+def all_snapshots(days: DataFrame, months: DataFrame, place: str, as_of: datetime) -> DataFrame:
+    """The monthly and the daily entry of every place."""
+    return monthly_snapshots(months, place, as_of).unionByName(daily_snapshots(days, place, as_of))
+
+
 def _read(entries: DataFrame, place: str, suffix: str, body: str) -> DataFrame:
     chosen = entries.where(F.col("cache_key").endswith(suffix))
     return snapshots.scan(chosen, "weather:", f"{snapshots.HEADER_FIELDS}, {place} string, {body}")

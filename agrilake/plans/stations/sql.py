@@ -27,7 +27,7 @@ WITH hours AS (
 
 def _newest_months(place: str) -> str:
     return f"""(
-    SELECT * REPLACE (CASE WHEN avg_humidity_percent > 100 THEN 100 ELSE avg_humidity_percent END AS avg_humidity_percent)
+    SELECT * REPLACE (if(avg_humidity_percent > 100, 100, avg_humidity_percent) AS avg_humidity_percent)
     FROM months QUALIFY row_number() OVER (PARTITION BY {place} ORDER BY month_start DESC) <= 12
 )"""
 
@@ -129,3 +129,33 @@ SELECT station_id, month_start, strftime(month_start, '%b %Y') AS month_label,
         WHEN overall_temperature_f > 45 THEN 'Cloudy' ELSE 'Cool' END AS description
 FROM {_newest_months("station_id")} WINDOW station AS (PARTITION BY station_id)
 """
+
+DELIVERIES_PER_STATION = """
+SELECT station_id, sum(deliveries)::BIGINT AS delivery_count, count(*) AS observation_count,
+    count(*) FILTER (deliveries > 1) AS redelivered_count, count(*) FILTER (versions > 1) AS corrected_count,
+    count(*) FILTER (first_delay > 24 * 3600) AS late_count, max(last_delay) AS max_delay_seconds
+FROM (
+    SELECT station_id, count(*) AS deliveries, min(delay) AS first_delay, max(delay) AS last_delay,
+        count(DISTINCT [temperature_c, rainfall_mm, humidity_percent, wind_speed_ms, pressure_pa]) AS versions
+    FROM (
+        SELECT *, (floor(epoch(ingest_time_utc)) - floor(epoch(observed_at)))::BIGINT AS delay
+        FROM weather_observations
+    )
+    GROUP BY station_id, observation_id
+) GROUP BY station_id
+"""
+
+MONTHLY_COVERAGE = f"""
+SELECT station_id, date_trunc('month', hour_start)::DATE AS month_start,
+    count(*) FILTER (reports > 0) AS covered_hours,
+    covered_hours / (day(last_day(min(hour_start)::DATE)) * 24) AS coverage,
+    sum(counted) AS counted_rainfall_mm, sum(measured) AS measured_rainfall_mm, sum(reported) AS reported_rainfall_mm,
+    sum(temperature_sum) / nullif(sum(reports), 0) AS weighted_temperature_c
+FROM (
+    SELECT station_id, date_trunc('hour', {utc("observed_at")}) AS hour_start,
+        count(temperature_c) AS reports, sum(temperature_c) AS temperature_sum,
+        max(rainfall_mm) FILTER (temperature_c IS NOT NULL) AS counted,
+        max(rainfall_mm) AS measured, sum(rainfall_mm) AS reported
+    FROM weather_observations GROUP BY 1, 2
+) GROUP BY 1, 2
+"""

@@ -1,5 +1,8 @@
 """Spark session settings that the jobs rely on."""
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 PREFERRED_SETTINGS = {
@@ -11,11 +14,24 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this encoding has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, so a stage that generates one runs faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression multiplies the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the preferred settings to a session, except those that its owner has set."""
+    """Apply the preferred settings to a session, except those that its owner has set.
+
+    The few Python functions that run in tasks travel with them, so executors need not have this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -24,7 +40,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a configured session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("agrilake").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("agrilake").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

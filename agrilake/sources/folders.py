@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def write_text(self, text: str) -> None:
+        """Write a small file at this path."""
+        with closing(self._file_system.create(self._hadoop_path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def rename_to(self, target: "Folder") -> None:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
@@ -59,11 +70,14 @@ class OwnFolder(Folder):
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by `spark.checkpoint.dir`, which every executor can reach and which outlives them."""
+    """The folder named by `spark.checkpoint.dir`, which every executor can reach and which outlives them.
+
+    Only a session that runs on a single machine may leave it unset, and gets a temporary folder.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="agrilake-"))
         path = context.getCheckpointDir()

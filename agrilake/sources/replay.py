@@ -1,10 +1,10 @@
-"""Backfilling: feeding a stored table, unchanged, to a job that takes its input in files or in several loads."""
+"""Backfilling: feeding a stored table, unchanged, to a job that takes JSON files, several loads or a stream."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from agrilake.sources import files
 from agrilake.sources.folders import Folder, OwnFolder, scratch_folder
@@ -13,10 +13,13 @@ from agrilake.sources.folders import Folder, OwnFolder, scratch_folder
 def successive_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut the rows into `count` equal ranges of an id or timestamp column that is never null.
 
-    Yields each load with an id that names its range, so the same input gives the same ids again.
+    Yields each load with an id that names its range and the size of the input, so the same input gives the same
+    ids again and a grown one gives new ids.
     """
+    if count < 1:
+        raise ValueError("there must be at least one load")
     position = F.col(arrival).cast("bigint")
-    first, last = rows.agg(F.min(position), F.max(position)).first()
+    first, last, row_count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
     first, end = first or 0, (last or 0) + 1
     cuts = [first + (end - first) * index // count for index in range(count + 1)]
     arrival_type = rows.schema[arrival].dataType
@@ -26,31 +29,36 @@ def successive_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tupl
             load = load.where(F.col(arrival) >= F.lit(cuts[index]).cast(arrival_type))
         if index < count - 1:
             load = load.where(F.col(arrival) < F.lit(cuts[index + 1]).cast(arrival_type))
-        yield f"{arrival}-{index}-{cuts[index]}-{cuts[index + 1]}", load
+        yield f"load-{index}-{cuts[index]}-{cuts[index + 1]}-of-{row_count}", load
 
 
-def as_json_files(rows: DataFrame, arrays: bool = False) -> str:
-    """Deliver the rows as JSON lines, or as JSON arrays, in a scratch folder and return its path."""
-    path = (scratch_folder(rows.sparkSession, "delivery") / "json").path
-    (files.write_json_arrays if arrays else files.write_json)(rows, path)
-    return path
+@contextmanager
+def json_files(spark: SparkSession, data_dir: str, name: str, arrays: bool = False) -> Iterator[str]:
+    """The path of an input as JSON lines or, with `arrays`, as files that each hold one JSON array.
+
+    That is `<data_dir>/<name>.json` if it exists. Otherwise the Parquet table of this name is converted into
+    a scratch folder that lasts as long as the block.
+    """
+    delivered = Folder(spark, f"{data_dir}/{name}.json")
+    if delivered.exists():
+        yield delivered.path
+        return
+    scratch = scratch_folder(spark, "json")
+    write = files.write_json_arrays if arrays else files.write_json
+    try:
+        write(files.read_table(spark, data_dir, name), (scratch / name).path)
+        yield (scratch / name).path
+    finally:
+        scratch.remove()
 
 
-def through_stream(
-    rows: DataFrame,
-    arrival: str,
-    schema: str,
-    landing: Folder,
-    start: Callable[[DataFrame], StreamingQuery],
-    runs: int = 3,
-) -> None:
-    """Deliver the rows as files in order of arrival, and run a streaming job after each delivery.
+def deliveries(rows: DataFrame, arrival: str, landing: Folder, count: int) -> Iterator[str]:
+    """Copy the `successive_loads` into an inbox under `landing`, and yield its path after each of them.
 
-    `start` gets the stream of arriving files and must return a query that ends when no input is left.
-    Repeating a backfill delivers nothing twice.
+    A load appears at once and only once, so a stopped backfill can be repeated.
     """
     inbox = (landing / "inbox").create()
-    loads = dict(successive_loads(rows, arrival, runs))
+    loads = dict(successive_loads(rows, arrival, count))
     if not set(inbox.names()) <= set(loads):
         raise ValueError(f"{inbox.path} already holds the backfill of other input")
     for load_id, load in loads.items():
@@ -58,4 +66,20 @@ def through_stream(
             upload = OwnFolder(landing, "upload")
             load.write.mode("append").parquet(upload.path)
             upload.rename_to(inbox / load_id)
-        start(files.arriving_files(rows.sparkSession, inbox.path, schema)).awaitTermination()
+        yield inbox.path
+
+
+def table_stream(path: str, schema: str, arrival: str, landing: Folder, batches: int) -> DataFrame:
+    """A Parquet table as a stream of at least `batches` batches.
+
+    A table with enough files is read where it lies, and a later run picks up the files added to it since.
+    A batch cannot hold less than a file, so any other table is first cut into `deliveries`.
+    """
+    spark = landing.spark
+    reader = spark.readStream.schema(schema)
+    rows = spark.read.schema(schema).parquet(path)
+    if landing.exists() or len(rows.inputFiles()) < batches:
+        *_, inbox = deliveries(rows, arrival, landing, batches)
+        path = f"{inbox}/*"
+        rows = spark.read.schema(schema).parquet(path)
+    return reader.option("maxFilesPerTrigger", len(rows.inputFiles()) // batches).parquet(path)

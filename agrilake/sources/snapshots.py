@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from agrilake.functions.structs import named, record
 from agrilake.functions.times import MICROS_PER_SECOND
 from agrilake.sources.files import JSON_WITH_NULLS
-from agrilake.sources.tables import TableSpec, by_hash
+from agrilake.sources.partitioning import by_hash
+from agrilake.sources.tables import TableSpec
 
 DEFAULT_TTL_SECONDS = 3600
 COLUMNS = "cache_key string, body string, cached_at timestamp, ttl_seconds int"
@@ -18,7 +19,8 @@ HEADER_FIELDS = "cache_timestamp timestamp, data_version string, refresh_interva
 
 def snapshot_table(name: str, more_columns: str | None = None) -> TableSpec:
     """The declaration of a snapshot table. A null `ttl_seconds` means that the entry never expires."""
-    return TableSpec(name, f"{COLUMNS}, {more_columns}" if more_columns else COLUMNS, ["cache_key"], by_hash("cache_key"))
+    columns = f"{COLUMNS}, {more_columns}" if more_columns else COLUMNS
+    return TableSpec(name, columns, ["cache_key"], by_hash("cache_key"))
 
 
 def json_body(value: Column) -> Column:

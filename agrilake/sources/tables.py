@@ -1,10 +1,12 @@
 """Stored tables: partitioned Parquet folders that jobs append to, upsert into and delete from.
 
-Any Parquet reader can open them. A change reads and rewrites only the partitions that it touches, and every
-write can be repeated after a failure without losing or doubling rows. A table has one writer at a time.
+Any Parquet reader can open them. A change reads and rewrites only the partitions that it touches, by Spark's
+dynamic partition overwrite. Since that replaces the very files which the change has read, the new content is
+staged first, so that a run stopped at any point can be repeated without losing or doubling rows.
+A table has one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -13,54 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from agrilake.functions.times import utc_date
-from agrilake.operators.joins import not_matching
+from agrilake.operators.joins import not_matching, replace_matching
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import persisted
 from agrilake.sources.folders import Folder, OwnFolder
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """An integer partition column, computed from a row and the warehouse's number of hash buckets.
-
-    Rows that can replace each other must fall into the same partition.
-    """
-
-    column: str
-    value: Callable[[int], Column]
-
-
-def by_hash(*columns: str) -> Partitioning:
-    """Hash buckets of some columns."""
-    return Partitioning("bucket", lambda buckets: F.pmod(F.xxhash64(*columns), buckets))
-
-
-def month_number(day: Column) -> Column:
-    """The date's month as the number YYYYMM."""
-    return F.year(day) * 100 + F.month(day)
-
-
-def by_month(date_column: str) -> Partitioning:
-    """The month of a date column."""
-    return Partitioning("month", lambda _: month_number(F.col(date_column)))
-
-
-def by_utc_month(instant_column: str) -> Partitioning:
-    """The UTC month of a timestamp column."""
-    return Partitioning("month", lambda _: month_number(utc_date(F.col(instant_column))))
-
-
-def by_utc_day(instant_column: str) -> Partitioning:
-    """The UTC day of a timestamp column, as the number YYYYMMDD."""
-
-    def day_number(_: int) -> Column:
-        day = utc_date(F.col(instant_column))
-        return month_number(day) * 100 + F.dayofmonth(day)
-
-    return Partitioning("day", day_number)
+from agrilake.sources.partitioning import Partitioning
 
 
 @dataclass(frozen=True)
@@ -73,6 +32,11 @@ class TableSpec:
     partitioning: Partitioning
 
 
+def _load_note(folder: Folder, load_id: str) -> Folder:
+    """The empty folder, hidden from Parquet readers, which says that a load is part of the rows beside it."""
+    return folder / "_loads" / quote(load_id, safe="")
+
+
 class Table:
     """One stored table. It comes into being with its first write, and reads as empty until then."""
 
@@ -88,48 +52,61 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.spec.schema)
 
-    @cached_property
-    def _partition(self) -> Column:
-        value = self.spec.partitioning.value(self._buckets).cast("int")
-        return F.coalesce(value, F.lit(0)).alias(self._partition_column)
+    def rows_per_partition(self, rows: DataFrame) -> dict[int, int]:
+        """How many of the rows fall into each partition; the buckets or the calendar bound the answer's size."""
+        return dict(rows.groupBy(self._partition).count().collect())
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions into which the rows fall: a list bounded by the buckets or the calendar."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        """The partitions into which the rows fall."""
+        return sorted(self.rows_per_partition(rows))
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions, whose folders alone are listed."""
-        folders = [self.folder] if partitions is None else [self.folder / self._folder_name(p) for p in partitions]
-        paths = [folder.path for folder in folders if folder.exists()]
+        if partitions is None:
+            paths = [self.folder.path] if self.folder.exists() else []
+        else:
+            paths = [(self.folder / name).path for name in sorted(self._stored_folders(partitions))]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths).drop(self._partition_column)
 
+    def has_load(self, load_id: str) -> bool:
+        """Whether a merge under this id has taken effect."""
+        self._finish_stopped_rewrites()
+        return _load_note(self.folder, load_id).exists()
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and with it the memory of its loads. Returns the number of rows."""
-        self._finish_stopped_merges()
+        self._finish_stopped_rewrites()
         return self._write(rows, self.folder, "overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace every partition into which one of the rows falls."""
-        self._finish_stopped_merges()
-        self._write(rows, self.folder, "overwrite", partitionOverwriteMode="dynamic")
+    def replace_partitions(self, rows: DataFrame) -> int:
+        """Replace every partition into which one of the rows falls, and count the rows."""
+        self._finish_stopped_rewrites()
+        gather = self.spec.partitioning.is_fine
+        return self._write(rows, self.folder, "overwrite", gather, partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows without looking at their keys, and count them. This write alone is not safe to repeat."""
-        self._finish_stopped_merges()
-        return self._write(rows, self.folder, "append")
+        self._finish_stopped_rewrites()
+        return self._write(rows, self.folder, "append", self.spec.partitioning.is_fine)
 
     def insert_new(self, rows: DataFrame) -> int:
         """Append the rows, unique by key, whose key is not stored yet, and count them."""
-        self._finish_stopped_merges()
+        self._finish_stopped_rewrites()
         if self.folder.exists():
             rows = not_matching(rows, self.read(self.partitions_of(rows)), self.spec.keys)
         return self.append(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store the rows, unique by key, in place of the stored rows with the same keys."""
-        self.merge(rows, lambda stored, new: replace_matching(stored, new, new, self.spec.keys))
+    def upsert(self, rows: DataFrame) -> int:
+        """Store the rows, unique by key, in place of the stored rows with the same keys, and count them."""
+        self._finish_stopped_rewrites()
+        if not self.folder.exists():
+            return self._create(rows, load_id=None)
+        with persisted(rows):
+            sizes = self.rows_per_partition(rows)
+            self.rewrite(sizes, lambda stored: replace_matching(stored, rows, rows.select(*self.spec.keys)))
+        return sum(sizes.values())
 
     def keep_latest(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
         """Per key, keep whichever of the stored and the new rows is greatest in `order`."""
@@ -150,95 +127,98 @@ class Table:
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Remove the stored rows that equal a row of `slices` in all its columns, and store `rows` instead."""
-        self.merge(slices.distinct(), lambda stored, gone: replace_matching(stored, gone, rows, gone.columns))
+        self.merge(slices.distinct(), lambda stored, gone: replace_matching(stored, rows, gone))
 
-    def update_where(self, condition: Column, **values: Column) -> None:
-        """Set columns in the rows that meet the condition. The columns must not affect the partition."""
+    def update_where(self, condition: Column, **values: Column) -> int:
+        """Set columns in the rows that meet the condition, and count those. No row may change its partition."""
         changed = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-        self._rewrite_where(condition, lambda stored: stored.withColumns(changed))
-
-    def delete_where(self, condition: Column) -> None:
-        """Remove the rows that meet the condition; rows for which it is null stay."""
-        self._rewrite_where(condition, lambda stored: stored.where(~condition.eqNullSafe(True)))
+        return self._rewrite_where(condition, lambda stored: stored.withColumns(changed))
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a merge under this id has taken effect."""
-        self._finish_stopped_merges()
-        return (self.folder / "_loads" / quote(load_id, safe="")).exists()
+    def delete_where(self, condition: Column) -> int:
+        """Remove the rows that meet the condition, and count them. Rows for which it is null stay."""
+        return self._rewrite_where(condition, lambda stored: stored.where(~condition.eqNullSafe(True)))
 
-    def merge(self, changes: DataFrame, combine: Combine, load_id: str | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str | None = None
+    ) -> None:
         """Rewrite the partitions that `changes` fall into as `combine(their stored rows, changes)`.
 
         A merge that must not happen twice, because it adds to counts, names a `load_id` and is skipped if that
         id has taken effect before.
         """
-        self._finish_stopped_merges()
-        if load_id is not None and self.has_load(load_id):
-            return
+        self._finish_stopped_rewrites()
         if not self.folder.exists():
             self._create(combine(self.read(), changes), load_id)
-            return
-        with persisted(changes):
-            partitions = self.partitions_of(changes)
-            self._rewrite(partitions, combine(self.read(partitions), changes), load_id)
+        elif load_id is None or not self.has_load(load_id):
+            with persisted(changes):
+                self.rewrite(self.partitions_of(changes), lambda stored: combine(stored, changes), load_id)
+
+    def rewrite(
+        self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame], load_id: str | None = None
+    ) -> None:
+        """Replace the rows of some partitions by `change(those rows)`, which must fall into the same partitions."""
+        self._finish_stopped_rewrites()
+        if not self.folder.exists():
+            self._create(change(self.read()), load_id)
+        elif partitions:
+            stage = OwnFolder(self._staging, "rewrite")
+            self._stage(change(self.read(partitions)), stage, load_id)
+            for name in self._stored_folders(partitions) - set((stage / "rows").names()):
+                (stage / "emptied" / name).create()
+            (stage / "ready").create()
+            self._publish(stage)
+            stage.remove()
+
+    @cached_property
+    def _partition(self) -> Column:
+        value = self.spec.partitioning.value(self._buckets).cast("int")
+        return F.coalesce(value, F.lit(0)).alias(self._partition_column)
+
+    def _stored_folders(self, partitions: Collection[int]) -> set[str]:
+        return {f"{self._partition_column}={partition}" for partition in partitions} & set(self.folder.names())
 
-    def _folder_name(self, partition: int) -> str:
-        return f"{self._partition_column}={partition}"
+    def _rewrite_where(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
+        self._finish_stopped_rewrites()
+        sizes = self.rows_per_partition(self.read().where(condition))
+        self.rewrite(sizes, change)
+        return sum(sizes.values())
 
-    def _write(self, rows: DataFrame, target: Folder, mode: str = "error", **options: str) -> int:
-        """Rebalancing joins small partitions into few files and spreads a large one over many tasks."""
+    def _write(self, rows: DataFrame, target: Folder, mode: str = "error", gather: bool = True, **options: str) -> int:
+        """To `gather` costs a shuffle, which gives a small partition one file and splits a large one over tasks."""
         typed = rows.select(*self.schema.names).to(self.schema).select("*", self._partition)
+        placed = typed.hint("rebalance", self._partition_column) if gather else typed
         written = Observation()
-        balanced = typed.hint("rebalance", self._partition_column).observe(written, F.count("*").alias("rows"))
-        balanced.write.mode(mode).options(**options).partitionBy(self._partition_column).parquet(target.path)
+        writer = placed.observe(written, F.count("*").alias("rows")).write
+        writer.mode(mode).options(**options).partitionBy(self._partition_column).parquet(target.path)
         return written.get["rows"]
 
-    def _create(self, rows: DataFrame, load_id: str | None) -> None:
+    def _stage(self, rows: DataFrame, stage: Folder, load_id: str | None) -> int:
+        row_count = self._write(rows, stage / "rows")
+        if load_id is not None:
+            _load_note(stage / "rows", load_id).create()
+        return row_count
+
+    def _create(self, rows: DataFrame, load_id: str | None) -> int:
         """The first rows and the note of their load appear together, by one rename."""
         stage = OwnFolder(self._staging, "create")
-        self._write(rows, stage / "rows")
-        if load_id is not None:
-            (stage / "rows" / "_loads" / quote(load_id, safe="")).create()
+        row_count = self._stage(rows, stage, load_id)
         (stage / "rows").rename_to(self.folder)
         stage.remove()
-
-    def _rewrite_where(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
-        self._finish_stopped_merges()
-        partitions = self.partitions_of(self.read().where(condition))
-        self._rewrite(partitions, change(self.read(partitions)), None)
-
-    def _rewrite(self, partitions: Sequence[int], rows: DataFrame, load_id: str | None) -> None:
-        """Stage the new content in full before any stored file goes, so that a stopped swap can be finished."""
-        if not partitions:
-            return
-        stage = OwnFolder(self._staging, "merge")
-        self._write(rows, stage / "rows")
-        for name in {self._folder_name(partition) for partition in partitions} - set((stage / "rows").names()):
-            if (self.folder / name).exists():
-                (stage / "emptied" / name).create()
-        if load_id is not None:
-            (stage / "loads" / quote(load_id, safe="")).create()
-        (stage / "ready").create()
-        self._publish(stage)
-        stage.remove()
+        return row_count
 
     def _publish(self, stage: Folder) -> None:
+        """Copy staged partitions over the stored ones. The stage stays whole, so this can be done again."""
         layout = f"{self.spec.schema}, {self._partition_column} int"
         staged = self.spark.read.schema(layout).parquet((stage / "rows").path)
         writer = staged.write.partitionBy(self._partition_column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
         for name in (stage / "emptied").names():
             self.read([]).write.mode("overwrite").parquet((self.folder / name).path)
-        for name in (stage / "loads").names():
+        for name in (stage / "rows" / "_loads").names():
             (self.folder / "_loads" / name).create()
         (stage / "ready").rename_to(stage / "published")
 
-    def _finish_stopped_merges(self) -> None:
+    def _finish_stopped_rewrites(self) -> None:
         for name in self._staging.names():
             if (self._staging / name / "ready").exists():
                 self._publish(self._staging / name)
-
-
-def replace_matching(stored: DataFrame, gone: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is not in `gone`, together with the `new` rows."""
-    return not_matching(stored, gone, keys).unionByName(new.select(*stored.columns))

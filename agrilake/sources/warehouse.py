@@ -1,4 +1,8 @@
-"""The folder in which jobs keep their tables, exports, models and stream checkpoints."""
+"""The folder in which jobs keep their tables, exports, models, stream checkpoints and run reports."""
+
+import json
+import logging
+import time
 
 from pyspark.sql import SparkSession
 
@@ -6,6 +10,8 @@ from agrilake.session import configure
 from agrilake.sources.folders import Folder, scratch_folder
 from agrilake.sources.tables import Table, TableSpec
 
+log = logging.getLogger("agrilake")
+
 
 class Warehouse:
     """The tables under `root`. Without a root it is a new scratch folder that ends with the application.
@@ -31,3 +37,14 @@ class Warehouse:
     def path(self, name: str) -> str:
         """The path of an export, a model or a checkpoint."""
         return (self.root / name).path
+
+    def report(self, step: str, **figures) -> dict:
+        """Log what a step did, keep that as a JSON file under `reports/<step>`, and return the figures."""
+        log.info("%s: %s", step, figures)
+        (self.root / "reports" / step / f"{time.time_ns()}.json").write_text(json.dumps(figures, default=str))
+        return figures
+
+    def reports(self, step: str) -> list[dict]:
+        """The figures of all runs of a step, oldest first."""
+        folder = self.root / "reports" / step
+        return [json.loads((folder / name).read_text()) for name in folder.names()]

@@ -22,5 +22,5 @@ def start_batches(
     checkpoint and the tables together.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", warehouse.path(f"checkpoints/{job}"))
-    return writer.trigger(**trigger).foreachBatch(process).start()
+    writer = stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{job}"))
+    return writer.outputMode(output_mode).trigger(**trigger).foreachBatch(process).start()

@@ -1,12 +1,10 @@
 """Entry points that backfill a stored table through a streaming job and return what the job has built.
 
-The table is delivered in three parts in order of arrival. After each part the job starts from its checkpoint,
-works off the new files and stops.
+The table arrives in several batches. Run again with the same `root`, a stopped backfill goes on from its checkpoint.
 """
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +16,12 @@ from agrilake.plans.cache import store
 from agrilake.plans.readings import posts
 from agrilake.plans.stations import rollups
 from agrilake.sources import replay, schemas
-from agrilake.sources.files import read_table
+from agrilake.sources.files import arriving_files, read_table, table_path
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming import readings, soil, weather
 
+BACKFILL_BATCHES = 3
+
 # The declared schema of each streamed table, and the column by which its rows arrive.
 _SOURCES = {
     "reading_posts": (schemas.READING_POSTS, "received_at"),
@@ -37,9 +37,9 @@ def _backfill(
 ) -> Warehouse:
     warehouse = Warehouse(spark, root)
     schema, arrival = _SOURCES[table]
-    landing = warehouse.root / "backfills" / start.__name__.removeprefix("start_")
-    job = partial(start, warehouse=warehouse, **options)
-    replay.through_stream(read_table(spark, data_dir, table), arrival, schema, landing, job)
+    landing = warehouse.root / "backfills" / table
+    stream = replay.table_stream(table_path(data_dir, table), schema, arrival, landing, BACKFILL_BATCHES)
+    start(stream, warehouse, **options).awaitTermination()
     return warehouse
 
 
@@ -59,7 +59,8 @@ def stream_write_behind(spark: SparkSession, data_dir: str, *, root: str | None
 
 def stream_farm_stats(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Keep every farm's count, mean conditions and latest reading time current, and return them."""
-    return _backfill(spark, data_dir, root, "farm_readings", readings.start_farm_stats).table(readings.FARM_STATS).read()
+    warehouse = _backfill(spark, data_dir, root, "farm_readings", readings.start_farm_stats)
+    return warehouse.table(readings.FARM_STATS).read()
 
 
 def stream_weather_rollup(
@@ -88,7 +89,13 @@ def weather_scheduled_sync(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep daily and monthly weather current through incremental runs that absorb late rows; return both tables."""
-    warehouse = _backfill(spark, data_dir, root, "weather_observations", weather.start_scheduled_sync, as_of=as_of)
+    warehouse = Warehouse(spark, root)
+    observations = read_table(spark, data_dir, "weather_observations").select(*weather.ROLLUP_INPUT)
+    landing = warehouse.root / "backfills" / "scheduled_sync"
+    for inbox in replay.deliveries(observations, "ingest_time_utc", landing, BACKFILL_BATCHES):
+        arrived = arriving_files(spark, inbox, schemas.WEATHER_OBSERVATIONS)
+        weather.start_scheduled_sync(arrived, warehouse, as_of).awaitTermination()
+
     values = ["avg_temperature_c", "total_rainfall_mm", "avg_humidity_percent", "observation_count", "last_ingest_time"]
     days, months = (warehouse.table(spec).read() for spec in (weather.SYNCED_DAILY, weather.SYNCED_MONTHLY))
     days = days.select("station_id", *named(grain="day", period_start=F.col("obs_date")), *values)

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from agrilake.plans.cache import store
 from agrilake.plans.readings import collection, posts
-from agrilake.sources.tables import TableSpec, by_hash
+from agrilake.sources.partitioning import by_hash
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming.batches import start_batches
 
@@ -26,7 +27,9 @@ def start_ingest(arriving_posts: DataFrame, warehouse: Warehouse, interval: str
     return start_batches(arriving_posts, warehouse, "ingest", lambda batch, _: posts.ingest(warehouse, batch), interval)
 
 
-def start_write_behind(writes: DataFrame, warehouse: Warehouse, interval: str | None = FLUSH_INTERVAL) -> StreamingQuery:
+def start_write_behind(
+    writes: DataFrame, warehouse: Warehouse, interval: str | None = FLUSH_INTERVAL
+) -> StreamingQuery:
     """Drain the queue of sensor writes into the store, one bulk upsert per interval."""
 
     def flush(batch: DataFrame, batch_id: int) -> None:

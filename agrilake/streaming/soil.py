@@ -10,9 +10,9 @@ from agrilake.functions.structs import named, record
 from agrilake.functions.times import MICROS_PER_SECOND, floor_instant, parse_instant
 from agrilake.operators.reuse import with_columns_once
 from agrilake.plans.migration import register, shards
-from agrilake.plans.migration.documents import SENSOR_COLUMNS
-from agrilake.plans.migration.quality import Thresholds
-from agrilake.sources.tables import Partitioning, TableSpec, by_hash
+from agrilake.plans.migration.quality import DEFAULT_THRESHOLDS
+from agrilake.sources.partitioning import Partitioning, by_hash
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming.batches import start_batches
 
@@ -48,20 +48,21 @@ def start_migration(
     Each batch has its own partition, which a repeated batch replaces; the index is counted from what is stored.
     """
     documents, index = warehouse.table(DOCUMENTS), warehouse.table(SHARD_INDEX)
-    known = register.current_sensors(sensors, *SENSOR_COLUMNS)
+    known = register.current_sensors(sensors, *register.SENSOR_COLUMNS)
 
     def migrate(batch: DataFrame, batch_id: int) -> None:
         merged = register.with_sensor(batch, known).withColumn("shard", shards.shard_as_written())
-        documents.replace_partitions(shards.plain_documents(merged).withColumn("batch_id", F.lit(batch_id)))
+        documents.replace_partitions(merged.select(*shards.plain_document(), *named(batch_id=batch_id)))
         counts = named(
             doc_count=F.count("*"),
-            low_battery_count=F.count_if(F.col("battery_v") < Thresholds().low_battery_v),
+            low_battery_count=F.count_if(F.col("battery_v") < DEFAULT_THRESHOLDS.low_battery_v),
             last_reading_id=F.max("reading_id"),
         )
         totals = {"doc_count": F.sum, "low_battery_count": F.sum, "last_reading_id": F.max}
         index.accumulate(documents.read([batch_id]).groupBy("shard").agg(*counts), totals, f"batch-{batch_id}")
 
-    return start_batches(readings.where(register.is_migratable()).drop("extra"), warehouse, "migration", migrate, interval)
+    usable = readings.where(register.is_migratable()).drop("extra")
+    return start_batches(usable, warehouse, "migration", migrate, interval)
 
 
 def activity_spans(readings: DataFrame, longest_gap: timedelta) -> DataFrame:

@@ -1,21 +1,20 @@
 """Streams of station observations, which overlap, repeat and come late."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from agrilake.functions.structs import named
 from agrilake.functions.times import utc_date
 from agrilake.operators.joins import matching
 from agrilake.operators.reuse import persisted
-from agrilake.plans.audit import AUDIT_COLUMNS, with_load_audit
 from agrilake.plans.stations import rollups, serving
 from agrilake.sources import schemas
+from agrilake.sources.partitioning import Partitioning, by_utc_month, month_number
 from agrilake.sources.snapshots import snapshot_table
-from agrilake.sources.tables import Partitioning, Table, TableSpec, by_utc_month, month_number
+from agrilake.sources.tables import Table, TableSpec
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming.batches import start_batches
 
@@ -33,7 +32,7 @@ DELIVERY_ORDER = (
     "etl_batch_id",
     "api_request_id",
 )
-_ROLLUP_INPUT = ("station_id", "observed_at", "temperature_c", "rainfall_mm", "humidity_percent", "ingest_time_utc")
+ROLLUP_INPUT = ("station_id", "observed_at", "temperature_c", "rainfall_mm", "humidity_percent", "ingest_time_utc")
 
 
 def _month_in_id(_: int) -> Column:
@@ -58,22 +57,22 @@ SYNCED_HOURLY = _hourly_table("synced_hourly_weather")
 SYNCED_DAILY = rollups.period_table("synced_daily_weather", "station_id", "obs_date")
 SYNCED_MONTHLY = rollups.period_table("synced_monthly_weather", "station_id", "month_start")
 SYNCED_SNAPSHOTS = snapshot_table("synced_weather_snapshots")
-SYNC_RUNS = TableSpec(
-    "weather_sync_runs",
-    f"batch_id bigint, rows_loaded bigint, days_loaded bigint, months_loaded bigint, {AUDIT_COLUMNS}",
-    ["batch_id"],
-    Partitioning("thousand", lambda _: F.floor(F.col("batch_id") / 1000)),
-)
 
 
-def _absorb_hours(hourly: Table, totals: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's hourly totals to the stored ones, once, and recompute the days that it touches."""
-    hourly.accumulate(totals, rollups.HOURLY_TOTALS, f"batch-{batch_id}")
-    stored = rollups.with_hourly_means(hourly.read(hourly.partitions_of(totals)))
+def _absorb_hours(hourly: Table, totals: DataFrame, months: Collection[int], batch_id: int) -> DataFrame:
+    """Add a batch's hourly totals, which lie in `months`, to the stored ones once, and recompute the days touched."""
+    load_id = f"batch-{batch_id}"
+    if not hourly.has_load(load_id):
+        hourly.rewrite(months, lambda stored: rollups.added_hours(stored, totals), load_id)
+    stored = rollups.with_hourly_means(hourly.read(months))
     touched = matching(stored, rollups.with_hourly_means(totals), ["station_id", "obs_date"])
     return rollups.days_from_hours(touched.select(*totals.columns))
 
 
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("month_start", F.trunc("obs_date", "month"))
+
+
 def start_rollup(
     observations: DataFrame,
     warehouse: Warehouse,
@@ -81,39 +80,40 @@ def start_rollup(
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> StreamingQuery:
     """Keep an hourly and a daily table current; a late observation corrects the hour and the day it belongs to."""
+    hourly, daily = warehouse.table(LIVE_HOURLY), warehouse.table(LIVE_DAILY)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with persisted(rollups.hourly_totals(batch)) as totals:
-            days = _absorb_hours(warehouse.table(LIVE_HOURLY), totals, batch_id)
-            rollups.store_periods(warehouse.table(LIVE_DAILY), days, clock())
+            rollups.store_periods(daily, _absorb_hours(hourly, totals, hourly.partitions_of(totals), batch_id), clock())
 
-    return start_batches(observations.select(*_ROLLUP_INPUT), warehouse, "weather_rollup", absorb, interval)
+    return start_batches(observations.select(*ROLLUP_INPUT), warehouse, "weather_rollup", absorb, interval)
 
 
 def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: datetime) -> StreamingQuery:
-    """One scheduled run: take what has arrived since the last, and refresh the days, months and snapshots it touches."""
+    """One scheduled run: take what has arrived since the last, and refresh the days, months and snapshots touched."""
     hourly, daily, monthly = map(warehouse.table, (SYNCED_HOURLY, SYNCED_DAILY, SYNCED_MONTHLY))
 
-    def with_month(days: DataFrame) -> DataFrame:
-        return days.withColumn("month_start", F.trunc("obs_date", "month"))
-
     def sync(batch: DataFrame, batch_id: int) -> None:
         with persisted(rollups.hourly_totals(batch)) as totals:
-            touched = with_month(rollups.with_hourly_means(totals))
-            days_loaded = rollups.store_periods(daily, _absorb_hours(hourly, totals, batch_id), as_of)
+            touched, months = _with_month(rollups.with_hourly_means(totals)), hourly.partitions_of(totals)
+            days_loaded = rollups.store_periods(daily, _absorb_hours(hourly, totals, months, batch_id), as_of)
 
-            days = matching(with_month(daily.read(daily.partitions_of(touched))), touched, ["station_id", "month_start"])
+            days = matching(_with_month(daily.read(months)), touched, ["station_id", "month_start"])
             months_loaded = rollups.store_periods(monthly, rollups.months_from_days(days), as_of)
 
-            by_month = serving.monthly_snapshots(matching(monthly.read(), touched, ["station_id"]), "station_id", as_of)
-            by_day = serving.daily_snapshots(matching(daily.read(), touched, ["station_id"]), "station_id", as_of)
-            warehouse.table(SYNCED_SNAPSHOTS).upsert(by_month.unionByName(by_day))
-
-            rows_loaded = F.coalesce(F.sum("observation_count"), F.lit(0))
-            run = named(batch_id=batch_id, rows_loaded=rows_loaded, days_loaded=days_loaded, months_loaded=months_loaded)
-            warehouse.table(SYNC_RUNS).insert_new(with_load_audit(totals.agg(*run), as_of))
-
-    return start_batches(observations.select(*_ROLLUP_INPUT), warehouse, "weather_sync", sync, interval=None)
+            periods = [matching(table.read(), touched, ["station_id"]) for table in (daily, monthly)]
+            warehouse.table(SYNCED_SNAPSHOTS).upsert(serving.all_snapshots(*periods, "station_id", as_of))
+            warehouse.report(
+                "weather_sync",
+                batch_id=batch_id,
+                load_time=as_of,
+                load_mode="incremental",
+                rows_loaded=totals.agg(F.sum("observation_count")).first()[0] or 0,
+                days_loaded=days_loaded,
+                months_loaded=months_loaded,
+            )
+
+    return start_batches(observations.select(*ROLLUP_INPUT), warehouse, "weather_sync", sync, interval=None)
 
 
 def start_deduplication(observations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

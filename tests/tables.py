@@ -83,7 +83,8 @@ def fetch(fetch_id, city, observations, **more) -> dict:
 def observation(station, time, temperature=20.0, rain=None, humidity=None, ingested="2026-06-01") -> tuple:
     observed, loaded = at(time), at(ingested)
     observation_id = f"{station}_{int(observed.timestamp())}"
-    return observation_id, station, observed, temperature, rain, humidity, None, None, loaded, loaded, "request", "batch"
+    measures = temperature, rain, humidity, None, None
+    return observation_id, station, observed, *measures, loaded, loaded, "request", "batch"
 
 
 def payload(payload_id, city, fetched, team="agronomy", **series) -> dict:
@@ -129,7 +130,8 @@ def _migration_tables() -> dict:
         *[(sensor_id, time, 5.0, 5.0, 4.0) for sensor_id in (3, 4, 5, 6, 7, 99, -1, None)],
         *[(1, bad, 9.0, 9.0, 4.0) for bad in BAD_TIMES],
         (None, None, None, None, None, f'{{"sensorId":"2","ts":null,"timestamp":"{time}","value":"7.50","batt_v":4}}'),
-        (None, time, None, None, None, '{"sensorId":2.0,"value":"1e3","temperature_c":"x","temperature":5,"batt_v":true}'),
+        (None, time, None, None, None, '{"sensorId":2.0,"value":"1e3","batt_v":true}'),
+        (None, time, None, None, None, '{"sensorId":2,"temperature_c":"x","temperature":5}'),
         (None, time, None, None, None, '{"sensorId":2.5}'),
         (None, time, None, None, None, '{"SENSORID":2}'),
         (1, None, None, None, None, f'{{"ts":"","timestamp":"{time}"}}'),
@@ -285,11 +287,12 @@ def _graph_tables() -> dict:
 
 def _weather_tables() -> dict:
     months = [f"{2025 + index // 12}-{index % 12 + 1:02}" for index in range(14)]
+    untimed = [None, {"properties": None}, *map(report, BAD_TIMES)]
     fetches = [
         fetch(
             1,
             "Ames",
-            [report("2026-05-31T23:10:00.9Z", 293.15, 0.002, 120.0), None, {"properties": None}, *map(report, BAD_TIMES)],
+            [report("2026-05-31T23:10:00.9Z", 293.15, 0.002, 120.0), *untimed],
             historical_observations=[report("2026-06-01T01:50:00+02:00", 100.0, 1.0, station="KBBB")],
             forecast=[{"temperature": 50.0}, None, *[{"temperature": 68.0}] * 5, {"temperature": 999.0}],
         ),
@@ -311,16 +314,23 @@ def _weather_tables() -> dict:
     ]
     hours = ["2026-03-08T02:00", "2026-03-08T02:00", "2026-03-08T03:00", "2026-03-31T24:00", None, "2026-04-01T00:00"]
     week = [f"2026-05-{day:02}T00:00" for day in range(1, 10)]
+    short_lists = days(["2026-06-28", "2026-06-29", "2026-06-30"], [9.0, 8.0], [1.0], [0.0])
+    repeated_date = days(["2026-06-30", "2026-06-28", "2026-06-30"], rain=[2.0, 10.0, 1.9, 7.0])
+    bad_dates = days(["2026-05-31", "2026-02-30", None, "2026-6-1", "2026-06-28"])
+    leap_year = days(["2023-02-28", "2023-03-01", "2024-02-29"], rain=[-1.0])
+    complete = days(["2026-05-01", "2026-05-02"], [20.0, 22.0], [10.0, 11.0])
+    revised_hour = {"time": hours, "temperature_2m": [1.0, 2.0, 4.0], "precipitation": [5.0]}
+    rounding_ties = {"time": hours, "temperature_2m": [9.0, 0.05, 0.25], "rain": [9.0, 0.1, 0.025]}
     payloads = [
-        payload(9, "Ames", "2026-06-01", daily=days(["2026-06-28", "2026-06-29", "2026-06-30"], [9.0, 8.0], [1.0], [0.0])),
-        payload(2, "Ames", "2026-06-30", daily=days(["2026-06-30", "2026-06-28", "2026-06-30"], rain=[2.0, 10.0, 1.9, 7.0])),
-        payload(1, "Ames", "2026-06-30", None, daily=days(["2026-05-31", "2026-02-30", None, "2026-6-1", "2026-06-28"])),
-        payload(3, "Bend", "2026-06-01", "irrigation", daily=days(["2023-02-28", "2023-03-01", "2024-02-29"], rain=[-1.0])),
+        payload(9, "Ames", "2026-06-01", daily=short_lists),
+        payload(2, "Ames", "2026-06-30", daily=repeated_date),
+        payload(1, "Ames", "2026-06-30", None, daily=bad_dates),
+        payload(3, "Bend", "2026-06-01", "irrigation", daily=leap_year),
         payload(4, "Bend", "2026-06-29", "irrigation", daily=days(None)),
-        payload(5, "Cary", "2026-06-01", "Agronomy", daily=days(["2026-05-01", "2026-05-02"], [20.0, 22.0], [10.0, 11.0])),
-        payload(6, "Ames", "2026-06-01", hourly={"time": hours, "temperature_2m": [1.0, 2.0, 4.0], "precipitation": [5.0]}),
+        payload(5, "Cary", "2026-06-01", "Agronomy", daily=complete),
+        payload(6, "Ames", "2026-06-01", hourly=revised_hour),
         payload(7, "AMES", "2026-06-01", None, hourly={"time": hours[:1], "wind_gusts_10m": [3.0, 4.0]}),
-        payload(8, "A:B", "2026-06-01", soil={"time": hours, "temperature_2m": [9.0, 0.05, 0.25], "rain": [9.0, 0.1, 0.025]}),
+        payload(8, "A:B", "2026-06-01", soil=rounding_ties),
         payload(10, "Bend", "2026-06-01", soil={"time": week, "soil_moisture": [0.00015, 0.00025] * 4}),
         payload(11, "Dale", "2026-06-01", None),
     ]
@@ -343,5 +353,5 @@ def _other_tables() -> dict:
 
 def awkward_tables() -> dict[str, list]:
     """Every input table, full of nulls, repeats, ties, limits and junk."""
-    parts = (_migration_tables, _reading_tables, _handheld_tables, _cache_tables, _graph_tables, _weather_tables, _other_tables)
-    return {name: rows for part in parts for name, rows in part().items()}
+    of_farms = _migration_tables() | _reading_tables() | _handheld_tables() | _cache_tables() | _graph_tables()
+    return of_farms | _weather_tables() | _other_tables()
