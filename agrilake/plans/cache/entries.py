@@ -81,10 +81,10 @@ def flush_target(key: str | None = None, prefix: str | None = None) -> Column:
     return F.col("cache_key") == key if prefix is None else F.col("cache_key").startswith(prefix)
 
 
-def invalidate(warehouse: Warehouse, writes: DataFrame, target: Column, as_of: datetime) -> tuple[DataFrame, dict]:
-    """Leave only live entries outside the `flush_target` in the snapshot table.
+def invalidate(warehouse: Warehouse, writes: DataFrame, target: Column, as_of: datetime) -> DataFrame:
+    """Leave only live entries outside the `flush_target` in the snapshot table, and report the number flushed.
 
-    Returns what became of every key, and a report of the number flushed.
+    Returns what became of every key.
     """
     outcome = (
         F.when(F.col("body").isNull(), "deleted")
@@ -96,9 +96,8 @@ def invalidate(warehouse: Warehouse, writes: DataFrame, target: Column, as_of: d
     remains = {"body": F.when(is_kept, F.col("body")), "expires_at": F.when(is_kept, snapshots.expires_at())}
     judged = materialize(last_writes(writes, as_of).withColumn("outcome", outcome).withColumns(remains), "keys")
     kept = warehouse.table(PURGED_SNAPSHOTS).overwrite(judged.where(is_kept))
-    flushed = judged.where(F.col("outcome") == "flushed").count()
-    outcomes = judged.select("cache_key", "write_id", "outcome", "body", "expires_at")
-    return outcomes, warehouse.report("invalidate", flushed=flushed, kept=kept)
+    warehouse.report("invalidate", flushed=judged.where(F.col("outcome") == "flushed").count(), kept=kept)
+    return judged.select("cache_key", "write_id", "outcome", "body", "expires_at")
 
 
 def crop_snapshot_rows(writes: DataFrame, as_of: datetime, prefix: str = CROP_PREFIX) -> DataFrame:

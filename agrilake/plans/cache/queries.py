@@ -46,8 +46,7 @@ def cache_invalidate(
 ) -> DataFrame:
     """Purge dead entries and flush one key if given, else a prefix (all, if empty); say what became of each key."""
     target = entries.flush_target(prefix=prefix) if key is None else entries.flush_target(key=key)
-    outcomes, _ = entries.invalidate(Warehouse(spark, root), _writes(spark, data_dir), target, as_of)
-    return outcomes
+    return entries.invalidate(Warehouse(spark, root), _writes(spark, data_dir), target, as_of)
 
 
 def cache_prefix_scan(

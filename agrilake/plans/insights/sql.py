@@ -70,3 +70,13 @@ MOISTURE_VALUES_PER_FARM = f"""
 SELECT farm_id, list(soil_moisture) AS moisture_values FROM soil_readings JOIN {LAST_LISTINGS} USING (sensor_id)
 WHERE soil_moisture IS NOT NULL AND farm_id IS NOT NULL GROUP BY farm_id
 """
+
+HELD_OUT_TEMPERATURES = f"""
+WITH highs AS (
+    SELECT city, moment AS obs_date, temperature_2m_max AS high
+    FROM {current_payload_entries("daily", "temperature_2m_max")} WHERE temperature_2m_max IS NOT NULL
+)
+SELECT today.city, today.obs_date, today.high AS actual_max_c, yesterday.high AS previous_max_c
+FROM highs today JOIN highs yesterday ON today.city = yesterday.city AND today.obs_date = yesterday.obs_date + 1
+WHERE today.obs_date >= DATE '2026-05-01'
+"""

@@ -23,6 +23,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column expression multiplies the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default of 100, which would have every load compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

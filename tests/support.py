@@ -1,10 +1,16 @@
-"""Comparing results, and running SQL over a folder of input tables."""
+"""Comparing results, running SQL over a folder of input tables, and stopping jobs midway."""
 
+import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -24,6 +30,36 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def json_lines(folder: str | Path) -> list[dict]:
+    """The documents in all JSON files under a folder, in the order of the files."""
+    files = sorted(Path(folder).rglob("*.json"))
+    return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; after `collect`, the one that adaptive execution ended up with."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopped_at(owner, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to fail, because the n-th call of a method is made to raise instead of running."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise RuntimeError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The result of DuckDB SQL in which every table of the folder is a view."""
     with duckdb.connect() as connection:

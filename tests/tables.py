@@ -342,7 +342,7 @@ def _other_tables() -> dict:
         return [first] + [0.5] * 63
 
     unusable = [vector(None), vector(NAN), vector(INFINITY), vector(-INFINITY), [1.0], [], None]
-    usable = [(vector(1.0), None), (vector(1.0), 1), (vector(1.0), 1), (vector(1.0), 1), (vector(3.0), 2), (vector(5.0), 2)]
+    usable = [(vector(1.0), None), *[(vector(1.0), 1)] * 3, (vector(3.0), 2), (vector(5.0), 2)]
     return {
         "embeddings": [(index, *row) for index, row in enumerate([(v, 1) for v in unusable] + usable)],
         "customer": [(1, "Ann", 1), (2, None, None), (3, "Cy", 7)],
