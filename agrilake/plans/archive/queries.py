@@ -63,8 +63,8 @@ def daily_weather_range_replace(
 ) -> DataFrame:
     """Merge overlapping payloads into one history, each replacing the date range that it covers, and return it."""
     warehouse = Warehouse(spark, root)
-    for _, load in replay.successive_loads(_payloads(spark, data_dir), "fetched_at", loads):
-        history.apply_payloads(warehouse, load)
+    for _, part in replay.successive_loads(_payloads(spark, data_dir), "fetched_at", loads):
+        history.apply_payloads(warehouse, part)
     return warehouse.table(history.HISTORY).read().drop("fetched_at")
 
 

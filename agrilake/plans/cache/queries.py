@@ -18,8 +18,8 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_through_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
     """Apply sensor writes to the store and its cache together, and show where the cached value lacks fields."""
     warehouse = Warehouse(spark, root)
-    for _, load in replay.successive_loads(_writes(spark, data_dir), "written_at", loads):
-        store.write_through(warehouse, load)
+    for _, part in replay.successive_loads(_writes(spark, data_dir), "written_at", loads):
+        store.write_through(warehouse, part)
     return store.store_beside_cache(warehouse)
 
 

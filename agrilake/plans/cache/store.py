@@ -9,10 +9,10 @@ from agrilake.operators.documents import with_json_fields
 from agrilake.operators.patches import FieldMerge
 from agrilake.operators.reuse import persisted
 from agrilake.plans.cache.entries import SENSOR_PREFIX, WRITE_ORDER, as_entries
-from agrilake.sources.journal import first_deliveries
+from agrilake.sources.journal import first_deliveries, journal_table
 from agrilake.sources.partitioning import by_hash, by_utc_day
 from agrilake.sources.snapshots import snapshot_table
-from agrilake.sources.tables import TableSpec
+from agrilake.sources.tables import Load, TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 # Each stored field's path in a body, and the JSON type that it must have there.
@@ -39,8 +39,8 @@ WRITE_BEHIND_STORE = TableSpec(
     ["sensor_code"],
     by_hash("sensor_code"),
 )
-FLUSHED_WRITES = TableSpec(
-    "flushed_writes", "write_id bigint, cached_at timestamp, load_id string", ["write_id"], by_utc_day("cached_at")
+FLUSHED_WRITES = journal_table(
+    "flushed_writes", "write_id bigint, cached_at timestamp", "write_id", by_utc_day("cached_at")
 )
 
 
@@ -88,12 +88,12 @@ def store_beside_cache(warehouse: Warehouse) -> DataFrame:
     return both.withColumn("cache_complete", is_complete).drop("cached_fields")
 
 
-def flush(warehouse: Warehouse, writes: DataFrame, load_id: str) -> None:
-    """Merge queued sensor writes into the store in bulk. A write counts once, and so does a `load_id`."""
+def flush(warehouse: Warehouse, writes: DataFrame, load: Load) -> None:
+    """Merge queued sensor writes into the store in bulk. A write counts once, and so does a load."""
     table = warehouse.table(WRITE_BEHIND_STORE)
-    if table.has_load(load_id):
+    if table.has_load(load):
         return
     queued = as_entries(writes, SENSOR_PREFIX).drop("ttl_seconds").dropDuplicates(list(WRITE_ORDER))
-    patches = _patches(first_deliveries(warehouse.table(FLUSHED_WRITES), queued, load_id))
+    patches = _patches(first_deliveries(warehouse.table(FLUSHED_WRITES), table, queued, load))
     counted = patches.select("*", *named(write_count=1, last_write=record(*WRITE_ORDER)))
-    table.merge(_COUNTING_MERGE.reduce(counted), _COUNTING_MERGE.combine, load_id)
+    table.merge(_COUNTING_MERGE.reduce(counted), _COUNTING_MERGE.combine, load)

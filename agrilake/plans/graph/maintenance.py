@@ -9,9 +9,9 @@ from agrilake.operators.patches import FieldMerge
 from agrilake.operators.reuse import materialize, persisted
 from agrilake.plans.graph.paths import with_end_nodes
 from agrilake.sources.files import write_parquet
-from agrilake.sources.journal import first_deliveries
+from agrilake.sources.journal import first_deliveries, journal_table
 from agrilake.sources.partitioning import by_hash
-from agrilake.sources.tables import TableSpec
+from agrilake.sources.tables import Load, TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 _PROPERTY_TYPES = {
@@ -37,8 +37,8 @@ RELATIONSHIPS = TableSpec(
     ["src_label", "src_key", "rel_type", "dst_label", "dst_key"],
     by_hash("src_key", "dst_key"),
 )
-MERGED_NODES = TableSpec("graph_merged_nodes", "node_id bigint, load_id string", ["node_id"], by_hash("node_id"))
-MERGED_EDGES = TableSpec("graph_merged_edges", "edge_id bigint, load_id string", ["edge_id"], by_hash("edge_id"))
+MERGED_NODES = journal_table("graph_merged_nodes", "node_id bigint", "node_id", by_hash("node_id"))
+MERGED_EDGES = journal_table("graph_merged_edges", "edge_id bigint", "edge_id", by_hash("edge_id"))
 REMAINING_NODES, REMAINING_EDGES = "remaining_graph/nodes", "remaining_graph/edges"
 
 
@@ -46,34 +46,34 @@ def _is_identified() -> Column:
     return F.col("node_label").isNotNull() & is_filled(F.col("props.id"))
 
 
-def merge_nodes(warehouse: Warehouse, nodes: DataFrame, load_id: str) -> dict:
+def merge_nodes(warehouse: Warehouse, nodes: DataFrame, load: Load) -> dict:
     """Merge nodes into one entity per label and business id; a higher node id overrides the properties it has.
 
-    A node counts once, in whichever loads it comes. Repeat a stopped load under the same `load_id`.
+    A node counts once, in whichever loads it comes.
     """
     table = warehouse.table(ENTITIES)
-    if not table.has_load(load_id):
-        new = first_deliveries(warehouse.table(MERGED_NODES), nodes.where(_is_identified()), load_id)
+    if not table.has_load(load):
+        new = first_deliveries(warehouse.table(MERGED_NODES), table, nodes.where(_is_identified()), load)
         flat = new.select("node_id", "node_label", "props.*").withColumnsRenamed(_RENAMED_PROPERTIES)
         patches = flat.select("*", NODE_MERGE.set_at(F.col("node_id")), *named(merged_nodes=1))
-        table.merge(patches, NODE_MERGE.combine, load_id)
-    return warehouse.report("merge_nodes", load_id=load_id, skipped=nodes.where(~_is_identified()).count())
+        table.merge(patches, NODE_MERGE.combine, load)
+    return warehouse.report("merge_nodes", load=load.name, skipped=nodes.where(~_is_identified()).count())
 
 
-def merge_edges(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, load_id: str) -> dict:
+def merge_edges(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, load: Load) -> dict:
     """Merge edges into one relationship per type and pair of entities, skipping those that lack an entity.
 
-    An edge counts once, in whichever loads it comes. Repeat a stopped load under the same `load_id`.
+    An edge counts once, in whichever loads it comes.
     """
     table = warehouse.table(RELATIONSHIPS)
     entities = nodes.where(_is_identified())
     with persisted(with_end_nodes(edges, entities, label=F.col("node_label"), key=F.col("props.id"))) as usable:
         skipped = edges.count() - usable.count()
-        if not table.has_load(load_id):
-            new = first_deliveries(warehouse.table(MERGED_EDGES), usable, load_id)
+        if not table.has_load(load):
+            new = first_deliveries(warehouse.table(MERGED_EDGES), table, usable, load)
             counted = new.select(*RELATIONSHIPS.keys, *named(first_edge_id=F.col("edge_id"), edge_count=1))
-            table.accumulate(counted, {"first_edge_id": F.min, "edge_count": F.sum}, load_id)
-    return warehouse.report("merge_edges", load_id=load_id, skipped=skipped)
+            table.accumulate(counted, {"first_edge_id": F.min, "edge_count": F.sum}, load)
+    return warehouse.report("merge_edges", load=load.name, skipped=skipped)
 
 
 def detach_delete(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, label: str) -> DataFrame:

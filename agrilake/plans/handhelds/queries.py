@@ -18,8 +18,8 @@ def sync_replace_upsert(spark: SparkSession, data_dir: str, *, root: str | None
     """Sync envelope files by whole-row upsert, write each author's row count, and return the central table."""
     warehouse = Warehouse(spark, root)
     with replay.json_files(spark, data_dir, "sync_envelopes") as path:
-        for _, load in replay.successive_loads(read_json(spark, path, schemas.SYNC_ENVELOPES), "received_at", loads):
-            sync.replace_records(warehouse, load)
+        for _, part in replay.successive_loads(read_json(spark, path, schemas.SYNC_ENVELOPES), "received_at", loads):
+            sync.replace_records(warehouse, part)
     write_parquet(sync.rows_per_author(warehouse), warehouse.path("synced_rows_per_author"))
     return warehouse.table(sync.REPLACED_RECORDS).read().drop("received_at", "list_index")
 
@@ -27,8 +27,8 @@ def sync_replace_upsert(spark: SparkSession, data_dir: str, *, root: str | None
 def sync_merge_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
     """Sync the records field by field, so that fields left out survive, and return the central table."""
     warehouse = Warehouse(spark, root)
-    for load_id, load in replay.successive_loads(_envelopes(spark, data_dir), "received_at", loads):
-        sync.merge_records(warehouse, load, load_id)
+    for load, part in replay.successive_loads(_envelopes(spark, data_dir), "received_at", loads):
+        sync.merge_records(warehouse, part, load)
     last_envelope_id = F.col("last_update.envelope_id").alias("last_envelope_id")
     merged = warehouse.table(sync.MERGED_RECORDS).read()
     return merged.select(*sync.RECORD_KEY, *sync.RECORD_MERGE.fields, last_envelope_id, "update_count")

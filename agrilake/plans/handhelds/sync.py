@@ -21,9 +21,9 @@ from agrilake.plans.handhelds.envelopes import (
     records_of,
     signed,
 )
-from agrilake.sources.journal import first_deliveries
+from agrilake.sources.journal import first_deliveries, journal_table
 from agrilake.sources.partitioning import by_hash, by_utc_month
-from agrilake.sources.tables import TableSpec
+from agrilake.sources.tables import Load, TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 RECORD_KEY = ["author", "record_id"]
@@ -62,11 +62,8 @@ MERGED_RECORDS = TableSpec(
     RECORD_KEY,
     by_hash("author"),
 )
-MERGED_ENVELOPES = TableSpec(
-    "merged_envelopes",
-    "envelope_id bigint, received_at timestamp, load_id string",
-    ["envelope_id"],
-    by_utc_month("received_at"),
+MERGED_ENVELOPES = journal_table(
+    "merged_envelopes", "envelope_id bigint, received_at timestamp", "envelope_id", by_utc_month("received_at")
 )
 
 
@@ -90,7 +87,7 @@ def replace_records(warehouse: Warehouse, envelopes: DataFrame) -> dict:
 
         applied = judged.where(F.col("refusal").isNull())
         senders = applied.groupBy("metadata.author").agg(F.max(envelope).alias("last_envelope"))
-        authors.accumulate(senders, {"last_envelope": F.max}, load_id=None)
+        authors.accumulate(senders, {"last_envelope": F.max}, load=None)
         records = records_of(applied).dropna(subset="record_id").withColumn("measured_at", measured_at())
 
         def replace_and_sweep(stored: DataFrame, _: DataFrame) -> DataFrame:
@@ -116,16 +113,13 @@ def rows_per_author(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(LAST_ENVELOPES).read().select("author").join(counts, "author", "left").fillna(0)
 
 
-def merge_records(warehouse: Warehouse, envelopes: DataFrame, load_id: str) -> dict:
-    """Let each record set only the fields that it has. An envelope counts once, in whichever loads it comes.
-
-    Repeat a stopped load under the same `load_id`.
-    """
+def merge_records(warehouse: Warehouse, envelopes: DataFrame, load: Load) -> dict:
+    """Let each record set only the fields that it has. An envelope counts once, in whichever loads it comes."""
     table = warehouse.table(MERGED_RECORDS)
-    if table.has_load(load_id):
-        return warehouse.report("merge_records", load_id=load_id, inserted=0, updated=0)
-    unique = signed(envelopes).dropDuplicates(["envelope_id"])
-    records = records_of(first_deliveries(warehouse.table(MERGED_ENVELOPES), unique, load_id))
+    if table.has_load(load):
+        return warehouse.report("merge_records", load=load.name, inserted=0, updated=0)
+    unique = signed(envelopes).dropDuplicates(list(ENVELOPE_ORDER))
+    records = records_of(first_deliveries(warehouse.table(MERGED_ENVELOPES), table, unique, load))
     version = F.struct(*RECORD_ORDER)
     patches = (
         records.dropna(subset="record_id")
@@ -135,5 +129,5 @@ def merge_records(warehouse: Warehouse, envelopes: DataFrame, load_id: str) -> d
     with persisted(RECORD_MERGE.reduce(patches)) as changes:
         sizes = table.rows_per_partition(changes)
         updated = matching(table.read(sizes), changes, RECORD_KEY).count()
-        table.rewrite(sizes, lambda stored: RECORD_MERGE.combine(stored, changes), load_id)
-    return warehouse.report("merge_records", load_id=load_id, inserted=sum(sizes.values()) - updated, updated=updated)
+        table.rewrite(sizes, lambda stored: RECORD_MERGE.combine(stored, changes), load)
+    return warehouse.report("merge_records", load=load.name, inserted=sum(sizes.values()) - updated, updated=updated)

@@ -29,8 +29,8 @@ def scaled_conditions(readings: DataFrame) -> DataFrame:
     ranges = means.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in FEATURES]).first()
 
     def scaled(name: str) -> Column:
-        low, high = (F.lit(bound).cast("double") for bound in ranges[name])
-        return or_zero(F.try_divide(F.col(name) - low, high - low))
+        low, high = (bound or 0.0 for bound in ranges[name])
+        return or_zero(F.try_divide(F.col(name) - low, F.lit(high - low)))
 
     return means.withColumns({name: scaled(name) for name in FEATURES})
 

@@ -14,7 +14,7 @@ from agrilake.operators.ranking import latest_per_key
 from agrilake.plans.graph import paths
 from agrilake.plans.handhelds.envelopes import RECORD_ORDER, records_of, signed
 from agrilake.sources.partitioning import by_hash
-from agrilake.sources.tables import TableSpec
+from agrilake.sources.tables import Load, TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 # The names and id prefixes by which the lake's readers know the two source stores.
@@ -164,13 +164,13 @@ def combined_documents(nodes: DataFrame, edges: DataFrame, envelopes: DataFrame,
     return graph.unionByName(handhelds, allowMissingColumns=True).withColumn("ingested_at", F.lit(as_of))
 
 
-def load_combined(warehouse: Warehouse, documents: DataFrame, load_id: str) -> dict:
-    """Replace stored documents by id and append those without one. A load id takes effect only once."""
+def load_combined(warehouse: Warehouse, documents: DataFrame, load: Load) -> dict:
+    """Replace stored documents by id and append those without one. A load takes effect only once."""
     table = warehouse.table(COMBINED)
 
     def replace_or_append(stored: DataFrame, new: DataFrame) -> DataFrame:
         return replace_matching(stored, new, gone=new.select("lake_id").dropna())
 
-    table.merge(documents, replace_or_append, load_id)
+    table.merge(documents, replace_or_append, load)
     per_source = dict(table.read().groupBy("source_db").count().collect())
     return warehouse.report("load_combined", documents_per_source=per_source)

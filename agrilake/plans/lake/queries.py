@@ -9,6 +9,7 @@ from agrilake.functions.structs import named
 from agrilake.plans import DEFAULT_AS_OF
 from agrilake.plans.lake import documents, weather
 from agrilake.sources.files import read_table
+from agrilake.sources.tables import Load
 from agrilake.sources.warehouse import Warehouse
 
 
@@ -40,7 +41,7 @@ def lake_combined_load(
     """Load graph paths and handheld records into one flat lake table, once per run time, and return it."""
     warehouse = Warehouse(spark, root)
     inputs = [read_table(spark, data_dir, name) for name in ("graph_nodes", "graph_edges", "sync_envelopes")]
-    documents.load_combined(warehouse, documents.combined_documents(*inputs, as_of), as_of.isoformat())
+    documents.load_combined(warehouse, documents.combined_documents(*inputs, as_of), Load(as_of.isoformat()))
     return warehouse.table(documents.COMBINED).read().drop("tags", "ingested_at")
 
 

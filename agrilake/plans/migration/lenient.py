@@ -59,7 +59,7 @@ def merge_keeping_orphans(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def migrate(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, created_at: datetime) -> DataFrame:
     """Write the merged readings as nested JSON documents that say how they were looked up, and return them flat."""
-    merged = materialize(merge_keeping_orphans(readings, sensors), "merged")
+    merged = merge_keeping_orphans(readings, sensors)
     metadata = record(
         "matched",
         "checksum_sha256",

@@ -1,20 +1,33 @@
-"""Counting an input once, although later loads may deliver it again."""
+"""Counting an input row once, although later loads may deliver it again.
+
+A table of running counts cannot tell which rows it has absorbed, so a journal beside it lists their keys.
+"""
+
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agrilake.functions.structs import named
 from agrilake.operators.joins import not_matching
-from agrilake.sources.tables import Table
+from agrilake.sources.partitioning import Partitioning
+from agrilake.sources.tables import Load, Table, TableSpec
+
+
+def journal_table(name: str, columns: str, key: str, partitioning: Partitioning) -> TableSpec:
+    """The declaration of a journal, whose `columns` are the input's key and whatever the partitioning needs."""
+    return TableSpec(name, f"{columns}, load_name string, load_number bigint", [key], partitioning)
 
 
-def first_deliveries(journal: Table, rows: DataFrame, load_id: str) -> DataFrame:
-    """The rows, unique by the journal's key, that no other load has delivered; they are noted under `load_id`.
+def first_deliveries(journal: Table, target: Table, rows: DataFrame, load: Load) -> DataFrame:
+    """The rows, unique by the journal's key, that `target` has not absorbed yet. Merge them into it as `load`.
 
-    The journal is a table of that key, what its partitioning needs and `load_id`. A load that is repeated under
-    the same id gets the same rows again, so pass that id on to `Table.merge`.
+    They are noted in the journal at once, but a note counts only when its load has taken effect in the target.
+    So the rows of a load that stopped in between are not lost, whichever load brings them again.
     """
-    if journal.folder.exists():
-        others = journal.read(journal.partitions_of(rows)).where(F.col("load_id") != load_id)
-        rows = not_matching(rows, others, journal.spec.keys)
-    journal.append(rows.withColumn("load_id", F.lit(load_id)))
+    if finished := target.finished_loads():
+        last_number = F.from_json(F.lit(json.dumps(finished)), "map<string, bigint>")[F.col("load_name")]
+        absorbed = journal.read(journal.partitions_of(rows)).where(F.col("load_number") <= last_number)
+        rows = not_matching(rows, absorbed, journal.spec.keys)
+    journal.append(rows.select("*", *named(load_name=load.name, load_number=load.number)))
     return rows

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from agrilake.sources import files
 from agrilake.sources.folders import Folder, OwnFolder, scratch_folder
+from agrilake.sources.tables import Load
 
 
-def successive_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tuple[str, DataFrame]]:
+def successive_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tuple[Load, DataFrame]]:
     """Cut the rows into `count` equal ranges of an id or timestamp column that is never null.
 
-    Yields each load with an id that names its range and the size of the input, so the same input gives the same
-    ids again and a grown one gives new ids.
+    Each part's load is named after its range and the size of the input, so the same input gives the same loads
+    again and a grown one gives new loads.
     """
     if count < 1:
         raise ValueError("there must be at least one load")
@@ -24,12 +25,12 @@ def successive_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tupl
     cuts = [first + (end - first) * index // count for index in range(count + 1)]
     arrival_type = rows.schema[arrival].dataType
     for index in range(count):
-        load = rows
+        part = rows
         if index > 0:
-            load = load.where(F.col(arrival) >= F.lit(cuts[index]).cast(arrival_type))
+            part = part.where(F.col(arrival) >= F.lit(cuts[index]).cast(arrival_type))
         if index < count - 1:
-            load = load.where(F.col(arrival) < F.lit(cuts[index + 1]).cast(arrival_type))
-        yield f"load-{index}-{cuts[index]}-{cuts[index + 1]}-of-{row_count}", load
+            part = part.where(F.col(arrival) < F.lit(cuts[index + 1]).cast(arrival_type))
+        yield Load(f"part-{index}-{cuts[index]}-{cuts[index + 1]}-of-{row_count}"), part
 
 
 @contextmanager
@@ -58,19 +59,19 @@ def deliveries(rows: DataFrame, arrival: str, landing: Folder, count: int) -> It
     A load appears at once and only once, so a stopped backfill can be repeated.
     """
     inbox = (landing / "inbox").create()
-    loads = dict(successive_loads(rows, arrival, count))
-    if not set(inbox.names()) <= set(loads):
+    parts = {load.name: part for load, part in successive_loads(rows, arrival, count)}
+    if not set(inbox.names()) <= set(parts):
         raise ValueError(f"{inbox.path} already holds the backfill of other input")
-    for load_id, load in loads.items():
-        if not (inbox / load_id).exists():
+    for name, part in parts.items():
+        if not (inbox / name).exists():
             upload = OwnFolder(landing, "upload")
-            load.write.mode("append").parquet(upload.path)
-            upload.rename_to(inbox / load_id)
+            part.write.mode("append").parquet(upload.path)
+            upload.rename_to(inbox / name)
         yield inbox.path
 
 
 def table_stream(path: str, schema: str, arrival: str, landing: Folder, batches: int) -> DataFrame:
-    """A Parquet table as a stream of at least `batches` batches.
+    """A Parquet table as a stream of about `batches` batches.
 
     A table with enough files is read where it lies, and a later run picks up the files added to it since.
     A batch cannot hold less than a file, so any other table is first cut into `deliveries`.
@@ -82,4 +83,4 @@ def table_stream(path: str, schema: str, arrival: str, landing: Folder, batches:
         *_, inbox = deliveries(rows, arrival, landing, batches)
         path = f"{inbox}/*"
         rows = spark.read.schema(schema).parquet(path)
-    return reader.option("maxFilesPerTrigger", len(rows.inputFiles()) // batches).parquet(path)
+    return reader.option("maxFilesPerTrigger", round(len(rows.inputFiles()) / batches)).parquet(path)

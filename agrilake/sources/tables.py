@@ -6,10 +6,10 @@ staged first, so that a run stopped at any point can be repeated without losing
 A table has one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from agrilake.operators.reuse import persisted
 from agrilake.sources.folders import Folder, OwnFolder
 from agrilake.sources.partitioning import Partitioning
 
+# The file beside a table's partitions that holds its `finished_loads`. Parquet readers skip names like this.
+_LOADS_FILE = "_loads.json"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -32,9 +35,15 @@ class TableSpec:
     partitioning: Partitioning
 
 
-def _load_note(folder: Folder, load_id: str) -> Folder:
-    """The empty folder, hidden from Parquet readers, which says that a load is part of the rows beside it."""
-    return folder / "_loads" / quote(load_id, safe="")
+@dataclass(frozen=True)
+class Load:
+    """Identifies a change that must take effect only once, because it adds to counts or appends rows without a key.
+
+    The loads of one name, such as the batches of a stream, come in the order of their numbers.
+    """
+
+    name: str
+    number: int = 0
 
 
 class Table:
@@ -70,10 +79,15 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths).drop(self._partition_column)
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a merge under this id has taken effect."""
+    def finished_loads(self) -> dict[str, int]:
+        """For each name under which loads have taken effect, the number of the last."""
         self._finish_stopped_rewrites()
-        return _load_note(self.folder, load_id).exists()
+        note = self.folder / _LOADS_FILE
+        return json.loads(note.read_text()) if note.exists() else {}
+
+    def has_load(self, load: Load) -> bool:
+        """Whether this load has taken effect."""
+        return load.number <= self.finished_loads().get(load.name, -1)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and with it the memory of its loads. Returns the number of rows."""
@@ -100,9 +114,8 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> int:
         """Store the rows, unique by key, in place of the stored rows with the same keys, and count them."""
-        self._finish_stopped_rewrites()
         if not self.folder.exists():
-            return self._create(rows, load_id=None)
+            return self._create(rows, load=None)
         with persisted(rows):
             sizes = self.rows_per_partition(rows)
             self.rewrite(sizes, lambda stored: replace_matching(stored, rows, rows.select(*self.spec.keys)))
@@ -116,14 +129,14 @@ class Table:
 
         self.merge(rows.select(*self.schema.names), latest)
 
-    def accumulate(self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]], load_id: str | None) -> None:
+    def accumulate(self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]], load: Load | None) -> None:
         """Fold partial totals into the stored ones; `totals` maps each column to its aggregate, such as `F.sum`."""
 
         def added(stored: DataFrame, new: DataFrame) -> DataFrame:
             by_key = stored.unionByName(new).groupBy(*self.spec.keys)
             return by_key.agg(*[aggregate(name).alias(name) for name, aggregate in totals.items()])
 
-        self.merge(rows, added, load_id)
+        self.merge(rows, added, load)
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Remove the stored rows that equal a row of `slices` in all its columns, and store `rows` instead."""
@@ -138,31 +151,33 @@ class Table:
         """Remove the rows that meet the condition, and count them. Rows for which it is null stay."""
         return self._rewrite_where(condition, lambda stored: stored.where(~condition.eqNullSafe(True)))
 
+    def compact(self, partitions: Collection[int]) -> None:
+        """Join the many small files that frequent appends have left in some partitions."""
+        self.rewrite(partitions, lambda stored: stored)
+
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str | None = None
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
     ) -> None:
-        """Rewrite the partitions that `changes` fall into as `combine(their stored rows, changes)`.
-
-        A merge that must not happen twice, because it adds to counts, names a `load_id` and is skipped if that
-        id has taken effect before.
-        """
-        self._finish_stopped_rewrites()
+        """`rewrite` the partitions that `changes` fall into as `combine(their stored rows, changes)`."""
         if not self.folder.exists():
-            self._create(combine(self.read(), changes), load_id)
-        elif load_id is None or not self.has_load(load_id):
+            self._create(combine(self.read(), changes), load)
+        elif not (load and self.has_load(load)):
             with persisted(changes):
-                self.rewrite(self.partitions_of(changes), lambda stored: combine(stored, changes), load_id)
+                self.rewrite(self.partitions_of(changes), lambda stored: combine(stored, changes), load)
 
     def rewrite(
-        self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame], load_id: str | None = None
+        self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame], load: Load | None = None
     ) -> None:
-        """Replace the rows of some partitions by `change(those rows)`, which must fall into the same partitions."""
+        """Replace the rows of some partitions by `change(those rows)`, which must fall into the same partitions.
+
+        Nothing happens if a `load` is given and has taken effect before.
+        """
         self._finish_stopped_rewrites()
         if not self.folder.exists():
-            self._create(change(self.read()), load_id)
-        elif partitions:
+            self._create(change(self.read()), load)
+        elif partitions and not (load and self.has_load(load)):
             stage = OwnFolder(self._staging, "rewrite")
-            self._stage(change(self.read(partitions)), stage, load_id)
+            self._stage(change(self.read(partitions)), stage, load)
             for name in self._stored_folders(partitions) - set((stage / "rows").names()):
                 (stage / "emptied" / name).create()
             (stage / "ready").create()
@@ -192,16 +207,16 @@ class Table:
         writer.mode(mode).options(**options).partitionBy(self._partition_column).parquet(target.path)
         return written.get["rows"]
 
-    def _stage(self, rows: DataFrame, stage: Folder, load_id: str | None) -> int:
+    def _stage(self, rows: DataFrame, stage: Folder, load: Load | None) -> int:
         row_count = self._write(rows, stage / "rows")
-        if load_id is not None:
-            _load_note(stage / "rows", load_id).create()
+        if load:
+            (stage / "rows" / _LOADS_FILE).write_text(json.dumps(self.finished_loads() | {load.name: load.number}))
         return row_count
 
-    def _create(self, rows: DataFrame, load_id: str | None) -> int:
+    def _create(self, rows: DataFrame, load: Load | None) -> int:
         """The first rows and the note of their load appear together, by one rename."""
         stage = OwnFolder(self._staging, "create")
-        row_count = self._stage(rows, stage, load_id)
+        row_count = self._stage(rows, stage, load)
         (stage / "rows").rename_to(self.folder)
         stage.remove()
         return row_count
@@ -214,8 +229,8 @@ class Table:
         writer.mode("overwrite").parquet(self.folder.path)
         for name in (stage / "emptied").names():
             self.read([]).write.mode("overwrite").parquet((self.folder / name).path)
-        for name in (stage / "rows" / "_loads").names():
-            (self.folder / "_loads" / name).create()
+        if (loads := stage / "rows" / _LOADS_FILE).exists():
+            (self.folder / _LOADS_FILE).write_text(loads.read_text())
         (stage / "ready").rename_to(stage / "published")
 
     def _finish_stopped_rewrites(self) -> None:

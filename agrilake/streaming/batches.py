@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from agrilake.sources.tables import Load
 from agrilake.sources.warehouse import Warehouse
 
 
@@ -12,15 +13,20 @@ def start_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
-    process: Callable[[DataFrame, int], object],
+    process: Callable[[DataFrame, Load], object],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `process(batch, batch_id)` for each batch; after a stop, Spark repeats the unfinished one as it was.
+    """Call `process(batch, load)` for each batch; after a stop, Spark repeats the unfinished one as it was.
 
-    Progress is kept in the warehouse, because the tables remember batches by these ids: keep or discard the
+    Progress is kept in the warehouse, because the tables remember batches by their numbers: keep or discard the
     checkpoint and the tables together.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{job}"))
-    return writer.outputMode(output_mode).trigger(**trigger).foreachBatch(process).start()
+    return (
+        stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{job}"))
+        .outputMode(output_mode)
+        .trigger(**trigger)
+        .foreachBatch(lambda batch, batch_id: process(batch, Load(job, batch_id)))
+        .start()
+    )

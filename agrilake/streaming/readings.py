@@ -1,5 +1,7 @@
 """Streams of posted readings, stored readings and queued sensor writes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,11 +33,7 @@ def start_write_behind(
     writes: DataFrame, warehouse: Warehouse, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Drain the queue of sensor writes into the store, one bulk upsert per interval."""
-
-    def flush(batch: DataFrame, batch_id: int) -> None:
-        store.flush(warehouse, batch, f"batch-{batch_id}")
-
-    return start_batches(writes, warehouse, "write_behind", flush, interval)
+    return start_batches(writes, warehouse, "write_behind", partial(store.flush, warehouse), interval)
 
 
 def start_farm_stats(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

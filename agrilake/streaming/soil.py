@@ -12,7 +12,7 @@ from agrilake.operators.reuse import with_columns_once
 from agrilake.plans.migration import register, shards
 from agrilake.plans.migration.quality import DEFAULT_THRESHOLDS
 from agrilake.sources.partitioning import Partitioning, by_hash
-from agrilake.sources.tables import TableSpec
+from agrilake.sources.tables import Load, TableSpec
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming.batches import start_batches
 
@@ -50,16 +50,16 @@ def start_migration(
     documents, index = warehouse.table(DOCUMENTS), warehouse.table(SHARD_INDEX)
     known = register.current_sensors(sensors, *register.SENSOR_COLUMNS)
 
-    def migrate(batch: DataFrame, batch_id: int) -> None:
+    def migrate(batch: DataFrame, load: Load) -> None:
         merged = register.with_sensor(batch, known).withColumn("shard", shards.shard_as_written())
-        documents.replace_partitions(merged.select(*shards.plain_document(), *named(batch_id=batch_id)))
+        documents.replace_partitions(merged.select(*shards.plain_document(), *named(batch_id=load.number)))
         counts = named(
             doc_count=F.count("*"),
             low_battery_count=F.count_if(F.col("battery_v") < DEFAULT_THRESHOLDS.low_battery_v),
             last_reading_id=F.max("reading_id"),
         )
         totals = {"doc_count": F.sum, "low_battery_count": F.sum, "last_reading_id": F.max}
-        index.accumulate(documents.read([batch_id]).groupBy("shard").agg(*counts), totals, f"batch-{batch_id}")
+        index.accumulate(documents.read([load.number]).groupBy("shard").agg(*counts), totals, load)
 
     usable = readings.where(register.is_migratable()).drop("extra")
     return start_batches(usable, warehouse, "migration", migrate, interval)
@@ -109,7 +109,7 @@ def start_outages(
 ) -> StreamingQuery:
     """Keep the table of sensor silences current; a late reading splits or closes the outage it falls into."""
 
-    def absorb(batch: DataFrame, _: int) -> None:
+    def absorb(batch: DataFrame, _: Load) -> None:
         spans = activity_spans(batch, longest_gap)
         warehouse.table(SILENCES).merge(spans, lambda stored, new: shorten_silences(stored, new, longest_gap))
 

@@ -14,7 +14,7 @@ from agrilake.plans.stations import rollups, serving
 from agrilake.sources import schemas
 from agrilake.sources.partitioning import Partitioning, by_utc_month, month_number
 from agrilake.sources.snapshots import snapshot_table
-from agrilake.sources.tables import Table, TableSpec
+from agrilake.sources.tables import Load, Table, TableSpec
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming.batches import start_batches
 
@@ -59,11 +59,9 @@ SYNCED_MONTHLY = rollups.period_table("synced_monthly_weather", "station_id", "m
 SYNCED_SNAPSHOTS = snapshot_table("synced_weather_snapshots")
 
 
-def _absorb_hours(hourly: Table, totals: DataFrame, months: Collection[int], batch_id: int) -> DataFrame:
+def _absorb_hours(hourly: Table, totals: DataFrame, months: Collection[int], load: Load) -> DataFrame:
     """Add a batch's hourly totals, which lie in `months`, to the stored ones once, and recompute the days touched."""
-    load_id = f"batch-{batch_id}"
-    if not hourly.has_load(load_id):
-        hourly.rewrite(months, lambda stored: rollups.added_hours(stored, totals), load_id)
+    hourly.rewrite(months, lambda stored: rollups.added_hours(stored, totals), load)
     stored = rollups.with_hourly_means(hourly.read(months))
     touched = matching(stored, rollups.with_hourly_means(totals), ["station_id", "obs_date"])
     return rollups.days_from_hours(touched.select(*totals.columns))
@@ -82,9 +80,9 @@ def start_rollup(
     """Keep an hourly and a daily table current; a late observation corrects the hour and the day it belongs to."""
     hourly, daily = warehouse.table(LIVE_HOURLY), warehouse.table(LIVE_DAILY)
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
+    def absorb(batch: DataFrame, load: Load) -> None:
         with persisted(rollups.hourly_totals(batch)) as totals:
-            rollups.store_periods(daily, _absorb_hours(hourly, totals, hourly.partitions_of(totals), batch_id), clock())
+            rollups.store_periods(daily, _absorb_hours(hourly, totals, hourly.partitions_of(totals), load), clock())
 
     return start_batches(observations.select(*ROLLUP_INPUT), warehouse, "weather_rollup", absorb, interval)
 
@@ -93,10 +91,10 @@ def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: d
     """One scheduled run: take what has arrived since the last, and refresh the days, months and snapshots touched."""
     hourly, daily, monthly = map(warehouse.table, (SYNCED_HOURLY, SYNCED_DAILY, SYNCED_MONTHLY))
 
-    def sync(batch: DataFrame, batch_id: int) -> None:
+    def sync(batch: DataFrame, load: Load) -> None:
         with persisted(rollups.hourly_totals(batch)) as totals:
             touched, months = _with_month(rollups.with_hourly_means(totals)), hourly.partitions_of(totals)
-            days_loaded = rollups.store_periods(daily, _absorb_hours(hourly, totals, months, batch_id), as_of)
+            days_loaded = rollups.store_periods(daily, _absorb_hours(hourly, totals, months, load), as_of)
 
             days = matching(_with_month(daily.read(months)), touched, ["station_id", "month_start"])
             months_loaded = rollups.store_periods(monthly, rollups.months_from_days(days), as_of)
@@ -105,7 +103,7 @@ def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: d
             warehouse.table(SYNCED_SNAPSHOTS).upsert(serving.all_snapshots(*periods, "station_id", as_of))
             warehouse.report(
                 "weather_sync",
-                batch_id=batch_id,
+                batch_id=load.number,
                 load_time=as_of,
                 load_mode="incremental",
                 rows_loaded=totals.agg(F.sum("observation_count")).first()[0] or 0,

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from agrilake.plans.graph import maintenance, queries, sql
+from agrilake.sources.tables import Load
 from tests.support import assert_same_rows, json_lines, rows_of, run_sql, tuples_of
 from tests.tables import frame
 
@@ -18,8 +19,8 @@ EDGES = [(1, 1, 3, "HAS_DEVICE"), (2, 2, 3, "HAS_DEVICE"), (3, 1, 4, "HAS_DEVICE
 
 
 def test_nodes_merge_once_from_overlapping_loads_in_any_order(warehouse):
-    first = maintenance.merge_nodes(warehouse, frame("graph_nodes", NODES[1:]), "first")
-    maintenance.merge_nodes(warehouse, frame("graph_nodes", NODES[:2]), "second")
+    first = maintenance.merge_nodes(warehouse, frame("graph_nodes", NODES[1:]), Load("first"))
+    maintenance.merge_nodes(warehouse, frame("graph_nodes", NODES[:2]), Load("second"))
 
     entities = warehouse.table(maintenance.ENTITIES).read()
     assert tuples_of(entities, "business_id", "node_id", "merged_nodes", "name", "location") == [
@@ -31,8 +32,8 @@ def test_nodes_merge_once_from_overlapping_loads_in_any_order(warehouse):
 
 def test_edges_merge_once_from_overlapping_loads(warehouse):
     nodes = frame("graph_nodes", NODES)
-    first = maintenance.merge_edges(warehouse, nodes, frame("graph_edges", EDGES[1:]), "first")
-    maintenance.merge_edges(warehouse, nodes, frame("graph_edges", EDGES[:2]), "second")
+    first = maintenance.merge_edges(warehouse, nodes, frame("graph_edges", EDGES[1:]), Load("first"))
+    maintenance.merge_edges(warehouse, nodes, frame("graph_edges", EDGES[:2]), Load("second"))
 
     relationships = tuples_of(warehouse.table(maintenance.RELATIONSHIPS).read())
     assert relationships == [("Farm", "F", "HAS_DEVICE", "Device", "D", 1, 2)]

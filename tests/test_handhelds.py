@@ -1,22 +1,22 @@
 """Syncing envelopes over several loads."""
 
 from agrilake.plans.handhelds import envelopes, sync
-from agrilake.sources.tables import Table
+from agrilake.sources.tables import Load, Table
 from tests.support import stopped_at, tuples_of
 from tests.tables import envelope, frame, synced
 
 
-def load(*rows: tuple):
+def sent(*rows: tuple):
     return frame("sync_envelopes", list(rows))
 
 
 def test_replacing_sweeps_stray_ids_of_the_sender_only(warehouse):
-    first = load(
+    first = sent(
         envelope(1, "ann", "2026-05-01", [synced(1, notes="old"), synced(2), synced(11)]),
         envelope(2, "bo", "2026-05-01", [synced(11)]),
         envelope(3, "cy", "2026-05-01", [synced(12)]),
     )
-    second = load(
+    second = sent(
         envelope(4, "ann", "2026-05-02", [synced(1, 5.0)]),
         envelope(5, "bo", "2026-05-02", [synced(1), synced(2, ts="noon")]),
         envelope(6, "cy", "2026-05-02", None),
@@ -35,10 +35,10 @@ def test_merging_counts_an_envelope_once_across_stops_and_redeliveries(warehouse
     early = envelope(1, "ann", "2026-05-01", [synced(1, 1.0, notes="kept")])
     late = envelope(2, "ann", "2026-05-02", [synced(1, 0.0), synced(2, None)])
 
-    reports = [sync.merge_records(warehouse, load(early), "first")]
+    reports = [sync.merge_records(warehouse, sent(early), Load("first"))]
     with stopped_at(Table, "rewrite"):
-        sync.merge_records(warehouse, load(early, late), "second")
-    reports += [sync.merge_records(warehouse, load(early, late), "second") for _ in range(2)]
+        sync.merge_records(warehouse, sent(early, late), Load("second"))
+    reports += [sync.merge_records(warehouse, sent(early, late), Load("second")) for _ in range(2)]
 
     assert [(report["inserted"], report["updated"]) for report in reports] == [(1, 0), (1, 1), (0, 0)]
     merged = tuples_of(warehouse.table(sync.MERGED_RECORDS).read(), "record_id", "reading", "notes", "update_count")
@@ -50,7 +50,7 @@ def test_the_gate_stores_nothing_of_a_refused_envelope(warehouse):
     accepted = envelope(1, "ann", "2026-05-01", ten)
     one_bad_record = envelope(2, "bo", "2026-05-01", [*ten[:9], synced(10, ts=None)])
 
-    envelopes.gate(warehouse, load(accepted, accepted, one_bad_record))
+    envelopes.gate(warehouse, sent(accepted, accepted, one_bad_record))
 
     records = tuples_of(warehouse.table(envelopes.ACCEPTED_RECORDS).read(), "envelope_id", "record_id")
     assert records == [(1, number) for number in range(1, 11)]

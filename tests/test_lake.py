@@ -2,6 +2,7 @@
 
 from agrilake.plans.lake import documents, queries, weather
 from agrilake.sources.files import read_table
+from agrilake.sources.tables import Load
 from tests.support import assert_same_rows, at, rows_of, tuples_of
 from tests.tables import envelope, frame, synced
 
@@ -20,10 +21,10 @@ def test_one_sources_load_leaves_the_others_documents_alone(spark, awkward_dir,
 
 
 def test_documents_with_an_id_are_replaced_and_the_others_appended(warehouse):
-    def load(load_id: str, value: float) -> dict:
+    def load(name: str, value: float) -> dict:
         sent = frame("sync_envelopes", [envelope(1, "ann", "2026-05-01", [synced(1, value), synced(None, value)])])
         combined = documents.combined_documents(frame("graph_nodes", []), frame("graph_edges", []), sent, RUN)
-        return documents.load_combined(warehouse, combined, load_id)
+        return documents.load_combined(warehouse, combined, Load(name))
 
     load("first", 1.0)
     assert load("second", 2.0) == {"documents_per_source": {documents.HANDHELD_SOURCE: 3}}

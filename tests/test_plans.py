@@ -43,5 +43,5 @@ def test_unused_columns_are_not_read(spark, awkward_dir):
 
 
 def test_a_json_body_is_parsed_once(spark, awkward_dir):
-    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
-    assert physical_plan(posted_measure_stats(spark, awkward_dir)).count("parseJson") == 1
+    optimized = posted_measure_stats(spark, awkward_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("parseJson") == 1

@@ -10,9 +10,9 @@ from agrilake import Warehouse, configure
 from agrilake.operators.reuse import materialize
 from agrilake.sources import files, replay
 from agrilake.sources.folders import Folder, shared_folder
-from agrilake.sources.journal import first_deliveries
+from agrilake.sources.journal import first_deliveries, journal_table
 from agrilake.sources.partitioning import Partitioning, by_hash
-from agrilake.sources.tables import Table, TableSpec
+from agrilake.sources.tables import Load, Table, TableSpec
 from tests.support import at, data_files, stopped_at, tuples_of
 from tests.tables import frame
 
@@ -55,7 +55,7 @@ def test_a_slice_without_new_rows_disappears(table):
 @pytest.mark.parametrize("stop", [(Table, "_write"), (Table, "_publish"), (Folder, "rename_to")], ids=lambda s: s[1])
 def test_a_stopped_load_counts_once_when_repeated(table, stop):
     def load():
-        table.accumulate(counts((1, 1), (11, 1)), {"total": F.sum}, "load/1")
+        table.accumulate(counts((1, 1), (11, 1)), {"total": F.sum}, Load("daily", 7))
 
     with stopped_at(*stop):
         load()
@@ -74,14 +74,28 @@ def test_a_partition_lost_in_a_stopped_overwrite_comes_back(table):
     assert tuples_of(table.read()) == [(None, 5), (1, 11), (2, None), (11, 30), (12, 1)]
 
 
-def test_the_journal_lets_only_the_first_load_deliver_a_row(warehouse):
-    journal = warehouse.table(TableSpec("journal", "key int, load_id string", ["key"], by_hash("key")))
+def test_the_journal_holds_back_only_rows_whose_load_took_effect(warehouse):
+    journal = warehouse.table(journal_table("journal", "key int", "key", by_hash("key")))
+    target = warehouse.table(COUNTS)
 
-    def deliver(load_id: str, *keys: int) -> list[tuple]:
-        return tuples_of(first_deliveries(journal, frame("key int", [(key,) for key in keys]), load_id))
+    def deliver(load: Load, *keys: int) -> None:
+        new = first_deliveries(journal, target, counts(*[(key, 1) for key in keys]), load)
+        target.accumulate(new, {"total": F.sum}, load)
 
-    assert deliver("first", 1, 2) == [(1,), (2,)]
-    assert deliver("second", 2, 3) == deliver("second", 2, 3) == [(3,)]
+    deliver(Load("first"), 1, 2)
+    with stopped_at(Table, "accumulate"):
+        deliver(Load("abandoned"), 3)
+    deliver(Load("last"), 2, 3)
+
+    assert tuples_of(target.read()) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_compaction_leaves_the_same_rows_in_fewer_files(table):
+    table.append(counts((3, 1)))
+    before = tuples_of(table.read())
+    table.compact([0])
+    assert len(data_files(f"{table.folder.path}/tens=0")) == 1
+    assert tuples_of(table.read()) == before
 
 
 def test_a_warehouse_keeps_its_number_of_buckets(spark, tmp_path):

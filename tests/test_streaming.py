@@ -110,5 +110,5 @@ def test_write_behind_flushes_at_an_interval_and_counts_a_redelivered_write_once
         running.stop()
 
     table = warehouse.table(store.WRITE_BEHIND_STORE)
-    assert table.has_load("batch-1")
+    assert table.finished_loads() == {"write_behind": 1}
     assert tuples_of(table.read(), "reading", "unit", "write_count") == [(2.0, "%", 2)]
