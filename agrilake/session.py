@@ -21,6 +21,8 @@ PREFERRED_SETTINGS = {
 # These can only be chosen before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2000 shuffle partitions Spark averages block sizes, which would hide a hot key from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Noting the Python line behind every column expression multiplies the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default of 100, which would have every load compile them anew.
