@@ -14,7 +14,8 @@ SECONDS_PER_DAY = 86_400
 GRAINS = ("day", "week", "month")
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_INSTANT = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_CLOCK = rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def as_instant(value: datetime | str) -> datetime:
@@ -25,9 +26,20 @@ def as_instant(value: datetime | str) -> datetime:
     return instant
 
 
+def parse_utc_instant(text: Column) -> Column:
+    """The instant of `YYYY-MM-DDTHH:MM:SS[.fraction]Z`."""
+    return F.when(text.rlike(rf"\A{_CLOCK}Z\z"), text.try_cast("timestamp"))
+
+
 def parse_instant(text: Column) -> Column:
-    """The instant of `YYYY-MM-DDTHH:MM:SS[.fraction]` followed by `Z` or an offset."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+    """The instant of `YYYY-MM-DDTHH:MM:SS[.fraction]` followed by `Z` or an offset.
+
+    Spark's cast refuses offsets beyond 18 hours, which the notation allows, so those are subtracted separately.
+    """
+    as_if_utc = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    offset_minutes = F.right(text, F.lit(6)).try_cast("interval hour to minute").cast("bigint")
+    shifted = F.timestamp_micros(F.unix_micros(as_if_utc) - offset_minutes * (60 * MICROS_PER_SECOND))
+    return F.when(text.rlike(rf"\A{_CLOCK}(?:Z|{_OFFSET})\z"), F.coalesce(text.try_cast("timestamp"), shifted))
 
 
 def parse_date(text: Column) -> Column:
@@ -40,6 +52,11 @@ def parse_local_minute(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}T\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The whole seconds from one instant to a later one, in integer arithmetic, which is exact for any span."""
+    return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(MICROS_PER_SECOND))
+
+
 def floor_instant(instant: Column, seconds: int = 1) -> Column:
     """The instant rounded down to a multiple of `seconds` since the epoch."""
     epoch = F.unix_seconds(instant)

@@ -12,7 +12,11 @@ from agrilake.sources.folders import scratch_folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage by writing the rows to a table in the shared checkpoint folder."""
+    """Cut the lineage by writing the rows to a table in the shared checkpoint folder.
+
+    Unlike a checkpoint, the table can be read column by column, and its true size decides whether a join
+    broadcasts it.
+    """
     return write_parquet(rows, (scratch_folder(rows.sparkSession, purpose) / "rows").path)
 
 

@@ -19,7 +19,7 @@ ENTRY_ORDER = (*PAYLOAD_ORDER, "list_index")
 BAD_ENTRIES = TableSpec(
     "bad_payload_entries",
     "series string, payload_id bigint, list_index int, fetched_at timestamp, city string, time string",
-    ["series", "payload_id", "list_index"],
+    ["payload_id", "series", "list_index"],
     by_utc_month("fetched_at"),
 )
 

@@ -10,7 +10,7 @@ from agrilake.functions.json_values import as_list, as_number, as_string, field
 from agrilake.functions.numbers import zero_to_null
 from agrilake.functions.structs import named, record
 from agrilake.functions.text import piece
-from agrilake.functions.times import MICROS_PER_SECOND, parse_instant
+from agrilake.functions.times import parse_instant, seconds_between
 from agrilake.operators.documents import with_json_fields
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import materialize
@@ -51,8 +51,7 @@ def _body(key: str) -> Column:
 def freshness(writes: DataFrame, as_of: datetime) -> DataFrame:
     """Per key: whether it is alive, its remaining seconds, version and size, and how much of its interval is left."""
     alive = F.col("body").isNotNull() & snapshots.is_fresh(as_of)
-    micros_left = F.unix_micros(snapshots.expires_at()) - F.unix_micros(F.lit(as_of))
-    ttl_left = F.when(alive, F.floor(micros_left / MICROS_PER_SECOND)).otherwise(0)
+    ttl_left = F.when(alive, seconds_between(F.lit(as_of), snapshots.expires_at())).otherwise(0)
     interval = F.coalesce(zero_to_null(as_number(_body("refresh_interval_sec"))), F.lit(snapshots.DEFAULT_TTL_SECONDS))
     live_bodies = last_writes(writes, as_of).withColumn("body", F.when(alive, F.col("body")))
     described = _with_body(live_bodies, "data", "data_version", "refresh_interval_sec").select(

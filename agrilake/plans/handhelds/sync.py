@@ -101,9 +101,8 @@ def replace_records(warehouse: Warehouse, envelopes: DataFrame) -> dict:
 
 def find_records(warehouse: Warehouse, author: str, record_ids: Collection[int] | None = None) -> DataFrame:
     """An author's rows after `replace_records`, or those with the given ids. Only the author's bucket is read."""
-    table = warehouse.table(REPLACED_RECORDS)
-    bucket = table.partitions_of(warehouse.spark.range(1).select(*named(author=author)))
-    rows = table.read(bucket).where(F.col("author") == author)
+    wanted = warehouse.spark.range(1).select(*named(author=author))
+    rows = warehouse.table(REPLACED_RECORDS).read_around(wanted).where(F.col("author") == author)
     return rows if record_ids is None else rows.where(F.col("record_id").isin(list(record_ids)))
 
 

@@ -20,8 +20,9 @@ def _vectors(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 3, dimensions: int = 64) -> DataFrame:
     """Find the exact nearest vectors of each label's first vector, among all vectors and itself included."""
     vectors = _vectors(spark, data_dir, dimensions)
-    first_ids = vectors.dropna(subset="label").groupBy("label").agg(F.min("id").alias("id"))
-    return exact_neighbors(vectors.join(first_ids, "id", "left_semi"), vectors, k)
+    labels = vectors.dropna(subset="label").groupBy("label")
+    firsts = labels.agg(F.min("id").alias("id"), F.min_by("vector", "id").alias("vector"))
+    return exact_neighbors(firsts, vectors, k)
 
 
 def approximate_nearest_vectors(

@@ -8,6 +8,7 @@ from agrilake.functions.structs import named
 from agrilake.functions.text import canonical_text, or_text
 from agrilake.operators.joins import lookup, not_matching
 from agrilake.operators.ranking import number_rows
+from agrilake.operators.reuse import materialize
 from agrilake.plans.migration import register
 from agrilake.plans.migration.register import MEASURES, UNKNOWN
 
@@ -87,7 +88,7 @@ def duplicates(readings: DataFrame) -> DataFrame:
     A first pass shuffles only a hash of each row. Just the few rows whose hash recurs are then formatted and compared.
     """
     hashed = readings.dropna(subset=["sensor_id", "ts_utc"]).withColumn("moment", F.xxhash64("sensor_id", "ts_utc"))
-    recurring = hashed.groupBy("moment").count().where(F.col("count") > 1)
+    recurring = materialize(hashed.groupBy("moment").count().where(F.col("count") > 1).drop("count"), "recurring")
     suspects = lookup(hashed, recurring, ["moment"], "left_semi")
 
     rounded = {name: fixed_text(F.col(name), 2) for name in MEASURES}

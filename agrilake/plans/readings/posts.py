@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.json_values import as_numeric, as_string, is_given, is_string
 from agrilake.functions.structs import named, record
-from agrilake.functions.times import parse_instant
+from agrilake.functions.times import parse_utc_instant
 from agrilake.operators.documents import with_json_fields
 from agrilake.operators.reuse import persisted
 from agrilake.operators.validation import LATITUDE_RANGE, LONGITUDE_RANGE, broken_rules
@@ -54,7 +54,7 @@ def check_posts(posts: DataFrame) -> DataFrame:
         *[F.trim(as_string(document[name])).alias(name) for name in ("device_id", "farm_id")],
         *[as_numeric(document[name]).alias(name) for name in (*MEASURE_PATHS, "lat", "lon")],
         *named(
-            measured_at=F.when(F.col("time_text").endswith("Z"), parse_instant(F.col("time_text"))),
+            measured_at=parse_utc_instant(F.col("time_text")),
             note=as_string(document["note"]),
             is_object=document.isNotNull(),
         ),

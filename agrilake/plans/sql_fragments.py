@@ -7,7 +7,9 @@ RUN_TIME = f"TIMESTAMPTZ '{DEFAULT_AS_OF.isoformat()}'"
 LAST_LISTINGS = "(SELECT * FROM sensors QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY row_no DESC) = 1)"
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_MINUTE = rf"{_DATE}T([01]\d|2[0-3]):[0-5]\d"
+_HOUR_AND_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
+_MINUTE = f"{_DATE}T{_HOUR_AND_MINUTE}"
+_INSTANT = rf"{_MINUTE}:[0-5]\d(\.\d+)?(Z|[+-]{_HOUR_AND_MINUTE})"
 
 
 def _real_time(text: str, pattern: str, parsed: str) -> str:
@@ -16,7 +18,7 @@ def _real_time(text: str, pattern: str, parsed: str) -> str:
 
 def instant(text: str) -> str:
     """The instant of a valid ISO time with seconds and zone."""
-    return _real_time(text, rf"{_MINUTE}:[0-5]\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)", f"try_cast({text} AS TIMESTAMPTZ)")
+    return _real_time(text, _INSTANT, f"try_cast({text} AS TIMESTAMPTZ)")
 
 
 def utc(moment: str) -> str:

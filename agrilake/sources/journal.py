@@ -27,7 +27,7 @@ def first_deliveries(journal: Table, target: Table, rows: DataFrame, load: Load)
     """
     if finished := target.finished_loads():
         last_number = F.from_json(F.lit(json.dumps(finished)), "map<string, bigint>")[F.col("load_name")]
-        absorbed = journal.read(journal.partitions_of(rows)).where(F.col("load_number") <= last_number)
+        absorbed = journal.read_around(rows).where(F.col("load_number") <= last_number)
         rows = not_matching(rows, absorbed, journal.spec.keys)
     journal.append(rows.select("*", *named(load_name=load.name, load_number=load.number)))
     return rows

@@ -79,6 +79,15 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths).drop(self._partition_column)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that may share a key with `rows`: those in their partitions and in their range of keys.
+
+        Where ids rise with time, the range lets the scan skip nearly all that earlier loads have appended.
+        """
+        key = F.col(self.spec.keys[0])
+        partitions, lowest, highest = rows.agg(F.collect_set(self._partition), F.min(key), F.max(key)).first()
+        return self.read(partitions).where(key.between(lowest, highest) | key.isNull())
+
     def finished_loads(self) -> dict[str, int]:
         """For each name under which loads have taken effect, the number of the last."""
         self._finish_stopped_rewrites()
@@ -109,7 +118,7 @@ class Table:
         """Append the rows, unique by key, whose key is not stored yet, and count them."""
         self._finish_stopped_rewrites()
         if self.folder.exists():
-            rows = not_matching(rows, self.read(self.partitions_of(rows)), self.spec.keys)
+            rows = not_matching(rows, self.read_around(rows), self.spec.keys)
         return self.append(rows)
 
     def upsert(self, rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agrilake.functions.structs import named, record
-from agrilake.functions.times import MICROS_PER_SECOND, floor_instant, parse_instant
+from agrilake.functions.times import floor_instant, parse_instant, seconds_between
 from agrilake.operators.reuse import with_columns_once
 from agrilake.plans.migration import register, shards
 from agrilake.plans.migration.quality import DEFAULT_THRESHOLDS
@@ -101,7 +101,7 @@ def shorten_silences(silences: DataFrame, spans: DataFrame, longest_gap: timedel
     micros = F.unix_micros("silent_until") - F.unix_micros("silent_from")
     is_long = micros.isNull() | (micros > longest_gap // timedelta(microseconds=1))
     remaining = swept.where(F.col("is_silence") & is_long).drop("is_silence")
-    return remaining.withColumn("gap_seconds", F.floor(micros / MICROS_PER_SECOND))
+    return remaining.withColumn("gap_seconds", seconds_between(F.col("silent_from"), F.col("silent_until")))
 
 
 def start_outages(

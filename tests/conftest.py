@@ -19,8 +19,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
-        # On tables this small, the JVM's optimising compiler would cost more than all the jobs together.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

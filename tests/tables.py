@@ -43,6 +43,8 @@ BAD_TIMES = [
     "2026-02-30T10:00:00Z",
     "2026-06-30T24:00:00Z",
     "2026-06-30T10:00:60Z",
+    "2026-06-30T10:00:00+24:00",
+    "2026-02-30T10:00:00+19:00",
     "2026-06-30T10:00:00",
     "2026-06-30T10:00Z",
     "2026-06-30 10:00:00Z",

@@ -23,6 +23,8 @@ def test_instants_need_seconds_and_a_zone():
     valid = [
         ("2026-06-30T10:00:00Z", at("2026-06-30T10:00")),
         ("2026-06-30T23:30:00-07:00", at("2026-07-01T06:30")),
+        ("2026-06-29T00:30:00.5-23:59", at("2026-06-30T00:29:00.5")),
+        ("2026-06-30T10:00:00+19:00", at("2026-06-29T15:00")),
         ("2024-02-29T00:00:00.9999999+05:30", at("2024-02-28T18:30:00.999999")),
     ]
     check(times.parse_instant, "string", valid + [(bad, None) for bad in BAD_TIMES])
@@ -45,12 +47,17 @@ def test_utc_calendar_also_before_the_epoch():
     check(times.utc_date, "timestamp", days)
 
 
+def test_seconds_are_rounded_down_however_long_the_span():
+    cases = [(at("1970-01-01T00:00:00.999999"), 0), (at("9999-12-30T23:59:59.999999"), 253_402_214_399)]
+    check(lambda end: times.seconds_between(F.lit(at("1970-01-01")), end), "timestamp", cases)
+
+
 def test_the_year_before_a_leap_day_starts_in_march():
     check(times.year_before, "date", [(date(2024, 2, 29), date(2023, 3, 1)), (date(2025, 2, 28), date(2024, 2, 28))])
 
 
 def test_the_cheap_time_filter_keeps_texts_far_behind_utc():
-    cases = [("2026-06-29T06:00:00-18:00", True), ("2026-06-28T23:59:59Z", False)]
+    cases = [("2026-06-29T00:01:00-23:59", True), ("2026-06-28T23:59:59Z", False)]
     check(lambda value: times.may_be_since(value, at("2026-06-30")), "string", cases)
 
 

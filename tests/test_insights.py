@@ -5,10 +5,12 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import functions as F
 
-from agrilake.plans.insights import forecast, queries, sql
+from agrilake.functions.structs import named
+from agrilake.plans.insights import forecast, queries, sketches, sql
 from tests.support import rows_of, run_sql, tuples_of
-from tests.tables import days, frame, payload
+from tests.tables import NAN, days, frame, payload, write_tables
 
 ALL_TABLES = ["awkward_dir", "large_dir", "empty_dir"]
 
@@ -22,6 +24,20 @@ def test_distinct_counts_are_within_five_percent(request, spark, tables):
     assert [row[3:] for row in estimated] == [pytest.approx(row[3:], rel=0.05) for row in exact]
 
 
+def test_distinct_counts_beyond_the_sketch_size_ignore_repeats_and_blank_ids(spark):
+    def per_period(copies: int) -> list[tuple]:
+        number = F.col("id") % 100_000
+        ingested_at = F.timestamp_seconds(F.col("id") % 2 * 86_400)
+        ids = named(device_id=number.cast("string"), farm_id="", ingested_at=ingested_at)
+        estimates = sketches.active_devices(spark.range(100_000 * copies, numPartitions=copies).select(*ids))
+        return tuples_of(estimates, "grain", "active_devices", "active_farms")
+
+    once = per_period(1)
+    assert [devices for _, devices, _ in once] == pytest.approx([50_000, 50_000, 100_000, 100_000], rel=0.05)
+    assert {farms for _, _, farms in once} == {0}
+    assert per_period(3) == once
+
+
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_percentiles_are_real_values_within_one_percent_of_their_rank(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
@@ -73,6 +89,18 @@ def test_farm_clusters_are_settled_and_tighter_than_moisture_bands(request, spar
     assert to_own.sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands) + 1e-12
 
 
+def test_five_planted_kinds_of_farm_are_found_again(spark, tmp_path):
+    noise = np.random.default_rng(6)
+    kinds = [(5, 10, 90), (30, 25, 20), (15, 40, 55), (35, 55, 85), (0, 70, 30)]
+    farms = [(f"{kind}-{farm}", kinds[kind] + noise.normal(size=3)) for kind in range(5) for farm in range(10 + kind)]
+    unusable = [("no humidity", (1.0, 1.0, NAN)), (None, (1.0, 1.0, 1.0))]
+    readings = [(index, "D", farm, tuple(measures)) for index, (farm, measures) in enumerate(farms + unusable)]
+
+    clusters = queries.farm_condition_clusters(spark, write_tables(tmp_path, farm_readings=readings))
+
+    assert tuples_of(clusters, "farm_id", "cluster_id") == sorted((farm, int(farm[0])) for farm, _ in farms)
+
+
 def test_no_farms_give_no_clusters(spark, empty_dir):
     assert queries.farm_condition_clusters(spark, empty_dir).isEmpty()
 
@@ -96,6 +124,18 @@ def highs_from(start: date, highs: list[float]):
     return frame("weather_payloads", [payload(1, "Ames", "2026-06-01", daily=days(dates, highs, highs))])
 
 
+def test_the_model_learns_that_warm_spells_fade_despite_gaps(warehouse):
+    noise, spell, highs = np.random.default_rng(7), 0.0, []
+    for day in range(500):
+        spell = 0.5 * spell + noise.normal(scale=3)
+        highs.append(None if day % 41 == 0 else 15 + 10 * np.sin(day / 58) + spell)
+
+    forecast.train_and_score(warehouse, highs_from(date(2025, 1, 1), highs), holdout_from=date(2026, 1, 1))
+
+    (errors,) = warehouse.reports("train_and_score")
+    assert errors["model_rmse"] < errors["previous_day_rmse"]
+
+
 def test_features_never_see_their_own_or_a_later_date():
     def features(highs: list[float]) -> list[tuple]:
         return tuples_of(forecast.examples(highs_from(date(2026, 5, 1), highs)), "obs_date", "features")
