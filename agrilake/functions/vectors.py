@@ -1,5 +1,9 @@
 """Dense vectors held as arrays of numbers."""
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -16,6 +20,12 @@ def is_usable(vector: Column, dimensions: int) -> Column:
     return (F.size(vector) == dimensions) & (F.array_max(vector) < infinity) & ~F.array_contains(vector, -infinity)
 
 
+def squared_distance(first: Sequence[Column], second: Sequence[Column | float]) -> Column:
+    """The squared Euclidean distance between two points that are given coordinate by coordinate."""
+    differences = [a - b for a, b in zip(first, second, strict=True)]
+    return reduce(add, [difference * difference for difference in differences])
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -23,6 +33,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _block_rows(columns: int) -> int:
+    """How many points to score at a time. Fewer than 16 would waste the matrix product."""
+    return max(16, DISTANCES_PER_BLOCK // columns)
+
+
 def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query positions, positions of their `k` nearest vectors, and squared distances. Ties go to the earlier vector.
 
@@ -34,7 +49,7 @@ def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.n
     weights = np.vstack([-2 * axes, norms])
     # The k-th least of the minima of some stretches is quick to find, and at least k scores do not exceed it.
     stretches = np.arange(0, len(vectors), max(1, len(vectors) // (4 * k)))
-    block_rows = max(16, DISTANCES_PER_BLOCK // len(vectors))
+    block_rows = _block_rows(len(vectors))
     found = []
     for start in range(0, len(queries), block_rows):
         block = queries[start : start + block_rows]
@@ -49,8 +64,22 @@ def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.n
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
+def _center_scores(points: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
+    """For one block of points after another, scores that order the centres as their distances do."""
+    half_norms = (centers**2).sum(axis=1) / 2
+    block_rows = _block_rows(len(centers))
+    for start in range(0, len(points), block_rows):
+        yield half_norms - points[start : start + block_rows] @ centers.T
+
+
+def center_ranks(points: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
+    """For each point, the place of every centre by its distance, 0 for the nearest."""
+    for scores in _center_scores(points, centers):
+        yield from scores.argsort(axis=1).argsort(axis=1).astype(np.min_scalar_type(len(centers)))
+
+
 def nearest_centers(vector: Column, centers: np.ndarray, count: int = 1) -> Column:
-    """The positions of the `count` centres nearest to the vector, the nearest first.
+    """The positions of the `count` centres nearest to the vector, in no particular order.
 
     The centres are a model of bounded size that is already in memory; they are broadcast.
     """
@@ -59,13 +88,9 @@ def nearest_centers(vector: Column, centers: np.ndarray, count: int = 1) -> Colu
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        points, model = to_matrix(vectors), shared.value
-        half_norms = (model**2).sum(axis=1) / 2
-        ranked = []
-        for block in np.array_split(points, 1 + len(points) * len(model) // DISTANCES_PER_BLOCK):
-            scores = half_norms - block @ model.T
-            ranked.append(scores.argmin(axis=1) if count == 1 else scores.argsort(axis=1, stable=True)[:, :count])
-        offsets = np.arange(len(points) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, np.concatenate(ranked).ravel().astype(np.int32))
+        blocks = _center_scores(to_matrix(vectors), shared.value)
+        chosen = [scores.argpartition(count - 1, axis=1)[:, :count].astype(np.int32) for scores in blocks]
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
+        return pa.ListArray.from_arrays(offsets, np.concatenate(chosen).ravel())
 
     return nearest(vector)

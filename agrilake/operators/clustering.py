@@ -1,43 +1,46 @@
-"""K-means from given starting centres, which Spark ML's estimator does not accept."""
+"""K-means over a few numeric columns from a given first grouping, which Spark ML's estimator does not accept."""
+
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrilake.functions.vectors import nearest_centers
-
-
-def _mean_vector(dimensions: int) -> Column:
-    """Single precision hides the last bits of a sum, which depend on the order in which tasks finish."""
-    return F.array(*[F.avg(F.col("vector")[axis]).cast("float") for axis in range(dimensions)]).alias("center")
+from agrilake.functions.structs import record
+from agrilake.functions.vectors import squared_distance
 
 
-def group_centers(points: DataFrame, group: Column, dimensions: int) -> np.ndarray:
-    """The mean `vector` of each of a few groups, in the order of the groups."""
-    means = points.groupBy(group).agg(_mean_vector(dimensions)).collect()
-    return np.array([center for _, center in sorted(means)])
+def nearest_center(axes: Sequence[str], centers: Mapping[int, Sequence[float]]) -> Column:
+    """The number of the centre that is nearest to a row; ties go to the lower number."""
+    position = [F.col(axis) for axis in axes]
+    options = [record(distance=squared_distance(position, center), number=number) for number, center in centers.items()]
+    return F.array_min(F.array(*options))["number"]
 
 
-def improve_centers(points: DataFrame, centers: np.ndarray, max_steps: int, unsettled_share: float) -> np.ndarray:
-    """Move the centres to the means of their nearest points, one pass over the `vector` column per step.
+def learn_centers(
+    points: DataFrame, axes: Sequence[str], first_group: Column, max_steps: int, unsettled_share: float
+) -> dict[int, list[float]]:
+    """Regroup the points around the means of their groups, one aggregate per step, and return the centres.
 
     Stops at the first centres from which another step would move at most `unsettled_share` of the points to a
     different centre. No step makes the summed squared distance worse.
     """
-    previous = None
+    # Single precision hides the last bits of a sum, which depend on the order in which tasks finish.
+    mean = F.array(*[F.avg(axis).cast("float") for axis in axes])
+
+    def regroup(group: Column, moved: Column) -> tuple[dict, bool]:
+        totals = F.count("*").alias("size"), F.count_if(moved).alias("moved"), mean.alias("mean")
+        groups = points.groupBy(group.alias("number")).agg(*totals).collect()
+        is_settled = sum(row.moved for row in groups) <= unsettled_share * sum(row.size for row in groups)
+        return {row.number: row.mean for row in groups}, is_settled
+
+    centers, _ = regroup(first_group, F.lit(True))
+    group = nearest_center(axes, centers)
+    means, _ = regroup(group, F.lit(True))
     for _ in range(max_steps):
-        cluster = nearest_centers(F.col("vector"), centers)[0]
-        moved = F.lit(True) if previous is None else cluster != nearest_centers(F.col("vector"), previous)[0]
-        clusters = (
-            points.select("vector", cluster.alias("cluster"), moved.alias("moved"))
-            .groupBy("cluster")
-            .agg(F.count("*").alias("size"), F.count_if("moved").alias("moved"), _mean_vector(centers.shape[1]))
-            .collect()
-        )
-        is_settled = sum(row.moved for row in clusters) <= unsettled_share * sum(row.size for row in clusters)
-        if previous is not None and is_settled:
-            return previous
-        previous, centers = centers, centers.copy()
-        for row in clusters:
-            centers[row.cluster] = row.center
+        next_centers = centers | means
+        next_group = nearest_center(axes, next_centers)
+        means, is_settled = regroup(next_group, next_group != group)
+        if is_settled:
+            break
+        centers, group = next_centers, next_group
     return centers

@@ -1,72 +1,25 @@
-"""Nearest neighbours of dense vectors by squared Euclidean distance, exact and approximate.
+"""Exact nearest neighbours of dense vectors by squared Euclidean distance.
 
 Inputs have the columns `id` (bigint) and `vector`. Results have `query_id`, `neighbor_rank`, `neighbor_id` and
 `distance`, with ties going to the lower id. Distances are matrix products inside tasks of bounded size, and
 each task emits only its best `k` per query, so pairs never become rows.
 """
 
-import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from agrilake.functions.arrays import constant_numbers
 from agrilake.functions.structs import named
-from agrilake.functions.vectors import nearest_centers, nearest_rows, to_matrix
-from agrilake.operators.clustering import improve_centers
-from agrilake.operators.ranking import top_per_key
-from agrilake.operators.reuse import materialize, persisted
+from agrilake.functions.vectors import nearest_rows, to_matrix
 
 MAX_BROADCAST_QUERIES = 10_000
 TILE_ROWS = 50_000
-# Searching a cell of this size takes a few times as long as shuffling the query to it.
-CELL_ROWS = 4_000
-MAX_CELLS = 16_384
-TRAINING_ROWS_PER_CELL = 200
-TRAINING_STEPS = 3
-CALIBRATION_QUERIES = 300
 
 _MATCHES = "query_id bigint, neighbor_id bigint, distance double"
 
 
-def _best_matches(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
-    """The `k` nearest candidates of each query."""
-    by_id = candidates.sort_by("id")
-    query, candidate, distance = nearest_rows(to_matrix(queries["vector"]), to_matrix(by_id["vector"]), k)
-    return pa.table(
-        {"query_id": queries["id"].take(query), "neighbor_id": by_id["id"].take(candidate), "distance": distance}
-    )
-
-
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    best = top_per_key(matches, ["query_id"], ["distance", "neighbor_id"], k, "neighbor_rank")
-    return best.select("query_id", "neighbor_rank", "neighbor_id", "distance")
-
-
-def _match_in_tiles(
-    queries: DataFrame, candidates: DataFrame, k: int, query_blocks: Column, candidate_blocks: Column
-) -> DataFrame:
-    """Compare the queries and candidates of each `cell`, one task per pair of blocks into which it is cut."""
-
-    def tiled(rows: DataFrame, own: str, own_count: Column, other: str, other_count: Column):
-        blocks = {own: F.pmod(F.hash("id"), own_count), other: F.explode(F.sequence(F.lit(0), other_count - 1))}
-        return rows.select("id", "vector", "cell", *named(**blocks)).groupBy("cell", "query_block", "candidate_block")
-
-    left = tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-    right = tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-
-    def match(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
-        if tile_queries.num_rows and tile_candidates.num_rows:
-            return _best_matches(tile_queries, tile_candidates, k)
-        no_ids = pa.array([], pa.int64())
-        return pa.table({"query_id": no_ids, "neighbor_id": no_ids, "distance": pa.array([], pa.float64())})
-
-    return left.cogroup(right).applyInArrow(match, _MATCHES)
-
-
 def exact_neighbors(
     queries: DataFrame,
     candidates: DataFrame,
@@ -82,70 +35,47 @@ def exact_neighbors(
     batch = queries.select("id", "vector").limit(max_broadcast_queries + 1).toArrow()
     if batch.num_rows > max_broadcast_queries:
         sides = [rows.withColumn("cell", F.lit(0)) for rows in (queries, candidates)]
-        return _ranked(_match_in_tiles(*sides, k, *[F.lit(1 + rows.count() // tile_rows) for rows in sides]), k)
+        return ranked(match_in_tiles(*sides, k, *[F.lit(1 + rows.count() // tile_rows) for rows in sides]), k)
 
     shared = queries.sparkSession.sparkContext.broadcast(batch)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some_candidates in batches:
-            if shared.value.num_rows and some_candidates.num_rows:
-                yield from _best_matches(shared.value, some_candidates, k).to_batches()
+            yield from _best_matches(shared.value, some_candidates, k).to_batches()
+
+    return ranked(candidates.select("id", "vector").mapInArrow(match, _MATCHES), k)
 
-    return _ranked(candidates.select("id", "vector").mapInArrow(match, _MATCHES), k)
 
+def match_in_tiles(
+    queries: DataFrame, candidates: DataFrame, k: int, query_blocks: Column, candidate_blocks: Column
+) -> DataFrame:
+    """Compare the queries and candidates of each `cell`, separately for each pair of blocks into which it is cut."""
 
-def _pick(rows: DataFrame, count: int, purpose: str) -> DataFrame:
-    """Some rows chosen by the hash of their id, and so the same ones in every run."""
-    return rows.orderBy(F.xxhash64("id", F.lit(purpose))).limit(count)
+    def tiled(rows: DataFrame, own: str, own_count: Column, other: str, other_count: Column) -> GroupedData:
+        blocks = {own: F.pmod(F.hash("id"), own_count), other: F.explode(F.sequence(F.lit(0), other_count - 1))}
+        return rows.select("id", "vector", "cell", *named(**blocks)).groupBy("cell", "query_block", "candidate_block")
 
+    left = tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
+    right = tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
 
-def _train_cells(candidates: DataFrame, row_count: int) -> np.ndarray:
-    """Centres that divide the vectors into cells, which grow with the input only until they hold `CELL_ROWS`."""
-    cells = min(MAX_CELLS, math.ceil(max(math.sqrt(row_count) / 4, row_count / CELL_ROWS)))
-    seeds = to_matrix(_pick(candidates, cells, "seeds").toArrow()["vector"])
-    in_training_set = F.pmod(F.xxhash64("id"), row_count) < cells * TRAINING_ROWS_PER_CELL
-    with persisted(candidates.where(in_training_set)) as training_set:
-        return improve_centers(training_set, seeds, TRAINING_STEPS, unsettled_share=0)
+    def match(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
+        return _best_matches(tile_queries, tile_candidates, k)
 
+    return left.cogroup(right).applyInArrow(match, _MATCHES)
 
-def _probes_for_recall(candidates: DataFrame, centers: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a query must search to find this share of its true neighbours, measured on a few queries."""
-    trials = _pick(candidates, CALIBRATION_QUERIES, "calibration")
-    truth = exact_neighbors(trials, candidates, k).where(F.col("query_id") != F.col("neighbor_id"))
-    search_order = nearest_centers(F.col("vector"), centers, len(centers))
-    searches = trials.select(*named(query_id=F.col("id"), cells=search_order))
-    homes = candidates.select(F.col("id").alias("neighbor_id"), "cell")
-    found = truth.join(searches, "query_id").join(homes, "neighbor_id")
-    needed = found.agg(F.percentile(F.array_position("cells", F.col("cell")), recall)).first()[0]
-    return math.ceil(needed or 1)
 
+def ranked(matches: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` best matches. A match that was found several times counts once."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
+    numbered = matches.select("query_id", rank.alias("neighbor_rank"), "neighbor_id", "distance")
+    return numbered.where(F.col("neighbor_rank") <= k).distinct()
 
-def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.75, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """For every vector, itself at rank 1 and then `k - 1` near others, at their true distances.
 
-    The vectors are divided into k-means cells, and each searches only its nearest cells: as many as it takes to
-    reach `recall` on this data, and at least `k`, so that it always finds enough. Of many equal vectors only the
-    `k` with the lowest ids can be anyone's neighbours, so only those are searched.
-    """
-    candidates = materialize(top_per_key(vectors, ["vector"], ["id"], k, "copy").drop("copy"), "vectors")
-    row_count = candidates.count()
-    itself = vectors.select(*named(query_id=F.col("id"), neighbor_rank=1, neighbor_id=F.col("id"), distance=0.0))
-    if row_count < 2 or k < 2:
-        return itself
-
-    centers = _train_cells(candidates, row_count)
-    own_cell = nearest_centers(F.col("vector"), centers)[0]
-    sizes = dict(candidates.groupBy(own_cell).count().collect())
-    centers = centers[sorted(sizes)]
-    candidates = candidates.withColumn("cell", nearest_centers(F.col("vector"), centers)[0])
-    probes = max(k, _probes_for_recall(candidates, centers, k, recall))
-    queries = vectors.withColumn("cell", F.explode(nearest_centers(F.col("vector"), centers, probes)))
-    visits = dict(queries.groupBy("cell").count().collect())
-
-    def blocks(rows_per_cell: list[int]) -> Column:
-        return constant_numbers([1 + rows // tile_rows for rows in rows_per_cell])[F.col("cell")]
-
-    query_blocks = blocks([visits.get(cell, 0) for cell in range(len(centers))])
-    matches = _match_in_tiles(queries, candidates, k, query_blocks, blocks([sizes[cell] for cell in sorted(sizes)]))
-    others = _ranked(matches.where(F.col("query_id") != F.col("neighbor_id")), k - 1)
-    return itself.unionByName(others.withColumn("neighbor_rank", F.col("neighbor_rank") + 1))
+def _best_matches(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
+    if not queries.num_rows or not candidates.num_rows:
+        return pa.schema({"query_id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.float64()}).empty_table()
+    by_id = candidates.sort_by("id")
+    query, candidate, distance = nearest_rows(to_matrix(queries["vector"]), to_matrix(by_id["vector"]), k)
+    return pa.table(
+        {"query_id": queries["id"].take(query), "neighbor_id": by_id["id"].take(candidate), "distance": distance}
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named
+from agrilake.functions.vectors import squared_distance
 from agrilake.operators.joins import lookup
 from agrilake.operators.ranking import number_rows, top_per_key
 from agrilake.operators.reuse import materialize
@@ -21,10 +22,6 @@ FINEST_LEVEL = 40
 CURVE_SEGMENT_ROWS = 4096
 
 
-def _squared_distance(first: Sequence[Column], second: Sequence[Column]) -> Column:
-    return reduce(add, [(a - b) * (a - b) for a, b in zip(first, second, strict=True)])
-
-
 def _cell(coordinate: Column, level: Column | int) -> Column:
     """The cell along one axis of the grid with 2^level cells per unit."""
     return F.floor(coordinate * F.pow(F.lit(2.0), level))
@@ -50,7 +47,7 @@ def _search_balls(candidates: DataFrame, axes: Sequence[str], others: int) -> Da
     offsets = [offset for offset in range(-others, others + 1) if offset]
     whole_cube = F.lit(float(len(axes)))
     nearby = [
-        F.coalesce(_squared_distance(position, [F.lag(axis, offset).over(segment) for axis in axes]), whole_cube)
+        F.coalesce(squared_distance(position, [F.lag(axis, offset).over(segment) for axis in axes]), whole_cube)
         for offset in offsets
     ]
     balls = on_curve.withColumn("reach", F.sort_array(F.array(*nearby))[others - 1]).where(F.col("copy") == 1)
@@ -84,7 +81,7 @@ def nearest_points(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
         F.struct(*axes).alias("neighbor"),
         *[_cell(F.col(axis), level).alias(cell) for axis, cell in zip(axes, cells, strict=True)],
     )
-    distance = _squared_distance([F.col(axis) for axis in axes], [F.col("neighbor")[axis] for axis in axes])
+    distance = squared_distance([F.col(axis) for axis in axes], [F.col("neighbor")[axis] for axis in axes])
     in_reach = lookup(gridded, balls, ["level", *cells]).where(distance <= F.col("reach"))
 
     order = ["distance", "neighbor_id"]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from agrilake.functions.numbers import or_zero
 from agrilake.functions.structs import named
 from agrilake.functions.times import parse_instant, utc_date
-from agrilake.functions.vectors import nearest_centers
-from agrilake.operators.clustering import group_centers, improve_centers
+from agrilake.operators.clustering import learn_centers, nearest_center
 from agrilake.operators.joins import lookup
 from agrilake.operators.ranking import number_rows
 from agrilake.operators.reuse import materialize
@@ -50,12 +49,12 @@ def with_cluster(conditions: DataFrame, clusters: int) -> DataFrame:
     farm_count = conditions.count()
     if not farm_count:
         return conditions.withColumn("cluster_id", F.lit(0))
-    points = number_rows(conditions, ["moisture_scaled", "farm_id"], "place").withColumn("vector", F.array(*FEATURES))
+    points = number_rows(conditions, ["moisture_scaled", "farm_id"], "place")
     size, larger = divmod(farm_count, clusters)
     band_ends = [band * size + min(band, larger) for band in range(1, clusters)]
-    band = sum(((F.col("place") > end).cast("int") for end in band_ends), F.lit(0)).alias("band")
-    centers = improve_centers(points, group_centers(points, band, len(FEATURES)), MAX_CLUSTERING_STEPS, UNSETTLED_SHARE)
-    return conditions.withColumn("cluster_id", nearest_centers(F.array(*FEATURES), centers)[0])
+    band = sum(((F.col("place") > end).cast("int") for end in band_ends), F.lit(0).cast("int"))
+    centers = learn_centers(points, list(FEATURES), band, MAX_CLUSTERING_STEPS, UNSETTLED_SHARE)
+    return conditions.withColumn("cluster_id", nearest_center(list(FEATURES), centers))
 
 
 def daily_conditions(readings: DataFrame, sensors: DataFrame, nodes: DataFrame, payloads: DataFrame) -> DataFrame:

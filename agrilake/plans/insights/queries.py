@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilake.functions.vectors import is_usable
-from agrilake.operators.neighbors import approximate_neighbors, exact_neighbors
+from agrilake.operators.approximate_neighbors import approximate_neighbors
+from agrilake.operators.neighbors import exact_neighbors
 from agrilake.plans.insights import farms, forecast, sketches
 from agrilake.sources.files import read_table
 from agrilake.sources.warehouse import Warehouse

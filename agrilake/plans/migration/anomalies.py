@@ -13,7 +13,7 @@ from agrilake.operators.joins import lookup
 from agrilake.operators.reuse import materialize
 from agrilake.plans.migration.documents import MigrationRun, enriched_document, merge_readings
 from agrilake.plans.migration.register import MEASURES
-from agrilake.sources.files import write_parquet
+from agrilake.sources.files import spread_over_cores, write_parquet
 from agrilake.sources.warehouse import Warehouse
 
 BASELINES_FOLDER = "models/sensor_baselines"
@@ -78,7 +78,7 @@ def flag_documents(
     warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, run: MigrationRun, score_limit: float = SCORE_LIMIT
 ) -> DataFrame:
     """Learn and save the baselines, then write and return the migrated documents with their anomaly flags filled."""
-    merged = merge_readings(readings, sensors)
+    merged = merge_readings(spread_over_cores(readings), sensors)
     baselines = write_parquet(learn_baselines(merged), warehouse.path(BASELINES_FOLDER))
     documents = with_anomaly(merged, baselines, score_limit).select(*enriched_document(run, ["anomaly.*"]))
     return write_parquet(documents, warehouse.path(DOCUMENTS_FOLDER))

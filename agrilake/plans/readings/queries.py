@@ -9,7 +9,7 @@ from agrilake.functions.structs import named
 from agrilake.operators.validation import CollectionSchema
 from agrilake.plans import DEFAULT_AS_OF
 from agrilake.plans.readings import collection, posts
-from agrilake.sources.files import read_csv, read_table, write_csv
+from agrilake.sources.files import read_csv, read_table, spread_over_cores, write_csv
 from agrilake.sources.warehouse import Warehouse
 
 
@@ -86,7 +86,7 @@ def latest_reading_snapshot(
 def export_readings_flat(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Export the readings as flat CSV files, and return them as read back from those files."""
     path = Warehouse(spark, root).path("readings_csv")
-    flat = collection.flat_rows(_readings(spark, data_dir))
+    flat = collection.flat_rows(spread_over_cores(_readings(spark, data_dir)))
     write_csv(flat, path)
     return read_csv(spark, path, flat.schema)
 

@@ -35,6 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows from files that fill too few splits to keep the cores busy. A large input is not shuffled.
+
+    Worth it before work that costs far more per row than reading does.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def arriving_files(
     spark: SparkSession, inbox: str, schema: str, file_format: str = "parquet", max_batch_bytes: int = 256 << 30
 ) -> DataFrame:

@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -112,7 +113,9 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add the rows without looking at their keys, and count them. This write alone is not safe to repeat."""
         self._finish_stopped_rewrites()
-        return self._write(rows, self.folder, "append", self.spec.partitioning.is_fine)
+        # Under the default attempt number, the commit would include the task output that a killed run left behind.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        return self._write(rows, self.folder, "append", self.spec.partitioning.is_fine, **own_attempt)
 
     def insert_new(self, rows: DataFrame) -> int:
         """Append the rows, unique by key, whose key is not stored yet, and count them."""

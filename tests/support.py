@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -13,6 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+STOPPED = "stopped by the test"
+
 
 def at(text: str) -> datetime:
     """The instant of a UTC time written without its zone."""
@@ -46,17 +48,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def stopped_at(owner, method: str, call: int = 1) -> Iterator[None]:
-    """Expect the block to fail, because the n-th call of a method is made to raise instead of running."""
+def stopping(owner: object, method: str, call: int = 1, counts: Callable[[object], bool] = lambda _: True):
+    """A patch that makes a method raise instead of running, at the n-th call whose first argument `counts`."""
     original, calls = getattr(owner, method), count(1)
 
-    def stopping(*args, **kwargs):
-        if next(calls) == call:
-            raise RuntimeError("stopped by the test")
-        return original(*args, **kwargs)
+    def stop_or_run(first, *args, **kwargs):
+        if counts(first) and next(calls) == call:
+            raise RuntimeError(STOPPED)
+        return original(first, *args, **kwargs)
+
+    return patch.object(owner, method, stop_or_run)
 
-    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+
+@contextmanager
+def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to fail, because it is `stopping` at a method."""
+    with stopping(owner, method, call), pytest.raises(RuntimeError, match=STOPPED):
         yield
 
 

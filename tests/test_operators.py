@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agrilake.operators import components, documents, joins, neighbors, nesting, ranking, spatial
+from agrilake.operators.approximate_neighbors import approximate_neighbors
 from agrilake.operators.patches import FieldMerge
 from agrilake.operators.validation import CollectionSchema, broken_rules
 from tests.support import physical_plan, tuples_of
@@ -150,7 +151,7 @@ def test_approximate_neighbors_survive_a_third_of_equal_vectors_and_split_cells(
     rows = frame("id bigint, vector array<double>", list(enumerate(points.tolist())))
     exact = brute_force_neighbors(points, 3, True)
 
-    found = tuples_of(neighbors.approximate_neighbors(rows, 3, recall=0.9, tile_rows=60))
+    found = tuples_of(approximate_neighbors(rows, 3, recall=0.9, tile_rows=60))
 
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert {row for row in exact if row[0] % 3 == 0} <= set(found)

@@ -42,6 +42,12 @@ def test_insert_new_skips_stored_keys(table):
     assert tuples_of(table.read([0])) == [(None, 5), (1, 10), (2, None), (3, 7)]
 
 
+def test_task_output_left_by_a_killed_append_is_not_committed_by_the_next(table):
+    counts((3, 7)).write.parquet(f"{table.folder.path}/_temporary/0/task_1_0001_m_000000/tens=0")
+    table.insert_new(counts((3, 7)))
+    assert tuples_of(table.read().where("key = 3")) == [(3, 7)]
+
+
 def test_delete_keeps_undecided_rows_and_can_empty_a_partition(table):
     assert table.delete_where(F.col("total") >= 10) == 2
     assert tuples_of(table.read()) == [(None, 5), (2, None)]

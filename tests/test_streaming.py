@@ -1,33 +1,36 @@
 """Streams give the batch answer although they are stopped midway and their rows arrive late and out of order."""
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from agrilake.plans.cache import store
+from agrilake.plans.readings import posts
 from agrilake.sources import schemas
 from agrilake.sources.files import arriving_files
 from agrilake.sources.tables import Table
-from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming import queries, readings, soil, weather
 from tests.sql_cases import CASES
-from tests.support import assert_same_rows, at, data_files, rows_of, run_sql, stopped_at, tuples_of
+from tests.support import STOPPED, assert_same_rows, at, data_files, rows_of, run_sql, stopping, tuples_of
 from tests.tables import arrow_table, awkward_tables, observation
 
-# For each job, a call in its second batch at which a stop leaves that batch half done.
+# For each job the table, the method and the number of the call at which a stop leaves its second batch half done.
 STOPS = {
-    queries.stream_ingest_readings: (Table, "append", 4),
-    queries.stream_write_behind: (Table, "merge", 2),
-    queries.stream_farm_stats: (Table, "_publish", 1),
-    queries.stream_weather_rollup: (Table, "rewrite", 4),
-    queries.weather_scheduled_sync: (Warehouse, "report", 2),
-    queries.stream_dedup_observations: (Table, "_publish", 1),
-    queries.stream_migrate_readings: (Table, "accumulate", 2),
-    queries.stream_sensor_outages: (Table, "_publish", 1),
+    queries.stream_ingest_readings: (posts.QUARANTINE, "append", 2),
+    queries.stream_write_behind: (store.WRITE_BEHIND_STORE, "merge", 2),
+    queries.stream_farm_stats: (readings.FARM_STATS, "_publish", 1),
+    queries.stream_weather_rollup: (weather.LIVE_DAILY, "rewrite", 2),
+    queries.weather_scheduled_sync: (weather.SYNCED_MONTHLY, "rewrite", 2),
+    queries.stream_dedup_observations: (weather.UNIQUE_OBSERVATIONS, "_publish", 1),
+    queries.stream_migrate_readings: (soil.SHARD_INDEX, "accumulate", 2),
+    queries.stream_sensor_outages: (soil.SILENCES, "_publish", 1),
 }
 
 
@@ -49,11 +52,25 @@ def shuffled_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def resumed(spark, shuffled_dir, tmp_path_factory) -> dict[object, Future]:
+    """Every job's result after it was stopped and run again. The jobs run side by side in one warehouse."""
+    root = str(tmp_path_factory.mktemp("warehouse"))
+
+    def stop_and_resume(job) -> list[dict]:
+        with pytest.raises(StreamingQueryException, match=STOPPED):
+            job(spark, shuffled_dir, root=root)
+        return rows_of(job(spark, shuffled_dir, root=root))
+
+    with ExitStack() as patches, ThreadPoolExecutor(len(STOPS)) as pool:
+        for spec, method, call in STOPS.values():
+            patches.enter_context(stopping(Table, method, call, lambda table, spec=spec: table.spec is spec))
+        return {job: pool.submit(stop_and_resume, job) for job in STOPS}
+
+
 @pytest.mark.parametrize("job", STOPS, ids=lambda job: job.__name__)
-def test_a_stream_stopped_inside_a_batch_resumes_exactly(spark, awkward_dir, shuffled_dir, tmp_path, job):
-    with stopped_at(*STOPS[job]):
-        job(spark, shuffled_dir, root=str(tmp_path))
-    assert_same_rows(rows_of(job(spark, shuffled_dir, root=str(tmp_path))), run_sql(CASES[job], awkward_dir))
+def test_a_stream_stopped_inside_a_batch_resumes_exactly(awkward_dir, resumed, job):
+    assert_same_rows(resumed[job].result(), run_sql(CASES[job], awkward_dir))
 
 
 def test_a_scheduled_run_touches_only_what_its_new_rows_reach(spark, warehouse, tmp_path):
