@@ -25,6 +25,7 @@ BODY_FIELDS = {
 
 _VERSION = "struct<cached_at: timestamp, write_id: bigint>"
 _MERGE = FieldMerge(["sensor_code"], list(BODY_FIELDS), {})
+_CACHING_MERGE = FieldMerge(["sensor_code"], list(BODY_FIELDS), {"last_entry": F.max})
 _COUNTING_MERGE = FieldMerge(["sensor_code"], list(BODY_FIELDS), {"write_count": F.sum, "last_write": F.max})
 _STORE_COLUMNS = f"""
     sensor_code string, reading double, unit string, updated_at string, author string,
@@ -72,9 +73,11 @@ def write_through(warehouse: Warehouse, writes: DataFrame) -> None:
 
     Both steps go by the writes' own order, so repeating a load that stopped between them levels the two tables.
     """
-    with persisted(_patches(as_entries(writes, SENSOR_PREFIX))) as patches:
-        warehouse.table(WRITE_THROUGH_STORE).merge(patches, _MERGE.combine)
-        cached = patches.withColumn("ttl_seconds", F.lit(None).cast("int"))
+    patches = _patches(as_entries(writes, SENSOR_PREFIX))
+    last_entry = record(*WRITE_ORDER, "cache_key", "body")
+    with persisted(_CACHING_MERGE.reduce(patches.withColumn("last_entry", last_entry))) as sensors:
+        warehouse.table(WRITE_THROUGH_STORE).merge(sensors, _MERGE.combine)
+        cached = sensors.select("last_entry.*", *named(ttl_seconds=F.lit(None).cast("int")))
         warehouse.table(WRITE_THROUGH_SNAPSHOTS).keep_latest(cached, WRITE_ORDER)
 
 

@@ -61,7 +61,7 @@ def measured_at() -> Column:
 
 def with_verdicts(envelopes: DataFrame) -> DataFrame:
     """Each envelope once, judged as a whole: it needs ten records, metadata, and times that all end in Z."""
-    counted = envelopes.distinct().withColumns(
+    counted = envelopes.dropDuplicates(["envelope_id"]).withColumns(
         {
             "record_count": arrays.length("records"),
             "bad_time_count": arrays.length(F.filter("records.ts", lambda ts: ts.isNull() | ~ts.endswith("Z"))),

@@ -46,14 +46,13 @@ def migrate_readings_to_documents(
     return migrated.select(*content, "metadata.checksum_md5", "metadata.lineage", "shard")
 
 
-def verify_migrated_shards(
+def migrate_and_verify_shards(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Check shard by shard that the migrated files hold exactly the exports' readings, migrating first if needed."""
+    """Migrate the export tables, then prove shard by shard that the written files hold exactly their readings."""
     warehouse = Warehouse(spark, root)
     readings, sensors = _exports(spark, data_dir)
-    if not (warehouse.root / documents.SHARDS_FOLDER).exists():
-        documents.migrate(warehouse, readings, sensors, documents.MigrationRun(as_of))
+    documents.migrate(warehouse, readings, sensors, documents.MigrationRun(as_of))
     return verification.verify_shards(warehouse, readings, sensors)
 
 

@@ -1,9 +1,7 @@
 """Stored tables: partitioned Parquet folders that jobs append to, upsert into and delete from.
 
-Any Parquet reader can open them. A change reads and rewrites only the partitions that it touches, by Spark's
-dynamic partition overwrite. Since that replaces the very files which the change has read, the new content is
-staged first, so that a run stopped at any point can be repeated without losing or doubling rows.
-A table has one writer at a time.
+Any Parquet reader can open them. A change reads and rewrites only the partitions that it touches, and a run that was
+stopped at any point can be repeated without losing or doubling rows. A table has one writer at a time.
 """
 
 import json
@@ -21,9 +19,7 @@ from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import persisted
 from agrilake.sources.folders import Folder, OwnFolder
 from agrilake.sources.partitioning import Partitioning
-
-# The file beside a table's partitions that holds its `finished_loads`. Parquet readers skip names like this.
-_LOADS_FILE = "_loads.json"
+from agrilake.sources.staging import NOTE_FILE, Staging
 
 
 @dataclass(frozen=True)
@@ -54,8 +50,8 @@ class Table:
         self.spec = spec
         self.spark = root.spark
         self.folder = root / spec.name
-        self._staging = root / "staging" / spec.name
         self._partition_column = spec.partitioning.column
+        self._staging = Staging(self.folder, root / "staging" / spec.name, spec.schema, self._partition_column)
         self._buckets = buckets
 
     @cached_property
@@ -91,8 +87,8 @@ class Table:
 
     def finished_loads(self) -> dict[str, int]:
         """For each name under which loads have taken effect, the number of the last."""
-        self._finish_stopped_rewrites()
-        note = self.folder / _LOADS_FILE
+        self._staging.finish_stopped()
+        note = self.folder / NOTE_FILE
         return json.loads(note.read_text()) if note.exists() else {}
 
     def has_load(self, load: Load) -> bool:
@@ -101,25 +97,25 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and with it the memory of its loads. Returns the number of rows."""
-        self._finish_stopped_rewrites()
+        self._staging.finish_stopped()
         return self._write(rows, self.folder, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace every partition into which one of the rows falls, and count the rows."""
-        self._finish_stopped_rewrites()
+        self._staging.finish_stopped()
         gather = self.spec.partitioning.is_fine
         return self._write(rows, self.folder, "overwrite", gather, partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows without looking at their keys, and count them. This write alone is not safe to repeat."""
-        self._finish_stopped_rewrites()
+        self._staging.finish_stopped()
         # Under the default attempt number, the commit would include the task output that a killed run left behind.
         own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         return self._write(rows, self.folder, "append", self.spec.partitioning.is_fine, **own_attempt)
 
     def insert_new(self, rows: DataFrame) -> int:
         """Append the rows, unique by key, whose key is not stored yet, and count them."""
-        self._finish_stopped_rewrites()
+        self._staging.finish_stopped()
         if self.folder.exists():
             rows = not_matching(rows, self.read_around(rows), self.spec.keys)
         return self.append(rows)
@@ -127,7 +123,8 @@ class Table:
     def upsert(self, rows: DataFrame) -> int:
         """Store the rows, unique by key, in place of the stored rows with the same keys, and count them."""
         if not self.folder.exists():
-            return self._create(rows, load=None)
+            with self._staging.creating() as stage:
+                return self._write(rows, stage)
         with persisted(rows):
             sizes = self.rows_per_partition(rows)
             self.rewrite(sizes, lambda stored: replace_matching(stored, rows, rows.select(*self.spec.keys)))
@@ -135,11 +132,9 @@ class Table:
 
     def keep_latest(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
         """Per key, keep whichever of the stored and the new rows is greatest in `order`."""
-
-        def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return latest_per_key(stored.unionByName(new), self.spec.keys, order)
-
-        self.merge(rows.select(*self.schema.names), latest)
+        new = rows.select(*self.schema.names)
+        touched = self.partitions_of(new) if self.folder.exists() else []
+        self.rewrite(touched, lambda stored: latest_per_key(stored.unionByName(new), self.spec.keys, order))
 
     def accumulate(self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]], load: Load | None) -> None:
         """Fold partial totals into the stored ones; `totals` maps each column to its aggregate, such as `F.sum`."""
@@ -171,30 +166,30 @@ class Table:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
     ) -> None:
         """`rewrite` the partitions that `changes` fall into as `combine(their stored rows, changes)`."""
+
+        def change(stored: DataFrame) -> DataFrame:
+            return combine(stored, changes)
+
         if not self.folder.exists():
-            self._create(combine(self.read(), changes), load)
+            self.rewrite([], change, load)
         elif not (load and self.has_load(load)):
             with persisted(changes):
-                self.rewrite(self.partitions_of(changes), lambda stored: combine(stored, changes), load)
+                self.rewrite(self.partitions_of(changes), change, load)
 
     def rewrite(
         self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame], load: Load | None = None
     ) -> None:
         """Replace the rows of some partitions by `change(those rows)`, which must fall into the same partitions.
 
-        Nothing happens if a `load` is given and has taken effect before.
+        A new table gets all of `change(no rows)`. Nothing happens if a `load` is given and has taken effect before.
         """
-        self._finish_stopped_rewrites()
+        self._staging.finish_stopped()
         if not self.folder.exists():
-            self._create(change(self.read()), load)
+            with self._staging.creating() as stage:
+                self._write_load(change(self.read()), stage, load)
         elif partitions and not (load and self.has_load(load)):
-            stage = OwnFolder(self._staging, "rewrite")
-            self._stage(change(self.read(partitions)), stage, load)
-            for name in self._stored_folders(partitions) - set((stage / "rows").names()):
-                (stage / "emptied" / name).create()
-            (stage / "ready").create()
-            self._publish(stage)
-            stage.remove()
+            with self._staging.replacing(self._stored_folders(partitions)) as stage:
+                self._write_load(change(self.read(partitions)), stage, load)
 
     @cached_property
     def _partition(self) -> Column:
@@ -205,7 +200,7 @@ class Table:
         return {f"{self._partition_column}={partition}" for partition in partitions} & set(self.folder.names())
 
     def _rewrite_where(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
-        self._finish_stopped_rewrites()
+        self._staging.finish_stopped()
         sizes = self.rows_per_partition(self.read().where(condition))
         self.rewrite(sizes, change)
         return sum(sizes.values())
@@ -219,33 +214,7 @@ class Table:
         writer.mode(mode).options(**options).partitionBy(self._partition_column).parquet(target.path)
         return written.get["rows"]
 
-    def _stage(self, rows: DataFrame, stage: Folder, load: Load | None) -> int:
-        row_count = self._write(rows, stage / "rows")
+    def _write_load(self, rows: DataFrame, stage: Folder, load: Load | None) -> None:
+        self._write(rows, stage)
         if load:
-            (stage / "rows" / _LOADS_FILE).write_text(json.dumps(self.finished_loads() | {load.name: load.number}))
-        return row_count
-
-    def _create(self, rows: DataFrame, load: Load | None) -> int:
-        """The first rows and the note of their load appear together, by one rename."""
-        stage = OwnFolder(self._staging, "create")
-        row_count = self._stage(rows, stage, load)
-        (stage / "rows").rename_to(self.folder)
-        stage.remove()
-        return row_count
-
-    def _publish(self, stage: Folder) -> None:
-        """Copy staged partitions over the stored ones. The stage stays whole, so this can be done again."""
-        layout = f"{self.spec.schema}, {self._partition_column} int"
-        staged = self.spark.read.schema(layout).parquet((stage / "rows").path)
-        writer = staged.write.partitionBy(self._partition_column).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
-        for name in (stage / "emptied").names():
-            self.read([]).write.mode("overwrite").parquet((self.folder / name).path)
-        if (loads := stage / "rows" / _LOADS_FILE).exists():
-            (self.folder / _LOADS_FILE).write_text(loads.read_text())
-        (stage / "ready").rename_to(stage / "published")
-
-    def _finish_stopped_rewrites(self) -> None:
-        for name in self._staging.names():
-            if (self._staging / name / "ready").exists():
-                self._publish(self._staging / name)
+            (stage / NOTE_FILE).write_text(json.dumps(self.finished_loads() | {load.name: load.number}))

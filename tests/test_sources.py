@@ -12,6 +12,7 @@ from agrilake.sources import files, replay
 from agrilake.sources.folders import Folder, shared_folder
 from agrilake.sources.journal import first_deliveries, journal_table
 from agrilake.sources.partitioning import Partitioning, by_hash
+from agrilake.sources.staging import Staging
 from agrilake.sources.tables import Load, Table, TableSpec
 from tests.support import at, data_files, stopped_at, tuples_of
 from tests.tables import frame
@@ -58,7 +59,11 @@ def test_a_slice_without_new_rows_disappears(table):
     assert tuples_of(table.read()) == [(None, 5), (1, 1), (1, 2), (2, None)]
 
 
-@pytest.mark.parametrize("stop", [(Table, "_write"), (Table, "_publish"), (Folder, "rename_to")], ids=lambda s: s[1])
+@pytest.mark.parametrize(
+    "stop",
+    [(Folder, "write_text"), (Staging, "publish"), (Folder, "rename_to")],
+    ids=["while_staging", "before_the_copy", "after_the_copy"],
+)
 def test_a_stopped_load_counts_once_when_repeated(table, stop):
     def load():
         table.accumulate(counts((1, 1), (11, 1)), {"total": F.sum}, Load("daily", 7))
@@ -71,7 +76,7 @@ def test_a_stopped_load_counts_once_when_repeated(table, stop):
 
 
 def test_a_partition_lost_in_a_stopped_overwrite_comes_back(table):
-    with stopped_at(Table, "_publish"):
+    with stopped_at(Staging, "publish"):
         table.upsert(counts((1, 11)))
     counts().write.mode("overwrite").parquet(f"{table.folder.path}/tens=0")
 

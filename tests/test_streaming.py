@@ -15,6 +15,7 @@ from agrilake.plans.cache import store
 from agrilake.plans.readings import posts
 from agrilake.sources import schemas
 from agrilake.sources.files import arriving_files
+from agrilake.sources.staging import Staging
 from agrilake.sources.tables import Table
 from agrilake.streaming import queries, readings, soil, weather
 from tests.sql_cases import CASES
@@ -23,14 +24,14 @@ from tests.tables import arrow_table, awkward_tables, observation
 
 # For each job the table, the method and the number of the call at which a stop leaves its second batch half done.
 STOPS = {
-    queries.stream_ingest_readings: (posts.QUARANTINE, "append", 2),
-    queries.stream_write_behind: (store.WRITE_BEHIND_STORE, "merge", 2),
-    queries.stream_farm_stats: (readings.FARM_STATS, "_publish", 1),
-    queries.stream_weather_rollup: (weather.LIVE_DAILY, "rewrite", 2),
-    queries.weather_scheduled_sync: (weather.SYNCED_MONTHLY, "rewrite", 2),
-    queries.stream_dedup_observations: (weather.UNIQUE_OBSERVATIONS, "_publish", 1),
-    queries.stream_migrate_readings: (soil.SHARD_INDEX, "accumulate", 2),
-    queries.stream_sensor_outages: (soil.SILENCES, "_publish", 1),
+    queries.stream_ingest_readings: (posts.QUARANTINE, Table, "append", 2),
+    queries.stream_write_behind: (store.WRITE_BEHIND_STORE, Table, "merge", 2),
+    queries.stream_farm_stats: (readings.FARM_STATS, Staging, "publish", 1),
+    queries.stream_weather_rollup: (weather.LIVE_DAILY, Table, "rewrite", 2),
+    queries.weather_scheduled_sync: (weather.SYNCED_MONTHLY, Table, "rewrite", 2),
+    queries.stream_dedup_observations: (weather.UNIQUE_OBSERVATIONS, Staging, "publish", 1),
+    queries.stream_migrate_readings: (soil.SHARD_INDEX, Table, "accumulate", 2),
+    queries.stream_sensor_outages: (soil.SILENCES, Staging, "publish", 1),
 }
 
 
@@ -63,8 +64,9 @@ def resumed(spark, shuffled_dir, tmp_path_factory) -> dict[object, Future]:
         return rows_of(job(spark, shuffled_dir, root=root))
 
     with ExitStack() as patches, ThreadPoolExecutor(len(STOPS)) as pool:
-        for spec, method, call in STOPS.values():
-            patches.enter_context(stopping(Table, method, call, lambda table, spec=spec: table.spec is spec))
+        for spec, *call in STOPS.values():
+            path = f"{root}/{spec.name}"
+            patches.enter_context(stopping(*call, counts=lambda writer, path=path: writer.folder.path == path))
         return {job: pool.submit(stop_and_resume, job) for job in STOPS}
 
 
