@@ -55,6 +55,28 @@ def _search_balls(candidates: DataFrame, axes: Sequence[str], others: int) -> Da
     return balls.select(*axes, "reach", level.alias("level"))
 
 
+def _inside_balls(candidates: DataFrame, balls: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each ball's centre with every candidate inside it, found through the grid cells that the ball overlaps."""
+    levels = [row.level for row in balls.select("level").distinct().collect()]
+    level, cells = F.col("level"), {axis: f"cell_{axis}" for axis in axes}
+    gridded = candidates.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
+        level,
+        F.col("id").alias("neighbor_id"),
+        F.struct(*axes).alias("neighbor"),
+        *[_cell(F.col(axis), level).alias(cell) for axis, cell in cells.items()],
+    )
+
+    # The margin keeps rounding errors from losing a candidate that lies exactly on the ball's surface.
+    radius = F.sqrt("reach") * (1 + 1e-9) + 1e-15
+    for axis, cell in cells.items():
+        low, high = F.greatest(F.col(axis) - radius, F.lit(0.0)), F.least(F.col(axis) + radius, F.lit(1.0))
+        balls = balls.withColumn(cell, F.explode(F.sequence(_cell(low, level), _cell(high, level))))
+
+    distance = squared_distance([F.col(axis) for axis in axes], [F.col("neighbor")[axis] for axis in axes])
+    inside = lookup(gridded, balls, ["level", *cells.values()]).where(distance <= F.col("reach"))
+    return inside.select(*axes, "neighbor_id", distance.alias("distance"))
+
+
 def nearest_points(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     """For every point `id`, itself at `neighbor_rank` 1 and then its `k - 1` nearest others.
 
@@ -68,25 +90,9 @@ def nearest_points(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
         return itself
     candidates = top_per_key(points.select("id", *axes), axes, ["id"], k, "copy")
     balls = materialize(_search_balls(candidates, axes, k - 1), "balls")
-    levels = [row.level for row in balls.select("level").distinct().collect()]
-
-    level, radius = F.col("level"), F.sqrt("reach") * (1 + 1e-9) + 1e-15
-    cells = [f"cell_{axis}" for axis in axes]
-    for axis, cell in zip(axes, cells, strict=True):
-        low, high = F.greatest(F.col(axis) - radius, F.lit(0.0)), F.least(F.col(axis) + radius, F.lit(1.0))
-        balls = balls.withColumn(cell, F.explode(F.sequence(_cell(low, level), _cell(high, level))))
-    gridded = candidates.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
-        level,
-        F.col("id").alias("neighbor_id"),
-        F.struct(*axes).alias("neighbor"),
-        *[_cell(F.col(axis), level).alias(cell) for axis, cell in zip(axes, cells, strict=True)],
-    )
-    distance = squared_distance([F.col(axis) for axis in axes], [F.col("neighbor")[axis] for axis in axes])
-    in_reach = lookup(gridded, balls, ["level", *cells]).where(distance <= F.col("reach"))
 
     order = ["distance", "neighbor_id"]
-    measured = in_reach.select(*axes, "neighbor_id", distance.alias("distance"))
-    per_position = top_per_key(measured, axes, order, k, "_rank")
+    per_position = top_per_key(_inside_balls(candidates, balls, axes), axes, order, k, "_rank")
     matches = lookup(points.select("id", *axes), per_position.drop("_rank"), axes)
     others = top_per_key(matches.where(F.col("id") != F.col("neighbor_id")), ["id"], order, k - 1, "_rank")
     return itself.unionByName(others.select("id", (F.col("_rank") + 1).alias("neighbor_rank"), *order))

@@ -82,7 +82,8 @@ def apply_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
 def trailing_year_months(history: DataFrame) -> DataFrame:
     """Monthly statistics of the year that ends at each city's newest day. A missing measure counts as 0."""
     starts = history.groupBy("city").agg(year_before(F.max("obs_date")).alias("period_start"))
-    in_period = lookup(history, starts, ["city"]).where(F.col("obs_date") >= F.col("period_start"))
+    with_start = lookup(history, materialize(starts, "periods"), ["city"])
+    in_period = with_start.where(F.col("obs_date") >= F.col("period_start"))
     return in_period.groupBy("city", F.trunc("obs_date", "month").alias("month_start")).agg(
         *named(
             avg_temp_max_c=F.avg(or_zero("temp_max_c")),

@@ -130,9 +130,10 @@ def flatten_observations(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _count_untimed_observations(fetches: DataFrame) -> int:
+def observation_times(fetches: DataFrame) -> DataFrame:
+    """The `observed_at` of every nested observation, null where its time is not valid."""
     times = fetches.select(F.explode(_of_all_reports("properties.timestamp")).alias("time"))
-    return times.where(parse_instant(F.col("time")).isNull()).count()
+    return with_columns_once(times, observed_at=parse_instant(F.col("time"))).drop("time")
 
 
 def load_observations(warehouse: Warehouse, fetches: DataFrame, as_of: datetime, mode: str = "incremental") -> dict:
@@ -142,5 +143,5 @@ def load_observations(warehouse: Warehouse, fetches: DataFrame, as_of: datetime,
     if mode not in writers:
         raise ValueError(f"mode must be one of {sorted(writers)}, not {mode!r}")
     loaded = writers[mode](flatten_observations(fetches).withColumn("ingest_time_utc", F.lit(as_of)))
-    skipped = _count_untimed_observations(fetches)
+    skipped = observation_times(fetches).where(F.col("observed_at").isNull()).count()
     return warehouse.report("load_observations", rows_loaded=loaded, observations_skipped=skipped)

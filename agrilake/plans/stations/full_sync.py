@@ -1,11 +1,12 @@
 """The whole station job in one call: documents, observations, rollups and snapshots per city."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from agrilake.operators.joins import matching
-from agrilake.operators.reuse import persisted
+from agrilake.operators.reuse import materialize, persisted
 from agrilake.plans.stations import fetches, rollups, serving
 from agrilake.sources import files, schemas
 from agrilake.sources.snapshots import snapshot_table
@@ -16,35 +17,33 @@ CITY_MONTHLY = rollups.period_table("city_monthly_station_weather", "city", "mon
 CITY_SNAPSHOTS = snapshot_table("city_station_snapshots")
 
 
-def _refresh_rollups(warehouse: Warehouse, documents: DataFrame, as_of: datetime) -> dict:
-    """Recompute the months and cities that the documents touch from all their stored observations."""
-    observations = warehouse.table(fetches.OBSERVATIONS)
-    touched_months = observations.partitions_of(fetches.flatten_observations(documents))
-    touched = matching(observations.read(touched_months), documents, ["city"])
-    with persisted(rollups.daily_weather(touched, "city")) as days:
-        months = rollups.months_from_days(days, "city")
+def _refresh_rollups(warehouse: Warehouse, cities: DataFrame, months: Collection[int], as_of: datetime) -> dict:
+    """Recompute these months of these cities from all their stored observations."""
+    observations = matching(warehouse.table(fetches.OBSERVATIONS).read(months), cities, ["city"])
+    daily, monthly = warehouse.table(CITY_DAILY), warehouse.table(CITY_MONTHLY)
+    with persisted(rollups.daily_weather(observations, "city")) as days:
         return {
-            "days": rollups.store_periods(warehouse.table(CITY_DAILY), days, as_of),
-            "months": rollups.store_periods(warehouse.table(CITY_MONTHLY), months, as_of),
+            "days": rollups.store_periods(daily, days, as_of),
+            "months": rollups.store_periods(monthly, rollups.months_from_days(days, "city"), as_of),
         }
 
 
-def _refresh_snapshots(warehouse: Warehouse, documents: DataFrame, as_of: datetime) -> dict:
-    days, months = (matching(warehouse.table(spec).read(), documents, ["city"]) for spec in (CITY_DAILY, CITY_MONTHLY))
+def _refresh_snapshots(warehouse: Warehouse, cities: DataFrame, as_of: datetime) -> dict:
+    days, months = (matching(warehouse.table(spec).read(), cities, ["city"]) for spec in (CITY_DAILY, CITY_MONTHLY))
     return {"snapshots": warehouse.table(CITY_SNAPSHOTS).upsert(serving.all_snapshots(days, months, "city", as_of))}
 
 
-STAGES = (fetches.store_fetches, fetches.load_observations, _refresh_rollups, _refresh_snapshots)
-
-
 def sync_fetch_files(warehouse: Warehouse, path: str, as_of: datetime) -> dict:
     """Take the JSON fetch documents at `path` through all stages, stopping at the first failure.
 
     No stage stores anything twice, so a stopped run is simply run again. Cities and months that the files do not
     touch are left alone.
     """
-    figures = {}
     with persisted(files.read_json(warehouse.spark, path, schemas.STATION_FETCHES)) as documents:
-        for stage in STAGES:
-            figures |= stage(warehouse, documents, as_of)
+        figures = fetches.store_fetches(warehouse, documents, as_of)
+        figures |= fetches.load_observations(warehouse, documents, as_of)
+        cities = materialize(documents.select("city").distinct(), "cities")
+        months = warehouse.table(fetches.OBSERVATIONS).partitions_of(fetches.observation_times(documents).dropna())
+    figures |= _refresh_rollups(warehouse, cities, months, as_of)
+    figures |= _refresh_snapshots(warehouse, cities, as_of)
     return warehouse.report("sync_fetch_files", **figures)

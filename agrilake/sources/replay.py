@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from agrilake.sources import files
 from agrilake.sources.folders import Folder, OwnFolder, scratch_folder
@@ -70,7 +71,7 @@ def deliveries(rows: DataFrame, arrival: str, landing: Folder, count: int) -> It
         yield inbox.path
 
 
-def table_stream(path: str, schema: str, arrival: str, landing: Folder, batches: int) -> DataFrame:
+def table_stream(path: str, schema: StructType, arrival: str, landing: Folder, batches: int) -> DataFrame:
     """A Parquet table as a stream of about `batches` batches.
 
     A table with enough files is read where it lies, and a later run picks up the files added to it since.

@@ -3,16 +3,17 @@
 The table arrives in several batches. Run again with the same `root`, a stopped backfill goes on from its checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from agrilake.functions.structs import named
 from agrilake.plans import DEFAULT_AS_OF
 from agrilake.plans.cache import store
+from agrilake.plans.migration.register import MEASURES
 from agrilake.plans.readings import posts
 from agrilake.plans.stations import rollups
 from agrilake.sources import replay, schemas
@@ -32,26 +33,28 @@ _SOURCES = {
 }
 
 
-def _backfill(
-    spark: SparkSession, data_dir: str, root: str | None, table: str, start: Callable[..., StreamingQuery], **options
-) -> Warehouse:
-    warehouse = Warehouse(spark, root)
-    schema, arrival = _SOURCES[table]
-    landing = warehouse.root / "backfills" / table
-    stream = replay.table_stream(table_path(data_dir, table), schema, arrival, landing, BACKFILL_BATCHES)
-    start(stream, warehouse, **options).awaitTermination()
-    return warehouse
+def _backfill(warehouse: Warehouse, data_dir: str, table: str, job: str, columns: Sequence[str] = ()) -> DataFrame:
+    """An input table as a job's stream, with all its columns or only those given."""
+    declared, arrival = _SOURCES[table]
+    fields = [field for field in StructType.fromDDL(declared) if not columns or field.name in (*columns, arrival)]
+    landing = warehouse.root / "backfills" / job
+    return replay.table_stream(table_path(data_dir, table), StructType(fields), arrival, landing, BACKFILL_BATCHES)
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Validate and store posts as they arrive, sending bad ones to the quarantine; return the accepted readings."""
-    accepted = _backfill(spark, data_dir, root, "reading_posts", readings.start_ingest).table(posts.ACCEPTED).read()
+    warehouse = Warehouse(spark, root)
+    arriving = _backfill(warehouse, data_dir, "reading_posts", "ingest")
+    readings.start_ingest(arriving, warehouse).awaitTermination()
+    accepted = warehouse.table(posts.ACCEPTED).read()
     return accepted.select("post_id", "device_id", "farm_id", "sensor.*", "gps.*", "note", "measured_at", "ingested_at")
 
 
 def stream_write_behind(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Drain the queue of partial sensor updates into the store by bulk upserts, and return the store."""
-    warehouse = _backfill(spark, data_dir, root, "cache_writes", readings.start_write_behind, interval=None)
+    warehouse = Warehouse(spark, root)
+    arriving = _backfill(warehouse, data_dir, "cache_writes", "write_behind")
+    readings.start_write_behind(arriving, warehouse, interval=None).awaitTermination()
     last_write_id = F.col("last_write.write_id").alias("last_write_id")
     stored = warehouse.table(store.WRITE_BEHIND_STORE).read()
     return stored.select("sensor_code", *store.BODY_FIELDS, "write_count", last_write_id)
@@ -59,7 +62,9 @@ def stream_write_behind(spark: SparkSession, data_dir: str, *, root: str | None
 
 def stream_farm_stats(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Keep every farm's count, mean conditions and latest reading time current, and return them."""
-    warehouse = _backfill(spark, data_dir, root, "farm_readings", readings.start_farm_stats)
+    warehouse = Warehouse(spark, root)
+    arriving = _backfill(warehouse, data_dir, "farm_readings", "farm_stats", ["farm_id", "sensor", "ts"])
+    readings.start_farm_stats(arriving, warehouse).awaitTermination()
     return warehouse.table(readings.FARM_STATS).read()
 
 
@@ -67,7 +72,10 @@ def stream_weather_rollup(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep hourly and daily station weather current, and return every hour beside its day."""
-    warehouse = _backfill(spark, data_dir, root, "weather_observations", weather.start_rollup, clock=lambda: as_of)
+    warehouse = Warehouse(spark, root)
+    arriving = _backfill(warehouse, data_dir, "weather_observations", "weather_rollup", weather.ROLLUP_INPUT)
+    weather.start_rollup(arriving, warehouse, clock=lambda: as_of).awaitTermination()
+
     hours = rollups.with_hourly_means(warehouse.table(weather.LIVE_HOURLY).read())
     of_day = named(day_temperature_c=F.col("avg_temperature_c"), day_rainfall_mm=F.col("total_rainfall_mm"))
     days = warehouse.table(weather.LIVE_DAILY).read().select("station_id", "obs_date", *of_day)
@@ -91,7 +99,7 @@ def weather_scheduled_sync(
     """Keep daily and monthly weather current through incremental runs that absorb late rows; return both tables."""
     warehouse = Warehouse(spark, root)
     observations = read_table(spark, data_dir, "weather_observations").select(*weather.ROLLUP_INPUT)
-    landing = warehouse.root / "backfills" / "scheduled_sync"
+    landing = warehouse.root / "backfills" / "weather_sync"
     for inbox in replay.deliveries(observations, "ingest_time_utc", landing, BACKFILL_BATCHES):
         arrived = arriving_files(spark, inbox, schemas.WEATHER_OBSERVATIONS)
         weather.start_scheduled_sync(arrived, warehouse, as_of).awaitTermination()
@@ -105,17 +113,23 @@ def weather_scheduled_sync(
 
 def stream_dedup_observations(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Store each observation once although it is delivered again and again, and return the stored ones."""
-    warehouse = _backfill(spark, data_dir, root, "weather_observations", weather.start_deduplication)
+    warehouse = Warehouse(spark, root)
+    arriving = _backfill(warehouse, data_dir, "weather_observations", "observation_dedup")
+    weather.start_deduplication(arriving, warehouse).awaitTermination()
     return warehouse.table(weather.UNIQUE_OBSERVATIONS).read().drop("api_request_id", "etl_batch_id")
 
 
 def stream_migrate_readings(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Migrate arriving readings into farm and day shards, and return the shard index."""
-    sensors = read_table(spark, data_dir, "sensors")
-    warehouse = _backfill(spark, data_dir, root, "soil_readings", soil.start_migration, sensors=sensors)
+    warehouse = Warehouse(spark, root)
+    arriving = _backfill(warehouse, data_dir, "soil_readings", "migration", ["sensor_id", "ts_utc", *MEASURES])
+    soil.start_migration(arriving, warehouse, read_table(spark, data_dir, "sensors")).awaitTermination()
     return warehouse.table(soil.SHARD_INDEX).read()
 
 
 def stream_sensor_outages(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Find the periods of over six hours in which a sensor was silent, letting late readings close gaps."""
-    return soil.outages(_backfill(spark, data_dir, root, "soil_readings", soil.start_outages))
+    warehouse = Warehouse(spark, root)
+    arriving = _backfill(warehouse, data_dir, "soil_readings", "outages", ["sensor_id", "ts_utc"])
+    soil.start_outages(arriving, warehouse).awaitTermination()
+    return soil.outages(warehouse)

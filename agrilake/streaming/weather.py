@@ -62,9 +62,8 @@ SYNCED_SNAPSHOTS = snapshot_table("synced_weather_snapshots")
 def _absorb_hours(hourly: Table, totals: DataFrame, months: Collection[int], load: Load) -> DataFrame:
     """Add a batch's hourly totals, which lie in `months`, to the stored ones once, and recompute the days touched."""
     hourly.rewrite(months, lambda stored: rollups.added_hours(stored, totals), load)
-    stored = rollups.with_hourly_means(hourly.read(months))
-    touched = matching(stored, rollups.with_hourly_means(totals), ["station_id", "obs_date"])
-    return rollups.days_from_hours(touched.select(*totals.columns))
+    days = rollups.days_from_hours(hourly.read(months))
+    return matching(days, rollups.with_hourly_means(totals), ["station_id", "obs_date"])
 
 
 def _with_month(days: DataFrame) -> DataFrame:
@@ -96,8 +95,8 @@ def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: d
             touched, months = _with_month(rollups.with_hourly_means(totals)), hourly.partitions_of(totals)
             days_loaded = rollups.store_periods(daily, _absorb_hours(hourly, totals, months, load), as_of)
 
-            days = matching(_with_month(daily.read(months)), touched, ["station_id", "month_start"])
-            months_loaded = rollups.store_periods(monthly, rollups.months_from_days(days), as_of)
+            recomputed = matching(rollups.months_from_days(daily.read(months)), touched, ["station_id", "month_start"])
+            months_loaded = rollups.store_periods(monthly, recomputed, as_of)
 
             periods = [matching(table.read(), touched, ["station_id"]) for table in (daily, monthly)]
             warehouse.table(SYNCED_SNAPSHOTS).upsert(serving.all_snapshots(*periods, "station_id", as_of))
