@@ -48,6 +48,11 @@ def canonical_text(*parts: Column) -> Column:
     return F.concat_ws("|", *[or_text(part.cast("string"), NULL_MARK) for part in parts])
 
 
+def row_hash(*names: str) -> Column:
+    """A 64-bit hash of some columns. Spark's own skips nulls, and so cannot tell (1, null) from (null, 1)."""
+    return F.xxhash64(*names, *[F.col(name).isNull() for name in names])
+
+
 def stable_id(namespace: str, *key: Column) -> Column:
     """A document id derived from a natural key, so that reruns and task retries give the same id."""
     return F.md5(canonical_text(F.lit(namespace), *key))

@@ -19,7 +19,6 @@ from agrilake.functions.structs import named
 from agrilake.functions.vectors import center_ranks, nearest_centers, to_matrix
 from agrilake.operators.joins import lookup
 from agrilake.operators.neighbors import TILE_ROWS, exact_neighbors, match_in_tiles, ranked
-from agrilake.operators.nesting import nest
 from agrilake.operators.ranking import top_per_key
 from agrilake.operators.reuse import materialize
 
@@ -28,6 +27,9 @@ VECTORS_PER_LEADER = 100
 MAX_LEADERS = 65_536
 CALIBRATION_QUERIES = 300
 
+# Equal vectors are recognised by a 128-bit hash, which is far cheaper to sort and to shuffle than they are.
+_FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 
 def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.75, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For every vector, itself at rank 1 and then `k - 1` near others, at their true distances.
@@ -36,7 +38,8 @@ def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.75, tile
     lowest ids take part in the search, since they are the neighbours of all the rest.
     """
     itself = vectors.select(*named(query_id=F.col("id"), neighbor_rank=1, neighbor_id=F.col("id"), distance=0.0))
-    searched = materialize(top_per_key(vectors, ["vector"], ["id"], k, "copy").select("id", "vector"), "vectors")
+    marked = vectors.select("id", "vector", *[F.xxhash64(F.lit(half), "vector").alias(half) for half in _FINGERPRINT])
+    searched = materialize(top_per_key(marked, _FINGERPRINT, ["id"], k, "copy"), "vectors")
     row_count = searched.count()
     if row_count < 2 or k < 2:
         return itself
@@ -52,7 +55,7 @@ def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.75, tile
     sizes = dict(members.groupBy("cell").count().collect())
     blocks = constant_numbers([1 + sizes[cell] // tile_rows for cell in range(leaders.num_rows)])[F.col("cell")]
     matches = match_in_tiles(members, members, k, blocks, blocks).where(F.col("query_id") != F.col("neighbor_id"))
-    others = ranked(matches, k - 1).unionByName(_neighbors_of_further_copies(vectors, searched, k))
+    others = ranked(matches, k - 1).unionByName(_neighbors_of_further_copies(marked, searched, k))
     return itself.unionByName(others.withColumn("neighbor_rank", F.col("neighbor_rank") + 1))
 
 
@@ -82,11 +85,10 @@ def _cells_for_recall(trials: DataFrame, vectors: DataFrame, centers: np.ndarray
     return math.ceil(np.quantile(needed, recall))
 
 
-def _neighbors_of_further_copies(vectors: DataFrame, searched: DataFrame, k: int) -> DataFrame:
+def _neighbors_of_further_copies(marked: DataFrame, searched: DataFrame, k: int) -> DataFrame:
     """For each vector that was left out of the search, the first `k - 1` vectors equal to it."""
-    full_groups = nest(searched, ["vector"], ["id"], "copies").where(F.size("copies") == k)
-    further = lookup(vectors, full_groups, ["vector"]).where(F.col("id") > F.array_max("copies.id"))
-    firsts = F.posexplode(F.slice("copies.id", 1, k - 1)).alias("place", "neighbor_id")
-    return further.select("id", firsts).select(
-        "neighbor_id", *named(query_id=F.col("id"), neighbor_rank=F.col("place") + 1, distance=0.0)
-    )
+    last_searched = searched.where(F.col("copy") == k).select(*_FINGERPRINT, F.col("id").alias("last_id"))
+    left_out = lookup(marked, last_searched, _FINGERPRINT).where(F.col("id") > F.col("last_id"))
+    firsts = searched.where(F.col("copy") < k).select(*_FINGERPRINT, "copy", F.col("id").alias("neighbor_id"))
+    neighbors = lookup(left_out, firsts, _FINGERPRINT)
+    return neighbors.select("neighbor_id", *named(query_id=F.col("id"), neighbor_rank=F.col("copy"), distance=0.0))

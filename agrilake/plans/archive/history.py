@@ -10,7 +10,7 @@ from agrilake.functions.structs import named
 from agrilake.functions.times import parse_date, year_before
 from agrilake.operators.joins import lookup
 from agrilake.operators.nesting import nest
-from agrilake.operators.reuse import with_columns_once
+from agrilake.operators.reuse import materialize, with_columns_once
 from agrilake.plans.archive.payloads import DAILY, PAYLOAD_ORDER
 from agrilake.plans.audit import AUDIT_COLUMNS, SYNC_INTERVAL_MIN, with_load_audit
 from agrilake.sources import snapshots

@@ -9,14 +9,14 @@ from agrilake.plans import DEFAULT_AS_OF
 from agrilake.plans.archive import daily, history, hourly, soil
 from agrilake.plans.archive.payloads import SOIL
 from agrilake.sources import replay, schemas
-from agrilake.sources.files import read_json, read_table
+from agrilake.sources.files import read_documents, read_json
 from agrilake.sources.warehouse import Warehouse
 
 _AUDIT = ("warehouse_load_time", "load_mode", "sync_interval_min")
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weather_payloads")
+    return read_documents(spark, data_dir, "weather_payloads")
 
 
 def daily_weather_load(

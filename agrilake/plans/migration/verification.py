@@ -6,6 +6,7 @@ Both sides are reduced to a count and an order-free digest per shard, so no docu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrilake.functions.text import row_hash
 from agrilake.plans.migration.documents import INDEX_FOLDER, SHARDS_FOLDER, content_checksum, merge_readings
 from agrilake.plans.migration.register import MEASURES, SENSOR_COLUMNS
 from agrilake.sources.warehouse import Warehouse
@@ -20,9 +21,8 @@ _COUNTS = ["expected_docs", "stored_docs", "indexed_docs", "checksum_mismatches"
 
 
 def _digest() -> Column:
-    """Aggregate: the sum of the rows' hashes. Hashing skips nulls, so each value comes with whether it is one."""
-    row_hash = F.xxhash64(*_CONTENT, *[F.col(name).isNull() for name in _CONTENT])
-    return F.sum(row_hash.cast("decimal(20,0)"))
+    """Aggregate: the sum of the rows' hashes."""
+    return F.sum(row_hash(*_CONTENT).cast("decimal(20,0)"))
 
 
 def verify_shards(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame) -> DataFrame:

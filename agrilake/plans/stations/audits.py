@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agrilake.functions.text import row_hash
 from agrilake.functions.times import utc_date, utc_hour
 
 MEASURES = ("temperature_c", "rainfall_mm", "humidity_percent", "wind_speed_ms", "pressure_pa")
@@ -15,7 +16,7 @@ def deliveries(observations: DataFrame, late_after: timedelta) -> DataFrame:
 
     The longest delay, that of any delivery, says how far back an incremental load has to be able to reach.
     """
-    values = F.struct(*MEASURES)
+    values = row_hash(*MEASURES)
     delay = F.unix_seconds("ingest_time_utc") - F.unix_seconds("observed_at")
     per_observation = observations.groupBy("station_id", "observation_id").agg(
         F.count("*").alias("deliveries"),

@@ -10,7 +10,7 @@ from agrilake.operators.reuse import materialize
 from agrilake.plans import DEFAULT_AS_OF
 from agrilake.plans.stations import audits, fetches, full_sync, rollups, serving
 from agrilake.sources import replay
-from agrilake.sources.files import read_table, write_parquet
+from agrilake.sources.files import read_documents, read_table, write_parquet
 from agrilake.sources.warehouse import Warehouse
 
 _ROLLUP_COLUMNS = (
@@ -51,7 +51,7 @@ def station_fetch_enrich(
 ) -> DataFrame:
     """Store the fetch documents raw and enriched, and return each one's metrics."""
     warehouse = Warehouse(spark, root)
-    fetches.store_fetches(warehouse, read_table(spark, data_dir, "station_fetches"), as_of)
+    fetches.store_fetches(warehouse, read_documents(spark, data_dir, "station_fetches"), as_of)
     enriched = warehouse.table(fetches.ENRICHED_FETCHES).read()
     return enriched.select("fetch_id", "metrics.*", "ingest.sync_type", "ingest.transform_status")
 
@@ -66,7 +66,7 @@ def station_observation_load(
 ) -> DataFrame:
     """Flatten the fetches' nested observations into the observation table, and return that table."""
     warehouse = Warehouse(spark, root)
-    fetches.load_observations(warehouse, read_table(spark, data_dir, "station_fetches"), as_of, mode)
+    fetches.load_observations(warehouse, read_documents(spark, data_dir, "station_fetches"), as_of, mode)
     return warehouse.table(fetches.OBSERVATIONS).read().drop("city", "ingest_time_utc")
 
 

@@ -36,12 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows from files that fill too few splits to keep the cores busy. A large input is not shuffled.
+    """Deal out rows from files that fill fewer splits than there are cores. A larger input is not shuffled.
 
-    Worth it before work that costs far more per row than reading does.
+    Worth it before work that costs far more than reading does, such as unfolding long lists or parsing text.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    is_small = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if is_small else rows
+
+
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of nested documents, of which a few megabytes unfold into millions of values."""
+    return spread_over_cores(read_table(spark, data_dir, name))
 
 
 def arriving_files(
@@ -82,7 +87,10 @@ def write_json(documents: DataFrame, path: str, divided_by: str | None = None) -
 
 
 def write_json_arrays(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_JSON_ARRAY) -> None:
-    """Write files that each hold one JSON array of at most `rows_per_file` rows."""
+    """Write files that each hold one JSON array of at most `rows_per_file` rows.
+
+    The rows must come straight from files, so that a retried task groups them as before.
+    """
     numbered = rows.select(
         F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("position"),

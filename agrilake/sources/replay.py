@@ -46,10 +46,13 @@ def json_files(spark: SparkSession, data_dir: str, name: str, arrays: bool = Fal
         yield delivered.path
         return
     scratch = scratch_folder(spark, "json")
-    write = files.write_json_arrays if arrays else files.write_json
+    path = (scratch / name).path
     try:
-        write(files.read_table(spark, data_dir, name), (scratch / name).path)
-        yield (scratch / name).path
+        if arrays:
+            files.write_json_arrays(files.read_table(spark, data_dir, name), path)
+        else:
+            files.write_json(files.read_documents(spark, data_dir, name), path)
+        yield path
     finally:
         scratch.remove()
 

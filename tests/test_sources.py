@@ -14,7 +14,7 @@ from agrilake.sources.journal import first_deliveries, journal_table
 from agrilake.sources.partitioning import Partitioning, by_hash
 from agrilake.sources.staging import Staging
 from agrilake.sources.tables import Load, Table, TableSpec
-from tests.support import at, data_files, stopped_at, tuples_of
+from tests.support import at, data_files, physical_plan, stopped_at, tuples_of
 from tests.tables import frame
 
 COUNTS = TableSpec("counts", "key int, total bigint", ["key"], Partitioning("tens", lambda _: F.expr("key div 10")))
@@ -142,6 +142,13 @@ def test_settings_of_the_sessions_owner_stay(spark):
     assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
 
 
+def test_only_an_input_with_fewer_splits_than_cores_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (files.spread_over_cores(spark.range(100, numPartitions=splits)) for splits in (cores - 1, cores))
+    assert "Exchange" in physical_plan(narrow)
+    assert "Exchange" not in physical_plan(wide)
+
+
 def test_json_arrays_are_bounded_and_read_back_exactly(spark, tmp_path):
     values = [(index, at("2026-06-01T00:00:00.000123"), 'a "b"\n]' if index % 2 else None) for index in range(7)]
     rows = frame("id int, taken_at timestamp, note string", values).coalesce(1)
