@@ -28,6 +28,11 @@ from agrilake.streaming import queries as streams
 
 _MODULES = (stations, archive, migration, readings, handhelds, graph, lake, cache, insights, health, streams)
 _TEXT_READERS = {datetime: as_instant, date: date.fromisoformat}
+_OPTION_HELP = {
+    "root": "the warehouse folder; without it, nothing is kept",
+    "as_of": "the run time, as ISO time with zone (default: %(default)s)",
+    "loads": "into how many successive loads the input is cut (default: %(default)s)",
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -63,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     default=parameter.default,
-                    help="default: %(default)s",
+                    help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
                     **_option_settings(parameter.annotation),
                 )
     return parser

@@ -75,7 +75,7 @@ def _center_scores(points: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarr
 def center_ranks(points: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
     """For each point, the place of every centre by its distance, 0 for the nearest."""
     for scores in _center_scores(points, centers):
-        yield from scores.argsort(axis=1).argsort(axis=1).astype(np.min_scalar_type(len(centers)))
+        yield from scores.argsort(axis=1).argsort(axis=1).astype(np.min_scalar_type(len(centers) - 1))
 
 
 def nearest_centers(vector: Column, centers: np.ndarray, count: int = 1) -> Column:

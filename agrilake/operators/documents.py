@@ -23,7 +23,7 @@ def with_json_fields(rows: DataFrame, text: Column, paths: Mapping[str, str]) ->
     only if the seal written behind it comes out as the second.
     """
     seal = F.xxhash64(text)
-    starts_object = F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
+    starts_object = F.btrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     pairs = rows.withColumn("_pair", F.when(starts_object, sealed))
     is_intact = F.try_variant_get("_pair", "$[1]", "bigint") == seal

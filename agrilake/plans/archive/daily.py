@@ -14,7 +14,7 @@ from agrilake.operators.nesting import embed
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import persisted
 from agrilake.plans.archive.payloads import BAD_ENTRIES, DAILY, PAYLOAD_COLUMNS, PAYLOAD_ORDER
-from agrilake.plans.audit import AUDIT_COLUMNS, with_load_audit
+from agrilake.plans.load_audit import AUDIT_COLUMNS, with_load_audit
 from agrilake.sources import schemas, snapshots
 from agrilake.sources.partitioning import by_hash, by_month
 from agrilake.sources.tables import TableSpec

@@ -12,7 +12,7 @@ from agrilake.operators.joins import lookup
 from agrilake.operators.nesting import nest
 from agrilake.operators.reuse import materialize, with_columns_once
 from agrilake.plans.archive.payloads import DAILY, PAYLOAD_ORDER
-from agrilake.plans.audit import AUDIT_COLUMNS, SYNC_INTERVAL_MIN, with_load_audit
+from agrilake.plans.load_audit import AUDIT_COLUMNS, SYNC_INTERVAL_MIN, with_load_audit
 from agrilake.sources import snapshots
 from agrilake.sources.partitioning import by_month
 from agrilake.sources.tables import TableSpec

@@ -11,7 +11,7 @@ from agrilake.functions.text import piece
 from agrilake.functions.times import parse_date
 from agrilake.operators.ranking import top_per_key
 from agrilake.plans.archive.payloads import ENTRY_ORDER, SOIL
-from agrilake.plans.audit import AUDIT_COLUMNS, with_load_audit
+from agrilake.plans.load_audit import AUDIT_COLUMNS, with_load_audit
 from agrilake.sources import snapshots
 from agrilake.sources.partitioning import by_month, by_utc_month
 from agrilake.sources.tables import TableSpec

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilake.sources import files
-from agrilake.sources.folders import Folder
 
 REPORT_SCHEMA = """
     table_name string, table_exists boolean, row_count bigint, status string, message string, sample_row string
@@ -27,20 +26,24 @@ def _finding(name: str, message: str, exists: bool = True, rows: int | None = No
     }
 
 
-def check_table(spark: SparkSession, data_dir: str, name: str) -> dict:
-    """One table's line of the report. Counting opens every file's footer, and the sample decodes one whole row."""
-    folder = Folder(spark, files.table_path(data_dir, name))
-    if not folder.exists():
+def _failure(name: str, error: PySparkException | Py4JJavaError) -> dict:
+    condition = error.getCondition() if isinstance(error, PySparkException) else None
+    if condition == "PATH_NOT_FOUND":
         return _finding(name, "the table does not exist", exists=False)
-    if all(entry.startswith(("_", ".")) for entry in folder.names()):
+    if condition == "UNABLE_TO_INFER_SCHEMA":
         return _finding(name, "the table has no data files", rows=0)
+    reason = str(getattr(error, "java_exception", error)).splitlines()[0]
+    return _finding(name, f"the table cannot be read: {reason}")
+
+
+def check_table(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """One table's line of the report. Counting opens every file's footer, and the sample decodes one whole row."""
     try:
         table = files.read_table(spark, data_dir, name)
         row_count = table.count()
         sample = table.select(F.to_json(F.struct("*"), files.JSON_WITH_NULLS)).first()
     except (PySparkException, Py4JJavaError) as error:
-        reason = str(getattr(error, "java_exception", error)).splitlines()[0]
-        return _finding(name, f"the table cannot be read: {reason}")
+        return _failure(name, error)
     if sample is None:
         return _finding(name, "the table is empty", rows=0)
     return _finding(name, f"the table holds {row_count} rows", rows=row_count, sample=sample[0])

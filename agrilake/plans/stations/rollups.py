@@ -17,7 +17,7 @@ from agrilake.functions.structs import named
 from agrilake.functions.times import utc_date, utc_hour
 from agrilake.operators.joins import replace_matching
 from agrilake.operators.reuse import persisted
-from agrilake.plans.audit import AUDIT_COLUMNS, with_load_audit
+from agrilake.plans.load_audit import AUDIT_COLUMNS, with_load_audit
 from agrilake.sources.partitioning import by_month
 from agrilake.sources.tables import Table, TableSpec
 

@@ -100,6 +100,12 @@ def test_safe_names_replace_each_character_once():
     check(text.safe_name, "string", [("a/b c.d-e_🌱", "a_b_c.d-e__")])
 
 
+def test_a_days_temperature_falls_back_on_the_midpoint_of_both_extremes():
+    cases = [((20.0, 10.0, 13.0), 13.0), ((20.0, 10.0, None), 15.0), ((20.0, None, None), None)]
+    day_type = "struct<high: double, low: double, mean: double>"
+    check(lambda day: weather.day_temperature(day["high"], day["low"], day["mean"]), day_type, cases)
+
+
 def test_weather_limits():
     check(weather.repair_temperature, "double", [(100.0, 100.0), (273.15, 0.0), (None, None)])
     check(weather.repair_rainfall, "double", [(0.5, 500.0), (1.0, 1.0)])
