@@ -21,6 +21,12 @@ from agrilake.sources.warehouse import Warehouse
 MODEL_FOLDER = "models/next_day_temperature"
 RECENT_SPANS_DAYS = (2, 7, 30)
 RIDGE_PENALTY = 1e-3
+MAX_SWING_C = 20.0
+
+
+def _swing(difference: Column) -> Column:
+    """A temperature difference held within what weather does, so that an error value cannot dominate the fit."""
+    return F.greatest(F.least(or_zero(difference), F.lit(MAX_SWING_C)), F.lit(-MAX_SWING_C))
 
 
 def examples(payloads: DataFrame) -> DataFrame:
@@ -32,8 +38,8 @@ def examples(payloads: DataFrame) -> DataFrame:
     previous = recent_mean("temp_max_c", 1)
     season = F.dayofyear("obs_date") * (2 * math.pi / 365.25)
     features = [
-        *[recent_mean("temp_max_c", days) - previous for days in RECENT_SPANS_DAYS],
-        or_zero(recent_mean("temp_min_c", RECENT_SPANS_DAYS[-1]) - recent_mean("temp_min_c", 1)),
+        *[_swing(recent_mean("temp_max_c", days) - previous) for days in RECENT_SPANS_DAYS],
+        _swing(recent_mean("temp_min_c", RECENT_SPANS_DAYS[-1]) - recent_mean("temp_min_c", 1)),
         F.sin(season),
         F.cos(season),
     ]
@@ -46,7 +52,7 @@ def train(training: DataFrame) -> LinearRegressionModel | None:
     """Fit the model to examples; None if there are none."""
     if training.isEmpty():
         return None
-    change = F.col("actual_max_c") - F.col("previous_max_c")
+    change = _swing(F.col("actual_max_c") - F.col("previous_max_c"))
     labelled = training.select(*named(features=array_to_vector("features"), label=change))
     return LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(labelled)
 

@@ -124,11 +124,12 @@ def highs_from(start: date, highs: list[float]):
     return frame("weather_payloads", [payload(1, "Ames", "2026-06-01", daily=days(dates, highs, highs))])
 
 
-def test_the_model_learns_that_warm_spells_fade_despite_gaps(warehouse):
+def test_the_model_learns_that_warm_spells_fade_despite_gaps_and_error_values(warehouse):
     noise, spell, highs = np.random.default_rng(7), 0.0, []
     for day in range(500):
         spell = 0.5 * spell + noise.normal(scale=3)
         highs.append(None if day % 41 == 0 else 15 + 10 * np.sin(day / 58) + spell)
+    highs[100] = 9999.0
 
     forecast.train_and_score(warehouse, highs_from(date(2025, 1, 1), highs), holdout_from=date(2026, 1, 1))
 
