@@ -116,7 +116,7 @@ def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: d
 def start_deduplication(observations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Store each observation once, in its latest delivery, in whatever order the deliveries arrive."""
 
-    def keep_latest(batch: DataFrame, _: int) -> None:
+    def keep_latest(batch: DataFrame, _: Load) -> None:
         warehouse.table(UNIQUE_OBSERVATIONS).keep_latest(batch, DELIVERY_ORDER)
 
     return start_batches(observations, warehouse, "observation_dedup", keep_latest, interval)
