@@ -7,40 +7,33 @@ step, so the number of steps is logarithmic however long the chains are (Bögeho
 edges costs no more than any other millions of edges.
 """
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named, record
 from agrilake.operators.joins import lookup
-from agrilake.operators.reuse import materialize
-
-# Once contraction has left no more edges than this, a single task finishes them in well under a second.
-REMAINDER_EDGES = 200_000
+from agrilake.operators.reuse import intermediate_tables, materialize
 
 
-def with_component(nodes: DataFrame, edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component`, a number shared by exactly those nodes that edges join in either direction.
 
     Nodes have a `node_id`, and edges a `src_id` and a `dst_id`.
     """
-    links = materialize(edges.select("src_id", "dst_id").toDF("a", "b").where(F.col("a") != F.col("b")), "links")
-    steps = []
-    for step in count():
-        steps.append(materialize(_choose_groups(links, step), "groups"))
-        links = materialize(_links_between_groups(links, steps[-1]), "links")
-        if links.count() <= remainder_edges:
-            break
-
-    components = links.coalesce(1).mapInArrow(_finish_remainder, "node bigint, group bigint")
-    for groups in reversed(steps):
-        components = _follow(groups, "group", components)
-    labelled = _follow(nodes.withColumn("component", F.col("node_id")), "component", components)
-    return materialize(labelled, "components")
+    with intermediate_tables(nodes.sparkSession, "contraction") as keep:
+        links = keep(edges.select("src_id", "dst_id").toDF("a", "b").where(F.col("a") != F.col("b")))
+        steps = []
+        while not links.isEmpty():
+            steps.append(keep(_choose_groups(links, len(steps))))
+            links = keep(_links_between_groups(links, steps[-1]))
+
+        labelled = nodes.withColumn("component", F.col("node_id"))
+        if steps:
+            components = steps.pop()
+            for groups in reversed(steps):
+                components = _follow(groups, "group", components)
+            labelled = _follow(labelled, "component", components)
+        return materialize(labelled, "components")
 
 
 def _choose_groups(links: DataFrame, step: int) -> DataFrame:
@@ -67,16 +60,3 @@ def _follow(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
 def _links_between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     renamed = _follow(_follow(links, "b", groups), "a", groups).where(F.col("a") != F.col("b"))
     return renamed.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct()
-
-
-def _finish_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook every root under the least root next to it and shorten all paths, until no link joins two roots."""
-    ends = np.hstack([np.empty((2, 0), np.int64), *[np.vstack(batch.columns) for batch in batches]])
-    nodes, positions = np.unique(ends, return_inverse=True)
-    a, b = positions.reshape(ends.shape)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "group": nodes[root]})

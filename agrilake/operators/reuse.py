@@ -1,14 +1,17 @@
 """Ways to compute something once and use it several times, all of which survive the loss of an executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilake.functions.structs import record
 from agrilake.sources.files import write_parquet
-from agrilake.sources.folders import scratch_folder
+from agrilake.sources.folders import Folder, scratch_folder
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -17,7 +20,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and its true size decides whether a join
     broadcasts it.
     """
-    return write_parquet(rows, (scratch_folder(rows.sparkSession, purpose) / "rows").path)
+    return _write_and_release(rows, scratch_folder(rows.sparkSession, purpose) / "rows")
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` whose tables are removed when the block ends."""
+    folder, numbers = scratch_folder(spark, purpose), count()
+    try:
+        yield lambda rows: _write_and_release(rows, folder / str(next(numbers)))
+    finally:
+        folder.remove()
+
+
+def _write_and_release(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Once the table exists nothing reads the shuffle files behind it, so Spark is told to delete them at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return write_parquet(rows, folder.path, compression="zstd")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager

@@ -16,6 +16,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, so a stage that generates one runs faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows may be long texts, and Python workers hold a batch several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # These can only be chosen before a session starts.

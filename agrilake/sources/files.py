@@ -57,9 +57,9 @@ def arriving_files(
     return reader.format(file_format).load(inbox)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows and return them as read from the written files."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -108,8 +108,7 @@ def test_a_missing_struct_is_reported_without_its_ranges():
     ]
 
 
-@pytest.mark.parametrize("remainder_edges", [0, components.REMAINDER_EDGES])
-def test_components_equal_flooding(remainder_edges):
+def test_components_equal_flooding():
     ids = random.Random(1).sample(range(-500, 500), 120)
     chain, star, pairs = ids[:60], ids[60:90], ids[90:110]
     edges = [*zip(chain, chain[1:], strict=False), *[(leaf, star[0]) for leaf in star], (chain[1], chain[0])]
@@ -120,7 +119,7 @@ def test_components_equal_flooding(remainder_edges):
         expected |= dict.fromkeys(joined, joined)
 
     nodes = frame("node_id bigint", [(node,) for node in ids])
-    labelled = components.with_component(nodes, frame("src_id bigint, dst_id bigint", edges), remainder_edges)
+    labelled = components.with_component(nodes, frame("src_id bigint, dst_id bigint", edges))
 
     groups = labelled.groupBy("component").agg(F.collect_list("node_id").alias("members"))
     assert Counter(frozenset(members) for _, members in tuples_of(groups)) == Counter(set(expected.values()))
