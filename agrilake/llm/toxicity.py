@@ -25,6 +25,8 @@ _STEM_LETTERS = 5
 _STEPS = 1500
 _BATCH_EXAMPLES = 256
 _LEARNING_RATE = 0.1
+# Training hides this share of an example's terms, so that insults that mostly come together also count alone.
+_DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class ToxicityModel:
 
     def score(self, block: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        present = _presence(block, self.terms)
+        present = term_presence(block, self.terms)
         own_share = self.weights - (self.factors**2).sum(axis=1) / 2
         sums = present.times(np.column_stack([own_share, self.factors])).astype(np.float64)
         return _sigmoid(self.bias + sums[:, 0] + (sums[:, 1:] ** 2).sum(axis=1) / 2)
@@ -51,7 +53,7 @@ def fit_toxicity(
     max_examples: int = 40_000,
     max_terms: int = 1024,
     factors: int = 8,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
     """Fit the machine to the `labelled_sample`, over the `max_terms` terms that say most about the label.
 
@@ -64,7 +66,7 @@ def fit_toxicity(
         terms = _telling_terms(examples, max_terms)
 
         def reduced(block: pa.RecordBatch) -> Columns:
-            return block["doc_id"], block["label"], _column_lists(_presence(block["text"], terms))
+            return block["doc_id"], block["label"], _column_lists(term_presence(block["text"], terms))
 
         table = map_blocks(examples, reduced, "doc_id bigint, label double, terms array<int>").toArrow()
     table = table.sort_by("doc_id")
@@ -95,7 +97,7 @@ def _term_counts(block: pa.Array) -> SparseRows:
     return SparseRows.counting(np.tile(text, 2), np.concatenate([words.hashes(), stems]), len(block), _TERM_BITS)
 
 
-def _presence(block: pa.Array, terms: np.ndarray) -> SparseRows:
+def term_presence(block: pa.Array, terms: np.ndarray) -> SparseRows:
     """A one in column j for the texts that have `terms[j]`."""
     counts = _term_counts(block)
     column = pc.index_in(counts.columns, pa.array(terms, pa.int64())).fill_null(-1).to_numpy()
@@ -139,7 +141,8 @@ def _descend(
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1 if size else 0):
         drawn = random.integers(size, size=_BATCH_EXAMPLES)
-        batch = present[drawn].astype(np.float32)
+        shown = random.random((_BATCH_EXAMPLES, width), np.float32) >= _DROPOUT
+        batch = (present[drawn] & shown).astype(np.float32)
         weights, vectors = parameters[:, 0], parameters[:, 1:]
         sums = batch @ vectors
         logits = bias + batch @ (weights - (vectors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2
