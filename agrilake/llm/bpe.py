@@ -7,11 +7,13 @@ the negative rank as score and no normalisation, that is exactly byte-level BPE.
 import base64
 import codecs
 import struct
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Bytes become the letters from U+0100 on, none of which SentencePiece treats specially.
 _BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_NO_LETTER = "\N{REPLACEMENT CHARACTER}"
 
 
 class BytePairTokenizer:
@@ -37,6 +40,7 @@ class BytePairTokenizer:
             raise ValueError("a vocabulary must have a token for every byte, and no token twice")
         self.tokens = pa.array(tokens, pa.binary())
         self.pattern = regex.compile(pattern)
+        self.too_new = _too_new_letters()
         self.merger = sentencepiece.SentencePieceProcessor(model_proto=serialize_model(tokens))
 
     @classmethod
@@ -47,7 +51,8 @@ class BytePairTokenizer:
 
     def encode(self, block: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct pre-token is merged once, unless it is a token as it stands."""
-        words = Words.of_lists(pa.array(map(self.pattern.findall, block.to_pylist()), pa.list_(pa.string())))
+        masked = pc.replace_substring_regex(block, self.too_new, _NO_LETTER)
+        words = Words.of_lists(pa.array(map(self._split, block.to_pylist(), masked.to_pylist()), pa.list_(pa.string())))
         pieces = list(map(_as_piece, words.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)))
         merged = iter(self.merger.encode([piece for piece in pieces if piece not in self.ranks], num_threads=1))
         ids = [[self.ranks[piece]] if piece in self.ranks else next(merged) for piece in pieces]
@@ -59,6 +64,11 @@ class BytePairTokenizer:
         token_bounds, content = flat_bytes(self.tokens.take(ids.flatten()))
         return as_binaries(token_bounds[offsets(ids.value_lengths().to_numpy())], content)
 
+    def _split(self, text: str, masked: str) -> list[str]:
+        if text == masked:
+            return self.pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
+
 
 def encode(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """`doc_id` and the token `ids` of the whole text of every row, without special tokens and without a shuffle.
@@ -95,7 +105,8 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
     model_type, bpe = 3, 2
     name, add_dummy_prefix, remove_extra_whitespaces, escape_whitespaces = 1, 3, 4, 5
 
-    entries = [_field(piece, _as_piece(token).encode()) + _field(score, -float(rank)) for rank, token in enumerate(tokens)]
+    spellings = [_as_piece(token).encode() for token in tokens]
+    entries = [_field(piece, spelling) + _field(score, -float(rank)) for rank, spelling in enumerate(spellings)]
     entries.append(_field(piece, b"<unk>") + _field(kind, unknown))
     switches = (add_dummy_prefix, remove_extra_whitespaces, escape_whitespaces)
     identity = _field(name, b"identity") + b"".join(_field(switch, 0) for switch in switches)
@@ -103,6 +114,17 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
     return b"".join(_field(pieces, entry) for entry in entries) + specs
 
 
+def _too_new_letters() -> str:
+    """A class of the letters and digits that `regex` knows from a later Unicode version than Arrow and tiktoken do.
+
+    They are split off as the other signs that tiktoken takes them for.
+    """
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    points = np.array(list(map(ord, known)))[~pc.utf8_is_alnum(pa.array(known)).to_numpy(zero_copy_only=False)]
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return f"[{_NO_LETTER}{''.join(f'{chr(run[0])}-{chr(run[-1])}' for run in runs if len(run))}]"
+
+
 def _as_piece(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _BYTE_LETTERS)[0]
 
