@@ -22,6 +22,7 @@ from agrilake.llm.words import Words
 _WORD_START, _INSIDE_WORD, _NOWHERE = 0, 1, -1
 # Unicode punctuation and all ASCII signs, each of which is a word of its own.
 _SIGN = r"([\pP!-/:-@\[-`{-~])"
+_OTHER_SPACES = r"[\pZ\x85]+"
 
 
 class PieceAutomaton:
@@ -104,7 +105,8 @@ def count_tokens(documents: DataFrame, automaton: PieceAutomaton) -> DataFrame:
 
     def counted(block: pa.RecordBatch) -> Columns:
         runs = Words.between_spaces(block["text"])
-        words = Words.of_lists(pc.utf8_split_whitespace(pc.replace_substring_regex(runs.spellings, _SIGN, r" \1 ")))
+        spaced = pc.replace_substring_regex(runs.spellings, _SIGN, r" \1 ")
+        words = Words.of_lists(pc.split_pattern_regex(spaced, _OTHER_SPACES))
         spellings = words.spellings.to_numpy(zero_copy_only=False)
         pieces = np.fromiter(map(shared.value.count, spellings), np.int64, len(spellings))
         per_word = (np.ones_like(pieces), np.maximum(pieces, 1), pieces == 0)
