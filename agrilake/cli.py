@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -35,13 +35,14 @@ _OPTION_HELP = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name: the public functions of the `queries` modules."""
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name: the public functions of the `queries` modules that take a folder of tables."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if "data_dir" in inspect.signature(function).parameters
     }
 
 
@@ -50,16 +51,18 @@ def _option_settings(annotation) -> dict:
     if isinstance(annotation, UnionType):
         annotation = get_args(annotation)[0]
     if get_origin(annotation) is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "*", **_option_settings(get_args(annotation)[0])}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if is_dataclass(annotation):
         return {"type": lambda text: annotation(**json.loads(text)), "metavar": "JSON"}
     return {"type": _TEXT_READERS.get(annotation, annotation)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("agrilake", description="Spark jobs for farm sensor and weather data.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, 20 rows are shown")
@@ -74,10 +77,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, logging its reports, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = all_jobs()[options.pop("job")], options.pop("output")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, output = all_jobs(modules)[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("agrilake").setLevel(logging.INFO)
     result = job(build_session(), **options)

@@ -30,7 +30,7 @@ def mean(values: Column) -> Column:
 
 
 def exact_mean(values: Column) -> Column:
-    """The decimal mean of the non-null elements, whatever their order; null without any."""
+    """The decimal mean of the non-null elements, whatever their order; null without any or on overflow."""
     present = F.array_compact(values)
     running = "decimal(36,6)"
     summed = F.aggregate(
@@ -39,6 +39,15 @@ def exact_mean(values: Column) -> Column:
     return exact_quotient(summed, F.array_size(present))
 
 
+def rough_mean(values: Column) -> Column:
+    """The mean of the non-null elements as a double. The largest are added first, so that they can cancel out."""
+    return mean(F.array_sort(F.array_compact(values), _larger_first))
+
+
+def _larger_first(a: Column, b: Column) -> Column:
+    return (F.abs(a) < F.abs(b)).cast("int") - (F.abs(a) > F.abs(b)).cast("int")
+
+
 def names_where(conditions: dict[str, Column]) -> Column:
     """The list of the names whose condition is true, in the given order."""
     # `array_compact` over nulls would be shorter, but takes the whole projection out of generated code.

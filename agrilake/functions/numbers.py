@@ -35,7 +35,7 @@ def cap(value: Column, limit: float) -> Column:
 
 
 def exact(value: Column) -> Column:
-    """The measure as a decimal of six places, whose sums do not depend on row order."""
+    """The measure as a decimal of six places, whose sums do not depend on row order; null from 1e22 on."""
     return value.try_cast("decimal(28,6)")
 
 
@@ -47,14 +47,39 @@ def exact_quotient(total: Column, count: Column) -> Column:
     return F.try_divide(total.try_cast("decimal(24,6)"), count.cast("bigint"))
 
 
-def exact_mean(value: Column) -> Column:
-    """Aggregate: the mean of the non-null measures, taken as decimals."""
-    return exact_quotient(F.try_sum(exact(value)), F.count(value))
+def rounded(value: Column, places: int) -> Column:
+    """A measure, taken as a decimal, rounded half to even."""
+    return _half_even(exact(value), value, places)
 
 
-def round_half_even(decimal: Column, places: int) -> Column:
-    """A decimal rounded half to even, as a double."""
-    return F.bround(decimal, places).cast("double")
+def rounded_sum(value: Column, places: int) -> Column:
+    """Aggregate: the sum of the non-null measures, rounded half to even."""
+    return _half_even(_exact_sum(value), _rough_sum(value, F.lit(1)), places)
+
+
+def rounded_mean(value: Column, places: int) -> Column:
+    """Aggregate: the mean of the non-null measures, rounded half to even."""
+    return _half_even(exact_quotient(_exact_sum(value), F.count(value)), _rough_sum(value, F.count(value)), places)
+
+
+def _half_even(decimal: Column, double: Column, places: int) -> Column:
+    """Round the decimal form of a result, or its double form where decimals have overflowed."""
+    return F.coalesce(F.bround(decimal, places).cast("double"), F.bround(double, places))
+
+
+def _is_huge(value: Column) -> Column:
+    return F.abs(value) >= 1e21
+
+
+def _exact_sum(value: Column) -> Column:
+    return F.when(~F.bool_or(_is_huge(value)), F.try_sum(exact(value)))
+
+
+def _rough_sum(value: Column, divisor: Column) -> Column:
+    """A sum of doubles over a divisor. Huge values are added apart and scaled, so they neither swamp nor overflow."""
+    scale = 2.0**64
+    usual, huge = F.sum(F.when(_is_huge(value), 0.0).otherwise(value)), F.sum(F.when(_is_huge(value), value / scale))
+    return F.try_divide(usual, divisor) + F.try_divide(or_zero(huge), divisor) * scale
 
 
 def fixed_text(value: Column, places: int) -> Column:

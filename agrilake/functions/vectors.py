@@ -1,12 +1,12 @@
 """Dense vectors held as arrays of numbers."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The number of distances that a task holds at a time, which is small enough to stay in the processor's cache.
@@ -64,33 +64,27 @@ def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.n
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
-def _center_scores(points: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
-    """For one block of points after another, scores that order the centres as their distances do."""
-    half_norms = (centers**2).sum(axis=1) / 2
-    block_rows = _block_rows(len(centers))
-    for start in range(0, len(points), block_rows):
-        yield half_norms - points[start : start + block_rows] @ centers.T
-
-
-def center_ranks(points: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
-    """For each point, the place of every centre by its distance, 0 for the nearest."""
-    for scores in _center_scores(points, centers):
-        yield from scores.argsort(axis=1).argsort(axis=1).astype(np.min_scalar_type(len(centers) - 1))
-
-
-def nearest_centers(vector: Column, centers: np.ndarray, count: int = 1) -> Column:
-    """The positions of the `count` centres nearest to the vector, in no particular order.
+def nearest_cells(points: np.ndarray, leaders: np.ndarray, count: int) -> np.ndarray:
+    """For each point, the numbers of the `count` cells with the nearest centres, the nearest first.
 
-    The centres are a model of bounded size that is already in memory; they are broadcast.
+    The centre of cell `i * len(leaders) + j` is the first half of leader i with the second half of leader j. Squared
+    distances add up over the halves, so the best cells are among the pairs of the best leaders of each half.
     """
-    shared = SparkSession.active().sparkContext.broadcast(centers)
-    count = min(count, len(centers))
-
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        blocks = _center_scores(to_matrix(vectors), shared.value)
-        chosen = [scores.argpartition(count - 1, axis=1)[:, :count].astype(np.int32) for scores in blocks]
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, np.concatenate(chosen).ravel())
-
-    return nearest(vector)
+    half = points.shape[1] // 2
+    block_rows = _block_rows(max(len(leaders), count**2))
+    found = []
+    for start in range(0, len(points), block_rows):
+        block = points[start : start + block_rows]
+        first, first_scores = _best_centers(block[:, :half], leaders[:, :half], count)
+        second, second_scores = _best_centers(block[:, half:], leaders[:, half:], count)
+        scores = (first_scores[:, :, None] + second_scores[:, None]).reshape(len(block), -1)
+        cells = (first[:, :, None] * len(leaders) + second[:, None]).reshape(len(block), -1)
+        found.append(np.take_along_axis(cells, scores.argsort(stable=True)[:, :count], axis=1))
+    return np.concatenate(found)
+
+
+def _best_centers(points: np.ndarray, centers: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each point's nearest centres, and scores that differ as half their squared distances do."""
+    scores = (centers**2).sum(axis=1) / 2 - points @ centers.T
+    best = scores.argpartition(min(count, len(centers)) - 1)[:, :count]
+    return best, np.take_along_axis(scores, best, axis=1)

@@ -1,8 +1,9 @@
 """Near neighbours of every vector, without comparing all pairs.
 
-Some of the vectors are picked as leaders. Every vector joins the cells of its few nearest leaders and is compared
-only with the other members. Near vectors are likely to share a leader, so about ten cells each are enough even
-among millions of vectors. How many exactly is measured on the data, by searching exactly for a few vectors.
+Every vector joins the few cells whose centres are nearest to it, and is compared only with the other members. There
+is a cell for every few dozen vectors, but a centre is made of the halves of two leaders, so the leaders number only
+the square root of that. They are all that is broadcast or scored: 50 MB for the 2 * 10^11 vectors of 50 TB. The work
+thus grows with the power 1.5. How many cells each vector joins is measured on the data, by a few exact searches.
 
 Columns are named as in `neighbors`.
 """
@@ -11,27 +12,28 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilake.functions.arrays import constant_numbers
 from agrilake.functions.structs import named
-from agrilake.functions.vectors import center_ranks, nearest_centers, to_matrix
+from agrilake.functions.vectors import nearest_cells, to_matrix
 from agrilake.operators.joins import lookup
 from agrilake.operators.neighbors import TILE_ROWS, exact_neighbors, match_in_tiles, ranked
 from agrilake.operators.ranking import top_per_key
 from agrilake.operators.reuse import materialize
 
-VECTORS_PER_LEADER = 100
-# The leaders are broadcast. This many take 32 MB at 64 dimensions.
-MAX_LEADERS = 65_536
-CALIBRATION_QUERIES = 300
+VECTORS_PER_CELL = 25
+# So many exact searches measure the recall to about one percentage point, however many vectors there are.
+TRIAL_QUERIES = 1000
 
 # Equal vectors are recognised by a 128-bit hash, which is far cheaper to sort and to shuffle than they are.
 _FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
-def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.75, tile_rows: int = TILE_ROWS) -> DataFrame:
+def approximate_neighbors(
+    vectors: DataFrame, k: int, recall: float = 0.75, tile_rows: int = TILE_ROWS, trial_queries: int = TRIAL_QUERIES
+) -> DataFrame:
     """For every vector, itself at rank 1 and then `k - 1` near others, at their true distances.
 
     About the share `recall` of them are true nearest neighbours. Of many equal vectors only the `k` with the
@@ -44,21 +46,34 @@ def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.75, tile
     if row_count < 2 or k < 2:
         return itself
 
-    leader_count = max(k, min(MAX_LEADERS, row_count // VECTORS_PER_LEADER))
-    leaders = _pick(searched, leader_count, row_count, "leaders").toArrow()
-    trials = _pick(searched, CALIBRATION_QUERIES, row_count, "calibration")
-    # With at least `k` cells, their leaders alone give every vector enough neighbours.
-    cells_each = max(k, _cells_for_recall(trials, searched, to_matrix(leaders["vector"]), k, recall))
-    assigned = materialize(searched.withColumn("cells", _cells(leaders, cells_each)), "cells")
-
-    members = assigned.select("id", "vector", F.explode("cells").alias("cell"))
-    sizes = dict(members.groupBy("cell").count().collect())
-    blocks = constant_numbers([1 + sizes[cell] // tile_rows for cell in range(leaders.num_rows)])[F.col("cell")]
-    matches = match_in_tiles(members, members, k, blocks, blocks).where(F.col("query_id") != F.col("neighbor_id"))
+    members = cell_members(searched, k, recall, trial_queries)
+    blocks = F.col("count") / tile_rows
+    sizes = members.groupBy("cell").count().select("cell", F.ceil(blocks).cast("int").alias("query_blocks"))
+    members = lookup(members, sizes, ["cell"]).withColumn("candidate_blocks", F.col("query_blocks"))
+    # In one more cell all vectors meet the same `k`, so that even a vector alone in its cells has enough neighbours.
+    last_resort = named(cell=-1, query_blocks=math.ceil(row_count / tile_rows), candidate_blocks=1)
+    everyone = searched.select("id", "vector", *last_resort)
+    queries, candidates = members.unionByName(everyone), members.unionByName(everyone.orderBy("id").limit(k))
+    matches = match_in_tiles(queries, candidates, k, F.col("query_blocks"), F.col("candidate_blocks"))
+    matches = matches.where(F.col("query_id") != F.col("neighbor_id"))
     others = ranked(matches, k - 1).unionByName(_neighbors_of_further_copies(marked, searched, k))
     return itself.unionByName(others.withColumn("neighbor_rank", F.col("neighbor_rank") + 1))
 
 
+def leader_count(row_count: int) -> int:
+    """Against how many leaders each of so many vectors is scored."""
+    return math.ceil(math.sqrt(row_count / VECTORS_PER_CELL))
+
+
+def cell_members(vectors: DataFrame, k: int, recall: float, trial_queries: int = TRIAL_QUERIES) -> DataFrame:
+    """`id` and `vector` once for each `cell` that a vector must join to meet this share of its `k - 1` neighbours."""
+    row_count = vectors.count()
+    leaders = to_matrix(_pick(vectors, leader_count(row_count), row_count, "leaders").toArrow()["vector"])
+    cells_each = _cells_for_recall(_pick(vectors, trial_queries, row_count, "trials"), vectors, leaders, k, recall)
+    assigned = materialize(vectors.select("id", "vector", _cells(leaders, cells_each).alias("cells")), "cells")
+    return assigned.select("id", "vector", F.explode("cells").alias("cell"))
+
+
 def _pick(rows: DataFrame, count: int, row_count: int, purpose: str) -> DataFrame:
     """Some rows chosen by the hash of their id, and so the same ones in every run.
 
@@ -68,21 +83,29 @@ def _pick(rows: DataFrame, count: int, row_count: int, purpose: str) -> DataFram
     return rows.where(draw < 2 * count + 100).orderBy(draw, "id").limit(count)
 
 
-def _cells(leaders: pa.Table, count: int) -> Column:
-    """The cells that a vector joins. A leader joins its own even if rounding errors make others look nearer."""
-    nearest = nearest_centers(F.col("vector"), to_matrix(leaders["vector"]), count)
-    own = F.array_position(constant_numbers(leaders["id"].to_pylist()), F.col("id")).cast("int") - 1
-    return F.array_remove(F.array_union(nearest, F.array(own)), -1)
+def _cells(leaders: np.ndarray, count: int) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast(leaders)
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        cells = nearest_cells(to_matrix(vectors), shared.value, count)
+        return pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
+
+    return nearest("vector")
 
 
-def _cells_for_recall(trials: DataFrame, vectors: DataFrame, centers: np.ndarray, k: int, recall: float) -> int:
+def _cells_for_recall(trials: DataFrame, vectors: DataFrame, leaders: np.ndarray, k: int, recall: float) -> int:
     """How many cells each vector must join for this share of the trial vectors' true neighbours to meet them."""
     pairs = exact_neighbors(trials, vectors, k).where(F.col("query_id") != F.col("neighbor_id")).collect()
     ids = {pair.query_id for pair in pairs} | {pair.neighbor_id for pair in pairs}
     involved = vectors.where(F.array_contains(constant_numbers(sorted(ids)), F.col("id"))).toArrow()
-    ranks = dict(zip(involved["id"].to_pylist(), center_ranks(to_matrix(involved["vector"]), centers), strict=True))
-    needed = [np.maximum(ranks[pair.query_id], ranks[pair.neighbor_id]).min() + 1 for pair in pairs]
-    return math.ceil(np.quantile(needed, recall))
+    points, count = to_matrix(involved["vector"]), 1
+    while count < len(leaders) ** 2:
+        cells = dict(zip(involved["id"].to_pylist(), map(set, nearest_cells(points, leaders, count)), strict=True))
+        if np.mean([bool(cells[pair.query_id] & cells[pair.neighbor_id]) for pair in pairs]) >= recall:
+            break
+        count += 1 + count // 8
+    return count
 
 
 def _neighbors_of_further_copies(marked: DataFrame, searched: DataFrame, k: int) -> DataFrame:

@@ -17,12 +17,13 @@ def nearest_center(axes: Sequence[str], centers: Mapping[int, Sequence[float]])
 
 
 def learn_centers(
-    points: DataFrame, axes: Sequence[str], first_group: Column, max_steps: int, unsettled_share: float
+    points: DataFrame, axes: Sequence[str], first_group: Column, unsettled_share: float
 ) -> dict[int, list[float]]:
     """Regroup the points around the means of their groups, one aggregate per step, and return the centres.
 
     Stops at the first centres from which another step would move at most `unsettled_share` of the points to a
-    different centre. No step makes the summed squared distance worse.
+    different centre. No step makes the summed squared distance worse, so the steps come to an end; should
+    rounding errors ever lead in a circle, that is an error.
     """
     # Single precision hides the last bits of a sum, which depend on the order in which tasks finish.
     mean = F.array(*[F.avg(axis).cast("float") for axis in axes])
@@ -36,11 +37,13 @@ def learn_centers(
     centers, _ = regroup(first_group, F.lit(True))
     group = nearest_center(axes, centers)
     means, _ = regroup(group, F.lit(True))
-    for _ in range(max_steps):
+    visited = []
+    while centers not in visited:
+        visited.append(centers)
         next_centers = centers | means
         next_group = nearest_center(axes, next_centers)
         means, is_settled = regroup(next_group, next_group != group)
         if is_settled:
-            break
+            return centers
         centers, group = next_centers, next_group
-    return centers
+    raise ArithmeticError(f"the centres returned to {centers} without settling")

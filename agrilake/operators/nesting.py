@@ -5,21 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrilake.functions.arrays import or_empty
-from agrilake.operators.joins import lookup
+from agrilake.operators.joins import lookup, not_matching
 from agrilake.operators.ranking import number_within, with_copy_number
 
 
 def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
     """One row per key with the list of its rows' `fields`, sorted by those fields.
 
-    The list is one value, which must fit into a task. Use `nest_in_pages` where a key may have millions of rows.
+    The list is one value, which must fit into a task. Use `with_page` where a key may have millions of rows.
     """
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
-def nest_in_pages(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, page_size: int) -> DataFrame:
-    """Like `nest`, but a key's sorted list continues over rows numbered `page` 1, 2, ... of bounded size.
+def with_page(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], page_size: int) -> DataFrame:
+    """The `keys` and `fields`, and the `page`, from 1, on which a row stands when its key's sorted list is cut up.
 
     The rows must come straight from files; see `with_copy_number`.
     """
@@ -27,14 +26,25 @@ def nest_in_pages(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], n
         raise ValueError("page_size must be at least 1")
     copies = with_copy_number(rows.select(*keys, *fields), "_copy")
     numbered = number_within(copies, keys, [*fields, "_copy"], "_number")
-    paged = numbered.withColumn("page", F.expr(f"(_number - 1) div {page_size} + 1"))
-    return nest(paged, [*keys, "page"], fields, name)
+    return numbered.select(*keys, *fields, F.expr(f"(_number - 1) div {page_size} + 1").alias("page"))
 
 
 def embed(
-    parents: DataFrame, parent_key: str, children: DataFrame, child_key: str, fields: Sequence[str], name: str
+    parents: DataFrame,
+    parent_key: str,
+    children: DataFrame,
+    child_key: str,
+    fields: Sequence[str],
+    name: str,
+    divided_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each parent the list of its children; it is empty if there are none. Null keys match nothing."""
-    keyed = children.where(F.col(child_key).isNotNull()).withColumn(parent_key, F.col(child_key))
-    lists = nest(keyed, [parent_key], fields, name)
-    return lookup(parents, lists, [parent_key], "left").withColumn(name, or_empty(name))
+    """Give each of the distinct parents the list of its children, which may be empty. Null keys match nothing.
+
+    A parent has one row for each value that its children have in the columns `divided_by`, null without children.
+    Unlike an outer join, an inner one can split a hot parent. The lists are built last, and never shuffled.
+    """
+    keyed = children.select(F.col(child_key).alias(parent_key), *divided_by, F.struct(*fields).alias(name))
+    joined = lookup(keyed.dropna(subset=parent_key), parents, [parent_key])
+    childless = not_matching(parents, keyed.select(parent_key).dropna().distinct(), [parent_key])
+    by_parent = joined.unionByName(childless, allowMissingColumns=True).groupBy(*parents.columns, *divided_by)
+    return by_parent.agg(F.sort_array(F.collect_list(name)).alias(name))

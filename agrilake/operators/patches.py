@@ -31,15 +31,15 @@ class FieldMerge:
         is_set = is_set or {field: F.col(field).isNotNull() for field in self.fields}
         return record(**{field: F.when(is_set[field], version) for field in self.fields}).alias("set_at")
 
-    def reduce(self, patches: DataFrame) -> DataFrame:
-        """One row per key, each field holding the value of the newest patch that set it."""
+    def aggregates(self) -> list[Column]:
+        """What merges a key's patches, each field taking the value of the newest patch that set it."""
         versions = {field: F.col("set_at")[field] for field in self.fields}
-        return patches.groupBy(*self.keys).agg(
+        return [
             *[F.max_by(field, version).alias(field) for field, version in versions.items()],
             record(**{field: F.max(version) for field, version in versions.items()}).alias("set_at"),
             *[aggregate(name).alias(name) for name, aggregate in self.totals.items()],
-        )
+        ]
 
-    def combine(self, stored: DataFrame, patches: DataFrame) -> DataFrame:
-        """The stored rows with the patches applied."""
-        return self.reduce(stored.unionByName(patches.select(*stored.columns)))
+    def reduce(self, patches: DataFrame) -> DataFrame:
+        """One merged patch per key."""
+        return patches.groupBy(*self.keys).agg(*self.aggregates())

@@ -36,12 +36,13 @@ def intermediate_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[
 def _write_and_release(rows: DataFrame, folder: Folder) -> DataFrame:
     """Once the table exists nothing reads the shuffle files behind it, so Spark is told to delete them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    was_off = settings.get(_SHUFFLE_CLEANUP) != "true"
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return write_parquet(rows, folder.path, compression="zstd")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 @contextmanager

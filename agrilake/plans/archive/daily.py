@@ -155,9 +155,9 @@ def full_refresh(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) ->
     return warehouse.report("full_refresh", cities=cities, days=day_count)
 
 
-def cached_series(warehouse: Warehouse) -> DataFrame:
-    """The series that `full_refresh` published, one typed row per city."""
-    return snapshots.scan(warehouse.table(SERIES_SNAPSHOTS).read(), "weather:", _SERIES_BODY)
+def cached_series(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The live series that `full_refresh` published, one typed row per city."""
+    return snapshots.scan(warehouse.table(SERIES_SNAPSHOTS).read(), "weather:", _SERIES_BODY, as_of)
 
 
 def averages_by_grain(payloads: DataFrame) -> DataFrame:

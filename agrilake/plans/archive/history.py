@@ -10,20 +10,29 @@ from agrilake.functions.structs import named
 from agrilake.functions.times import parse_date, year_before
 from agrilake.operators.joins import lookup
 from agrilake.operators.nesting import nest
-from agrilake.operators.reuse import materialize, with_columns_once
+from agrilake.operators.reuse import materialize, persisted, with_columns_once
 from agrilake.plans.archive.payloads import DAILY, PAYLOAD_ORDER
 from agrilake.plans.load_audit import AUDIT_COLUMNS, SYNC_INTERVAL_MIN, with_load_audit
 from agrilake.sources import snapshots
+from agrilake.sources.changes import ChangeTableSpec
 from agrilake.sources.partitioning import by_month
 from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
-HISTORY = TableSpec(
+HISTORY = ChangeTableSpec(
     "daily_weather_history",
     """payload_id bigint, list_index int, city string, obs_date date,
     temp_max_c double, temp_min_c double, precipitation_mm double, fetched_at timestamp""",
-    ["payload_id", "list_index"],
-    by_month("obs_date"),
+    ["city", "payload_id", "list_index"],
+    partitioning=by_month("obs_date"),
+)
+SPANS = ChangeTableSpec(
+    "daily_weather_spans",
+    """span_city string, span_month date, span_first date, span_last date,
+    span_payload struct<fetched_at: timestamp, payload_id: bigint>""",
+    ["span_city", "span_month", "span_first", "span_last"],
+    ["span_payload"],
+    partitioning=by_month("span_month"),
 )
 TRAILING_MONTHS = TableSpec(
     "trailing_year_months",
@@ -55,28 +64,27 @@ def covered_spans(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _outside(entries: DataFrame, spans: DataFrame, displaces: Column) -> DataFrame:
-    """The entries that lie in no displacing span: a range join made an equi-join on city and month."""
+def _is_displaced() -> Column:
+    """Whether an entry lies in the span of a later payload: a range join made an equi-join on city and month."""
     same_month = (F.col("city") == F.col("span_city")) & (F.trunc("obs_date", "month") == F.col("span_month"))
     inside = F.col("obs_date").between(F.col("span_first"), F.col("span_last"))
-    return entries.join(spans, same_month & inside & displaces, "left_anti")
+    return same_month & inside & (F.col("span_payload") > F.struct(*PAYLOAD_ORDER))
 
 
 def apply_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
-    """Apply payloads to the stored history as if one by one in the order of their fetching.
+    """Apply payloads to the stored history as if all had come one by one in the order of their fetching.
 
-    An entry survives exactly if no later payload of its city covers its date, which needs no loop.
-    Successive calls must come in the order of fetching too; repeating a call changes nothing.
+    An entry survives exactly if no later payload of its city covers its date, which needs no loop. The covered spans
+    are stored too, so loads may repeat or come in any order.
     """
-    own_payload = F.struct(*PAYLOAD_ORDER)
+    history, known_spans = warehouse.table(HISTORY), warehouse.table(SPANS)
     entries = DAILY.entries(payloads).withColumnRenamed("precip_mm", "precipitation_mm")
-
-    def replace_ranges(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        spans = changes.drop("obs_date")
-        kept = _outside(stored, spans, F.col("span_payload") >= own_payload)
-        return kept.unionByName(_outside(entries.select(*stored.columns), spans, F.col("span_payload") > own_payload))
-
-    warehouse.table(HISTORY).merge(covered_spans(payloads).withColumn("obs_date", F.col("span_month")), replace_ranges)
+    with persisted(covered_spans(payloads)) as new_spans:
+        known_spans.upsert(new_spans)
+        months, cities = known_spans.partitions_of(new_spans), new_spans.select("span_city")
+        spans, stored = known_spans.read(months, like=cities), history.read(months, like=cities.toDF("city"))
+        displaced = stored.join(spans, _is_displaced(), "left_semi")
+        history.upsert(entries.join(spans, _is_displaced(), "left_anti"), deleted=displaced)
 
 
 def trailing_year_months(history: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from agrilake.plans import DEFAULT_AS_OF
 from agrilake.plans.archive import daily, history, hourly, soil
 from agrilake.plans.archive.payloads import SOIL
 from agrilake.sources import replay, schemas
-from agrilake.sources.files import read_documents, read_json
+from agrilake.sources.files import read_json, read_table
 from agrilake.sources.warehouse import Warehouse
 
 _AUDIT = ("warehouse_load_time", "load_mode", "sync_interval_min")
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, data_dir, "weather_payloads")
+    return read_table(spark, data_dir, "weather_payloads")
 
 
 def daily_weather_load(
@@ -54,7 +54,7 @@ def daily_weather_full_refresh(
     warehouse = Warehouse(spark, root)
     with replay.json_files(spark, data_dir, "weather_payloads") as path:
         daily.full_refresh(warehouse, read_json(spark, path, schemas.WEATHER_PAYLOADS), as_of)
-    series = daily.cached_series(warehouse)
+    series = daily.cached_series(warehouse, as_of)
     return series.select("city", "payload_id", "etl_batch_id", "day_count", "series", "ttl_seconds")
 
 
@@ -63,7 +63,7 @@ def daily_weather_range_replace(
 ) -> DataFrame:
     """Merge overlapping payloads into one history, each replacing the date range that it covers, and return it."""
     warehouse = Warehouse(spark, root)
-    for _, part in replay.successive_loads(_payloads(spark, data_dir), "fetched_at", loads):
+    for part in replay.successive_loads(_payloads(spark, data_dir), "fetched_at", loads):
         history.apply_payloads(warehouse, part)
     return warehouse.table(history.HISTORY).read().drop("fetched_at")
 
@@ -112,7 +112,7 @@ def soil_weather_day_keys(
     hours = SOIL.current_entries(_payloads(spark, data_dir), *soil.SUMMARY_MEASURES)
     soil.publish_days(warehouse, soil.daily_summary(hours), as_of)
     values = ["total_rain", "temp_high", "temp_low", "soil_moisture", "peak_humidity"]
-    return soil.published_days(warehouse).select("cache_key", "report_date", *values, "ttl_seconds")
+    return soil.published_days(warehouse, as_of).select("cache_key", "report_date", *values, "ttl_seconds")
 
 
 def weather_rollup_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:

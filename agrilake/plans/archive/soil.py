@@ -5,14 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrilake.functions.numbers import exact, exact_mean, round_half_even
+from agrilake.functions.numbers import rounded, rounded_mean, rounded_sum
 from agrilake.functions.structs import named, record
 from agrilake.functions.text import piece
 from agrilake.functions.times import parse_date
+from agrilake.operators.joins import matching
 from agrilake.operators.ranking import top_per_key
+from agrilake.operators.reuse import persisted
 from agrilake.plans.archive.payloads import ENTRY_ORDER, SOIL
 from agrilake.plans.load_audit import AUDIT_COLUMNS, with_load_audit
 from agrilake.sources import snapshots
+from agrilake.sources.changes import ChangeTableSpec
 from agrilake.sources.partitioning import by_month, by_utc_month
 from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
@@ -41,13 +44,14 @@ ENRICHED_HOURS = TableSpec(
     ["payload_id", "list_index"],
     by_utc_month("fetched_at"),
 )
-HOURS = TableSpec(
+HOURS = ChangeTableSpec(
     "soil_hourly_weather",
     f"{_ORIGIN}, local_time timestamp_ntz, {_MEASURES}, {AUDIT_COLUMNS}",
     ["city", "local_time"],
-    by_month("local_time"),
+    ENTRY_ORDER,
+    partitioning=by_month("local_time"),
 )
-DAY_KEYS = snapshots.snapshot_table("soil_day_snapshots")
+DAY_KEYS = snapshots.snapshot_table("soil_day_snapshots", "city string")
 
 
 def load_layers(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) -> dict:
@@ -65,7 +69,8 @@ def load_layers(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) -> d
     )
     raw = warehouse.table(RAW_HOURS).insert_new(hours)
     enriched = warehouse.table(ENRICHED_HOURS).insert_new(documents)
-    warehouse.table(HOURS).keep_latest(with_load_audit(hours, as_of), ENTRY_ORDER)
+    current = warehouse.table(HOURS)
+    current.upsert(current.merged(with_load_audit(hours, as_of)))
     return warehouse.report("load_layers", raw_rows=raw, enriched_documents=enriched)
 
 
@@ -73,12 +78,12 @@ def daily_summary(hours: DataFrame) -> DataFrame:
     """One rounded row per city and local date. The arithmetic is decimal, so row order never changes a digit."""
     return hours.groupBy("city", F.col("local_time").cast("date").alias("report_date")).agg(
         *named(
-            total_rain=round_half_even(F.try_sum(exact(F.col("rain"))), 2),
-            max_temp=round_half_even(exact(F.max("temperature")), 1),
-            min_temp=round_half_even(exact(F.min("temperature")), 1),
-            avg_temp=round_half_even(exact_mean(F.col("temperature")), 1),
-            soil_moisture=round_half_even(exact_mean(F.col("soil_moisture")), 4),
-            peak_humidity=round_half_even(exact(F.max("relative_humidity")), 1),
+            total_rain=rounded_sum(F.col("rain"), 2),
+            max_temp=rounded(F.max("temperature"), 1),
+            min_temp=rounded(F.min("temperature"), 1),
+            avg_temp=rounded_mean(F.col("temperature"), 1),
+            soil_moisture=rounded_mean(F.col("soil_moisture"), 4),
+            peak_humidity=rounded(F.max("relative_humidity"), 1),
         )
     )
 
@@ -91,15 +96,17 @@ def create_summary_view(warehouse: Warehouse, name: str = SUMMARY_VIEW) -> DataF
 
 
 def publish_days(warehouse: Warehouse, summary: DataFrame, as_of: datetime, days: int = PUBLISHED_DAYS) -> None:
-    """Publish each city's newest days under `weather:<date>:<city>`, replacing earlier values."""
+    """Publish each city's newest days under `weather:<date>:<city>`, in place of all its earlier keys."""
     recent = top_per_key(summary, ["city"], [F.desc("report_date")], days, "age")
     key = F.concat(F.lit(KEY_PREFIX), F.col("report_date").cast("string"), F.lit(":"), "city")
     extremes = named(temp_high=F.col("max_temp"), temp_low=F.col("min_temp"))
     value = record("total_rain", *extremes, "soil_moisture", "peak_humidity")
-    warehouse.table(DAY_KEYS).upsert(snapshots.entries(recent, key, value, as_of, snapshots.DEFAULT_TTL_SECONDS))
+    table = warehouse.table(DAY_KEYS)
+    with persisted(snapshots.entries(recent, key, value, as_of, snapshots.DEFAULT_TTL_SECONDS, ["city"])) as entries:
+        table.upsert(entries, deleted=matching(table.read(), entries, ["city"]))
 
 
-def published_days(warehouse: Warehouse) -> DataFrame:
-    """The published days as typed rows, each with the date that its key names."""
-    days = snapshots.scan(warehouse.table(DAY_KEYS).read(), KEY_PREFIX, _DAY_BODY)
+def published_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The days whose keys are alive, as typed rows, each with the date that its key names."""
+    days = snapshots.scan(warehouse.table(DAY_KEYS).read(), KEY_PREFIX, _DAY_BODY, as_of)
     return days.withColumn("report_date", parse_date(piece(F.col("cache_key"), ":", 1)))

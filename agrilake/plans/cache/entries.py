@@ -22,7 +22,7 @@ CROP_PREFIX = "agri:"
 WRITE_ORDER = ("cached_at", "write_id")
 FALLBACK_TTL_SECONDS = 30
 
-PURGED_SNAPSHOTS = snapshots.snapshot_table("purged_snapshots")
+PURGED_SNAPSHOTS = snapshots.snapshot_table("purged_snapshots", "write_id bigint", WRITE_ORDER)
 FALLBACK_SNAPSHOTS = snapshots.snapshot_table("fallback_snapshots")
 
 
@@ -73,30 +73,29 @@ def freshness(writes: DataFrame, as_of: datetime) -> DataFrame:
     return described.withColumn("sync_status", status).drop("interval")
 
 
-def flush_target(key: str | None = None, prefix: str | None = None) -> Column:
-    """The keys to flush: one key, or all keys under a prefix of plain text. The empty prefix is everything."""
-    if (key is None) == (prefix is None):
-        raise ValueError("give either a key or a prefix")
-    return F.col("cache_key") == key if prefix is None else F.col("cache_key").startswith(prefix)
+def invalidate(
+    warehouse: Warehouse, writes: DataFrame, as_of: datetime, key: str | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Apply new writes to the snapshot table, purge its dead entries, and flush one key or a prefix.
 
-
-def invalidate(warehouse: Warehouse, writes: DataFrame, target: Column, as_of: datetime) -> DataFrame:
-    """Leave only live entries outside the `flush_target` in the snapshot table, and report the number flushed.
-
-    Returns what became of every key.
+    A write is applied only once, so a flushed key stays away until it is written again. Returns what has become of
+    every key.
     """
+    table = warehouse.table(PURGED_SNAPSHOTS)
+    last = materialize(last_writes(writes, as_of), "keys")
+    new = table.unseen(last, "write_id")
+    table.upsert(new, sources=new.select("write_id"))
+    purged = table.delete_where(F.col("body").isNull() | ~snapshots.is_fresh(as_of))
+    warehouse.report("invalidate", purged=purged, flushed=snapshots.flush(table, key, prefix))
+
     outcome = (
         F.when(F.col("body").isNull(), "deleted")
         .when(~snapshots.is_fresh(as_of), "expired")
-        .when(target, "flushed")
+        .when(F.col("kept").isNull(), "flushed")
         .otherwise("kept")
     )
-    is_kept = F.col("outcome") == "kept"
-    remains = {"body": F.when(is_kept, F.col("body")), "expires_at": F.when(is_kept, snapshots.expires_at())}
-    judged = materialize(last_writes(writes, as_of).withColumn("outcome", outcome).withColumns(remains), "keys")
-    kept = warehouse.table(PURGED_SNAPSHOTS).overwrite(judged.where(is_kept))
-    warehouse.report("invalidate", flushed=judged.where(F.col("outcome") == "flushed").count(), kept=kept)
-    return judged.select("cache_key", "write_id", "outcome", "body", "expires_at")
+    kept = table.read().select("cache_key", record("body", expires_at=snapshots.expires_at()).alias("kept"))
+    return last.join(kept, "cache_key", "left").select("cache_key", "write_id", outcome.alias("outcome"), "kept.*")
 
 
 def crop_snapshot_rows(writes: DataFrame, as_of: datetime, prefix: str = CROP_PREFIX) -> DataFrame:

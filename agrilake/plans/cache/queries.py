@@ -1,11 +1,14 @@
 """Entry points of the cache jobs."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agrilake.plans import DEFAULT_AS_OF
-from agrilake.plans.cache import entries, store
+from agrilake.plans.cache import entries, read_through, store
 from agrilake.sources import replay
 from agrilake.sources.files import read_table
 from agrilake.sources.warehouse import Warehouse
@@ -18,16 +21,47 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_through_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
     """Apply sensor writes to the store and its cache together, and show where the cached value lacks fields."""
     warehouse = Warehouse(spark, root)
-    for _, part in replay.successive_loads(_writes(spark, data_dir), "written_at", loads):
+    for part in replay.successive_loads(_writes(spark, data_dir), "written_at", loads):
         store.write_through(warehouse, part)
     return store.store_beside_cache(warehouse)
 
 
 def cache_lookup_with_fallback(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """Answer all or some sensor keys from the cache while fresh, else from the newest document, naming the source."""
+    writes = _writes(spark, data_dir)
+    if keys is not None:
+        writes = writes.where(F.col("cache_key").isin(list(keys)))
+    return entries.lookup_with_fallback(Warehouse(spark, root), writes, as_of)
+
+
+def cache_read_through(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    first_crop: str = "Barley",
+    later_seconds: Sequence[int] = (20, 30),
+    ttl_seconds: int = read_through.TTL_SECONDS,
 ) -> DataFrame:
-    """Answer every sensor key from the cache while it is fresh, else from the newest document, naming the source."""
-    return entries.lookup_with_fallback(Warehouse(spark, root), _writes(spark, data_dir), as_of)
+    """Look up one crop's devices through an empty cache that fills itself, and then all devices at later times."""
+    warehouse = Warehouse(spark, root)
+    sensors, readings = (read_table(spark, data_dir, name) for name in ("sensors", "farm_readings"))
+    cache = warehouse.table(read_through.DEVICE_SNAPSHOTS)
+    cache.overwrite(cache.read().limit(0))
+    requests = [(0, sensors.where(F.col("crop") == first_crop)), *[(seconds, sensors) for seconds in later_seconds]]
+    answers = []
+    for number, (seconds, devices) in enumerate(requests, 1):
+        found = read_through.look_up(warehouse, readings, devices, as_of + timedelta(seconds=seconds), ttl_seconds)
+        answers.append(found.select(F.lit(number).alias("lookup_no"), "*"))
+    return reduce(DataFrame.unionByName, answers)
 
 
 def cache_freshness_report(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -45,8 +79,8 @@ def cache_invalidate(
     key: str | None = None,
 ) -> DataFrame:
     """Purge dead entries and flush one key if given, else a prefix (all, if empty); say what became of each key."""
-    target = entries.flush_target(prefix=prefix) if key is None else entries.flush_target(key=key)
-    return entries.invalidate(Warehouse(spark, root), _writes(spark, data_dir), target, as_of)
+    target = {"prefix": prefix} if key is None else {"key": key}
+    return entries.invalidate(Warehouse(spark, root), _writes(spark, data_dir), as_of, **target)
 
 
 def cache_prefix_scan(

@@ -1,6 +1,6 @@
 """The results of the cache jobs in DuckDB SQL."""
 
-from agrilake.plans.sql_fragments import RUN_TIME, instant, json_number, json_object, json_string
+from agrilake.plans.sql_fragments import RUN_TIME, instant, json_number, json_object, json_string, without_nan
 
 _LAST_FIRST = "written_at DESC, write_id DESC"
 IN_ORDER = "ORDER BY written_at, write_id"
@@ -89,3 +89,20 @@ FROM (
     )
 )
 """
+
+DEVICE_LOOKUPS = f"""
+WITH newest AS (
+    SELECT device_id, doc_id, farm_id, ts, {without_nan("sensor.temp_c")} AS temp_c,
+        {without_nan("sensor.moisture")} AS moisture, {without_nan("sensor.humidity")} AS humidity
+    FROM farm_readings QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ingested_at DESC, doc_id DESC) = 1
+), devices AS (
+    SELECT device_id, bool_or(crop IS NOT DISTINCT FROM 'Barley') AS is_early
+    FROM sensors WHERE device_id IS NOT NULL GROUP BY device_id
+), courses(is_early, lookup_no, origin, seconds) AS (
+    VALUES (true, 1, 'database', 30), (true, 2, 'cache', 10), (true, 3, 'database', 30),
+        (false, 2, 'database', 30), (false, 3, 'cache', 20)
+)
+SELECT lookup_no, device_id, if(doc_id IS NULL, 'none', origin) AS source,
+    if(doc_id IS NULL, NULL, seconds) AS ttl_left, newest.* EXCLUDE (device_id)
+FROM devices JOIN courses USING (is_early) LEFT JOIN newest USING (device_id)
+"""

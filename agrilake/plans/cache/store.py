@@ -9,10 +9,8 @@ from agrilake.operators.documents import with_json_fields
 from agrilake.operators.patches import FieldMerge
 from agrilake.operators.reuse import persisted
 from agrilake.plans.cache.entries import SENSOR_PREFIX, WRITE_ORDER, as_entries
-from agrilake.sources.journal import first_deliveries, journal_table
-from agrilake.sources.partitioning import by_hash, by_utc_day
+from agrilake.sources.changes import ChangeTableSpec
 from agrilake.sources.snapshots import snapshot_table
-from agrilake.sources.tables import Load, TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 # Each stored field's path in a body, and the JSON type that it must have there.
@@ -32,16 +30,13 @@ _STORE_COLUMNS = f"""
     set_at {_MERGE.set_at_type(_VERSION)}
 """
 
-WRITE_THROUGH_STORE = TableSpec("write_through_store", _STORE_COLUMNS, ["sensor_code"], by_hash("sensor_code"))
-WRITE_THROUGH_SNAPSHOTS = snapshot_table("write_through_snapshots", "write_id bigint")
-WRITE_BEHIND_STORE = TableSpec(
+WRITE_THROUGH_STORE = ChangeTableSpec("write_through_store", _STORE_COLUMNS, _MERGE.keys, aggregates=_MERGE.aggregates)
+WRITE_THROUGH_SNAPSHOTS = snapshot_table("write_through_snapshots", "write_id bigint", WRITE_ORDER)
+WRITE_BEHIND_STORE = ChangeTableSpec(
     "write_behind_store",
     f"{_STORE_COLUMNS}, write_count bigint, last_write {_VERSION}",
-    ["sensor_code"],
-    by_hash("sensor_code"),
-)
-FLUSHED_WRITES = journal_table(
-    "flushed_writes", "write_id bigint, cached_at timestamp", "write_id", by_utc_day("cached_at")
+    _COUNTING_MERGE.keys,
+    aggregates=_COUNTING_MERGE.aggregates,
 )
 
 
@@ -76,9 +71,9 @@ def write_through(warehouse: Warehouse, writes: DataFrame) -> None:
     patches = _patches(as_entries(writes, SENSOR_PREFIX))
     last_entry = record(*WRITE_ORDER, "cache_key", "body")
     with persisted(_CACHING_MERGE.reduce(patches.withColumn("last_entry", last_entry))) as sensors:
-        warehouse.table(WRITE_THROUGH_STORE).merge(sensors, _MERGE.combine)
+        warehouse.table(WRITE_THROUGH_STORE).upsert(sensors)
         cached = sensors.select("last_entry.*", *named(ttl_seconds=F.lit(None).cast("int")))
-        warehouse.table(WRITE_THROUGH_SNAPSHOTS).keep_latest(cached, WRITE_ORDER)
+        warehouse.table(WRITE_THROUGH_SNAPSHOTS).upsert(cached)
 
 
 def store_beside_cache(warehouse: Warehouse) -> DataFrame:
@@ -91,12 +86,10 @@ def store_beside_cache(warehouse: Warehouse) -> DataFrame:
     return both.withColumn("cache_complete", is_complete).drop("cached_fields")
 
 
-def flush(warehouse: Warehouse, writes: DataFrame, load: Load) -> None:
-    """Merge queued sensor writes into the store in bulk. A write counts once, and so does a load."""
+def flush(warehouse: Warehouse, writes: DataFrame) -> None:
+    """Merge queued sensor writes into the store in bulk. A write counts once, in whichever flushes it comes."""
     table = warehouse.table(WRITE_BEHIND_STORE)
-    if table.has_load(load):
-        return
-    queued = as_entries(writes, SENSOR_PREFIX).drop("ttl_seconds").dropDuplicates(list(WRITE_ORDER))
-    patches = _patches(first_deliveries(warehouse.table(FLUSHED_WRITES), table, queued, load))
-    counted = patches.select("*", *named(write_count=1, last_write=record(*WRITE_ORDER)))
-    table.merge(_COUNTING_MERGE.reduce(counted), _COUNTING_MERGE.combine, load)
+    queued = as_entries(writes, SENSOR_PREFIX).drop("ttl_seconds")
+    with persisted(table.unseen(queued, "write_id").dropDuplicates(["write_id"])) as new:
+        counted = _patches(new).select("*", *named(write_count=1, last_write=record(*WRITE_ORDER)))
+        table.upsert(table.merged(counted), sources=new.select("write_id"))

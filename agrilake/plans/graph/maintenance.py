@@ -8,10 +8,8 @@ from agrilake.functions.text import is_filled
 from agrilake.operators.patches import FieldMerge
 from agrilake.operators.reuse import materialize, persisted
 from agrilake.plans.graph.paths import with_end_nodes
+from agrilake.sources.changes import ChangeTableSpec, totals
 from agrilake.sources.files import write_parquet
-from agrilake.sources.journal import first_deliveries, journal_table
-from agrilake.sources.partitioning import by_hash
-from agrilake.sources.tables import Load, TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 _PROPERTY_TYPES = {
@@ -22,23 +20,21 @@ _PROPERTY_TYPES = {
 _RENAMED_PROPERTIES = {"id": "business_id", "type": "device_type", "value": "reading_value"}
 
 NODE_MERGE = FieldMerge(["node_label", "business_id"], list(_PROPERTY_TYPES), {"node_id": F.min, "merged_nodes": F.sum})
-ENTITIES = TableSpec(
+ENTITIES = ChangeTableSpec(
     "graph_entities",
     f"""node_label string, business_id string, node_id bigint, merged_nodes bigint,
     {", ".join(f"{name} {data_type}" for name, data_type in _PROPERTY_TYPES.items())},
     set_at {NODE_MERGE.set_at_type("bigint")}""",
     NODE_MERGE.keys,
-    by_hash("business_id"),
+    aggregates=NODE_MERGE.aggregates,
 )
-RELATIONSHIPS = TableSpec(
+RELATIONSHIPS = ChangeTableSpec(
     "graph_relationships",
     """src_label string, src_key string, rel_type string, dst_label string, dst_key string,
     first_edge_id bigint, edge_count bigint""",
     ["src_label", "src_key", "rel_type", "dst_label", "dst_key"],
-    by_hash("src_key", "dst_key"),
+    aggregates=totals(first_edge_id=F.min, edge_count=F.sum),
 )
-MERGED_NODES = journal_table("graph_merged_nodes", "node_id bigint", "node_id", by_hash("node_id"))
-MERGED_EDGES = journal_table("graph_merged_edges", "edge_id bigint", "edge_id", by_hash("edge_id"))
 REMAINING_NODES, REMAINING_EDGES = "remaining_graph/nodes", "remaining_graph/edges"
 
 
@@ -46,21 +42,20 @@ def _is_identified() -> Column:
     return F.col("node_label").isNotNull() & is_filled(F.col("props.id"))
 
 
-def merge_nodes(warehouse: Warehouse, nodes: DataFrame, load: Load) -> dict:
+def merge_nodes(warehouse: Warehouse, nodes: DataFrame) -> dict:
     """Merge nodes into one entity per label and business id; a higher node id overrides the properties it has.
 
     A node counts once, in whichever loads it comes.
     """
     table = warehouse.table(ENTITIES)
-    if not table.has_load(load):
-        new = first_deliveries(warehouse.table(MERGED_NODES), table, nodes.where(_is_identified()), load)
+    with persisted(table.unseen(nodes.where(_is_identified()), "node_id")) as new:
         flat = new.select("node_id", "node_label", "props.*").withColumnsRenamed(_RENAMED_PROPERTIES)
         patches = flat.select("*", NODE_MERGE.set_at(F.col("node_id")), *named(merged_nodes=1))
-        table.merge(patches, NODE_MERGE.combine, load)
-    return warehouse.report("merge_nodes", load=load.name, skipped=nodes.where(~_is_identified()).count())
+        table.upsert(table.merged(patches), sources=new.select("node_id"))
+    return warehouse.report("merge_nodes", skipped=nodes.where(~_is_identified()).count())
 
 
-def merge_edges(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, load: Load) -> dict:
+def merge_edges(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame) -> dict:
     """Merge edges into one relationship per type and pair of entities, skipping those that lack an entity.
 
     An edge counts once, in whichever loads it comes.
@@ -69,11 +64,10 @@ def merge_edges(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, load:
     entities = nodes.where(_is_identified())
     with persisted(with_end_nodes(edges, entities, label=F.col("node_label"), key=F.col("props.id"))) as usable:
         skipped = edges.count() - usable.count()
-        if not table.has_load(load):
-            new = first_deliveries(warehouse.table(MERGED_EDGES), table, usable, load)
-            counted = new.select(*RELATIONSHIPS.keys, *named(first_edge_id=F.col("edge_id"), edge_count=1))
-            table.accumulate(counted, {"first_edge_id": F.min, "edge_count": F.sum}, load)
-    return warehouse.report("merge_edges", load=load.name, skipped=skipped)
+        new = table.unseen(usable, "edge_id")
+        counted = new.select(*RELATIONSHIPS.keys, *named(first_edge_id=F.col("edge_id"), edge_count=1))
+        table.upsert(table.merged(counted), sources=new.select("edge_id"))
+    return warehouse.report("merge_edges", skipped=skipped)
 
 
 def detach_delete(warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, label: str) -> DataFrame:

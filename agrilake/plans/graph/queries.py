@@ -16,8 +16,8 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def graph_node_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
     """Merge the nodes by label and business id, later properties updating earlier ones, and return the entities."""
     warehouse = Warehouse(spark, root)
-    for load, part in replay.successive_loads(read_table(spark, data_dir, "graph_nodes"), "node_id", loads):
-        maintenance.merge_nodes(warehouse, part, load)
+    for part in replay.successive_loads(read_table(spark, data_dir, "graph_nodes"), "node_id", loads):
+        maintenance.merge_nodes(warehouse, part)
     return warehouse.table(maintenance.ENTITIES).read().drop("set_at")
 
 
@@ -25,8 +25,8 @@ def graph_edge_upsert(spark: SparkSession, data_dir: str, *, root: str | None =
     """Keep each relationship between two existing entities once, and return the relationships."""
     warehouse = Warehouse(spark, root)
     nodes, edges = _graph(spark, data_dir)
-    for load, part in replay.successive_loads(edges, "edge_id", loads):
-        maintenance.merge_edges(warehouse, nodes, part, load)
+    for part in replay.successive_loads(edges, "edge_id", loads):
+        maintenance.merge_edges(warehouse, nodes, part)
     return warehouse.table(maintenance.RELATIONSHIPS).read()
 
 

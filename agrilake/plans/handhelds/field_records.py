@@ -27,8 +27,13 @@ def record_rules() -> dict[str, Column]:
 
 
 def dry_soil_alerts(records: DataFrame, below: float = DRY_SOIL_PERCENT) -> DataFrame:
-    """One flat alert per record whose samples have an exact mean below the limit."""
-    averaged = with_columns_once(records, mean=arrays.exact_mean(F.col("sensor_readings")))
-    dry = averaged.where(F.col("mean") < F.lit(below).cast("decimal(18,6)"))
-    alert = named(avg_moisture=F.col("mean").try_cast("decimal(5,2)"), alert_flag=True)
-    return dry.select("record_id", "field_id", "crop", *alert)
+    """One flat alert per record whose samples have an exact mean below the limit.
+
+    Samples too large for decimals are averaged as doubles. A mean that does not fit the alert's column is null there.
+    """
+    samples = F.col("sensor_readings")
+    exact, rough = F.col("mean"), arrays.rough_mean(samples)
+    averaged = with_columns_once(records, mean=arrays.exact_mean(samples))
+    dry = averaged.where(F.coalesce(exact < F.lit(below).cast("decimal(18,6)"), rough < below))
+    shown = F.coalesce(exact.try_cast("decimal(5,2)"), rough.try_cast("decimal(5,2)"))
+    return dry.select("record_id", "field_id", "crop", *named(avg_moisture=shown, alert_flag=True))

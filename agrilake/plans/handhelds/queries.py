@@ -1,5 +1,7 @@
 """Entry points of the jobs on handheld data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def sync_replace_upsert(spark: SparkSession, data_dir: str, *, root: str | None
     """Sync envelope files by whole-row upsert, write each author's row count, and return the central table."""
     warehouse = Warehouse(spark, root)
     with replay.json_files(spark, data_dir, "sync_envelopes") as path:
-        for _, part in replay.successive_loads(read_json(spark, path, schemas.SYNC_ENVELOPES), "received_at", loads):
+        for part in replay.successive_loads(read_json(spark, path, schemas.SYNC_ENVELOPES), "received_at", loads):
             sync.replace_records(warehouse, part)
     write_parquet(sync.rows_per_author(warehouse), warehouse.path("synced_rows_per_author"))
     return warehouse.table(sync.REPLACED_RECORDS).read().drop("received_at", "list_index")
@@ -27,13 +29,33 @@ def sync_replace_upsert(spark: SparkSession, data_dir: str, *, root: str | None
 def sync_merge_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None, loads: int = 2) -> DataFrame:
     """Sync the records field by field, so that fields left out survive, and return the central table."""
     warehouse = Warehouse(spark, root)
-    for load, part in replay.successive_loads(_envelopes(spark, data_dir), "received_at", loads):
-        sync.merge_records(warehouse, part, load)
+    for part in replay.successive_loads(_envelopes(spark, data_dir), "received_at", loads):
+        sync.merge_records(warehouse, part)
     last_envelope_id = F.col("last_update.envelope_id").alias("last_envelope_id")
     merged = warehouse.table(sync.MERGED_RECORDS).read()
     return merged.select(*sync.RECORD_KEY, *sync.RECORD_MERGE.fields, last_envelope_id, "update_count")
 
 
+def author_records_reload(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    loads: int = 2,
+    reload: bool = True,
+    record_ids: Sequence[int] = range(1, envelopes.BATCH_SIZE + 1),
+    author: str | None = None,
+) -> DataFrame:
+    """Replace each author's stored records by their newest upload, unless told not to, and look up a list of ids."""
+    warehouse = Warehouse(spark, root)
+    if reload:
+        for part in replay.successive_loads(_envelopes(spark, data_dir), "received_at", loads):
+            sync.reload_authors(warehouse, part)
+    fields = ["record_id", "sensor_code", "reading", "ts", "notes"]
+    found = sync.find_records(warehouse, record_ids, author)
+    return found.select("author", "list_index", "envelope_id", "last_sync", *fields, "verified_count")
+
+
 def sync_batch_gate(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Accept or refuse each uploaded batch as a whole, store the accepted ones, and return the verdicts."""
     return envelopes.gate(Warehouse(spark, root), _envelopes(spark, data_dir))

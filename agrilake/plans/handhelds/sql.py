@@ -97,3 +97,12 @@ FROM (SELECT record_id, ({rule}) IS TRUE AS holds FROM field_records)
 """
     for name, rule in _RECORD_RULES.items()
 )
+
+NEWEST_UPLOAD_RECORDS = f"""
+SELECT author, list_index, envelope_id, last_sync, record_id, sensor_code, reading, ts, notes,
+    count(*) OVER (PARTITION BY author) AS verified_count
+FROM {RECORDS}
+WHERE record_id BETWEEN 1 AND 10 AND author IS NOT NULL AND envelope_id IN (
+    SELECT last(envelope_id ORDER BY received_at, envelope_id) FROM sync_envelopes GROUP BY metadata.author
+)
+"""

@@ -1,4 +1,7 @@
-"""Syncing envelopes into a central table keyed by author and record id, by whole rows or field by field."""
+"""Syncing envelopes into a central table keyed by author and record id, by whole rows or field by field.
+
+A third way, for crews that upload everything each time, replaces all of an author's records at once.
+"""
 
 from collections.abc import Collection
 
@@ -7,7 +10,8 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named
 from agrilake.functions.times import parse_instant
-from agrilake.operators.joins import lookup, matching
+from agrilake.operators.joins import lookup
+from agrilake.operators.observing import counted
 from agrilake.operators.patches import FieldMerge
 from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import persisted
@@ -21,25 +25,26 @@ from agrilake.plans.handhelds.envelopes import (
     records_of,
     signed,
 )
-from agrilake.sources.journal import first_deliveries, journal_table
-from agrilake.sources.partitioning import by_hash, by_utc_month
-from agrilake.sources.tables import Load, TableSpec
+from agrilake.sources import schemas
+from agrilake.sources.changes import ChangeTableSpec
+from agrilake.sources.partitioning import by_utc_month
+from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
 
 RECORD_KEY = ["author", "record_id"]
 
-REPLACED_RECORDS = TableSpec(
+REPLACED_RECORDS = ChangeTableSpec(
     "synced_records",
     f"""author string, record_id bigint, sensor_code string, reading double, measured_at timestamp, notes string,
     {RECORD_ORDER_COLUMNS}, last_sync string, uuid_source string""",
     RECORD_KEY,
-    by_hash("author"),
+    RECORD_ORDER,
 )
-LAST_ENVELOPES = TableSpec(
+LAST_ENVELOPES = ChangeTableSpec(
     "synced_authors",
     "author string, last_envelope struct<received_at: timestamp, envelope_id: bigint>",
     ["author"],
-    by_hash("author"),
+    ["last_envelope"],
 )
 REFUSED_ENVELOPES = TableSpec(
     "refused_envelopes",
@@ -54,17 +59,15 @@ RECORD_MERGE = FieldMerge(
     fields=["sensor_code", "reading", "measured_at", "notes", "tags"],
     totals={"last_update": F.max, "update_count": F.sum},
 )
-MERGED_RECORDS = TableSpec(
+MERGED_RECORDS = ChangeTableSpec(
     "merged_records",
     f"""author string, record_id bigint,
     sensor_code string, reading double, measured_at timestamp, notes string, tags array<string>,
     set_at {RECORD_MERGE.set_at_type(_VERSION)}, last_update {_VERSION}, update_count bigint""",
     RECORD_KEY,
-    by_hash("author"),
-)
-MERGED_ENVELOPES = journal_table(
-    "merged_envelopes", "envelope_id bigint, received_at timestamp", "envelope_id", by_utc_month("received_at")
+    aggregates=RECORD_MERGE.aggregates,
 )
+NEWEST_UPLOADS = ChangeTableSpec("newest_uploads", f"author string, {schemas.SYNC_ENVELOPES}", ["author"], ENVELOPE_ORDER)
 
 
 def _refusal() -> Column:
@@ -80,53 +83,58 @@ def replace_records(warehouse: Warehouse, envelopes: DataFrame) -> dict:
     authors remember the envelope that last wrote them, so loads may repeat or come out of order.
     """
     envelope = F.struct(*ENVELOPE_ORDER)
-    authors = warehouse.table(LAST_ENVELOPES)
+    authors, table = warehouse.table(LAST_ENVELOPES), warehouse.table(REPLACED_RECORDS)
     with persisted(cut_to_batch(envelopes).withColumn("refusal", _refusal())) as judged:
         refused = judged.dropna(subset="refusal").select(*ENVELOPE_ORDER, "metadata.author", "refusal").distinct()
         refused_count = warehouse.table(REFUSED_ENVELOPES).insert_new(refused)
 
         applied = judged.where(F.col("refusal").isNull())
         senders = applied.groupBy("metadata.author").agg(F.max(envelope).alias("last_envelope"))
-        authors.accumulate(senders, {"last_envelope": F.max}, load=None)
-        records = records_of(applied).dropna(subset="record_id").withColumn("measured_at", measured_at())
+        authors.upsert(senders)
+        senders = authors.read(like=senders.select("author"))
 
-        def replace_and_sweep(stored: DataFrame, _: DataFrame) -> DataFrame:
-            rows = latest_per_key(stored.unionByName(records.select(*stored.columns)), RECORD_KEY, RECORD_ORDER)
-            is_stray = (F.col("record_id") > BATCH_SIZE) & (envelope < F.col("last_envelope"))
-            return lookup(rows, authors.read(), ["author"]).where(~is_stray)
-
-        warehouse.table(REPLACED_RECORDS).merge(senders, replace_and_sweep)
+        records = records_of(applied).dropna(subset="record_id").withColumn("measured_at", measured_at())
+        new, stored = (lookup(rows, senders, ["author"]) for rows in (table.merged(records), table.read()))
+        is_stray = (F.col("record_id") > BATCH_SIZE) & (envelope < F.col("last_envelope"))
+        table.upsert(new.where(~is_stray), deleted=stored.where(is_stray))
     return warehouse.report("replace_records", refused_envelopes=refused_count)
 
 
-def find_records(warehouse: Warehouse, author: str, record_ids: Collection[int] | None = None) -> DataFrame:
-    """An author's rows after `replace_records`, or those with the given ids. Only the author's bucket is read."""
-    wanted = warehouse.spark.range(1).select(*named(author=author))
-    rows = warehouse.table(REPLACED_RECORDS).read_around(wanted).where(F.col("author") == author)
-    return rows if record_ids is None else rows.where(F.col("record_id").isin(list(record_ids)))
-
-
 def rows_per_author(warehouse: Warehouse) -> DataFrame:
     """How many rows `replace_records` has left for each author, also for those with none."""
     counts = warehouse.table(REPLACED_RECORDS).read().groupBy("author").agg(F.count("*").alias("stored_rows"))
     return warehouse.table(LAST_ENVELOPES).read().select("author").join(counts, "author", "left").fillna(0)
 
 
-def merge_records(warehouse: Warehouse, envelopes: DataFrame, load: Load) -> dict:
+def merge_records(warehouse: Warehouse, envelopes: DataFrame) -> dict:
     """Let each record set only the fields that it has. An envelope counts once, in whichever loads it comes."""
     table = warehouse.table(MERGED_RECORDS)
-    if table.has_load(load):
-        return warehouse.report("merge_records", load=load.name, inserted=0, updated=0)
-    unique = signed(envelopes).dropDuplicates(list(ENVELOPE_ORDER))
-    records = records_of(first_deliveries(warehouse.table(MERGED_ENVELOPES), table, unique, load))
     version = F.struct(*RECORD_ORDER)
-    patches = (
-        records.dropna(subset="record_id")
-        .withColumn("measured_at", measured_at())
-        .select("*", RECORD_MERGE.set_at(version), *named(last_update=version, update_count=1))
-    )
-    with persisted(RECORD_MERGE.reduce(patches)) as changes:
-        sizes = table.rows_per_partition(changes)
-        updated = matching(table.read(sizes), changes, RECORD_KEY).count()
-        table.rewrite(sizes, lambda stored: RECORD_MERGE.combine(stored, changes), load)
-    return warehouse.report("merge_records", load=load.name, inserted=sum(sizes.values()) - updated, updated=updated)
+    with persisted(table.unseen(signed(envelopes), "envelope_id").dropDuplicates(["envelope_id"])) as new:
+        patches = (
+            records_of(new)
+            .dropna(subset="record_id")
+            .withColumn("measured_at", measured_at())
+            .select("*", RECORD_MERGE.set_at(version), *named(last_update=version, update_count=1))
+        )
+        stored_keys = table.read().select(*RECORD_KEY, *named(is_stored=True))
+        changes, updated = counted(lookup(table.merged(patches), stored_keys, RECORD_KEY, "left"), F.col("is_stored"))
+        changed = table.upsert(changes, sources=new.select("envelope_id"))
+    return warehouse.report("merge_records", inserted=changed - updated(), updated=updated())
+
+
+def reload_authors(warehouse: Warehouse, envelopes: DataFrame) -> dict:
+    """Let each author's newest envelope, even an empty one, stand for all of their records."""
+    table = warehouse.table(NEWEST_UPLOADS)
+    newest = table.merged(signed(envelopes).select("*", "metadata.author"))
+    return warehouse.report("reload_authors", authors=table.upsert(newest))
+
+
+def find_records(warehouse: Warehouse, record_ids: Collection[int], author: str | None = None) -> DataFrame:
+    """The records of `reload_authors` that have one of the ids, each with the number found for its author."""
+    uploads = warehouse.table(NEWEST_UPLOADS).read()
+    if author is not None:
+        uploads = uploads.where(F.col("author") == author)
+    found = F.size(F.filter("records.id", lambda record_id: record_id.isin(list(record_ids))))
+    records = records_of(uploads.drop("author").withColumn("verified_count", found.cast("bigint")))
+    return records.where(F.col("record_id").isin(list(record_ids)))

@@ -17,7 +17,6 @@ from agrilake.plans.migration.register import current_sensors, with_sensor
 from agrilake.plans.readings.collection import with_measures
 
 FEATURES = {"temp_scaled": "temp_c", "moisture_scaled": "moisture", "humidity_scaled": "humidity"}
-MAX_CLUSTERING_STEPS = 100
 UNSETTLED_SHARE = 0.01
 
 
@@ -53,7 +52,7 @@ def with_cluster(conditions: DataFrame, clusters: int) -> DataFrame:
     size, larger = divmod(farm_count, clusters)
     band_ends = [band * size + min(band, larger) for band in range(1, clusters)]
     band = sum(((F.col("place") > end).cast("int") for end in band_ends), F.lit(0).cast("int"))
-    centers = learn_centers(points, list(FEATURES), band, MAX_CLUSTERING_STEPS, UNSETTLED_SHARE)
+    centers = learn_centers(points, list(FEATURES), band, UNSETTLED_SHARE)
     return conditions.withColumn("cluster_id", nearest_center(list(FEATURES), centers))
 
 

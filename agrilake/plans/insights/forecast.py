@@ -24,36 +24,40 @@ RIDGE_PENALTY = 1e-3
 MAX_SWING_C = 20.0
 
 
-def _swing(difference: Column) -> Column:
+def _swing(difference: Column, limit: float) -> Column:
     """A temperature difference held within what weather does, so that an error value cannot dominate the fit."""
-    return F.greatest(F.least(or_zero(difference), F.lit(MAX_SWING_C)), F.lit(-MAX_SWING_C))
+    return F.greatest(F.least(or_zero(difference), F.lit(limit)), F.lit(-limit))
 
 
-def examples(payloads: DataFrame) -> DataFrame:
-    """One row per city and date with a maximum on it and on the day before; `features` use earlier days only."""
+def examples(payloads: DataFrame, max_swing_c: float = MAX_SWING_C) -> DataFrame:
+    """One row per city and date with a maximum on it and on the day before; `features` use earlier days only.
+
+    `clipped` counts the features that were held at `max_swing_c`.
+    """
 
     def recent_mean(measure: str, days: int) -> Column:
         return F.avg(measure).over(Window.partitionBy("city").orderBy("day").rangeBetween(-days, -1))
 
     previous = recent_mean("temp_max_c", 1)
     season = F.dayofyear("obs_date") * (2 * math.pi / 365.25)
-    features = [
-        *[_swing(recent_mean("temp_max_c", days) - previous) for days in RECENT_SPANS_DAYS],
-        _swing(recent_mean("temp_min_c", RECENT_SPANS_DAYS[-1]) - recent_mean("temp_min_c", 1)),
-        F.sin(season),
-        F.cos(season),
-    ]
+    swings = [recent_mean("temp_max_c", days) - previous for days in RECENT_SPANS_DAYS]
+    swings.append(recent_mean("temp_min_c", RECENT_SPANS_DAYS[-1]) - recent_mean("temp_min_c", 1))
+    features = F.array(*[_swing(swing, max_swing_c) for swing in swings], F.sin(season), F.cos(season))
+    clipped = sum((F.abs(or_zero(swing)) > max_swing_c).cast("int") for swing in swings)
     days = DAILY.current_entries(payloads, "temp_max_c", "temp_min_c").withColumn("day", F.unix_date("obs_date"))
-    described = named(actual_max_c=F.col("temp_max_c"), previous_max_c=previous, features=F.array(*features))
+    described = named(actual_max_c=F.col("temp_max_c"), previous_max_c=previous, features=features, clipped=clipped)
     return days.select("city", "obs_date", *described).dropna()
 
 
-def train(training: DataFrame) -> LinearRegressionModel | None:
+def _change() -> Column:
+    return F.col("actual_max_c") - F.col("previous_max_c")
+
+
+def train(training: DataFrame, max_swing_c: float = MAX_SWING_C) -> LinearRegressionModel | None:
     """Fit the model to examples; None if there are none."""
     if training.isEmpty():
         return None
-    change = _swing(F.col("actual_max_c") - F.col("previous_max_c"))
-    labelled = training.select(*named(features=array_to_vector("features"), label=change))
+    labelled = training.select(*named(features=array_to_vector("features"), label=_swing(_change(), max_swing_c)))
     return LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(labelled)
 
 
@@ -66,16 +70,22 @@ def predict(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     if model is not None:
         terms = [F.col("features")[index] * round(float(weight), 8) for index, weight in enumerate(model.coefficients)]
         predicted = F.coalesce(finite(sum(terms, predicted + round(model.intercept, 8))), predicted)
-    return rows.withColumn("predicted_max_c", predicted).drop("features")
+    return rows.withColumn("predicted_max_c", predicted).drop("features", "clipped")
 
 
-def train_and_score(warehouse: Warehouse, payloads: DataFrame, holdout_from: date) -> DataFrame:
+def train_and_score(
+    warehouse: Warehouse, payloads: DataFrame, holdout_from: date, max_swing_c: float = MAX_SWING_C
+) -> DataFrame:
     """Learn from the dates before `holdout_from`, save the model, and return its predictions from then on.
 
-    Their root mean squared error is reported beside that of the previous-day guess.
+    Their root mean squared error is reported beside that of the previous-day guess, and so are the numbers of
+    features and training labels that exceeded `max_swing_c`.
     """
-    rows = materialize(examples(payloads), "examples")
-    model = train(rows.where(F.col("obs_date") < holdout_from))
+    rows = materialize(examples(payloads, max_swing_c), "examples")
+    is_training = F.col("obs_date") < holdout_from
+    clipped = named(features=or_zero(F.sum("clipped")), labels=F.count_if(is_training & (F.abs(_change()) > max_swing_c)))
+    warehouse.report("clip_swings", **rows.agg(*clipped).first().asDict())
+    model = train(rows.where(is_training), max_swing_c)
     if model is not None:
         model.write().overwrite().save(warehouse.path(MODEL_FOLDER))
     scored = predict(rows.where(F.col("obs_date") >= holdout_from), model)

@@ -61,8 +61,13 @@ def approximate_moisture_percentiles(spark: SparkSession, data_dir: str) -> Data
 
 
 def next_day_temperature_model(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, holdout_from: date = date(2026, 5, 1)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    holdout_from: date = date(2026, 5, 1),
+    max_swing_c: float = forecast.MAX_SWING_C,
 ) -> DataFrame:
     """Learn and save a model of a city's next maximum temperature, and return its predictions of held-out dates."""
     payloads = read_table(spark, data_dir, "weather_payloads")
-    return forecast.train_and_score(Warehouse(spark, root), payloads, holdout_from)
+    return forecast.train_and_score(Warehouse(spark, root), payloads, holdout_from, max_swing_c)

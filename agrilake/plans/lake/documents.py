@@ -1,5 +1,6 @@
 """Graph paths and handheld records as lake documents under derived ids, so that reruns add nothing."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,11 @@ from agrilake.functions.numbers import or_zero
 from agrilake.functions.structs import named, pick, record
 from agrilake.functions.text import first_filled, is_filled
 from agrilake.functions.times import iso_millis, iso_seconds
-from agrilake.operators.joins import lookup, replace_matching
+from agrilake.operators.joins import lookup
 from agrilake.operators.ranking import latest_per_key
 from agrilake.plans.graph import paths
 from agrilake.plans.handhelds.envelopes import RECORD_ORDER, records_of, signed
-from agrilake.sources.partitioning import by_hash
-from agrilake.sources.tables import Load, TableSpec
+from agrilake.sources.changes import ChangeTableSpec
 from agrilake.sources.warehouse import Warehouse
 
 # The names and id prefixes by which the lake's readers know the two source stores.
@@ -25,7 +25,7 @@ DEFAULT_HANDHELD_TAGS = ["tablet"]
 
 _PROVENANCE = "lake_id string, source_db string, tags array<string>, ingested_at timestamp"
 
-DOCUMENTS = TableSpec(
+DOCUMENTS = ChangeTableSpec(
     "lake_documents",
     f"""{_PROVENANCE}, author string,
     record struct<record_id: bigint, sensor_code: string, reading: double, ts: string, notes: string>,
@@ -36,14 +36,12 @@ DOCUMENTS = TableSpec(
         value: double, temp_c: double, moisture: double, humidity: double, ts: timestamp
     >""",
     ["source_db", "author", "lake_id"],
-    by_hash("author", "lake_id"),
 )
-COMBINED = TableSpec(
+COMBINED = ChangeTableSpec(
     "lake_combined_readings",
     f"""{_PROVENANCE}, farm_name string, device_type string, unit string,
-    author string, sensor_code string, reading_value double""",
-    ["lake_id"],
-    by_hash("lake_id"),
+    author string, sensor_code string, reading_value double, origin string""",
+    ["source_db", "lake_id", "origin"],
 )
 
 
@@ -111,7 +109,7 @@ def graph_documents(nodes: DataFrame, edges: DataFrame, as_of: datetime) -> Data
 def upsert_documents(warehouse: Warehouse, documents: DataFrame) -> dict:
     """Store one source's documents in place of those with the same ids; all other documents stay."""
     table = warehouse.table(DOCUMENTS)
-    with_all_columns = table.read([]).unionByName(documents, allowMissingColumns=True)
+    with_all_columns = table.read().limit(0).unionByName(documents, allowMissingColumns=True)
     return warehouse.report("upsert_documents", upserted=table.upsert(with_all_columns))
 
 
@@ -120,10 +118,10 @@ def documents_of_source(warehouse: Warehouse, source_db: str) -> DataFrame:
     return warehouse.table(DOCUMENTS).read().where(F.col("source_db") == source_db)
 
 
-def _one_per_id(documents: DataFrame, order: list[str]) -> DataFrame:
-    """The last document per id, and every document without id, told apart by its place in `order`."""
-    keyed = documents.withColumn("own_place", F.when(F.col("lake_id").isNull(), F.struct(*order)))
-    return latest_per_key(keyed, ["lake_id", "own_place"], order).drop("own_place", *order)
+def _one_per_id(documents: DataFrame, order: Sequence[str], origin: Sequence[str]) -> DataFrame:
+    """The last document per id in `order`. One without an id is known by its `origin`, the ids of its source."""
+    keyed = documents.withColumn("origin", F.when(F.col("lake_id").isNull(), F.concat_ws("/", *origin)))
+    return latest_per_key(keyed, ["lake_id", "origin"], order).drop(*order)
 
 
 def combined_documents(nodes: DataFrame, edges: DataFrame, envelopes: DataFrame, as_of: datetime) -> DataFrame:
@@ -157,20 +155,16 @@ def combined_documents(nodes: DataFrame, edges: DataFrame, envelopes: DataFrame,
             reading_value=F.col("reading"),
         ),
     )
-    graph = _one_per_id(of_graph, edge_order).select("*", *named(source_db=GRAPH_SOURCE, tags=GRAPH_TAGS))
-    handhelds = _one_per_id(of_handhelds, list(RECORD_ORDER)).withColumns(
+    graph = _one_per_id(of_graph, edge_order, edge_order).select("*", *named(source_db=GRAPH_SOURCE, tags=GRAPH_TAGS))
+    handhelds = _one_per_id(of_handhelds, RECORD_ORDER, ["envelope_id", "list_index"]).withColumns(
         {"source_db": F.lit(HANDHELD_SOURCE), "tags": _handheld_tags()}
     )
     return graph.unionByName(handhelds, allowMissingColumns=True).withColumn("ingested_at", F.lit(as_of))
 
 
-def load_combined(warehouse: Warehouse, documents: DataFrame, load: Load) -> dict:
-    """Replace stored documents by id and append those without one. A load takes effect only once."""
+def load_combined(warehouse: Warehouse, documents: DataFrame) -> dict:
+    """Replace stored documents by id and append those without one, unless their origin is stored already."""
     table = warehouse.table(COMBINED)
-
-    def replace_or_append(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return replace_matching(stored, new, gone=new.select("lake_id").dropna())
-
-    table.merge(documents, replace_or_append, load)
+    table.upsert(documents)
     per_source = dict(table.read().groupBy("source_db").count().collect())
     return warehouse.report("load_combined", documents_per_source=per_source)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named
+from agrilake.operators.joins import not_matching
 from agrilake.plans import DEFAULT_AS_OF
 from agrilake.plans.lake import documents, weather
-from agrilake.sources.files import read_documents, read_table
-from agrilake.sources.tables import Load
+from agrilake.sources.files import read_table
 from agrilake.sources.warehouse import Warehouse
 
 
@@ -38,11 +38,11 @@ def graph_to_lake(
 def lake_combined_load(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Load graph paths and handheld records into one flat lake table, once per run time, and return it."""
+    """Load graph paths and handheld records into one flat lake table, each document once, and return it."""
     warehouse = Warehouse(spark, root)
     inputs = [read_table(spark, data_dir, name) for name in ("graph_nodes", "graph_edges", "sync_envelopes")]
-    documents.load_combined(warehouse, documents.combined_documents(*inputs, as_of), Load(as_of.isoformat()))
-    return warehouse.table(documents.COMBINED).read().drop("tags", "ingested_at")
+    documents.load_combined(warehouse, documents.combined_documents(*inputs, as_of))
+    return warehouse.table(documents.COMBINED).read().drop("tags", "ingested_at", "origin")
 
 
 def weather_lake_export(
@@ -56,7 +56,7 @@ def weather_lake_export(
 ) -> DataFrame:
     """Copy daily payloads and their day documents to the lake under the exporting owner, and list the copies."""
     warehouse = Warehouse(spark, root)
-    weather.export_daily_payloads(warehouse, read_documents(spark, data_dir, "weather_payloads"), team, author, as_of)
+    weather.export_daily_payloads(warehouse, read_table(spark, data_dir, "weather_payloads"), team, author, as_of)
     whole = named(collection=weather.RAW.name, list_index=-1, obs_date=F.lit(None).cast("date"))
     raw = warehouse.table(weather.RAW).read().select("*", *whole)
     enriched = warehouse.table(weather.ENRICHED).read().select("*", *named(collection=weather.ENRICHED.name))
@@ -76,6 +76,6 @@ def mark_payloads_loaded(
     """Note a finished load on one team's documents in a stored copy of the payloads, and return that copy."""
     warehouse = Warehouse(spark, root)
     table = warehouse.table(weather.SOURCE_PAYLOADS)
-    table.insert_new(read_documents(spark, data_dir, "weather_payloads"))
+    table.upsert(not_matching(read_table(spark, data_dir, "weather_payloads"), table.read(), ["payload_id"]))
     weather.mark_loaded(warehouse, team, as_of)
     return table.read().select("payload_id", "city", weather.belongs_to(team).alias("marked"), "metadata")

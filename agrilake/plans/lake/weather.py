@@ -9,6 +9,7 @@ from agrilake.functions.structs import stamp
 from agrilake.plans.archive.daily import DOCUMENT_CONTENT, ENTRY_KEY, day_documents
 from agrilake.plans.archive.payloads import DAILY
 from agrilake.sources import schemas
+from agrilake.sources.changes import ChangeTableSpec
 from agrilake.sources.partitioning import by_month, by_utc_month
 from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ RAW = TableSpec(
 ENRICHED = TableSpec(
     "enriched_observations", f"{DOCUMENT_CONTENT}, {_STAMPED}, ingested_at timestamp", ENTRY_KEY, by_month("obs_date")
 )
-SOURCE_PAYLOADS = TableSpec("source_payloads", schemas.WEATHER_PAYLOADS, ["payload_id"], by_utc_month("fetched_at"))
+SOURCE_PAYLOADS = ChangeTableSpec("source_payloads", schemas.WEATHER_PAYLOADS, ["payload_id"])
 
 
 def export_daily_payloads(warehouse: Warehouse, payloads: DataFrame, team: str, author: str, as_of: datetime) -> dict:
@@ -41,5 +42,6 @@ def belongs_to(team: str) -> Column:
 def mark_loaded(warehouse: Warehouse, team: str, as_of: datetime, load_mode: str = "incremental") -> dict:
     """Write the load's mode and time into the metadata of a team's stored payloads; nothing else changes."""
     marked = F.col("metadata").withField("load_mode", F.lit(load_mode)).withField("warehouse_load_time", F.lit(as_of))
-    marked_count = warehouse.table(SOURCE_PAYLOADS).update_where(belongs_to(team), metadata=marked)
+    table = warehouse.table(SOURCE_PAYLOADS)
+    marked_count = table.upsert(table.read().where(belongs_to(team)).withColumn("metadata", marked))
     return warehouse.report("mark_loaded", marked=marked_count)

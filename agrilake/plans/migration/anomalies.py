@@ -8,54 +8,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrilake.functions.arrays import names_where
+from agrilake.functions.numbers import finite
 from agrilake.functions.structs import record
 from agrilake.operators.joins import lookup
 from agrilake.operators.reuse import materialize
 from agrilake.plans.migration.documents import MigrationRun, enriched_document, merge_readings
 from agrilake.plans.migration.register import MEASURES
-from agrilake.sources.files import spread_over_cores, write_parquet
+from agrilake.sources.files import write_parquet
 from agrilake.sources.warehouse import Warehouse
 
 BASELINES_FOLDER = "models/sensor_baselines"
 DOCUMENTS_FOLDER = "flagged_documents"
 
 SCORE_LIMIT = 3.5
-MIN_READINGS = 8
-# The least spread credited to a sensor. It keeps ordinary irrigation, the daily swing of temperature and slow
-# discharge from looking abnormal on a sensor that has been steady.
-MIN_SPREAD = {"soil_moisture": 8.0, "temp_c": 3.0, "battery_v": 0.1}
+# Quartiles of fewer values are too uncertain, as long as a wider group has more.
+TRUSTED_READINGS = 8
 
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
-_GRID_STEPS_PER_SPREAD = 20
-_GRID_LIMIT = 2000
+# Values are counted to so many binary digits, whatever their size, which bounds the histograms behind the quartiles.
+_PRECISION_BITS = 10
+# No spread is taken to be less than this share of the centre, or a constant sensor's last digit would be an anomaly.
+_LEAST_RELATIVE_SPREAD = 0.01
 
 
-def _own_baseline(measure: str) -> Column:
-    """Aggregate: the median and spread of a measure, null from too few values.
+def _baseline(measure: str) -> Column:
+    """Aggregate: the median and spread of a measure, and the number of values behind them."""
+    value = finite(F.col(measure))
+    step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value))) - _PRECISION_BITS)
+    quartiles = F.percentile(F.coalesce(F.rint(F.try_divide(value, step)) * step, value), [0.25, 0.5, 0.75])
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
+    return record(center=quartiles[1], spread=spread, readings=F.count(value))
 
-    Values are put on a grid of a few thousand points, which bounds the histogram behind the exact quartiles.
-    """
-    step = MIN_SPREAD[measure] / _GRID_STEPS_PER_SPREAD
-    on_grid = F.greatest(F.least(F.rint(F.col(measure) / step), F.lit(_GRID_LIMIT)), F.lit(-_GRID_LIMIT))
-    quartiles = F.percentile(F.when(F.col(measure).isNotNull(), on_grid.cast("int")), [0.25, 0.5, 0.75])
-    spread = (quartiles[2] - quartiles[0]) * step / _QUARTILE_RANGE_IN_DEVIATIONS
-    baseline = record(center=quartiles[1] * step, spread=F.greatest(spread, F.lit(MIN_SPREAD[measure])))
-    return F.when(F.count(measure) >= MIN_READINGS, baseline).alias(f"{measure}_baseline")
 
+def learn_baselines(readings: DataFrame, trusted_readings: int = TRUSTED_READINGS) -> DataFrame:
+    """One row per sensor with a `<measure>_baseline` each.
 
-def _pooled_baseline(measure: str) -> Column:
-    """Aggregate over sensors' baselines: their mean centre, and a spread that includes how much they differ."""
-    own = F.col(f"{measure}_baseline")
-    spread = F.sqrt(F.avg(own["spread"] ** 2) + F.var_pop(own["center"]))
-    return record(center=F.round(F.avg(own["center"]), 6), spread=F.round(spread, 6)).alias(f"{measure}_pooled")
+    A sensor with few readings takes the baseline of its model, or else of the whole fleet, so every reading is judged.
+    A sensor that happens to have been steady is credited with the spread of the fleet's median sensor.
+    """
+    levels = readings.rollup("model", "sensor_id").agg(
+        F.grouping_id().alias("level"), *[_baseline(name).alias(name) for name in MEASURES]
+    )
+    levels = materialize(levels, "baselines")
+    sensors, models, fleet = (levels.where(F.col("level") == level) for level in (0, 1, 3))
 
+    def if_trusted(baseline: Column) -> Column:
+        return F.when(baseline["readings"] >= trusted_readings, baseline)
 
-def learn_baselines(readings: DataFrame) -> DataFrame:
-    """One row per sensor with a `<measure>_baseline` each. A sensor with few readings borrows that of its model."""
-    own = materialize(readings.groupBy("sensor_id", "model").agg(*map(_own_baseline, MEASURES)), "baselines")
-    pooled = own.groupBy("model").agg(*map(_pooled_baseline, MEASURES))
-    chosen = [F.coalesce(f"{name}_baseline", f"{name}_pooled").alias(f"{name}_baseline") for name in MEASURES]
-    return lookup(own, pooled, ["model"]).select("sensor_id", *chosen)
+    typical = sensors.agg(*[F.percentile_approx(if_trusted(F.col(name))["spread"], 0.5) for name in MEASURES]).first()
+    of_fleet = fleet.agg(*[F.array(F.max(f"{name}.center"), F.max(f"{name}.spread")) for name in MEASURES]).first()
+    baselines = []
+    for name, typical_spread, (fleet_center, fleet_spread) in zip(MEASURES, typical, of_fleet, strict=True):
+        closest = F.coalesce(if_trusted(F.col(name)), if_trusted(F.col("of_model")[name]))
+        center = F.coalesce(closest["center"], F.lit(fleet_center))
+        spread = F.coalesce(closest["spread"], F.lit(fleet_spread))
+        spread = F.greatest(spread, F.lit(typical_spread), F.abs(center) * _LEAST_RELATIVE_SPREAD, F.lit(1e-9))
+        baselines.append(record(center=center, spread=spread).alias(f"{name}_baseline"))
+    of_models = models.select("model", record(*MEASURES).alias("of_model"))
+    return lookup(sensors, of_models, ["model"]).select("sensor_id", *baselines)
 
 
 def _score(measure: str) -> Column:
@@ -78,7 +88,7 @@ def flag_documents(
     warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, run: MigrationRun, score_limit: float = SCORE_LIMIT
 ) -> DataFrame:
     """Learn and save the baselines, then write and return the migrated documents with their anomaly flags filled."""
-    merged = merge_readings(spread_over_cores(readings), sensors)
+    merged = merge_readings(readings, sensors)
     baselines = write_parquet(learn_baselines(merged), warehouse.path(BASELINES_FOLDER))
     documents = with_anomaly(merged, baselines, score_limit).select(*enriched_document(run, ["anomaly.*"]))
     return write_parquet(documents, warehouse.path(DOCUMENTS_FOLDER))

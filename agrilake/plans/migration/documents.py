@@ -11,6 +11,7 @@ from agrilake.functions.numbers import fixed_text
 from agrilake.functions.structs import named, record
 from agrilake.functions.text import canonical_text, or_text, stable_id
 from agrilake.functions.times import iso_millis
+from agrilake.operators.observing import counted
 from agrilake.operators.reuse import materialize
 from agrilake.plans.migration import register, shards
 from agrilake.plans.migration.quality import quality_flags
@@ -77,17 +78,18 @@ def migrate(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, run:
     The counts in and out are reported together with the first few documents.
     """
     document = enriched_document(run)
+    readings, readings_seen = counted(readings)
     merged = materialize(merge_readings(readings, sensors).drop("sensor_id", "model"), "merged")
     shards.write_shards(merged, document, warehouse.path(SHARDS_FOLDER))
-    counts = merged.groupBy("shard").agg(F.count("*").alias("doc_count"))
+    counts = merged.groupBy("shard").agg(*named(doc_count=F.count("*"), first_reading_id=F.min("reading_id")))
     index = shards.write_index(counts, warehouse.path(INDEX_FOLDER))
 
     shard_count, document_count = index.agg(F.count("*"), F.sum("doc_count")).first()
-    preview = merged.orderBy("reading_id").limit(PREVIEW_DOCUMENTS).select(*document).collect()
+    preview = _first_readings(merged, index).select(*document).collect()
     warehouse.report(
         "migrate",
         sensors=sensors.count(),
-        readings=readings.count(),
+        readings=readings_seen(),
         documents=document_count or 0,
         shards=shard_count,
         preview=[row.asDict(recursive=True) for row in preview],
@@ -95,6 +97,14 @@ def migrate(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, run:
     return merged.select(*document)
 
 
+def _first_readings(merged: DataFrame, index: DataFrame) -> DataFrame:
+    """The readings for the preview. The first ids of a few shards bound theirs, so the scan skips nearly all files."""
+    firsts = index.select("first_reading_id").orderBy("first_reading_id").take(PREVIEW_DOCUMENTS)
+    if len(firsts) == PREVIEW_DOCUMENTS:
+        merged = merged.where(F.col("reading_id") <= firsts[-1].first_reading_id)
+    return merged.orderBy("reading_id").limit(PREVIEW_DOCUMENTS)
+
+
 def migrate_files(warehouse: Warehouse, readings_path: str, sensors_path: str, run: MigrationRun) -> DataFrame:
     """`migrate` two exports of JSON arrays."""
     readings = files.read_json(warehouse.spark, readings_path, schemas.SOIL_READINGS, whole_files=True)

@@ -10,26 +10,33 @@ from agrilake.functions.numbers import or_zero
 from agrilake.functions.structs import named, record
 from agrilake.functions.text import or_text, stable_id
 from agrilake.functions.times import iso_millis
-from agrilake.operators.joins import not_matching
-from agrilake.operators.nesting import embed, nest, nest_in_pages
-from agrilake.plans.migration.register import MEASURES, UNKNOWN, current_sensors, day_as_written, with_sensor
+from agrilake.operators.nesting import embed, with_page
+from agrilake.plans.migration.register import MEASURES, UNKNOWN, current_sensors, day_as_written
 from agrilake.sources.files import JSON_OPTIONS
 
 
-def customer_documents(customers: DataFrame, nations: DataFrame, orders: DataFrame, sync_time: datetime) -> DataFrame:
-    """One document per customer: `raw` holds its nation, orders and their total, `meta` says where it is from."""
-    profiled = embed(customers, "c_nationkey", nations, "n_nationkey", ["n_nationkey", "n_name"], "profile")
-    order_fields = ["o_orderkey", "o_orderstatus", "o_totalprice"]
-    with_orders = embed(profiled, "c_custkey", orders, "o_custkey", order_fields, "children")
+def customer_documents(
+    customers: DataFrame, nations: DataFrame, orders: DataFrame, sync_time: datetime, page_size: int | None = None
+) -> DataFrame:
+    """One document per customer: `raw` holds its nation, orders and their total, `meta` says where it is from.
+
+    With `page_size`, a customer with more orders continues in further documents, each with its `page` and own total.
+    """
+    order_fields, pages = ["o_orderkey", "o_orderstatus", "o_totalprice"], []
+    if page_size is not None:
+        orders, pages = with_page(orders, ["o_custkey"], order_fields, page_size), ["page"]
+    owners = customers.select("c_custkey", "c_name", "c_nationkey")
+    profiled = embed(owners, "c_nationkey", nations, "n_nationkey", ["n_nationkey", "n_name"], "profile")
+    with_orders = embed(profiled, "c_custkey", orders, "o_custkey", order_fields, "children", pages).fillna(1, pages)
     total = or_zero(arrays.total(F.array_compact("children.o_totalprice")))
     meta = record(
-        doc_id=stable_id("customer", F.col("raw.c_custkey")),
+        doc_id=stable_id("customer", *[F.col("raw")[name] for name in ("c_custkey", *pages)]),
         sync_time=iso_millis(F.lit(sync_time)),
         checksum=F.length(F.to_json("raw", JSON_OPTIONS)),
         source_tables=["customer", "nation", "orders"],
         source_db_type="SQL",
     )
-    raw = record("c_custkey", "c_name", "profile", "children", child_total=total)
+    raw = record("c_custkey", *pages, "c_name", "profile", "children", child_total=total)
     return with_orders.select(raw.alias("raw")).withColumn("meta", meta)
 
 
@@ -39,17 +46,12 @@ def sensor_days(readings: DataFrame, sensors: DataFrame, page_size: int | None =
     With `page_size`, a day with more readings continues in further documents, told apart by `page`. Use it if
     a runaway sensor could fill a day with more readings than a task or the document store can hold.
     """
-    keys, fields = ["sensor_id", "day_bucket"], ["reading_id", "ts_utc", *MEASURES]
-    dated = readings.dropna(subset="sensor_id").withColumn("day_bucket", or_text(day_as_written(), UNKNOWN))
+    parts, fields = ["day_bucket"], ["reading_id", "ts_utc", *MEASURES]
+    dated = readings.withColumn("day_bucket", or_text(day_as_written(), UNKNOWN))
+    if page_size is not None:
+        dated, parts = with_page(dated, ["sensor_id", *parts], fields, page_size), [*parts, "page"]
     register = current_sensors(sensors, "device_id", "farm_id")
-    if page_size is None:
-        days = nest(dated, keys, fields, "readings")
-    else:
-        days = nest_in_pages(dated, keys, fields, "readings", page_size)
-        keys.append("page")
-
-    silent = not_matching(register, dated.select("sensor_id").distinct(), ["sensor_id"])
-    empty_days = silent.select("*", *named(day_bucket=UNKNOWN, page=1, readings=F.array()))
-    documents = with_sensor(days, register).unionByName(empty_days, allowMissingColumns=True)
+    days = embed(register, "sensor_id", dated, "sensor_id", fields, "readings", parts)
     reading_count = F.size("readings").cast("bigint").alias("reading_count")
-    return documents.select(*keys, "device_id", "farm_id", reading_count, "readings")
+    documents = days.fillna(UNKNOWN, parts).fillna(1, parts)
+    return documents.select("sensor_id", *parts, "device_id", "farm_id", reading_count, "readings")

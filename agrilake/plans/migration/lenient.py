@@ -13,7 +13,7 @@ from agrilake.operators.reuse import materialize
 from agrilake.plans.migration.documents import SOURCE_TABLES
 from agrilake.plans.migration.register import MEASURES, SENSOR_COLUMNS, current_sensors, with_sensor
 from agrilake.plans.migration.shards import hash_shard
-from agrilake.sources.files import spread_over_cores, write_json
+from agrilake.sources.files import write_json
 from agrilake.sources.warehouse import Warehouse
 
 DOCUMENTS_FOLDER = "readings_with_orphans"
@@ -49,7 +49,7 @@ def merge_keeping_orphans(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     The checksum covers the values of reading and sensor in the order of their names.
     """
     in_use = materialize(_sensors_in_use(readings, sensors), "sensors")
-    cleaned = with_sensor(spread_over_cores(readings), in_use).withColumns(
+    cleaned = with_sensor(readings, in_use).withColumns(
         {"ts_iso": iso_millis(parse_instant(F.col("ts_utc"))), **{name: zero_to_null(F.col(name)) for name in MEASURES}}
     )
     moisture, temperature, battery = map(_number_text, MEASURES)

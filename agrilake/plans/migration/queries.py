@@ -47,15 +47,38 @@ def migrate_readings_to_documents(
 
 
 def migrate_and_verify_shards(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    verify_only: bool = False,
 ) -> DataFrame:
-    """Migrate the export tables, then prove shard by shard that the written files hold exactly their readings."""
+    """Prove shard by shard that the files of a migration, made now or earlier, hold exactly the exported readings."""
     warehouse = Warehouse(spark, root)
     readings, sensors = _exports(spark, data_dir)
-    documents.migrate(warehouse, readings, sensors, documents.MigrationRun(as_of))
+    if not verify_only:
+        documents.migrate(warehouse, readings, sensors, documents.MigrationRun(as_of))
     return verification.verify_shards(warehouse, readings, sensors)
 
 
+def stored_shard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each shard of an earlier migration with the retired database and with the shard index."""
+    names = ("archived_readings", "archived_sensors", "shard_documents", "shard_index")
+    return verification.audit_flat_shards(*[read_table(spark, data_dir, name) for name in names])
+
+
+def stored_document_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the readings that an earlier migration's shards have lost, doubled, altered, misplaced or invented."""
+    names = ("archived_readings", "archived_sensors", "shard_documents")
+    return verification.document_faults(*[read_table(spark, data_dir, name) for name in names])
+
+
+def reshard_stored_documents(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Copy stored documents into finer shards by farm, device and day, and return the index with their origins."""
+    return shards.reshard_by_device(Warehouse(spark, root), read_table(spark, data_dir, "shard_documents"))
+
+
 def shard_readings_by_farm_day(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Write the merged readings as one safely named shard per farm and UTC day, and return the shard index."""
     return shards.shard_readings(Warehouse(spark, root), *_exports(spark, data_dir), key=["farm_id", "day"])
@@ -86,11 +109,16 @@ def normalize_reading_aliases(spark: SparkSession, data_dir: str, *, root: str |
 
 
 def embed_related_rows(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    page_size: int | None = None,
 ) -> DataFrame:
-    """Write one JSON document per customer with its nation and orders embedded, and return the documents."""
+    """Write each customer as JSON with its nation and its orders, whole or in pages, and return the documents."""
     tables = [read_table(spark, data_dir, name) for name in ("customer", "nation", "orders")]
-    embedded = materialize(embedding.customer_documents(*tables, as_of), "customers")
+    embedded = materialize(embedding.customer_documents(*tables, as_of, page_size), "customers")
     write_json(embedded, Warehouse(spark, root).path("customer_documents"))
     return embedded.select("raw.*", "meta.source_tables", "meta.source_db_type", "meta.doc_id", "meta.checksum")
 

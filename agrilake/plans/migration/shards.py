@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilake.functions.numbers import or_zero
@@ -17,11 +17,14 @@ from agrilake.plans.migration.register import (
     day_as_written,
     with_sensor,
 )
-from agrilake.sources.files import write_json
+from agrilake.sources.files import read_json, write_json
 from agrilake.sources.warehouse import Warehouse
 
 HASH_SHARDS = 4
-MAX_FOLDER_NAME = 200
+FOLDER_PREFIX = "safe_name="
+# Local file systems and HDFS allow 255 bytes for the name of a folder.
+MAX_FOLDER_NAME = 255 - len(FOLDER_PREFIX)
+RESHARDED_FOLDER = "resharded_documents"
 # What shards can be named after, and the word for a value that is missing or empty.
 UNKNOWN_PARTS = {"farm_id": "FARM-UNKNOWN", "device_id": "unknown-device", "crop": "unknown-crop", "day": "unknown-day"}
 SHARD_KEYS = {
@@ -48,9 +51,12 @@ def hash_shard(device_id: Column, shards: int = HASH_SHARDS) -> Column:
 
 
 def shard_folder(shard: Column) -> Column:
-    """The shard's safe name, which ends in its checksum instead if it is too long for a folder."""
+    """The shard's safe name, which ends in its checksum instead if it is too long for a folder.
+
+    No safe name has the `~` before the checksum, so a shortened name is never that of another shard.
+    """
     name = safe_name(shard)
-    shortened = F.concat(F.substring(name, 1, MAX_FOLDER_NAME - 33), F.lit("-"), F.md5(name))
+    shortened = F.concat(F.substring(name, 1, MAX_FOLDER_NAME - 33), F.lit("~"), F.md5(name))
     return F.when(F.length(shard) <= MAX_FOLDER_NAME, name).otherwise(shortened)
 
 
@@ -64,9 +70,16 @@ def write_shards(rows: DataFrame, document: Sequence[Column | str], path: str) -
     write_json(gathered.sortWithinPartitions("safe_name").select(*document, "safe_name"), path, "safe_name")
 
 
+def read_shard(spark: SparkSession, path: str, shard: str, schema: str) -> DataFrame:
+    """The documents of one shard that `write_shards` wrote, read from its folder alone."""
+    (folder,) = spark.range(1).select(shard_folder(F.lit(shard))).first()
+    return read_json(spark, f"{path}/{FOLDER_PREFIX}{folder}", schema).where(F.col("shard") == shard)
+
+
 def write_index(index: DataFrame, path: str) -> DataFrame:
-    """Write a shard index as JSON, sorted by shard, and return it as read from there."""
-    write_json(index.orderBy("shard"), path)
+    """Write a shard index as JSON, sorted by shard and with each one's `folder`, and return it as read from there."""
+    folder = F.concat(F.lit(FOLDER_PREFIX), shard_folder(F.col("shard")))
+    write_json(index.orderBy("shard").withColumn("folder", folder), path)
     return index.sparkSession.read.schema(index.schema).json(path)
 
 
@@ -98,6 +111,19 @@ def shard_readings(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame
     return write_index(index.agg(*columns), f"{path}/index")
 
 
+def reshard_by_device(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
+    """Write stored documents anew into one shard per farm, device and day, and write and return the new index.
+
+    Only a document's own fields decide. The index says from which old shards each new one was filled.
+    """
+    farm, device, day = (or_text(part, UNKNOWN) for part in ("farm_id", "device_id", day_as_written()))
+    new_shard = F.concat_ws("_", F.lit("farm"), farm, F.lit("dev"), device, day)
+    moved = documents.withColumns({"source_shard": F.col("shard"), "shard": new_shard})
+    write_shards(moved, documents.columns, warehouse.path(f"{RESHARDED_FOLDER}/shards"))
+    origins = named(doc_count=F.count("*"), source_shards=F.sort_array(F.collect_set("source_shard")))
+    return write_index(moved.groupBy("shard").agg(*origins), warehouse.path(f"{RESHARDED_FOLDER}/index"))
+
+
 def key_balance(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """For each candidate in `SHARD_KEYS`, how many shards it gives and how uneven they are.
 

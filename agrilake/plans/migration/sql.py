@@ -78,7 +78,7 @@ FROM {_FILLED_READINGS} JOIN {_FILLED_LAST_LISTINGS} USING (sensor_id) WHERE {_U
 
 VERIFIED_SHARDS = f"""
 SELECT shard, count(*) AS expected_docs, count(*) AS stored_docs, count(*) AS indexed_docs,
-    0 AS checksum_mismatches, 'ok' AS status
+    0 AS checksum_mismatches, 0 AS misplaced_docs, 'ok' AS status
 FROM ({MIGRATED_DOCUMENTS}) GROUP BY shard
 """
 
@@ -228,3 +228,50 @@ LEFT JOIN (
     FROM orders GROUP BY 1
 ) ON o_custkey = c_custkey
 """
+
+DEVICE_SHARD_INDEX = """
+SELECT 'farm_' || coalesce(farm_id, 'UNKNOWN') || '_dev_' || coalesce(device_id, 'UNKNOWN') || '_'
+        || coalesce(left(ts_utc, 10), 'UNKNOWN') AS shard,
+    count(*) AS doc_count, list_sort(list(DISTINCT shard)) AS source_shards
+FROM shard_documents GROUP BY 1
+"""
+
+_OWN_SHARD = "'readings_' || coalesce(farm_id, 'UNKNOWN') || coalesce('_' || left(ts_utc, 10), '')"
+_CONTENT = f"struct_pack(reading_id, farm_id, device_id, ts_utc, {', '.join(_MEASURES)})"
+_SOURCE_AND_STORE = f"""
+WITH source AS (
+    SELECT reading_id, {_OWN_SHARD} AS shard, {_CONTENT} AS content
+    FROM archived_readings JOIN {LAST_LISTINGS.replace("sensors", "archived_sensors")} USING (sensor_id)
+    WHERE {_USABLE}
+), store AS (
+    SELECT reading_id, shard, {_CONTENT} AS content, shard <> {_OWN_SHARD} AS misplaced,
+        checksum_md5 IS DISTINCT FROM md5({_joined("farm_id", "device_id", "ts_utc", *_ROUNDED_MEASURES)}) AS mismatch
+    FROM shard_documents
+)"""
+
+STORED_SHARD_STATUS = f"""{_SOURCE_AND_STORE}
+SELECT shard, coalesce(len(wanted), 0) AS expected_docs, coalesce(len(found), 0) AS stored_docs,
+    coalesce(claimed, 0) AS indexed_docs, coalesce(mismatches, 0) AS checksum_mismatches,
+    coalesce(strays, 0) AS misplaced_docs,
+    CASE WHEN stored_docs <> expected_docs THEN 'wrong_count' WHEN misplaced_docs > 0 THEN 'misplaced'
+        WHEN wanted IS DISTINCT FROM found OR checksum_mismatches > 0 THEN 'altered'
+        WHEN indexed_docs <> stored_docs THEN 'stale_index' ELSE 'ok' END AS status
+FROM (SELECT shard, list_sort(list(content)) AS wanted FROM source GROUP BY shard)
+FULL JOIN (
+    SELECT shard, list_sort(list(content)) AS found, count_if(mismatch) AS mismatches, count_if(misplaced) AS strays
+    FROM store GROUP BY shard
+) USING (shard)
+FULL JOIN (SELECT shard, sum(doc_count) AS claimed FROM shard_index GROUP BY shard) USING (shard)
+"""
+
+STORED_DOCUMENT_FAULTS = f"""{_SOURCE_AND_STORE}
+SELECT * FROM (
+    SELECT reading_id, count(store.shard) AS stored_copies, list_filter([
+        if(count(store.shard) = 0, 'missing', NULL), if(count(source.shard) = 0, 'unknown', NULL),
+        if(count(store.shard) > 1, 'repeated', NULL),
+        if(bool_or(source.content::VARCHAR <> store.content::VARCHAR), 'altered', NULL),
+        if(bool_or(misplaced), 'misplaced', NULL), if(bool_or(mismatch), 'wrong_checksum', NULL)
+    ], lambda fault: fault IS NOT NULL) AS faults
+    FROM source FULL JOIN store USING (reading_id) GROUP BY reading_id
+) WHERE len(faults) > 0
+"""

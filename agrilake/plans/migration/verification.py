@@ -1,12 +1,15 @@
-"""Proving that the migrated files hold what the exports hold, before the relational source is retired.
+"""Proving that stored shards hold what their relational source holds, before that source is retired."""
 
-Both sides are reduced to a count and an order-free digest per shard, so no document is shuffled or joined.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrilake.functions.arrays import names_where
+from agrilake.functions.numbers import or_zero
+from agrilake.functions.structs import named
 from agrilake.functions.text import row_hash
+from agrilake.plans.migration import register, shards
 from agrilake.plans.migration.documents import INDEX_FOLDER, SHARDS_FOLDER, content_checksum, merge_readings
 from agrilake.plans.migration.register import MEASURES, SENSOR_COLUMNS
 from agrilake.sources.warehouse import Warehouse
@@ -14,44 +17,87 @@ from agrilake.sources.warehouse import Warehouse
 _STORED_FIELDS = """
     reading_id bigint, farm_id string, device_id string, crop string, gps struct<lat: double, lon: double>,
     ts_utc string, soil_moisture double, temp_c double, battery_v double, shard string,
-    metadata struct<checksum_md5: string>
+    metadata struct<checksum_md5: string>, safe_name string
 """
 _CONTENT = ("reading_id", "ts_utc", *SENSOR_COLUMNS, *MEASURES)
-_COUNTS = ["expected_docs", "stored_docs", "indexed_docs", "checksum_mismatches"]
-
-
-def _digest() -> Column:
-    """Aggregate: the sum of the rows' hashes."""
-    return F.sum(row_hash(*_CONTENT).cast("decimal(20,0)"))
+_FLAT_CONTENT = ("reading_id", "farm_id", "device_id", "ts_utc", *MEASURES)
+_COUNTS = ["expected_docs", "stored_docs", "indexed_docs", "checksum_mismatches", "misplaced_docs"]
 
 
 def verify_shards(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """One row per shard with its documents according to exports, files and index, and a `status`.
+    """The `shard_report` of the files that `documents.migrate` wrote, which are only read.
 
-    `checksum_mismatches` counts the documents whose content no longer gives their own checksum. Lines that are no
+    A document counts for the shard that it names, and is misplaced outside that shard's folder. Lines that are no
     JSON documents are counted under the null shard.
     """
     reader = warehouse.spark.read
-    merged = merge_readings(readings, sensors)
-    expected = merged.groupBy("shard").agg(F.count("*").alias("expected_docs"), _digest().alias("expected_digest"))
-
-    documents = reader.json(warehouse.path(SHARDS_FOLDER), _STORED_FIELDS, recursiveFileLookup=True)
-    stored = (
-        documents.select("*", "gps.*")
-        .groupBy("shard")
-        .agg(
-            F.count("*").alias("stored_docs"),
-            F.count_if(~content_checksum().eqNullSafe(F.col("metadata.checksum_md5"))).alias("checksum_mismatches"),
-            _digest().alias("stored_digest"),
-        )
+    stored = reader.json(warehouse.path(SHARDS_FOLDER), _STORED_FIELDS).select(
+        "*", "gps.*", "metadata.*", (F.col("safe_name") != shards.shard_folder(F.col("shard"))).alias("is_misplaced")
     )
-    index = reader.json(warehouse.path(INDEX_FOLDER), "shard string, doc_count bigint").toDF("shard", "indexed_docs")
+    index = reader.json(warehouse.path(INDEX_FOLDER), "shard string, doc_count bigint")
+    return shard_report(merge_readings(readings, sensors), stored, index, _CONTENT)
+
+
+def audit_flat_shards(readings: DataFrame, sensors: DataFrame, documents: DataFrame, index: DataFrame) -> DataFrame:
+    """The `shard_report` of a table of flat documents, each with the `shard` in which it lies."""
+    return shard_report(_flat_documents(readings, sensors), _with_placement(documents), index, _FLAT_CONTENT)
 
+
+def shard_report(expected: DataFrame, stored: DataFrame, index: DataFrame, content: Sequence[str]) -> DataFrame:
+    """One row per shard with its documents according to source, store and index, and the first fault as `status`.
+
+    `checksum_mismatches` counts the documents whose content no longer gives their own checksum. Both sides are reduced
+    to a count and an order-free digest of the `content` per shard, so no document is shuffled or joined.
+    """
+    digest = F.sum(row_hash(*content).cast("decimal(20,0)"))
+    expected = expected.groupBy("shard").agg(*named(expected_docs=F.count("*"), expected_digest=digest))
+    stored = stored.groupBy("shard").agg(*named(stored_docs=F.count("*"), stored_digest=digest), *_own_faults())
+    index = index.groupBy("shard").agg(F.sum("doc_count").alias("indexed_docs"))
     status = (
         F.when(F.col("stored_docs") != F.col("expected_docs"), "wrong_count")
+        .when(F.col("misplaced_docs") > 0, "misplaced")
         .when((F.col("stored_digest") != F.col("expected_digest")) | (F.col("checksum_mismatches") > 0), "altered")
         .when(F.col("indexed_docs") != F.col("stored_docs"), "stale_index")
         .otherwise("ok")
     )
     compared = expected.join(stored, "shard", "full").join(index, "shard", "full").fillna(0, _COUNTS)
     return compared.select("shard", *_COUNTS, status.alias("status"))
+
+
+def document_faults(readings: DataFrame, sensors: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each `reading_id` that is not stored exactly once, unchanged and in its shard, with all its `faults`.
+
+    Documents without an id share the row of the null id. Only ids and hashes are shuffled.
+    """
+    content = row_hash(*_FLAT_CONTENT)
+    expected = _flat_documents(readings, sensors).select("reading_id", content.alias("wanted"))
+    copies = named(stored_copies=F.count("*"), least=F.min(content), greatest=F.max(content))
+    stored = _with_placement(documents).groupBy("reading_id").agg(*copies, *_own_faults())
+    faults = {
+        "missing": F.col("stored_copies").isNull(),
+        "unknown": F.col("wanted").isNull(),
+        "repeated": F.col("stored_copies") > 1,
+        "altered": (F.col("least") != F.col("wanted")) | (F.col("greatest") != F.col("wanted")),
+        "misplaced": F.col("misplaced_docs") > 0,
+        "wrong_checksum": F.col("checksum_mismatches") > 0,
+    }
+    judged = expected.join(stored, "reading_id", "full").select(
+        "reading_id", *named(stored_copies=or_zero("stored_copies"), faults=names_where(faults))
+    )
+    return judged.where(F.size("faults") > 0)
+
+
+def _flat_documents(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    known = register.current_sensors(sensors, "farm_id", "device_id")
+    merged = register.with_sensor(readings.where(register.is_migratable()), known)
+    return merged.withColumn("shard", shards.shard_as_written())
+
+
+def _with_placement(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("is_misplaced", F.col("shard") != shards.shard_as_written())
+
+
+def _own_faults() -> list[Column]:
+    """Aggregates: the faults that stored documents show without their source."""
+    is_intact = content_checksum().eqNullSafe(F.col("checksum_md5"))
+    return named(checksum_mismatches=F.count_if(~is_intact), misplaced_docs=F.count_if("is_misplaced"))

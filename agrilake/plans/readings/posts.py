@@ -48,7 +48,7 @@ QUARANTINE = TableSpec(
 def check_posts(posts: DataFrame) -> DataFrame:
     """Each post once, with its typed values and `errors`: every failing path, so empty for a good post."""
     document = F.col("document")
-    parsed = with_json_fields(posts.distinct(), F.col("body"), {**REQUIRED_PATHS, "note": "note"})
+    parsed = with_json_fields(posts.dropDuplicates(["post_id"]), F.col("body"), {**REQUIRED_PATHS, "note": "note"})
     typed = parsed.withColumn("time_text", as_string(document["measured_at"])).select(
         *posts.columns,
         *[F.trim(as_string(document[name])).alias(name) for name in ("device_id", "farm_id")],
@@ -94,7 +94,7 @@ def ingest(warehouse: Warehouse, posts: DataFrame) -> dict:
 def measure_stats(posts: DataFrame) -> DataFrame:
     """Per farm named in unvalidated posts, the means of the usable measures and how many are text or junk."""
     document = F.col("document")
-    unique = posts.select("post_id", "body").distinct()
+    unique = posts.select("post_id", "body").dropDuplicates(["post_id"])
     typed = with_json_fields(unique, F.col("body"), {"farm_id": "farmId", **MEASURE_PATHS}).select(
         document,
         as_string(document["farm_id"]).alias("farm_id"),

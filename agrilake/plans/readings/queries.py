@@ -1,5 +1,6 @@
 """Entry points of the jobs on posted and stored farm readings."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,17 @@ from agrilake.functions.structs import named
 from agrilake.operators.validation import CollectionSchema
 from agrilake.plans import DEFAULT_AS_OF
 from agrilake.plans.readings import collection, posts
-from agrilake.sources.files import read_csv, read_table, spread_over_cores, write_csv
+from agrilake.plans.readings.search import Search, answer_searches
+from agrilake.sources.files import read_csv, read_table, write_csv
 from agrilake.sources.warehouse import Warehouse
 
+DEFAULT_SEARCHES = (
+    Search(1, "ingest", 10, device_id="DV-0000002", since="2026-06-01T00:00:00Z"),
+    Search(2, "ingest", 10, farm_id="FM-00001", device_id="DV-0000001"),
+    Search(3, "measurement", 500, since="2026-06-30T14:40:00Z", strictly_after=True),
+    Search(4, "measurement", 25, farm_id="FM-00001"),
+)
+
 
 def _readings(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     return collection.select_readings(read_table(spark, data_dir, "farm_readings"), **filters)
@@ -64,9 +73,20 @@ def recent_readings(
     since: datetime | str | None = None,
     limit: int = collection.DEFAULT_LIMIT,
     farm_id: str | None = None,
+    device_id: str | None = None,
+    clock: str = "measurement",
+    strictly_after: bool = False,
+) -> DataFrame:
+    """List the newest readings by their time of measurement or ingest, by default those of the last day."""
+    chosen = _readings(spark, data_dir, farm_id=farm_id, device_id=device_id)
+    return collection.newest_readings(chosen, as_of, since, limit, strictly_after, clock)
+
+
+def reading_search_batch(
+    spark: SparkSession, data_dir: str, *, searches: Sequence[Search] = DEFAULT_SEARCHES
 ) -> DataFrame:
-    """List the newest readings measured since a time, by default within the last day."""
-    return collection.newest_readings(_readings(spark, data_dir, farm_id=farm_id), as_of, since, limit)
+    """Answer a batch of searches in one scan, each with its own farm, device, clock, start and limit."""
+    return answer_searches(_readings(spark, data_dir), searches)
 
 
 def recent_readings_per_farm(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
@@ -80,13 +100,13 @@ def latest_reading_snapshot(
     """Keep each device's newest reading in a key-value snapshot, and return what the snapshot holds."""
     warehouse = Warehouse(spark, root)
     collection.refresh_latest_snapshots(warehouse, _readings(spark, data_dir), as_of)
-    return collection.latest_snapshots(warehouse)
+    return collection.latest_snapshots(warehouse, as_of)
 
 
 def export_readings_flat(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Export the readings as flat CSV files, and return them as read back from those files."""
     path = Warehouse(spark, root).path("readings_csv")
-    flat = collection.flat_rows(spread_over_cores(_readings(spark, data_dir)))
+    flat = collection.flat_rows(_readings(spark, data_dir))
     write_csv(flat, path)
     return read_csv(spark, path, flat.schema)
 

@@ -125,3 +125,16 @@ SELECT doc_id, farm_id, [name FOR name IN [
 ] IF name IS NOT NULL] AS violations
 FROM farm_readings WHERE len(violations) > 0
 """
+
+SEARCH_RESULTS = f"""
+WITH matches AS (
+    SELECT 1 AS search_id, 10 AS most, ingested_at AS clock_time, * FROM {READINGS}
+    WHERE device_id = 'DV-0000002' AND ingested_at >= TIMESTAMPTZ '2026-06-01T00:00:00Z'
+    UNION ALL SELECT 2, 10, ingested_at, * FROM {READINGS} WHERE farm_id = 'FM-00001' AND device_id = 'DV-0000001'
+    UNION ALL SELECT 3, 500, measured_at, * FROM {READINGS} WHERE measured_at > TIMESTAMPTZ '2026-06-30T14:40:00Z'
+    UNION ALL SELECT 4, 25, measured_at, * FROM {READINGS} WHERE farm_id = 'FM-00001' AND measured_at IS NOT NULL
+)
+SELECT search_id, (row_number() OVER (PARTITION BY search_id ORDER BY clock_time DESC, doc_id DESC))::INT AS recency_rank,
+    doc_id, device_id, farm_id, clock_time, temp_c, moisture, humidity
+FROM matches QUALIFY recency_rank <= most
+"""

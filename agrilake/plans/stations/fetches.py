@@ -10,8 +10,11 @@ from agrilake.functions.structs import named, record
 from agrilake.functions.text import first_filled, or_text
 from agrilake.functions.times import floor_instant, parse_instant
 from agrilake.functions.weather import repair_rainfall, repair_temperature, to_celsius
+from agrilake.operators.joins import not_matching
+from agrilake.operators.observing import counted
 from agrilake.operators.reuse import with_columns_once
 from agrilake.sources import schemas
+from agrilake.sources.changes import ChangeTableSpec
 from agrilake.sources.partitioning import by_utc_month
 from agrilake.sources.tables import TableSpec
 from agrilake.sources.warehouse import Warehouse
@@ -43,6 +46,7 @@ OBSERVATIONS = TableSpec(
     ["fetch_id", "origin", "list_index"],
     by_utc_month("observed_at"),
 )
+LOADED_FETCHES = ChangeTableSpec("station_fetches_loaded", "fetch_id bigint", keys=[])
 
 
 def _with_ingest(fetches: DataFrame, as_of: datetime, status: str) -> DataFrame:
@@ -55,7 +59,7 @@ def _with_ingest(fetches: DataFrame, as_of: datetime, status: str) -> DataFrame:
     return fetches.withColumn("ingest", ingest)
 
 
-def _of_all_reports(path: str) -> Column:
+def of_all_reports(path: str) -> Column:
     """One field of all of a fetch's reports, the current ones first."""
     return F.concat(*[arrays.or_empty(f"{reports}.{path}") for reports in REPORT_LISTS])
 
@@ -64,7 +68,7 @@ def with_metrics(fetches: DataFrame) -> DataFrame:
     """Add the means, sums and counts over each fetch's own observations and first forecast periods."""
 
     def measured(name: str) -> Column:
-        return F.array_compact(_of_all_reports(f"properties.{name}.value"))
+        return F.array_compact(of_all_reports(f"properties.{name}.value"))
 
     forecast = F.array_compact(F.slice(arrays.or_empty("forecast.temperature"), 1, FORECAST_PERIODS))
     values = {
@@ -96,7 +100,7 @@ def store_fetches(warehouse: Warehouse, fetches: DataFrame, as_of: datetime) ->
 
 
 def flatten_observations(fetches: DataFrame) -> DataFrame:
-    """One row per nested observation that has a valid time, in Celsius and millimetres, with derived ids."""
+    """One row per nested observation, in Celsius and millimetres; `observed_at` is null unless its time is valid."""
     reports = fetches.select(
         "fetch_id",
         "city",
@@ -104,9 +108,9 @@ def flatten_observations(fetches: DataFrame) -> DataFrame:
         or_text("api_request_id").alias("api_request_id"),
         "etl_batch_id",
         arrays.length("observations").alias("current_count"),
-        F.posexplode(_of_all_reports("properties")).alias("position", "report"),
+        F.posexplode(of_all_reports("properties")).alias("position", "report"),
     )
-    timed = with_columns_once(reports, instant=parse_instant(F.col("report.timestamp"))).dropna(subset="instant")
+    timed = with_columns_once(reports, instant=parse_instant(F.col("report.timestamp")))
     is_current = F.col("position") < F.col("current_count")
     station_id = first_filled(F.substring_index("report.station", "/", -1), default="unknown")
     return timed.select(
@@ -132,16 +136,24 @@ def flatten_observations(fetches: DataFrame) -> DataFrame:
 
 def observation_times(fetches: DataFrame) -> DataFrame:
     """The `observed_at` of every nested observation, null where its time is not valid."""
-    times = fetches.select(F.explode(_of_all_reports("properties.timestamp")).alias("time"))
+    times = fetches.select(F.explode(of_all_reports("properties.timestamp")).alias("time"))
     return with_columns_once(times, observed_at=parse_instant(F.col("time"))).drop("time")
 
 
 def load_observations(warehouse: Warehouse, fetches: DataFrame, as_of: datetime, mode: str = "incremental") -> dict:
-    """Load the fetches' observations: `incremental` adds what is not stored yet, `overwrite` replaces the table."""
-    table = warehouse.table(OBSERVATIONS)
+    """Load the fetches' observations: `incremental` adds what is not stored yet, `overwrite` replaces the table.
+
+    A fetch is listed as loaded once all its rows are stored, and is not unfolded again after that.
+    """
+    table, loaded_fetches = warehouse.table(OBSERVATIONS), warehouse.table(LOADED_FETCHES)
     writers = {"incremental": table.insert_new, "overwrite": table.overwrite}
     if mode not in writers:
         raise ValueError(f"mode must be one of {sorted(writers)}, not {mode!r}")
-    loaded = writers[mode](flatten_observations(fetches).withColumn("ingest_time_utc", F.lit(as_of)))
-    skipped = observation_times(fetches).where(F.col("observed_at").isNull()).count()
-    return warehouse.report("load_observations", rows_loaded=loaded, observations_skipped=skipped)
+    if mode == "overwrite":
+        loaded_fetches.overwrite(fetches.limit(0))
+    new = not_matching(fetches, loaded_fetches.read(), ["fetch_id"])
+
+    observations, skipped = counted(flatten_observations(new), F.col("observed_at").isNull())
+    loaded = writers[mode](observations.dropna(subset="observed_at").withColumn("ingest_time_utc", F.lit(as_of)))
+    loaded_fetches.upsert(new)
+    return warehouse.report("load_observations", rows_loaded=loaded, observations_skipped=skipped())

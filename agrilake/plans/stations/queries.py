@@ -1,5 +1,6 @@
 """Entry points of the weather station jobs."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from agrilake.functions.structs import named
 from agrilake.operators.reuse import materialize
 from agrilake.plans import DEFAULT_AS_OF
-from agrilake.plans.stations import audits, fetches, full_sync, rollups, serving
-from agrilake.sources import replay
-from agrilake.sources.files import read_documents, read_table, write_parquet
+from agrilake.plans.stations import audits, cached_serving, fetches, forecasts, full_sync, retention, rollups, serving
+from agrilake.sources import replay, snapshots
+from agrilake.sources.files import read_table, write_parquet
 from agrilake.sources.warehouse import Warehouse
 
 _ROLLUP_COLUMNS = (
@@ -33,17 +34,8 @@ def station_weather_full_sync(
     warehouse = Warehouse(spark, root)
     with replay.json_files(spark, data_dir, "station_fetches") as path:
         full_sync.sync_fetch_files(warehouse, path, as_of)
-    published = serving.read_monthly_snapshots(warehouse.table(full_sync.CITY_SNAPSHOTS).read(), "city")
-    used = F.aggregate("monthly_data.observation_count", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    return published.select(
-        "city",
-        "overall_averages.period_months",
-        F.array_max("monthly_data.month_start").alias("latest_month"),
-        "overall_averages.avg_temperature_c",
-        "overall_averages.total_rainfall_mm",
-        "overall_averages.avg_humidity_percent",
-        used.alias("observation_count"),
-    )
+    published = serving.read_monthly_snapshots(warehouse.table(full_sync.CITY_SNAPSHOTS).read(), "city", as_of)
+    return serving.overviews(published, "city")
 
 
 def station_fetch_enrich(
@@ -51,7 +43,7 @@ def station_fetch_enrich(
 ) -> DataFrame:
     """Store the fetch documents raw and enriched, and return each one's metrics."""
     warehouse = Warehouse(spark, root)
-    fetches.store_fetches(warehouse, read_documents(spark, data_dir, "station_fetches"), as_of)
+    fetches.store_fetches(warehouse, read_table(spark, data_dir, "station_fetches"), as_of)
     enriched = warehouse.table(fetches.ENRICHED_FETCHES).read()
     return enriched.select("fetch_id", "metrics.*", "ingest.sync_type", "ingest.transform_status")
 
@@ -66,7 +58,7 @@ def station_observation_load(
 ) -> DataFrame:
     """Flatten the fetches' nested observations into the observation table, and return that table."""
     warehouse = Warehouse(spark, root)
-    fetches.load_observations(warehouse, read_documents(spark, data_dir, "station_fetches"), as_of, mode)
+    fetches.load_observations(warehouse, read_table(spark, data_dir, "station_fetches"), as_of, mode)
     return warehouse.table(fetches.OBSERVATIONS).read().drop("city", "ingest_time_utc")
 
 
@@ -96,7 +88,7 @@ def weather_monthly_snapshot(
     table = Warehouse(spark, root).table(serving.STATION_SNAPSHOTS)
     months = rollups.monthly_weather(read_table(spark, data_dir, "weather_observations"))
     table.upsert(serving.monthly_snapshots(months, "station_id", as_of))
-    return serving.read_monthly_snapshots(table.read(), "station_id").select(
+    return serving.read_monthly_snapshots(table.read(), "station_id", as_of).select(
         "cache_key",
         F.inline("monthly_data"),
         "overall_averages.period_months",
@@ -113,7 +105,7 @@ def weather_daily_snapshot(
     table = Warehouse(spark, root).table(serving.STATION_SNAPSHOTS)
     days = rollups.daily_weather(read_table(spark, data_dir, "weather_observations"))
     table.upsert(serving.daily_snapshots(days, "station_id", as_of))
-    published = serving.read_daily_snapshots(table.read(), "station_id")
+    published = serving.read_daily_snapshots(table.read(), "station_id", as_of)
     return published.select("*", F.posexplode("daily_data").alias("position", "day")).select(
         "cache_key",
         "day.obs_date",
@@ -141,3 +133,57 @@ def observation_delivery_report(spark: SparkSession, data_dir: str, *, late_afte
 def weather_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per station and month how many hours the rollups rest on, and how much rain they skip or count once."""
     return audits.monthly_coverage(read_table(spark, data_dir, "weather_observations"))
+
+
+def weather_cache_serving(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    publish: bool = True,
+    published_at: datetime = DEFAULT_AS_OF - timedelta(minutes=30),
+    ingested_before: datetime = DEFAULT_AS_OF - timedelta(days=30),
+    flush_prefixes: Sequence[str] = ("weather:WX0001",),
+    flush_stations: Sequence[str] = ("WX00002W",),
+    stations: Sequence[str] = ("WX-NONE",),
+    all_stations: bool = True,
+) -> DataFrame:
+    """Fill the cache anew or keep it, flush chosen keys, and answer stations from the cache or else the warehouse."""
+    warehouse, observations = Warehouse(spark, root), read_table(spark, data_dir, "weather_observations")
+    cache = warehouse.table(cached_serving.SERVED_SNAPSHOTS)
+    if publish:
+        months = rollups.monthly_weather(observations.where(F.col("ingest_time_utc") < ingested_before))
+        cache.overwrite(serving.monthly_snapshots(months, "station_id", published_at))
+
+    targets = [{"prefix": prefix} for prefix in flush_prefixes]
+    targets += [{"key": f"{serving.KEY_PREFIX}{station}{serving.MONTHLY_SUFFIX}"} for station in flush_stations]
+    for target in targets:
+        warehouse.report("flush", **target, deleted=snapshots.flush(cache, **target))
+
+    requested = spark.range(1).select(F.explode(F.lit(list(stations)).cast("array<string>")).alias("station_id"))
+    if all_stations:
+        requested = requested.unionByName(observations.select("station_id"))
+    else:
+        observations = observations.where(F.col("station_id").isin(list(stations)))
+    return cached_serving.answer_requests(cache.read(), observations, requested, as_of)
+
+
+def observation_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    retention_days: int = 365,
+) -> DataFrame:
+    """Move observations past their retention period from the live table to an archive, and say what each holds."""
+    warehouse = Warehouse(spark, root)
+    retention.catch_up(warehouse, read_table(spark, data_dir, "weather_observations"))
+    retention.archive_expired(warehouse, as_of, timedelta(days=retention_days))
+    return retention.holdings(warehouse)
+
+
+def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the temperature forecasts against what the stations observed, per city and number of periods ahead."""
+    return forecasts.forecast_errors(read_table(spark, data_dir, "station_fetches"))

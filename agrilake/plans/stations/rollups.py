@@ -15,23 +15,23 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named
 from agrilake.functions.times import utc_date, utc_hour
-from agrilake.operators.joins import replace_matching
 from agrilake.operators.reuse import persisted
 from agrilake.plans.load_audit import AUDIT_COLUMNS, with_load_audit
+from agrilake.sources import changes
 from agrilake.sources.partitioning import by_month
 from agrilake.sources.tables import Table, TableSpec
 
 # How the hourly totals of separate loads combine.
-HOURLY_TOTALS = {
-    "observation_count": F.sum,
-    "temperature_sum": F.sum,
-    "humidity_count": F.sum,
-    "humidity_sum": F.sum,
-    "total_rainfall_mm": F.max,
-    "max_temperature_c": F.max,
-    "min_temperature_c": F.min,
-    "last_ingest_time": F.max,
-}
+HOURLY_TOTALS = changes.totals(
+    observation_count=F.sum,
+    temperature_sum=F.sum,
+    humidity_count=F.sum,
+    humidity_sum=F.sum,
+    total_rainfall_mm=F.max,
+    max_temperature_c=F.max,
+    min_temperature_c=F.min,
+    last_ingest_time=F.max,
+)
 
 _PERIOD_COLUMNS = f"""
     avg_temperature_c double, total_rainfall_mm double, avg_humidity_percent double,
@@ -66,12 +66,6 @@ def hourly_totals(observations: DataFrame, place: str = "station_id") -> DataFra
     )
 
 
-def added_hours(first: DataFrame, second: DataFrame, place: str = "station_id") -> DataFrame:
-    """The `hourly_totals` of two loads taken together."""
-    hours = first.unionByName(second).groupBy(place, "hour_start")
-    return hours.agg(*[aggregate(name).alias(name) for name, aggregate in HOURLY_TOTALS.items()])
-
-
 def with_hourly_means(totals: DataFrame) -> DataFrame:
     """Add each hour's means and its UTC date."""
     return totals.select(
@@ -118,11 +112,7 @@ def monthly_weather(observations: DataFrame, place: str = "station_id") -> DataF
     return months_from_days(daily_weather(observations, place), place)
 
 
-def store_periods(table: Table, periods: DataFrame, as_of: datetime) -> int:
+def store_periods(table: Table | changes.ChangeTable, periods: DataFrame, as_of: datetime) -> int:
     """Replace these days or months in the table, keep all others, and return how many were loaded."""
     with persisted(periods):
-        sizes = table.rows_per_partition(periods)
-        rows_loaded = sum(sizes.values())
-        audited = with_load_audit(periods, as_of).withColumn("rows_loaded", F.lit(rows_loaded))
-        table.rewrite(sizes, lambda stored: replace_matching(stored, audited, periods.select(*table.spec.keys)))
-    return rows_loaded
+        return table.upsert(with_load_audit(periods, as_of).withColumn("rows_loaded", F.lit(periods.count())))

@@ -18,6 +18,7 @@ from agrilake.sources import snapshots
 SNAPSHOT_MONTHS = 12
 SNAPSHOT_DAYS = 30
 DASHBOARD_DAYS = 90
+KEY_PREFIX, MONTHLY_SUFFIX, DAILY_SUFFIX = "weather:", ":monthly_averages", ":daily_averages"
 STATION_SNAPSHOTS = snapshots.snapshot_table("station_weather_snapshots")
 
 _MEANS = ("avg_temperature_c", "total_rainfall_mm", "avg_humidity_percent")
@@ -40,34 +41,55 @@ def with_capped_humidity(periods: DataFrame) -> DataFrame:
 
 
 def _key(place: str, suffix: str) -> Column:
-    return F.concat(F.lit("weather:"), place, F.lit(suffix))
+    return F.concat(F.lit(KEY_PREFIX), place, F.lit(suffix))
 
 
 def _newest_first(*fields: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)), asc=False)
 
 
-def monthly_snapshots(months: DataFrame, place: str, as_of: datetime, count: int = SNAPSHOT_MONTHS) -> DataFrame:
-    """One entry per place with its newest months and their overall block, in which a null month counts as 0."""
+def monthly_key(place: str) -> Column:
+    """The key of a place's monthly snapshot."""
+    return _key(place, MONTHLY_SUFFIX)
+
+
+def monthly_content(months: DataFrame, place: str, count: int = SNAPSHOT_MONTHS) -> DataFrame:
+    """One row per place with its newest months and their overall block, in which a null month counts as 0."""
     overall = record(
         avg_temperature_c=F.avg(or_zero("avg_temperature_c")),
         total_rainfall_mm=F.sum(or_zero("total_rainfall_mm")),
         avg_humidity_percent=F.avg(or_zero("avg_humidity_percent")),
         period_months=F.count("*"),
     )
-    content = (
+    return (
         with_capped_humidity(newest(months, place, "month_start", count))
         .groupBy(place)
         .agg(*named(overall_averages=overall, monthly_data=_newest_first("month_start", *_MEANS, "observation_count")))
     )
-    return snapshots.versioned_entries(content, _key(place, ":monthly_averages"), as_of)
+
+
+def overviews(content: DataFrame, place: str) -> DataFrame:
+    """The `monthly_content` as flat rows: the overall block, the latest month and the number of observations."""
+    used = F.aggregate("monthly_data.observation_count", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+    return content.select(
+        place,
+        "overall_averages.period_months",
+        F.array_max("monthly_data.month_start").alias("latest_month"),
+        *[f"overall_averages.{name}" for name in _MEANS],
+        used.alias("observation_count"),
+    )
+
+
+def monthly_snapshots(months: DataFrame, place: str, as_of: datetime, count: int = SNAPSHOT_MONTHS) -> DataFrame:
+    """One entry per place with its `monthly_content`."""
+    return snapshots.versioned_entries(monthly_content(months, place, count), monthly_key(place), as_of)
 
 
 def daily_snapshots(days: DataFrame, place: str, as_of: datetime, count: int = SNAPSHOT_DAYS) -> DataFrame:
     """One entry per place with its newest days."""
     recent = newest(days, place, "obs_date", count)
     content = recent.groupBy(place).agg(_newest_first("obs_date", *_MEANS).alias("daily_data"))
-    return snapshots.versioned_entries(content, _key(place, ":daily_averages"), as_of)
+    return snapshots.versioned_entries(content, _key(place, DAILY_SUFFIX), as_of)
 
 
 def all_snapshots(days: DataFrame, months: DataFrame, place: str, as_of: datetime) -> DataFrame:
@@ -75,19 +97,19 @@ def all_snapshots(days: DataFrame, months: DataFrame, place: str, as_of: datetim
     return monthly_snapshots(months, place, as_of).unionByName(daily_snapshots(days, place, as_of))
 
 
-def _read(entries: DataFrame, place: str, suffix: str, body: str) -> DataFrame:
+def _read(entries: DataFrame, place: str, suffix: str, body: str, as_of: datetime) -> DataFrame:
     chosen = entries.where(F.col("cache_key").endswith(suffix))
-    return snapshots.scan(chosen, "weather:", f"{snapshots.HEADER_FIELDS}, {place} string, {body}")
+    return snapshots.scan(chosen, KEY_PREFIX, f"{snapshots.HEADER_FIELDS}, {place} string, {body}", as_of)
 
 
-def read_monthly_snapshots(entries: DataFrame, place: str) -> DataFrame:
-    """The monthly snapshots among the entries, one typed row each."""
-    return _read(entries, place, ":monthly_averages", _MONTHLY_BODY)
+def read_monthly_snapshots(entries: DataFrame, place: str, as_of: datetime) -> DataFrame:
+    """The live monthly snapshots among the entries, one typed row each."""
+    return _read(entries, place, MONTHLY_SUFFIX, _MONTHLY_BODY, as_of)
 
 
-def read_daily_snapshots(entries: DataFrame, place: str) -> DataFrame:
-    """The daily snapshots among the entries, one typed row each."""
-    return _read(entries, place, ":daily_averages", _DAILY_BODY)
+def read_daily_snapshots(entries: DataFrame, place: str, as_of: datetime) -> DataFrame:
+    """The live daily snapshots among the entries, one typed row each."""
+    return _read(entries, place, DAILY_SUFFIX, _DAILY_BODY, as_of)
 
 
 def dashboard_feed(months: DataFrame, place: str = "station_id", count: int = SNAPSHOT_MONTHS) -> DataFrame:

@@ -159,3 +159,56 @@ FROM (
     FROM weather_observations GROUP BY 1, 2
 ) GROUP BY 1, 2
 """
+
+
+def _station_overviews(observations: str) -> str:
+    return f"""{rollup_levels(observations)}
+SELECT station_id, count(*)::INT AS period_months, sum(observation_count)::BIGINT AS observation_count,
+    avg(avg_temperature_c) AS avg_temperature_c, coalesce(sum(total_rainfall_mm), 0) AS total_rainfall_mm
+FROM {_newest_months("station_id")} GROUP BY station_id"""
+
+
+SERVED_STATIONS = f"""
+WITH cached AS (
+    FROM ({_station_overviews("(FROM weather_observations WHERE ingest_time_utc < TIMESTAMPTZ '2026-06-01 00:00:00Z')")})
+    WHERE NOT starts_with(station_id, 'WX0001') AND station_id <> 'WX00002W'
+), answers AS (
+    SELECT 'cache' AS origin, 'full' AS status, * FROM cached
+    UNION ALL
+    SELECT 'warehouse', 'partial', * FROM ({_station_overviews("weather_observations")})
+    ANTI JOIN cached USING (station_id)
+)
+SELECT station_id, coalesce(origin, 'none') AS data_source, coalesce(status, 'out-of-sync') AS sync_status,
+    period_months, observation_count, avg_temperature_c, total_rainfall_mm
+FROM (SELECT station_id FROM weather_observations UNION SELECT 'WX-NONE') LEFT JOIN answers USING (station_id)
+"""
+
+TIER_HOLDINGS = f"""
+SELECT if(observed_at < TIMESTAMPTZ '2025-07-01 00:00:00Z', 'archive', 'live') AS tier, station_id,
+    date_trunc('month', {utc("observed_at")})::DATE AS month_start,
+    count(*) AS row_count, count(DISTINCT observation_id) AS observation_count,
+    min(observed_at) AS first_observed_at, max(observed_at) AS last_observed_at
+FROM weather_observations GROUP BY 1, 2, 3
+"""
+
+FORECAST_ERRORS = f"""
+WITH forecasts AS (
+    SELECT fetch_id, city, (list_index + 1)::INT AS period_no, {instant("f.start_time")} AS starts,
+        (f.temperature - 32) * 5 / 9 AS expected_c
+    FROM (SELECT *, unnest(forecast) AS f, unnest(range(len(forecast))) AS list_index FROM station_fetches)
+    WHERE starts IS NOT NULL AND expected_c IS NOT NULL
+), instants AS (
+    SELECT city AS observed_in, {instant("o.properties.timestamp")} AS observed_at,
+        avg({_celsius("o.properties.temperature.value")}) AS observed_c
+    FROM (SELECT city, unnest(list_concat(observations, historical_observations)) AS o FROM station_fetches)
+    GROUP BY 1, 2
+), errors AS (
+    SELECT city, period_no, expected_c - avg(observed_c) AS error
+    FROM forecasts LEFT JOIN instants
+        ON city = observed_in AND observed_at >= starts AND observed_at < starts + INTERVAL 12 HOURS
+    GROUP BY fetch_id, city, period_no, expected_c
+)
+SELECT city, period_no, count(*) AS forecast_count, count(error) AS scored_count,
+    avg(error) AS bias_c, avg(abs(error)) AS mae_c
+FROM errors GROUP BY 1, 2
+"""

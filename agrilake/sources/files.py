@@ -1,5 +1,9 @@
 """Parquet, JSON and CSV files. Writers replace what an earlier run wrote to the same folder."""
 
+from collections.abc import Iterator
+from itertools import batched, chain
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +39,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows from files that fill fewer splits than there are cores. A larger input is not shuffled.
-
-    Worth it before work that costs far more than reading does, such as unfolding long lists or parsing text.
-    """
-    is_small = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if is_small else rows
-
-
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of nested documents, of which a few megabytes unfold into millions of values."""
-    return spread_over_cores(read_table(spark, data_dir, name))
-
-
 def arriving_files(
-    spark: SparkSession, inbox: str, schema: str, file_format: str = "parquet", max_batch_bytes: int = 256 << 30
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    max_batch_bytes: int = 256 << 30,
 ) -> DataFrame:
     """The stream of the files that appear anywhere under `inbox`; a backlog is worked off in bounded batches."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
@@ -87,19 +81,15 @@ def write_json(documents: DataFrame, path: str, divided_by: str | None = None) -
 
 
 def write_json_arrays(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_JSON_ARRAY) -> None:
-    """Write files that each hold one JSON array of at most `rows_per_file` rows.
+    """Write files that each hold one JSON array of at most `rows_per_file` rows, without a shuffle."""
 
-    The rows must come straight from files, so that a retried task groups them as before.
-    """
-    numbered = rows.select(
-        F.spark_partition_id().alias("task"),
-        F.monotonically_increasing_id().alias("position"),
-        F.to_json(F.struct("*"), JSON_OPTIONS).alias("document"),
-    )
-    arrays = numbered.groupBy("task", F.expr(f"position div {rows_per_file}")).agg(
-        F.concat(F.lit("["), F.array_join(F.collect_list("document"), ",\n"), F.lit("]")).alias("array")
-    )
-    arrays.select("array").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = chain.from_iterable(batch[0].to_numpy(zero_copy_only=False) for batch in batches)
+        for some in batched(documents, rows_per_file):
+            yield pa.record_batch({"array": ["[" + ",\n".join(some) + "]"]})
+
+    wrapped = rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("document")).mapInArrow(arrays, "array string")
+    wrapped.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -21,6 +21,10 @@ class Partitioning:
     value: Callable[[int], Column]
     is_fine: bool = False
 
+    def of_row(self, buckets: int = 1) -> Column:
+        """The partition column; 0 for a row without a value."""
+        return F.coalesce(self.value(buckets).cast("int"), F.lit(0)).alias(self.column)
+
 
 def month_number(day: Column) -> Column:
     """The date's month as the number YYYYMM."""

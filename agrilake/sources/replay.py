@@ -2,36 +2,21 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from agrilake.sources import files
 from agrilake.sources.folders import Folder, OwnFolder, scratch_folder
-from agrilake.sources.tables import Load
 
 
-def successive_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tuple[Load, DataFrame]]:
-    """Cut the rows into `count` equal ranges of an id or timestamp column that is never null.
-
-    Each part's load is named after its range and the size of the input, so the same input gives the same loads
-    again and a grown one gives new loads.
-    """
-    if count < 1:
-        raise ValueError("there must be at least one load")
-    position = F.col(arrival).cast("bigint")
-    first, last, row_count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    first, end = first or 0, (last or 0) + 1
-    cuts = [first + (end - first) * index // count for index in range(count + 1)]
-    arrival_type = rows.schema[arrival].dataType
-    for index in range(count):
-        part = rows
-        if index > 0:
-            part = part.where(F.col(arrival) >= F.lit(cuts[index]).cast(arrival_type))
-        if index < count - 1:
-            part = part.where(F.col(arrival) < F.lit(cuts[index + 1]).cast(arrival_type))
-        yield Load(f"part-{index}-{cuts[index]}-{cuts[index + 1]}-of-{row_count}"), part
+def successive_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
+    """Cut the rows into `count` equal ranges of an id or timestamp column that is never null."""
+    for in_this_or_later, in_later in pairwise([F.lit(True), *_cuts(rows, arrival, count), F.lit(False)]):
+        yield rows.where(in_this_or_later & ~in_later)
 
 
 @contextmanager
@@ -51,40 +36,71 @@ def json_files(spark: SparkSession, data_dir: str, name: str, arrays: bool = Fal
         if arrays:
             files.write_json_arrays(files.read_table(spark, data_dir, name), path)
         else:
-            files.write_json(files.read_documents(spark, data_dir, name), path)
+            files.write_json(files.read_table(spark, data_dir, name), path)
         yield path
     finally:
         scratch.remove()
 
 
-def deliveries(rows: DataFrame, arrival: str, landing: Folder, count: int) -> Iterator[str]:
-    """Copy the `successive_loads` into an inbox under `landing`, and yield its path after each of them.
+class Backfill:
+    """Delivers a Parquet table, and later whatever it has gained, into an inbox under `landing`, each row once."""
 
-    A load appears at once and only once, so a stopped backfill can be repeated.
-    """
-    inbox = (landing / "inbox").create()
-    parts = {load.name: part for load, part in successive_loads(rows, arrival, count)}
-    if not set(inbox.names()) <= set(parts):
-        raise ValueError(f"{inbox.path} already holds the backfill of other input")
-    for name, part in parts.items():
-        if not (inbox / name).exists():
-            upload = OwnFolder(landing, "upload")
-            part.write.mode("append").parquet(upload.path)
-            upload.rename_to(inbox / name)
-        yield inbox.path
-
-
-def table_stream(path: str, schema: StructType, arrival: str, landing: Folder, batches: int) -> DataFrame:
-    """A Parquet table as a stream of about `batches` batches.
-
-    A table with enough files is read where it lies, and a later run picks up the files added to it since.
-    A batch cannot hold less than a file, so any other table is first cut into `deliveries`.
-    """
-    spark = landing.spark
-    reader = spark.readStream.schema(schema)
-    rows = spark.read.schema(schema).parquet(path)
-    if landing.exists() or len(rows.inputFiles()) < batches:
-        *_, inbox = deliveries(rows, arrival, landing, batches)
-        path = f"{inbox}/*"
-        rows = spark.read.schema(schema).parquet(path)
-    return reader.option("maxFilesPerTrigger", round(len(rows.inputFiles()) / batches)).parquet(path)
+    def __init__(self, landing: Folder, schema: StructType):
+        self.schema = schema
+        self.inbox = (landing / "inbox").create()
+        self._landing = landing
+        self._runs = (landing / "runs").create()
+
+    def stream(self) -> DataFrame:
+        """The rows that are delivered."""
+        return files.arriving_files(self.inbox.spark, self.inbox.path, self.schema)
+
+    def take_new_rows(self, path: str, arrival: str, parts: int) -> None:
+        """Copy the rows of a table that no earlier run has taken, cut like `successive_loads`, in one pass."""
+        upload = OwnFolder(self._landing, "upload")
+        listing = self.inbox.spark.read.format("binaryFile").load(path).drop("content")
+        new = self._new_rows(path, files.write_parquet(listing, (upload / "files").path))
+        part = sum((is_past.cast("int") for is_past in _cuts(new, arrival, parts)), F.lit(0))
+        new.withColumn("part", part).write.partitionBy("part").parquet((upload / "rows").path)
+        upload.rename_to(self._runs / f"{len(self._runs.names()):09}")
+
+    def deliveries(self) -> Iterator[None]:
+        """Move the parts that are waiting into the inbox, pausing after each one, and at least once."""
+        waiting = self._waiting()
+        for name, part in waiting.items():
+            part.rename_to(self.inbox / name)
+            yield
+        if not waiting:
+            yield
+
+    def _waiting(self) -> dict[str, Folder]:
+        return {
+            f"{run}-{name.removeprefix('part=')}": self._runs / run / "rows" / name
+            for run in self._runs.names()
+            for name in (self._runs / run / "rows").names()
+            if name.startswith("part=")
+        }
+
+    def _new_rows(self, path: str, listing: DataFrame) -> DataFrame:
+        """The table less all that was taken. While the files seen last time are unchanged, that is the other files."""
+        runs = self._runs.names()
+        if not runs:
+            return self._read(path)
+        known = listing.sparkSession.read.schema(listing.schema).parquet((self._runs / runs[-1] / "files").path)
+        if known.subtract(listing).isEmpty():
+            return self._read(*[unquote(file.path) for file in listing.subtract(known).collect()])
+        taken = [self.inbox / name for name in self.inbox.names()] + list(self._waiting().values())
+        return self._read(path).exceptAll(self._read(*[part.path for part in taken]))
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.inbox.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+
+
+def _cuts(rows: DataFrame, arrival: str, count: int) -> list[Column]:
+    """For each border between `count` equal ranges of a column, whether a row lies behind it."""
+    if count < 1:
+        raise ValueError("there must be at least one load")
+    position = F.col(arrival).cast("bigint")
+    first, last = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+    borders = [first + (last + 1 - first) * index // count for index in range(1, count)]
+    return [F.col(arrival) >= F.lit(border).cast(rows.schema[arrival].dataType) for border in borders]

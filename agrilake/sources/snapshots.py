@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named, record
 from agrilake.functions.times import MICROS_PER_SECOND
+from agrilake.sources.changes import ChangeTable, ChangeTableSpec
 from agrilake.sources.files import JSON_WITH_NULLS
-from agrilake.sources.partitioning import by_hash
-from agrilake.sources.tables import TableSpec
 
 DEFAULT_TTL_SECONDS = 3600
 COLUMNS = "cache_key string, body string, cached_at timestamp, ttl_seconds int"
 HEADER_FIELDS = "cache_timestamp timestamp, data_version string, refresh_interval_sec int"
 
 
-def snapshot_table(name: str, more_columns: str | None = None) -> TableSpec:
-    """The declaration of a snapshot table. A null `ttl_seconds` means that the entry never expires."""
+def snapshot_table(name: str, more_columns: str | None = None, order: Sequence[str] = ()) -> ChangeTableSpec:
+    """The declaration of a snapshot table. A null `ttl_seconds` means that the entry never expires.
+
+    A new entry replaces its key's old one, unless that is greater in `order`.
+    """
     columns = f"{COLUMNS}, {more_columns}" if more_columns else COLUMNS
-    return TableSpec(name, columns, ["cache_key"], by_hash("cache_key"))
+    return ChangeTableSpec(name, columns, ["cache_key"], order)
 
 
 def json_body(value: Column) -> Column:
@@ -43,9 +45,16 @@ def versioned_entries(
     return entries(rows, key, record(*header, *rows.columns), as_of, ttl_seconds)
 
 
-def scan(snapshots: DataFrame, prefix: str, body_schema: str) -> DataFrame:
-    """The entries whose key starts with `prefix`, their bodies spread into typed columns."""
-    chosen = snapshots.where(F.col("cache_key").startswith(prefix))
+def flush(table: ChangeTable, key: str | None = None, prefix: str | None = None) -> int:
+    """Delete one key, or all keys under a prefix of plain text, and count them. The empty prefix is everything."""
+    if (key is None) == (prefix is None):
+        raise ValueError("give either a key or a prefix")
+    return table.delete_where(F.col("cache_key") == key if prefix is None else F.col("cache_key").startswith(prefix))
+
+
+def scan(snapshots: DataFrame, prefix: str, body_schema: str, as_of: datetime) -> DataFrame:
+    """The entries alive at `as_of` whose key starts with `prefix`, their bodies spread into typed columns."""
+    chosen = snapshots.where(F.col("cache_key").startswith(prefix) & is_fresh(as_of))
     return chosen.select("cache_key", "cached_at", "ttl_seconds", F.inline(F.array(F.from_json("body", body_schema))))
 
 

@@ -1,21 +1,21 @@
-"""Stored tables: partitioned Parquet folders that jobs append to, upsert into and delete from.
+"""Partitioned Parquet folders that any reader can open, for data that is appended to or replaced in bulk.
 
-Any Parquet reader can open them. A change reads and rewrites only the partitions that it touches, and a run that was
-stopped at any point can be repeated without losing or doubling rows. A table has one writer at a time.
+A change rewrites the partitions that it touches, so tables with small, frequent updates belong in `changes` instead.
+A run that was stopped at any point can be repeated without losing or doubling rows. A table has one writer at a time.
 """
 
 import json
 import secrets
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from agrilake.operators.joins import not_matching, replace_matching
-from agrilake.operators.ranking import latest_per_key
+from agrilake.operators.observing import counted
 from agrilake.operators.reuse import persisted
 from agrilake.sources.folders import Folder
 from agrilake.sources.partitioning import Partitioning
@@ -130,52 +130,15 @@ class Table:
             self.rewrite(sizes, lambda stored: replace_matching(stored, rows, rows.select(*self.spec.keys)))
         return sum(sizes.values())
 
-    def keep_latest(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
-        """Per key, keep whichever of the stored and the new rows is greatest in `order`."""
-        new = rows.select(*self.schema.names)
-        touched = self.partitions_of(new) if self.folder.exists() else []
-        self.rewrite(touched, lambda stored: latest_per_key(stored.unionByName(new), self.spec.keys, order))
-
-    def accumulate(self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]], load: Load | None) -> None:
-        """Fold partial totals into the stored ones; `totals` maps each column to its aggregate, such as `F.sum`."""
-
-        def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-            by_key = stored.unionByName(new).groupBy(*self.spec.keys)
-            return by_key.agg(*[aggregate(name).alias(name) for name, aggregate in totals.items()])
-
-        self.merge(rows, added, load)
-
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Remove the stored rows that equal a row of `slices` in all its columns, and store `rows` instead."""
-        self.merge(slices.distinct(), lambda stored, gone: replace_matching(stored, rows, gone))
-
-    def update_where(self, condition: Column, **values: Column) -> int:
-        """Set columns in the rows that meet the condition, and count those. No row may change its partition."""
-        changed = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-        return self._rewrite_where(condition, lambda stored: stored.withColumns(changed))
-
-    def delete_where(self, condition: Column) -> int:
-        """Remove the rows that meet the condition, and count them. Rows for which it is null stay."""
-        return self._rewrite_where(condition, lambda stored: stored.where(~condition.eqNullSafe(True)))
+        with persisted(slices.distinct()) as gone:
+            self.rewrite(self.partitions_of(gone), lambda stored: replace_matching(stored, rows, gone))
 
     def compact(self, partitions: Collection[int]) -> None:
         """Join the many small files that frequent appends have left in some partitions."""
         self.rewrite(partitions, lambda stored: stored)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
-    ) -> None:
-        """`rewrite` the partitions that `changes` fall into as `combine(their stored rows, changes)`."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            return combine(stored, changes)
-
-        if not self.folder.exists():
-            self.rewrite([], change, load)
-        elif not (load and self.has_load(load)):
-            with persisted(changes):
-                self.rewrite(self.partitions_of(changes), change, load)
-
     def rewrite(
         self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame], load: Load | None = None
     ) -> None:
@@ -193,26 +156,17 @@ class Table:
 
     @cached_property
     def _partition(self) -> Column:
-        value = self.spec.partitioning.value(self._buckets).cast("int")
-        return F.coalesce(value, F.lit(0)).alias(self._partition_column)
+        return self.spec.partitioning.of_row(self._buckets)
 
     def _stored_folders(self, partitions: Collection[int]) -> set[str]:
         return {f"{self._partition_column}={partition}" for partition in partitions} & set(self.folder.names())
 
-    def _rewrite_where(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
-        self._staging.finish_stopped()
-        sizes = self.rows_per_partition(self.read().where(condition))
-        self.rewrite(sizes, change)
-        return sum(sizes.values())
-
     def _write(self, rows: DataFrame, target: Folder, mode: str = "error", gather: bool = True, **options: str) -> int:
         """To `gather` costs a shuffle, which gives a small partition one file and splits a large one over tasks."""
         typed = rows.select(*self.schema.names).to(self.schema).select("*", self._partition)
-        placed = typed.hint("rebalance", self._partition_column) if gather else typed
-        written = Observation()
-        writer = placed.observe(written, F.count("*").alias("rows")).write
-        writer.mode(mode).options(**options).partitionBy(self._partition_column).parquet(target.path)
-        return written.get["rows"]
+        placed, written = counted(typed.hint("rebalance", self._partition_column) if gather else typed)
+        placed.write.mode(mode).options(**options).partitionBy(self._partition_column).parquet(target.path)
+        return written()
 
     def _write_load(self, rows: DataFrame, stage: Folder, load: Load | None) -> None:
         self._write(rows, stage)

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import SparkSession
 
 from agrilake.session import configure
+from agrilake.sources.changes import ChangeTable, ChangeTableSpec
 from agrilake.sources.folders import Folder, scratch_folder
 from agrilake.sources.tables import Table, TableSpec
 
@@ -31,7 +32,10 @@ class Warehouse:
         if not noted:
             (self.root / "_buckets" / str(self.buckets)).create()
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec | ChangeTableSpec) -> Table | ChangeTable:
+        """The table of a declaration, of the kind that it declares."""
+        if isinstance(spec, ChangeTableSpec):
+            return ChangeTable(spec, self.root)
         return Table(spec, self.root, self.buckets)
 
     def path(self, name: str) -> str:

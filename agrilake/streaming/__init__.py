@@ -4,5 +4,5 @@ Every `start_*` function takes a streaming DataFrame from any source and returns
 `interval` it runs until stopped; without, it works off what has arrived and ends, to be run again by a scheduler.
 
 Field data comes weeks late and must still count, so no job has a watermark. What has to be remembered lives in
-partitioned tables, of which a batch reads only the partitions that it touches.
+tables to which a batch appends only what it changes.
 """

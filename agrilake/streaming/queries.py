@@ -1,13 +1,16 @@
 """Entry points that backfill a stored table through a streaming job and return what the job has built.
 
-The table arrives in several batches. Run again with the same `root`, a stopped backfill goes on from its checkpoint.
+The table arrives in several batches. Run again with the same `root`, a stopped backfill goes on from its checkpoint,
+and whatever the table has gained since arrives in further batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from agrilake.functions.structs import named
@@ -17,7 +20,7 @@ from agrilake.plans.migration.register import MEASURES
 from agrilake.plans.readings import posts
 from agrilake.plans.stations import rollups
 from agrilake.sources import replay, schemas
-from agrilake.sources.files import arriving_files, read_table, table_path
+from agrilake.sources.files import read_table, table_path
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming import readings, soil, weather
 
@@ -33,28 +36,43 @@ _SOURCES = {
 }
 
 
-def _backfill(warehouse: Warehouse, data_dir: str, table: str, job: str, columns: Sequence[str] = ()) -> DataFrame:
-    """An input table as a job's stream, with all its columns or only those given."""
+def _backfill(warehouse: Warehouse, data_dir: str, table: str, job: str, columns: Sequence[str] = ()) -> replay.Backfill:
+    """What a job has not had yet of an input table, with all its columns or only those given."""
     declared, arrival = _SOURCES[table]
     fields = [field for field in StructType.fromDDL(declared) if not columns or field.name in (*columns, arrival)]
-    landing = warehouse.root / "backfills" / job
-    return replay.table_stream(table_path(data_dir, table), StructType(fields), arrival, landing, BACKFILL_BATCHES)
+    backfill = replay.Backfill(warehouse.root / "backfills" / job, StructType(fields))
+    backfill.take_new_rows(table_path(data_dir, table), arrival, BACKFILL_BATCHES)
+    return backfill
+
+
+def _drain(
+    backfill: replay.Backfill, warehouse: Warehouse, start: Callable[..., StreamingQuery], interval: str = "0 seconds"
+) -> None:
+    """Run a job until it has processed every delivery, each as a batch of its own."""
+    running = start(backfill.stream(), warehouse, interval=interval)
+    try:
+        for _ in backfill.deliveries():
+            running.processAllAvailable()
+    finally:
+        running.stop()
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Validate and store posts as they arrive, sending bad ones to the quarantine; return the accepted readings."""
     warehouse = Warehouse(spark, root)
     arriving = _backfill(warehouse, data_dir, "reading_posts", "ingest")
-    readings.start_ingest(arriving, warehouse).awaitTermination()
+    _drain(arriving, warehouse, readings.start_ingest)
     accepted = warehouse.table(posts.ACCEPTED).read()
     return accepted.select("post_id", "device_id", "farm_id", "sensor.*", "gps.*", "note", "measured_at", "ingested_at")
 
 
-def stream_write_behind(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Drain the queue of partial sensor updates into the store by bulk upserts, and return the store."""
+def stream_write_behind(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, interval: str = readings.FLUSH_INTERVAL
+) -> DataFrame:
+    """Drain the queue of partial sensor updates into the store by one bulk upsert per interval, and return the store."""
     warehouse = Warehouse(spark, root)
     arriving = _backfill(warehouse, data_dir, "cache_writes", "write_behind")
-    readings.start_write_behind(arriving, warehouse, interval=None).awaitTermination()
+    _drain(arriving, warehouse, readings.start_write_behind, interval)
     last_write_id = F.col("last_write.write_id").alias("last_write_id")
     stored = warehouse.table(store.WRITE_BEHIND_STORE).read()
     return stored.select("sensor_code", *store.BODY_FIELDS, "write_count", last_write_id)
@@ -64,7 +82,7 @@ def stream_farm_stats(spark: SparkSession, data_dir: str, *, root: str | None =
     """Keep every farm's count, mean conditions and latest reading time current, and return them."""
     warehouse = Warehouse(spark, root)
     arriving = _backfill(warehouse, data_dir, "farm_readings", "farm_stats", ["farm_id", "sensor", "ts"])
-    readings.start_farm_stats(arriving, warehouse).awaitTermination()
+    _drain(arriving, warehouse, readings.start_farm_stats)
     return warehouse.table(readings.FARM_STATS).read()
 
 
@@ -74,7 +92,7 @@ def stream_weather_rollup(
     """Keep hourly and daily station weather current, and return every hour beside its day."""
     warehouse = Warehouse(spark, root)
     arriving = _backfill(warehouse, data_dir, "weather_observations", "weather_rollup", weather.ROLLUP_INPUT)
-    weather.start_rollup(arriving, warehouse, clock=lambda: as_of).awaitTermination()
+    _drain(arriving, warehouse, partial(weather.start_rollup, clock=lambda: as_of))
 
     hours = rollups.with_hourly_means(warehouse.table(weather.LIVE_HOURLY).read())
     of_day = named(day_temperature_c=F.col("avg_temperature_c"), day_rainfall_mm=F.col("total_rainfall_mm"))
@@ -98,11 +116,9 @@ def weather_scheduled_sync(
 ) -> DataFrame:
     """Keep daily and monthly weather current through incremental runs that absorb late rows; return both tables."""
     warehouse = Warehouse(spark, root)
-    observations = read_table(spark, data_dir, "weather_observations").select(*weather.ROLLUP_INPUT)
-    landing = warehouse.root / "backfills" / "weather_sync"
-    for inbox in replay.deliveries(observations, "ingest_time_utc", landing, BACKFILL_BATCHES):
-        arrived = arriving_files(spark, inbox, schemas.WEATHER_OBSERVATIONS)
-        weather.start_scheduled_sync(arrived, warehouse, as_of).awaitTermination()
+    arriving = _backfill(warehouse, data_dir, "weather_observations", "weather_sync", weather.ROLLUP_INPUT)
+    for _ in arriving.deliveries():
+        weather.start_scheduled_sync(arriving.stream(), warehouse, as_of).awaitTermination()
 
     values = ["avg_temperature_c", "total_rainfall_mm", "avg_humidity_percent", "observation_count", "last_ingest_time"]
     days, months = (warehouse.table(spec).read() for spec in (weather.SYNCED_DAILY, weather.SYNCED_MONTHLY))
@@ -115,7 +131,7 @@ def stream_dedup_observations(spark: SparkSession, data_dir: str, *, root: str |
     """Store each observation once although it is delivered again and again, and return the stored ones."""
     warehouse = Warehouse(spark, root)
     arriving = _backfill(warehouse, data_dir, "weather_observations", "observation_dedup")
-    weather.start_deduplication(arriving, warehouse).awaitTermination()
+    _drain(arriving, warehouse, weather.start_deduplication)
     return warehouse.table(weather.UNIQUE_OBSERVATIONS).read().drop("api_request_id", "etl_batch_id")
 
 
@@ -123,7 +139,7 @@ def stream_migrate_readings(spark: SparkSession, data_dir: str, *, root: str | N
     """Migrate arriving readings into farm and day shards, and return the shard index."""
     warehouse = Warehouse(spark, root)
     arriving = _backfill(warehouse, data_dir, "soil_readings", "migration", ["sensor_id", "ts_utc", *MEASURES])
-    soil.start_migration(arriving, warehouse, read_table(spark, data_dir, "sensors")).awaitTermination()
+    _drain(arriving, warehouse, partial(soil.start_migration, sensors=read_table(spark, data_dir, "sensors")))
     return warehouse.table(soil.SHARD_INDEX).read()
 
 
@@ -131,5 +147,5 @@ def stream_sensor_outages(spark: SparkSession, data_dir: str, *, root: str | Non
     """Find the periods of over six hours in which a sensor was silent, letting late readings close gaps."""
     warehouse = Warehouse(spark, root)
     arriving = _backfill(warehouse, data_dir, "soil_readings", "outages", ["sensor_id", "ts_utc"])
-    soil.start_outages(arriving, warehouse).awaitTermination()
+    _drain(arriving, warehouse, soil.start_outages)
     return soil.outages(warehouse)

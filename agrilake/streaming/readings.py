@@ -1,26 +1,22 @@
 """Streams of posted readings, stored readings and queued sensor writes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agrilake.plans.cache import store
 from agrilake.plans.readings import collection, posts
-from agrilake.sources.partitioning import by_hash
-from agrilake.sources.tables import TableSpec
+from agrilake.sources.changes import ChangeTableSpec
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming.batches import start_batches
 
 FLUSH_INTERVAL = "3 seconds"
 
-FARM_STATS = TableSpec(
+FARM_STATS = ChangeTableSpec(
     "running_farm_stats",
     """farm_id string, reading_count bigint,
     avg_temp_c double, avg_moisture double, avg_humidity double, last_reading_at timestamp""",
     ["farm_id"],
-    by_hash("farm_id"),
 )
 
 
@@ -33,7 +29,7 @@ def start_write_behind(
     writes: DataFrame, warehouse: Warehouse, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Drain the queue of sensor writes into the store, one bulk upsert per interval."""
-    return start_batches(writes, warehouse, "write_behind", partial(store.flush, warehouse), interval)
+    return start_batches(writes, warehouse, "write_behind", lambda batch, _: store.flush(warehouse, batch), interval)
 
 
 def start_farm_stats(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

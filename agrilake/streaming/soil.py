@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from agrilake.functions.structs import named, record
 from agrilake.functions.times import floor_instant, parse_instant, seconds_between
-from agrilake.operators.reuse import with_columns_once
+from agrilake.operators.reuse import persisted, with_columns_once
 from agrilake.plans.migration import register, shards
 from agrilake.plans.migration.quality import DEFAULT_THRESHOLDS
-from agrilake.sources.partitioning import Partitioning, by_hash
+from agrilake.sources.changes import ChangeTableSpec, totals
+from agrilake.sources.partitioning import Partitioning
 from agrilake.sources.tables import Load, TableSpec
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming.batches import start_batches
@@ -25,18 +26,17 @@ DOCUMENTS = TableSpec(
     ["reading_id"],
     Partitioning("batch", lambda _: F.col("batch_id")),
 )
-SHARD_INDEX = TableSpec(
+SHARD_INDEX = ChangeTableSpec(
     "streamed_shard_index",
     "shard string, doc_count bigint, low_battery_count bigint, last_reading_id bigint",
     ["shard"],
-    by_hash("shard"),
+    aggregates=totals(doc_count=F.sum, low_battery_count=F.sum, last_reading_id=F.max),
 )
 # Besides its outages, every sensor has two open silences: until its first reading and from its last.
-SILENCES = TableSpec(
+SILENCES = ChangeTableSpec(
     "sensor_outages",
     "sensor_id bigint, silent_from timestamp, silent_until timestamp, gap_seconds bigint",
     ["sensor_id", "silent_from"],
-    by_hash("sensor_id"),
 )
 
 
@@ -58,8 +58,7 @@ def start_migration(
             low_battery_count=F.count_if(F.col("battery_v") < DEFAULT_THRESHOLDS.low_battery_v),
             last_reading_id=F.max("reading_id"),
         )
-        totals = {"doc_count": F.sum, "low_battery_count": F.sum, "last_reading_id": F.max}
-        index.accumulate(documents.read([load.number]).groupBy("shard").agg(*counts), totals, load)
+        index.upsert(documents.read([load.number]).groupBy("shard").agg(*counts), load=load)
 
     usable = readings.where(register.is_migratable()).drop("extra")
     return start_batches(usable, warehouse, "migration", migrate, interval)
@@ -107,11 +106,17 @@ def shorten_silences(silences: DataFrame, spans: DataFrame, longest_gap: timedel
 def start_outages(
     readings: DataFrame, warehouse: Warehouse, interval: str | None = None, longest_gap: timedelta = LONGEST_NORMAL_GAP
 ) -> StreamingQuery:
-    """Keep the table of sensor silences current; a late reading splits or closes the outage it falls into."""
+    """Keep the table of sensor silences current; a late reading splits or closes the outage it falls into.
+
+    A batch sweeps only its own sensors, and stores only the silences that appear or disappear.
+    """
+    table = warehouse.table(SILENCES)
 
     def absorb(batch: DataFrame, _: Load) -> None:
-        spans = activity_spans(batch, longest_gap)
-        warehouse.table(SILENCES).merge(spans, lambda stored, new: shorten_silences(stored, new, longest_gap))
+        with persisted(activity_spans(batch, longest_gap)) as spans:
+            before = table.read(like=spans.select("sensor_id"))
+            with persisted(shorten_silences(before, spans, longest_gap)) as after:
+                table.upsert(after.subtract(before), deleted=before.subtract(after))
 
     return start_batches(readings.select("sensor_id", "ts_utc"), warehouse, "outages", absorb, interval)
 

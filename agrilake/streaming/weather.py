@@ -1,6 +1,6 @@
 """Streams of station observations, which overlap, repeat and come late."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,10 @@ from agrilake.operators.joins import matching
 from agrilake.operators.reuse import persisted
 from agrilake.plans.stations import rollups, serving
 from agrilake.sources import schemas
-from agrilake.sources.partitioning import Partitioning, by_utc_month, month_number
+from agrilake.sources.changes import ChangeTable, ChangeTableSpec
+from agrilake.sources.partitioning import Partitioning, by_utc_day, month_number
 from agrilake.sources.snapshots import snapshot_table
-from agrilake.sources.tables import Load, Table, TableSpec
+from agrilake.sources.tables import Load
 from agrilake.sources.warehouse import Warehouse
 from agrilake.streaming.batches import start_batches
 
@@ -41,28 +42,38 @@ def _month_in_id(_: int) -> Column:
     return month_number(utc_date(F.timestamp_seconds(epoch)))
 
 
-def _hourly_table(name: str) -> TableSpec:
+def _hourly_table(name: str) -> ChangeTableSpec:
     columns = """station_id string, hour_start timestamp, observation_count bigint, temperature_sum double,
     humidity_count bigint, humidity_sum double, total_rainfall_mm double,
     max_temperature_c double, min_temperature_c double, last_ingest_time timestamp"""
-    return TableSpec(name, columns, ["station_id", "hour_start"], by_utc_month("hour_start"))
+    keys = ["station_id", "hour_start"]
+    return ChangeTableSpec(name, columns, keys, aggregates=rollups.HOURLY_TOTALS, partitioning=by_utc_day("hour_start"))
 
 
-UNIQUE_OBSERVATIONS = TableSpec(
-    "unique_observations", schemas.WEATHER_OBSERVATIONS, ["observation_id"], Partitioning("month", _month_in_id)
+def _period_table(name: str, period: str) -> ChangeTableSpec:
+    layout = rollups.period_table(name, "station_id", period)
+    return ChangeTableSpec(name, layout.schema, layout.keys, partitioning=layout.partitioning)
+
+
+UNIQUE_OBSERVATIONS = ChangeTableSpec(
+    "unique_observations",
+    schemas.WEATHER_OBSERVATIONS,
+    ["observation_id"],
+    DELIVERY_ORDER,
+    partitioning=Partitioning("month", _month_in_id),
 )
 LIVE_HOURLY = _hourly_table("live_hourly_weather")
-LIVE_DAILY = rollups.period_table("live_daily_weather", "station_id", "obs_date")
+LIVE_DAILY = _period_table("live_daily_weather", "obs_date")
 SYNCED_HOURLY = _hourly_table("synced_hourly_weather")
-SYNCED_DAILY = rollups.period_table("synced_daily_weather", "station_id", "obs_date")
-SYNCED_MONTHLY = rollups.period_table("synced_monthly_weather", "station_id", "month_start")
+SYNCED_DAILY = _period_table("synced_daily_weather", "obs_date")
+SYNCED_MONTHLY = _period_table("synced_monthly_weather", "month_start")
 SYNCED_SNAPSHOTS = snapshot_table("synced_weather_snapshots")
 
 
-def _absorb_hours(hourly: Table, totals: DataFrame, months: Collection[int], load: Load) -> DataFrame:
-    """Add a batch's hourly totals, which lie in `months`, to the stored ones once, and recompute the days touched."""
-    hourly.rewrite(months, lambda stored: rollups.added_hours(stored, totals), load)
-    days = rollups.days_from_hours(hourly.read(months))
+def _absorb_hours(hourly: ChangeTable, totals: DataFrame, load: Load) -> DataFrame:
+    """Add a batch's hourly totals to the stored ones once, and recompute the days touched from those days alone."""
+    hourly.upsert(totals, load=load)
+    days = rollups.days_from_hours(hourly.read(hourly.partitions_of(totals), like=totals.select("station_id")))
     return matching(days, rollups.with_hourly_means(totals), ["station_id", "obs_date"])
 
 
@@ -81,7 +92,7 @@ def start_rollup(
 
     def absorb(batch: DataFrame, load: Load) -> None:
         with persisted(rollups.hourly_totals(batch)) as totals:
-            rollups.store_periods(daily, _absorb_hours(hourly, totals, hourly.partitions_of(totals), load), clock())
+            rollups.store_periods(daily, _absorb_hours(hourly, totals, load), clock())
 
     return start_batches(observations.select(*ROLLUP_INPUT), warehouse, "weather_rollup", absorb, interval)
 
@@ -92,13 +103,14 @@ def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: d
 
     def sync(batch: DataFrame, load: Load) -> None:
         with persisted(rollups.hourly_totals(batch)) as totals:
-            touched, months = _with_month(rollups.with_hourly_means(totals)), hourly.partitions_of(totals)
-            days_loaded = rollups.store_periods(daily, _absorb_hours(hourly, totals, months, load), as_of)
+            touched, stations = _with_month(rollups.with_hourly_means(totals)), totals.select("station_id")
+            days_loaded = rollups.store_periods(daily, _absorb_hours(hourly, totals, load), as_of)
 
-            recomputed = matching(rollups.months_from_days(daily.read(months)), touched, ["station_id", "month_start"])
+            months = rollups.months_from_days(daily.read(daily.partitions_of(touched), like=stations))
+            recomputed = matching(months, touched, ["station_id", "month_start"])
             months_loaded = rollups.store_periods(monthly, recomputed, as_of)
 
-            periods = [matching(table.read(), touched, ["station_id"]) for table in (daily, monthly)]
+            periods = [table.read(like=stations) for table in (daily, monthly)]
             warehouse.table(SYNCED_SNAPSHOTS).upsert(serving.all_snapshots(*periods, "station_id", as_of))
             warehouse.report(
                 "weather_sync",
@@ -115,8 +127,9 @@ def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: d
 
 def start_deduplication(observations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Store each observation once, in its latest delivery, in whatever order the deliveries arrive."""
+    table = warehouse.table(UNIQUE_OBSERVATIONS)
 
     def keep_latest(batch: DataFrame, _: Load) -> None:
-        warehouse.table(UNIQUE_OBSERVATIONS).keep_latest(batch, DELIVERY_ORDER)
+        table.upsert(table.merged(batch))
 
     return start_batches(observations, warehouse, "observation_dedup", keep_latest, interval)

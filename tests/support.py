@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -10,8 +11,10 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic import dataframe as classic
 
 STOPPED = "stopped by the test"
 
@@ -43,11 +46,32 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def stored_rows(files: set[Path]) -> int:
+    """The number of rows in some Parquet files."""
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as text; after `collect`, the one that adaptive execution ended up with."""
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def unscalable_steps(frame: DataFrame) -> list[str]:
+    """The steps of a plan that pair all rows or call Python for each one."""
+    return re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(frame))
+
+
+def watching_writes():
+    """A patch that fails every write whose plan has `unscalable_steps`."""
+    writer_of = classic.DataFrame.write.fget
+
+    def checked(frame: DataFrame):
+        assert not unscalable_steps(frame)
+        return writer_of(frame)
+
+    return patch.object(classic.DataFrame, "write", property(checked))
+
+
 def stopping(owner: object, method: str, call: int = 1, counts: Callable[[object], bool] = lambda _: True):
     """A patch that makes a method raise instead of running, at the n-th call whose first argument `counts`."""
     original, calls = getattr(owner, method), count(1)

@@ -1,6 +1,7 @@
 """Small input tables with the cases that break careless jobs. All rows, the corrupted ones too, are made up."""
 
 import json
+from hashlib import md5
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,6 +31,11 @@ SCHEMAS = {
         id: string, name: string, location: string, type: string, model: string, metric: string, unit: string,
         value: double, temp_c: double, moisture: double, humidity: double, ts: timestamp>""",
     "graph_edges": "edge_id bigint, src_id bigint, dst_id bigint, rel_type string",
+    "archived_sensors": schemas.SENSORS.replace(", extra string", ""),
+    "archived_readings": schemas.SOIL_READINGS.replace(", extra string", ""),
+    "shard_documents": """line_id bigint, shard string, reading_id bigint, farm_id string, device_id string,
+        ts_utc string, soil_moisture double, temp_c double, battery_v double, checksum_md5 string""",
+    "shard_index": "entry_id bigint, shard string, doc_count int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "customer": "c_custkey bigint, c_name string, c_nationkey int",
     "nation": "n_nationkey int, n_name string",
@@ -158,6 +164,34 @@ def _migration_tables() -> dict:
     return {"sensors": sensors, "soil_readings": [*numbered, numbered[0], numbered[14]]}
 
 
+def _retired_tables() -> dict:
+    """Ten readings on ten days, and shards of which only the first is sound."""
+
+    def stored(day: int, **changes) -> dict:
+        time = f"2026-06-{day:02}T10:00:00Z"
+        checksum = md5(rf"F|D|{time}|{changes.get('soil_moisture', 30):.2f}|\N|\N".encode()).hexdigest()
+        content = {"reading_id": day, "farm_id": "F", "device_id": "D", "ts_utc": time, "soil_moisture": 30.0}
+        return {"shard": f"readings_F_{time[:10]}", **content, "checksum_md5": checksum, **changes}
+
+    documents = [
+        *map(stored, (1, 2, 3, 3)),
+        stored(4, soil_moisture=31.0),
+        stored(5, checksum_md5=None),
+        stored(6, shard="readings_F_2026-06-07"),
+        stored(7, shard="readings_F_2026-06-06"),
+        stored(8, reading_id=99),
+        stored(9, reading_id=None, farm_id=None, device_id="", ts_utc=None),
+        stored(9, reading_id=None, farm_id="UNKNOWN", device_id="", ts_utc="UNKNOWN", shard="Lost"),
+    ]
+    readings = [(day, 1, f"2026-06-{day:02}T10:00:00Z", 30.0) for day in range(1, 11)]
+    return {
+        "archived_sensors": [(1, 1, "D-old", "F"), (2, 1, "D", "F"), (3, None, "D-none", "F")],
+        "archived_readings": [*readings, (11, 1, ""), (12, None, "2026-06-01T10:00:00Z"), (13, 5, "time")],
+        "shard_documents": [{"line_id": index, **document} for index, document in enumerate(documents)],
+        "shard_index": [(1, "readings_F_2026-06-01", 1), (2, "readings_F_2026-06-01", None), (3, "Ghost", 4)],
+    }
+
+
 def _reading_tables() -> dict:
     bodies = [
         post_body(),
@@ -356,4 +390,4 @@ def _other_tables() -> dict:
 def awkward_tables() -> dict[str, list]:
     """Every input table, full of nulls, repeats, ties, limits and junk."""
     of_farms = _migration_tables() | _reading_tables() | _handheld_tables() | _cache_tables() | _graph_tables()
-    return of_farms | _weather_tables() | _other_tables()
+    return of_farms | _retired_tables() | _weather_tables() | _other_tables()

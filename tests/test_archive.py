@@ -4,10 +4,10 @@ import json
 import random
 from datetime import date, timedelta
 
-from agrilake.plans.archive import daily, history, hourly, soil
+from agrilake.plans.archive import daily, history, hourly, queries, soil
 from agrilake.plans.archive.payloads import BAD_ENTRIES
 from tests.support import at, data_files, tuples_of
-from tests.tables import days, frame, payload
+from tests.tables import days, frame, payload, write_tables
 
 RUN = at("2026-07-01")
 
@@ -58,10 +58,10 @@ def test_nothing_survives_a_full_refresh(warehouse):
 
     for spec in (daily.NEWEST_PAYLOADS, daily.NEWEST_DOCUMENTS, daily.NEWEST_FLAT_DAYS):
         assert tuples_of(warehouse.table(spec).read(), "city") == [("Cary",)]
-    assert tuples_of(daily.cached_series(warehouse), "city", "day_count", "ttl_seconds") == [("Cary", 1, 600)]
+    assert tuples_of(daily.cached_series(warehouse, RUN), "city", "day_count", "ttl_seconds") == [("Cary", 1, 600)]
 
 
-def test_range_replacement_equals_applying_the_payloads_one_by_one(warehouse):
+def test_range_replacement_equals_applying_the_payloads_one_by_one_in_whatever_order_they_come(warehouse):
     draw = random.Random(5)
     rows, expected = [], []
     for payload_id in range(40):
@@ -72,7 +72,7 @@ def test_range_replacement_equals_applying_the_payloads_one_by_one(warehouse):
             expected = [row for row in expected if row[1] != city or not min(dates) <= row[2] <= max(dates)]
             expected += [(payload_id, city, day) for day in dates]
 
-    for load in (rows[:25], rows[25:], rows[25:]):
+    for load in (rows[10:25], rows[25:], rows[:10], rows[10:25]):
         history.apply_payloads(warehouse, payloads(*load))
 
     assert tuples_of(warehouse.table(history.HISTORY).read(), "payload_id", "city", "obs_date") == sorted(expected)
@@ -120,3 +120,15 @@ def test_soil_layers_are_linked_and_a_late_older_payload_revises_nothing(spark,
     assert raw == [("1-0", 0.125, "agronomy"), ("2-0", 9.0, "agronomy")]
     assert tuples_of(warehouse.table(soil.ENRICHED_HOURS).read(), "raw_id", "data.rain", "metadata.team") == raw
     assert tuples_of(spark.sql("SELECT city, total_rain FROM soil_days")) == [("Ames", 0.12)]
+
+
+def test_only_the_newest_seven_days_of_a_city_have_live_keys(spark, warehouse, tmp_path):
+    def publish(city: str, last_day: int, as_of) -> list[str]:
+        series = {"time": [f"2026-05-{day:02}T00:00" for day in range(1, last_day + 1)]}
+        data_dir = write_tables(tmp_path / str(last_day), weather_payloads=[payload(1, city, "2026-06-01", soil=series)])
+        keys = queries.soil_weather_day_keys(spark, data_dir, root=warehouse.root.path, as_of=as_of)
+        return [key for (key,) in tuples_of(keys, "cache_key")]
+
+    publish("Ames", 7, RUN)
+    assert publish("Ames", 9, RUN) == [f"weather:2026-05-0{day}:Ames" for day in range(3, 10)]
+    assert publish("Bend", 1, RUN + timedelta(hours=1)) == ["weather:2026-05-01:Bend"]

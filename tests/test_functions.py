@@ -79,10 +79,23 @@ def test_fixed_text_rounds_the_written_number_half_up():
 
 def test_exact_means_round_ties_to_even():
     rows = frame("key int, value double", [(1, 0.12), (1, 0.13), (2, 0.13), (2, 0.14), (2, None), (3, None)])
-    means = rows.groupBy("key").agg(numbers.round_half_even(numbers.exact_mean(F.col("value")), 2))
+    means = rows.groupBy("key").agg(numbers.rounded_mean(F.col("value"), 2))
     assert tuples_of(means) == [(1, 0.12), (2, 0.14), (3, None)]
 
 
+def test_values_too_large_for_decimals_are_neither_dropped_nor_lost():
+    groups = [[3.4e38, 10.0], [2e18, 1.0], [1e30, 9.0, -1e30], [1.5e308, 1.5e308]]
+    rows = frame("key int, value double", [(key, value) for key, values in enumerate(groups) for value in values])
+    value = F.col("value")
+    figures = numbers.rounded_mean(value, 2), numbers.rounded_sum(value, 2), numbers.rounded(F.max(value), 2)
+    assert tuples_of(rows.groupBy("key").agg(*figures)) == [
+        (0, 1.7e38, 3.4e38, 3.4e38),
+        (1, 1e18, 2e18, 2e18),
+        (2, 3.0, 9.0, 1e30),
+        (3, 1.5e308, float("inf"), 1.5e308),
+    ]
+
+
 def test_the_exact_mean_of_a_list_skips_nulls():
     cases = [([0.1, 0.2, None, 0.3], Decimal("0.2")), ([None], None), ([], None), (None, None)]
     check(arrays.exact_mean, "array<double>", cases)

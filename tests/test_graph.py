@@ -5,9 +5,8 @@ import json
 import pytest
 
 from agrilake.plans.graph import maintenance, queries, sql
-from agrilake.sources.tables import Load
 from tests.support import assert_same_rows, json_lines, rows_of, run_sql, tuples_of
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 NODES = [
     (1, "Farm", {"id": "F", "name": "old", "location": "Ames"}),
@@ -19,8 +18,8 @@ EDGES = [(1, 1, 3, "HAS_DEVICE"), (2, 2, 3, "HAS_DEVICE"), (3, 1, 4, "HAS_DEVICE
 
 
 def test_nodes_merge_once_from_overlapping_loads_in_any_order(warehouse):
-    first = maintenance.merge_nodes(warehouse, frame("graph_nodes", NODES[1:]), Load("first"))
-    maintenance.merge_nodes(warehouse, frame("graph_nodes", NODES[:2]), Load("second"))
+    first = maintenance.merge_nodes(warehouse, frame("graph_nodes", NODES[1:]))
+    maintenance.merge_nodes(warehouse, frame("graph_nodes", NODES[:2]))
 
     entities = warehouse.table(maintenance.ENTITIES).read()
     assert tuples_of(entities, "business_id", "node_id", "merged_nodes", "name", "location") == [
@@ -32,14 +31,27 @@ def test_nodes_merge_once_from_overlapping_loads_in_any_order(warehouse):
 
 def test_edges_merge_once_from_overlapping_loads(warehouse):
     nodes = frame("graph_nodes", NODES)
-    first = maintenance.merge_edges(warehouse, nodes, frame("graph_edges", EDGES[1:]), Load("first"))
-    maintenance.merge_edges(warehouse, nodes, frame("graph_edges", EDGES[:2]), Load("second"))
+    first = maintenance.merge_edges(warehouse, nodes, frame("graph_edges", EDGES[1:]))
+    maintenance.merge_edges(warehouse, nodes, frame("graph_edges", EDGES[:2]))
 
     relationships = tuples_of(warehouse.table(maintenance.RELATIONSHIPS).read())
     assert relationships == [("Farm", "F", "HAS_DEVICE", "Device", "D", 1, 2)]
     assert first["skipped"] == 2
 
 
+def test_a_second_input_of_the_same_size_and_range_is_merged_too(spark, warehouse, tmp_path):
+    for ids in ([1, 3, 10], [1, 5, 10]):
+        data_dir = write_tables(
+            tmp_path / str(ids[1]),
+            graph_nodes=[(number, "Farm", {"id": f"F{number}"}) for number in ids],
+            graph_edges=[(number, 1, number, "NEAR") for number in ids],
+        )
+        nodes = queries.graph_node_upsert(spark, data_dir, root=warehouse.root.path)
+        edges = queries.graph_edge_upsert(spark, data_dir, root=warehouse.root.path)
+    once_each = [(1, 1), (3, 1), (5, 1), (10, 1)]
+    assert tuples_of(nodes, "node_id", "merged_nodes") == tuples_of(edges, "first_edge_id", "edge_count") == once_each
+
+
 def test_detach_delete_writes_the_remaining_graph(spark, warehouse):
     maintenance.detach_delete(warehouse, frame("graph_nodes", NODES), frame("graph_edges", EDGES), "Farm")
 

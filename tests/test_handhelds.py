@@ -1,9 +1,9 @@
 """Syncing envelopes over several loads."""
 
-from agrilake.plans.handhelds import envelopes, sync
-from agrilake.sources.tables import Load, Table
-from tests.support import stopped_at, tuples_of
-from tests.tables import envelope, frame, synced
+from agrilake.plans.handhelds import envelopes, queries, sync
+from agrilake.sources.changes import ChangeTable
+from tests.support import physical_plan, stopped_at, tuples_of
+from tests.tables import envelope, frame, synced, write_tables
 
 
 def sent(*rows: tuple):
@@ -25,7 +25,7 @@ def test_replacing_sweeps_stray_ids_of_the_sender_only(warehouse):
     reports = [sync.replace_records(warehouse, rows) for rows in (first, second, first)]
 
     assert tuples_of(sync.rows_per_author(warehouse)) == [("ann", 2), ("bo", 1), ("cy", 0)]
-    found = sync.find_records(warehouse, "ann", [1, 11])
+    found = warehouse.table(sync.REPLACED_RECORDS).read().where("author = 'ann' AND record_id IN (1, 11)")
     assert tuples_of(found, "record_id", "reading", "notes") == [(1, 5.0, None)]
     assert [report["refused_envelopes"] for report in reports] == [0, 1, 0]
     assert tuples_of(warehouse.table(sync.REFUSED_ENVELOPES).read(), "envelope_id", "refusal") == [(5, "invalid_time")]
@@ -35,10 +35,10 @@ def test_merging_counts_an_envelope_once_across_stops_and_redeliveries(warehouse
     early = envelope(1, "ann", "2026-05-01", [synced(1, 1.0, notes="kept")])
     late = envelope(2, "ann", "2026-05-02", [synced(1, 0.0), synced(2, None)])
 
-    reports = [sync.merge_records(warehouse, sent(early), Load("first"))]
-    with stopped_at(Table, "rewrite"):
-        sync.merge_records(warehouse, sent(early, late), Load("second"))
-    reports += [sync.merge_records(warehouse, sent(early, late), Load("second")) for _ in range(2)]
+    reports = [sync.merge_records(warehouse, sent(early))]
+    with stopped_at(ChangeTable, "upsert"):
+        sync.merge_records(warehouse, sent(early, late))
+    reports += [sync.merge_records(warehouse, sent(early, late)) for _ in range(2)]
 
     assert [(report["inserted"], report["updated"]) for report in reports] == [(1, 0), (1, 1), (0, 0)]
     merged = tuples_of(warehouse.table(sync.MERGED_RECORDS).read(), "record_id", "reading", "notes", "update_count")
@@ -55,3 +55,35 @@ def test_the_gate_stores_nothing_of_a_refused_envelope(warehouse):
     records = tuples_of(warehouse.table(envelopes.ACCEPTED_RECORDS).read(), "envelope_id", "record_id")
     assert records == [(1, number) for number in range(1, 11)]
     assert tuples_of(warehouse.table(envelopes.ACCEPTED_BATCHES).read(), "author", "inserted_docs") == [("ann", 10)]
+
+
+def test_a_second_input_of_the_same_size_and_time_is_merged_too(spark, warehouse, tmp_path):
+    for number, author in enumerate(["ann", "bo"]):
+        data_dir = write_tables(tmp_path / author, sync_envelopes=[envelope(number, author, "2026-05-01", [synced(1)])])
+        merged = queries.sync_merge_upsert(spark, data_dir, root=warehouse.root.path)
+    assert tuples_of(merged, "author", "update_count") == [("ann", 1), ("bo", 1)]
+
+
+def test_an_authors_newest_upload_replaces_all_and_is_searched_by_id(spark, warehouse, tmp_path):
+    uploads = [
+        envelope(1, "ann", "2026-05-01", [synced(1), synced(2)]),
+        envelope(2, "ann", "2026-05-03", [synced(12), synced(None), synced(2), synced(2)]),
+        envelope(3, "bo", "2026-05-01", [synced(2)]),
+        envelope(5, "cy", "2026-05-03", None),
+        envelope(4, "cy", "2026-05-03", [synced(2)]),
+    ]
+    data_dir, root = write_tables(tmp_path / "input", sync_envelopes=uploads), warehouse.root.path
+    shown = "author", "list_index", "record_id", "verified_count"
+
+    found = queries.author_records_reload(spark, data_dir, root=root)
+    assert tuples_of(found, *shown) == [("ann", 2, 2, 2), ("ann", 3, 2, 2), ("bo", 0, 2, 1)]
+
+    found = queries.author_records_reload(spark, "unread", root=root, reload=False, record_ids=[12, 12, 1], author="ann")
+    assert tuples_of(found, *shown) == [("ann", 0, 12, 1)]
+    assert "EqualTo(author,ann)" in physical_plan(found)
+
+
+def test_samples_too_large_for_decimals_still_decide_an_alert(spark, tmp_path):
+    samples = [[-1e19, 1.0], [3.4e38, 10.0], [1e30, 9.0, -1e30], [1.7e308, 1.7e308]]
+    data_dir = write_tables(tmp_path, field_records=[(index, "A", "oats", values) for index, values in enumerate(samples)])
+    assert tuples_of(queries.soil_alerts(spark, data_dir), "record_id", "avg_moisture") == [(0, None), (2, 3)]

@@ -133,7 +133,8 @@ def test_the_model_learns_that_warm_spells_fade_despite_gaps_and_error_values(wa
 
     forecast.train_and_score(warehouse, highs_from(date(2025, 1, 1), highs), holdout_from=date(2026, 1, 1))
 
-    (errors,) = warehouse.reports("train_and_score")
+    (errors,), (clipped,) = map(warehouse.reports, ["train_and_score", "clip_swings"])
+    assert clipped["labels"] == 2 and clipped["features"] > 0
     assert errors["model_rmse"] < errors["previous_day_rmse"]
 
 

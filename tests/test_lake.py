@@ -2,7 +2,6 @@
 
 from agrilake.plans.lake import documents, queries, weather
 from agrilake.sources.files import read_table
-from agrilake.sources.tables import Load
 from tests.support import assert_same_rows, at, rows_of, tuples_of
 from tests.tables import envelope, frame, synced
 
@@ -21,13 +20,15 @@ def test_one_sources_load_leaves_the_others_documents_alone(spark, awkward_dir,
 
 
 def test_documents_with_an_id_are_replaced_and_the_others_appended(warehouse):
-    def load(name: str, value: float) -> dict:
-        sent = frame("sync_envelopes", [envelope(1, "ann", "2026-05-01", [synced(1, value), synced(None, value)])])
+    def load(envelope_id: int, value: float) -> dict:
+        records = [synced(1, value), synced(None, value)]
+        sent = frame("sync_envelopes", [envelope(envelope_id, "ann", "2026-05-01", records)])
         combined = documents.combined_documents(frame("graph_nodes", []), frame("graph_edges", []), sent, RUN)
-        return documents.load_combined(warehouse, combined, Load(name))
+        return documents.load_combined(warehouse, combined)
 
-    load("first", 1.0)
-    assert load("second", 2.0) == {"documents_per_source": {documents.HANDHELD_SOURCE: 3}}
+    load(1, 1.0)
+    load(2, 2.0)
+    assert load(2, 2.0) == {"documents_per_source": {documents.HANDHELD_SOURCE: 3}}
     stored = tuples_of(warehouse.table(documents.COMBINED).read(), "lake_id", "reading_value")
     assert stored == [(None, 1.0), (None, 2.0), ("idx_ann_1", 2.0)]
 

@@ -78,6 +78,56 @@ def test_verification_finds_altered_and_broken_documents(warehouse):
     ]
 
 
+def test_an_existing_output_is_verified_without_being_rewritten(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "input", soil_readings=READINGS, sensors=SENSORS)
+    queries.migrate_and_verify_shards(spark, data_dir, root=warehouse.root.path)
+    folder = warehouse.root / documents.SHARDS_FOLDER
+    altered, emptied, moved, _ = [folder / name / (folder / name).names()[0] for name in folder.names() if "=" in name]
+    # Damage made up for the test.
+    altered.write_text(altered.read_text().replace("32.0", "23.0"))
+    emptied.write_text("")
+    moved.rename_to(folder / "safe_name=readings_F2_2026-06-29" / "stray.json")
+    damaged = json_lines(folder.path)
+
+    findings = queries.migrate_and_verify_shards(spark, data_dir, root=warehouse.root.path, verify_only=True)
+
+    assert [status for _, status in tuples_of(findings, "shard", "status")] == ["misplaced", "ok", "altered", "wrong_count"]
+    assert json_lines(folder.path) == damaged
+
+
+def test_each_fault_of_an_earlier_migration_is_named(spark, awkward_dir):
+    assert tuples_of(queries.stored_document_faults(spark, awkward_dir), "reading_id", "faults") == [
+        (None, ["unknown", "repeated", "misplaced", "wrong_checksum"]),
+        (3, ["repeated"]),
+        (4, ["altered"]),
+        (5, ["wrong_checksum"]),
+        *[(reading_id, ["misplaced"]) for reading_id in (6, 7)],
+        *[(reading_id, ["missing"]) for reading_id in (8, 9, 10)],
+        (99, ["unknown"]),
+    ]
+    status = dict(tuples_of(queries.stored_shard_audit(spark, awkward_dir), "shard", "status"))
+    by_day = ["ok", "stale_index", "wrong_count", "altered", "altered", "misplaced", "misplaced", "altered"]
+    assert [status[f"readings_F_2026-06-0{day}"] for day in range(1, 9)] == by_day
+    assert (status["Ghost"], status["readings_F_2026-06-10"]) == ("stale_index", "wrong_count")
+
+
+def test_a_new_shard_is_read_by_its_name_and_lists_its_origins(spark, awkward_dir, warehouse):
+    index = tuples_of(queries.reshard_stored_documents(spark, awkward_dir, root=warehouse.root.path))
+    assert index[-1] == ("farm_UNKNOWN_dev__UNKNOWN", 2, ["Lost", "readings_F_2026-06-09"])
+    path = warehouse.path(f"{shards.RESHARDED_FOLDER}/shards")
+    stored = shards.read_shard(spark, path, "farm_F_dev_D_2026-06-03", "shard string, reading_id bigint")
+    assert tuples_of(stored, "reading_id") == [(3,), (3,)]
+
+
+@pytest.mark.parametrize("length", [210, 245, 246])
+def test_only_a_name_that_no_folder_can_have_is_shortened(warehouse, length):
+    name = "readings_".ljust(length, "x")
+    shards.shard_readings(warehouse, *exports(sensors=[(1, 1, "D1", name.removeprefix("readings_"))]), key=["farm_id"])
+    (entry,) = json_lines(warehouse.path("readings_by_farm_id/index"))
+    assert entry["safe_name"] == name and (entry["folder"] == f"safe_name={name}") == (length <= 245)
+    assert len(json_lines(warehouse.path(f"readings_by_farm_id/shards/{entry['folder']}"))) == entry["doc_count"] == 2
+
+
 def test_sharding_again_replaces_all_shards_and_shortens_overlong_names(warehouse):
     shards.shard_readings(warehouse, *exports(), key=["farm_id", "day"])
     index = shards.shard_readings(warehouse, *exports(sensors=[(1, 1, "D1", "x" * 300)]), key=["farm_id", "day"])
@@ -126,6 +176,28 @@ def test_embedded_documents_match_their_sql_and_their_files(request, spark, ware
     assert tuples_of(embedded, "c_custkey", "checksum") == lengths
 
 
+def test_a_customers_orders_continue_over_pages(spark, awkward_dir):
+    pages = queries.embed_related_rows(spark, awkward_dir, page_size=1)
+    assert tuples_of(pages, "c_custkey", "page", "children.o_orderkey") == [(1, 1, [4]), (1, 2, [9]), (2, 1, [5]), (3, 1, [])]
+    assert len(set(tuples_of(pages, "doc_id"))) == 4
+
+
+@pytest.mark.parametrize(
+    ("normal", "faults"),
+    [
+        ([(30.0, 20.0, 12 + step % 3 / 100) for step in range(50)], []),
+        ([(30 + step % 5 / 2, 20.0, 3.9) for step in range(50)], [(3.0, 20.0, 3.9), (57.0, 20.0, 3.9)]),
+        ([(30.0 + step, 20.0 - step, 3.9) for step in range(5)], [(655.35, 20.0, 3.9), (30.0, -127.0, 3.9)]),
+    ],
+    ids=["steady_at_twelve_volts", "jumps_from_steady_moisture", "error_codes_of_a_new_model"],
+)
+def test_normal_is_whatever_a_sensor_usually_reports(warehouse, normal, faults):
+    readings = [(index, 1, "2026-06-30T10:00:00Z", *values) for index, values in enumerate(faults + normal)]
+    flagged = anomalies.flag_documents(warehouse, *exports(readings), RUN)
+    found = tuples_of(flagged.where("metadata.quality_flags.anomaly_detected"), "reading_id")
+    assert found == [(index,) for index in range(len(faults))]
+
+
 def test_anomalies_are_judged_against_each_sensors_own_behaviour(warehouse):
     draw = random.Random(3)
     time = "2026-06-30T10:00:00Z"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agrilake.operators import components, documents, joins, neighbors, nesting, ranking, spatial
-from agrilake.operators.approximate_neighbors import approximate_neighbors
+from agrilake.operators.approximate_neighbors import approximate_neighbors, cell_members, leader_count
 from agrilake.operators.patches import FieldMerge
 from agrilake.operators.validation import CollectionSchema, broken_rules
 from tests.support import physical_plan, tuples_of
@@ -72,11 +72,19 @@ def test_numbering_has_no_gaps_across_ranges(spark, like_a_cluster):
 
 
 def test_pages_are_bounded_and_lose_nothing(spark, like_a_cluster):
-    pages = nesting.nest_in_pages(with_hot_key(spark, 1000), ["key"], ["id"], "members", page_size=200)
+    paged = nesting.with_page(with_hot_key(spark, 1000), ["key"], ["id"], page_size=200)
+    pages = nesting.nest(paged, ["key", "page"], ["id"], "members")
     hot_pages = [ids for _, ids in tuples_of(pages.where("key = 0"), "page", "members.id")]
     assert hot_pages == [list(range(start, min(start + 400, 1000), 2)) for start in (0, 400, 800)]
 
 
+def test_embedded_lists_are_built_after_the_last_shuffle(spark, like_a_cluster):
+    parents = spark.range(3).toDF("parent")
+    embedded = nesting.embed(parents, "parent", with_hot_key(spark, 6), "key", ["id"], "children")
+    assert tuples_of(embedded, "parent", "children.id") == [(0, [0, 2, 4]), (1, [1]), (2, [])]
+    assert "Exchange" not in physical_plan(embedded).partition("collect_list")[0]
+
+
 def test_patches_merge_alike_in_any_order_of_loads():
     merge = FieldMerge(["key"], ["a", "b"], {"updates": F.sum})
     updates = [(1, 1, "a1", "b1"), (1, 3, "a3", None), (1, 2, None, "b2"), (2, 1, None, None)]
@@ -86,7 +94,7 @@ def test_patches_merge_alike_in_any_order_of_loads():
         return given.select("*", merge.set_at(F.col("version")), F.lit(1).alias("updates"))
 
     for first, second in [(updates[:2], updates[2:]), (updates[1:], updates[:1])]:
-        merged = merge.combine(merge.reduce(patches(first)), patches(second))
+        merged = merge.reduce(merge.reduce(patches(first)).unionByName(patches(second).drop("version")))
         assert tuples_of(merged, "key", "a", "b", "updates") == [(1, "a3", "b2", 3), (2, None, None, 1)]
 
 
@@ -157,6 +165,15 @@ def test_approximate_neighbors_survive_a_third_of_equal_vectors_and_split_cells(
     assert len(set(found) & set(exact)) >= 0.9 * len(exact)
 
 
+def test_four_times_the_vectors_take_far_less_than_sixteen_times_the_distances():
+    def distances(count: int) -> int:
+        points = np.random.default_rng(count).normal(size=(count, 64))
+        members = cell_members(frame("id bigint, vector array<double>", list(enumerate(points.tolist()))), 3, 0.75)
+        return count * leader_count(count) + sum(size**2 for _, size in members.groupBy("cell").count().collect())
+
+    assert distances(20_000) < 11 * distances(5000)
+
+
 @pytest.mark.parametrize("count", [2, 600])
 def test_nearest_points_equal_brute_force_in_crowds_and_deserts(count):
     points = np.random.default_rng(3).random((count, 3))

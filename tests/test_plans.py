@@ -1,16 +1,13 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
-from inspect import signature
-
 import pytest
 
 from agrilake.cli import all_jobs
 from agrilake.plans.cache.queries import cache_prefix_scan
 from agrilake.plans.migration.queries import orphan_readings
 from agrilake.plans.readings.queries import device_stats_since, posted_measure_stats, recent_readings
-from tests.support import physical_plan
-
-REPORTING_JOBS = [job for job in all_jobs().values() if "root" not in signature(job).parameters]
+from tests.sql_cases import CASES
+from tests.support import physical_plan, unscalable_steps, watching_writes
 
 
 @pytest.fixture(autouse=True)
@@ -20,10 +17,11 @@ def whole_scan_descriptions(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
-@pytest.mark.parametrize("job", REPORTING_JOBS, ids=lambda job: job.__name__)
-def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, empty_dir, job):
-    plan = physical_plan(job(spark, empty_dir))
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if job not in CASES], ids=lambda job: job.__name__)
+def test_no_job_without_sql_pairs_all_rows_or_calls_python_per_row(spark, awkward_dir, job):
+    """The jobs with SQL are watched while they are compared with it."""
+    with watching_writes():
+        assert not unscalable_steps(job(spark, awkward_dir))
 
 
 @pytest.mark.parametrize(

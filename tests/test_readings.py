@@ -7,7 +7,8 @@ import pytest
 
 from agrilake.operators.validation import CollectionSchema
 from agrilake.plans.readings import collection, posts, queries
-from tests.support import at, tuples_of
+from agrilake.plans.readings.search import Search
+from tests.support import at, physical_plan, tuples_of
 from tests.tables import frame, post_body, write_tables
 
 RUN = at("2026-07-01")
@@ -55,6 +56,40 @@ def test_since_is_compared_as_an_instant_and_must_be_valid():
         newest(since="last week")
 
 
+@pytest.fixture
+def two_clocks_dir(tmp_path) -> str:
+    """Device A's readings were ingested in the opposite order of their measurement."""
+    rows = [
+        (1, "A", "F1", "2026-06-30T12:00:00Z", "2026-06-30T13:00"),
+        (2, "A", "F1", "2026-06-30T13:00:00+02:00", "2026-06-30T14:00"),
+        (3, "A", None, "junk", "2026-06-30T15:00"),
+        (4, None, "F1", "2026-06-30T12:00:00Z", "2026-06-30T16:00"),
+    ]
+    return write_tables(tmp_path, farm_readings=[(*ids, None, None, None, ts, at(time)) for *ids, ts, time in rows])
+
+
+def test_recent_readings_by_device_and_ingest_time(spark, two_clocks_dir):
+    recent = queries.recent_readings(
+        spark, two_clocks_dir, device_id="A", clock="ingest", since=at("2026-06-30T13:00"), strictly_after=True
+    )
+    assert tuples_of(recent, "recency_rank", "doc_id") == [(1, 3), (2, 2)]
+    assert "EqualTo(device_id,A)" in physical_plan(recent)
+
+
+def test_searches_share_one_scan_and_never_affect_each_other(spark, two_clocks_dir):
+    searches = [
+        Search(1),
+        Search(2, "ingest", 2, device_id="A"),
+        Search(3, since="2026-06-30T11:00:00Z", device_id="A"),
+        Search(4, since="2026-06-30T11:00:00Z", device_id="A", strictly_after=True),
+        Search(5, farm_id="f1"),
+    ]
+    found = queries.reading_search_batch(spark, two_clocks_dir, searches=searches)
+    assert physical_plan(found).count("FileScan") == 1
+    ranked = [(search_id, doc_id) for search_id, _, doc_id in tuples_of(found, "search_id", "recency_rank", "doc_id")]
+    assert ranked == [(1, 4), (1, 1), (1, 2), (2, 3), (2, 2), (3, 1), (3, 2), (4, 1)]
+
+
 def test_absent_filters_keep_every_row(spark, awkward_dir):
     def totals(**filters) -> list[tuple]:
         return tuples_of(queries.device_stats_since(spark, awkward_dir, **filters), "farm_id", "device_id", "total")
@@ -69,7 +104,7 @@ def test_a_late_older_reading_does_not_displace_the_snapshot(warehouse):
     second = [reading(3, "2026-06-30T13:00:00+02:00", "D1"), reading(4, "2026-06-30T13:00:00Z", "D2")]
     for load in (first, second):
         collection.refresh_latest_snapshots(warehouse, frame("farm_readings", load), RUN)
-    latest = tuples_of(collection.latest_snapshots(warehouse), "cache_key", "doc_id")
+    latest = tuples_of(collection.latest_snapshots(warehouse, RUN), "cache_key", "doc_id")
     assert latest == [("reading:D1", 1), ("reading:D2", 4)]
 
 

@@ -3,19 +3,20 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from agrilake import Warehouse, configure
-from agrilake.operators.reuse import materialize
+from agrilake.operators.observing import counted
+from agrilake.operators.reuse import intermediate_tables, materialize
 from agrilake.sources import files, replay
 from agrilake.sources.folders import Folder, shared_folder
-from agrilake.sources.journal import first_deliveries, journal_table
-from agrilake.sources.partitioning import Partitioning, by_hash
+from agrilake.sources.partitioning import Partitioning
 from agrilake.sources.staging import Staging
 from agrilake.sources.tables import Load, Table, TableSpec
-from tests.support import at, data_files, physical_plan, stopped_at, tuples_of
-from tests.tables import frame
+from tests.support import at, data_files, stopped_at, tuples_of
+from tests.tables import arrow_table, frame
 
 COUNTS = TableSpec("counts", "key int, total bigint", ["key"], Partitioning("tens", lambda _: F.expr("key div 10")))
 
@@ -49,11 +50,6 @@ def test_task_output_left_by_a_killed_append_is_not_committed_by_the_next(table)
     assert tuples_of(table.read().where("key = 3")) == [(3, 7)]
 
 
-def test_delete_keeps_undecided_rows_and_can_empty_a_partition(table):
-    assert table.delete_where(F.col("total") >= 10) == 2
-    assert tuples_of(table.read()) == [(None, 5), (2, None)]
-
-
 def test_a_slice_without_new_rows_disappears(table):
     table.replace_slices(counts((1, 1), (1, 2)), frame("key int", [(1,), (11,)]))
     assert tuples_of(table.read()) == [(None, 5), (1, 1), (1, 2), (2, None)]
@@ -66,13 +62,13 @@ def test_a_slice_without_new_rows_disappears(table):
 )
 def test_a_stopped_load_counts_once_when_repeated(table, stop):
     def load():
-        table.accumulate(counts((1, 1), (11, 1)), {"total": F.sum}, Load("daily", 7))
+        table.rewrite([0, 1], lambda stored: stored.withColumn("total", F.col("total") + 1), Load("daily", 7))
 
     with stopped_at(*stop):
         load()
     load()
     load()
-    assert tuples_of(table.read()) == [(None, 5), (1, 11), (2, None), (11, 31)]
+    assert tuples_of(table.read()) == [(None, 6), (1, 11), (2, None), (11, 31)]
 
 
 def test_a_partition_lost_in_a_stopped_overwrite_comes_back(table):
@@ -85,22 +81,6 @@ def test_a_partition_lost_in_a_stopped_overwrite_comes_back(table):
     assert tuples_of(table.read()) == [(None, 5), (1, 11), (2, None), (11, 30), (12, 1)]
 
 
-def test_the_journal_holds_back_only_rows_whose_load_took_effect(warehouse):
-    journal = warehouse.table(journal_table("journal", "key int", "key", by_hash("key")))
-    target = warehouse.table(COUNTS)
-
-    def deliver(load: Load, *keys: int) -> None:
-        new = first_deliveries(journal, target, counts(*[(key, 1) for key in keys]), load)
-        target.accumulate(new, {"total": F.sum}, load)
-
-    deliver(Load("first"), 1, 2)
-    with stopped_at(Table, "accumulate"):
-        deliver(Load("abandoned"), 3)
-    deliver(Load("last"), 2, 3)
-
-    assert tuples_of(target.read()) == [(1, 1), (2, 1), (3, 1)]
-
-
 def test_compaction_leaves_the_same_rows_in_fewer_files(table):
     table.append(counts((3, 1)))
     before = tuples_of(table.read())
@@ -127,6 +107,20 @@ def test_lineage_is_cut_in_the_sessions_shared_folder(spark):
     assert all(shared in path for path in materialize(counts((1, 1)), "test").inputFiles())
 
 
+def test_intermediate_tables_end_with_their_block(spark):
+    with intermediate_tables(spark, "passing") as keep:
+        assert tuples_of(keep(counts((1, 1)))) == [(1, 1)]
+        assert any("passing" in name for name in shared_folder(spark).names())
+    assert not any("passing" in name for name in shared_folder(spark).names())
+
+
+@pytest.mark.parametrize("wanted", [3, -1], ids=["some_are_left", "none_is_left"])
+def test_passing_rows_are_counted(spark, wanted):
+    rows, seen = counted(spark.range(10), F.col("id") > 1)
+    materialize(rows.where(F.col("id") == wanted).groupBy(F.col("id") % 2).count().select("count").distinct(), "test")
+    assert seen() == 8
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
@@ -142,13 +136,6 @@ def test_settings_of_the_sessions_owner_stay(spark):
     assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
 
 
-def test_only_an_input_with_fewer_splits_than_cores_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow, wide = (files.spread_over_cores(spark.range(100, numPartitions=splits)) for splits in (cores - 1, cores))
-    assert "Exchange" in physical_plan(narrow)
-    assert "Exchange" not in physical_plan(wide)
-
-
 def test_json_arrays_are_bounded_and_read_back_exactly(spark, tmp_path):
     values = [(index, at("2026-06-01T00:00:00.000123"), 'a "b"\n]' if index % 2 else None) for index in range(7)]
     rows = frame("id int, taken_at timestamp, note string", values).coalesce(1)
@@ -176,4 +163,24 @@ def test_delivered_json_is_used_in_place_and_converted_json_is_removed(spark, tm
 def test_successive_loads_hold_every_row_once_and_in_order():
     times = [at("1969-12-31T23:59:59.5"), at("1970-01-01T00:00:01"), at("1970-01-01T00:00:04.999")]
     loads = replay.successive_loads(frame("arrived timestamp", [(time,) for time in times]), "arrived", 3)
-    assert [row for _, load in loads for row in tuples_of(load)] == [(time,) for time in times]
+    assert [row for load in loads for row in tuples_of(load)] == [(time,) for time in times]
+
+
+@pytest.mark.parametrize("first_files", [1, 5])
+def test_a_backfill_delivers_what_a_table_gains_in_new_and_in_rewritten_files(spark, tmp_path, first_files):
+    source = tmp_path / "a table 100%"
+    source.mkdir()
+    backfill = replay.Backfill(Folder(spark, tmp_path / "landing"), counts().schema)
+
+    def run(**rows_per_file: list) -> list[tuple]:
+        for name, rows in rows_per_file.items():
+            pq.write_table(arrow_table(COUNTS.schema, rows), source / f"{name}.parquet")
+        backfill.take_new_rows(str(source), "key", 3)
+        list(backfill.deliveries())
+        return tuples_of(spark.read.parquet(backfill.inbox.path, recursiveFileLookup=True))
+
+    first = [(key, 0) for key in range(5)]
+    assert run(**{f"part{index}": first[index::first_files] for index in range(first_files)}) == first
+    assert run() == first
+    assert run(late=[(2, 0), (-1, 1)]) == sorted([*first, (2, 0), (-1, 1)])
+    assert run(late=[(2, 0), (-1, 1), (-1, 1)]) == sorted([*first, (2, 0), (-1, 1), (-1, 1)])

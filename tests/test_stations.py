@@ -1,12 +1,14 @@
 """What the station jobs store, beyond the rows that they return."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from agrilake.plans.stations import fetches, full_sync, queries, rollups, serving
+from agrilake.plans.stations import fetches, full_sync, queries, retention, rollups, serving
 from agrilake.sources.files import write_json
+from agrilake.sources.staging import Staging
+from agrilake.sources.tables import Table
 from tests.support import at, data_files, rows_of, stopped_at, tuples_of
 from tests.tables import fetch, frame, observation, report, write_tables
 
@@ -101,3 +103,59 @@ def test_the_dashboard_gets_the_newest_ninety_days_with_capped_humidity(spark, w
 
     written = spark.read.parquet(warehouse.path("station_dashboard_days"))
     assert tuples_of(written, "obs_date", "avg_humidity_percent") == [(day, 100.0) for day in days[-90:]]
+
+
+def test_stations_are_served_from_the_cache_until_they_are_flushed_or_expire(spark, warehouse, tmp_path):
+    rows = [observation(station, "2026-05-01", 10.0, ingested="2026-05-02") for station in ("A1", "A2", "B", "C")]
+    rows += [observation("C", "2026-06-01", 20.0, 3.0), observation("mute", "2026-05-01", None)]
+    data_dir = write_tables(tmp_path / "input", weather_observations=rows)
+
+    def serve(**options) -> dict[str, tuple]:
+        answers = tuples_of(queries.weather_cache_serving(spark, data_dir, root=warehouse.root.path, **options))
+        return {station: tuple(answer) for station, *answer in answers}
+
+    first = serve(flush_prefixes=["weather:A"], flush_stations=[])
+    assert (first["C"], first["A1"][:2]) == (("cache", "full", 1, 1, 10.0, 0.0), ("warehouse", "partial"))
+    assert first["mute"] == first["WX-NONE"] == ("none", "out-of-sync", None, None, None, None)
+
+    kept = {"publish": False, "flush_prefixes": [], "all_stations": False}
+    second = serve(**kept, flush_stations=["B"], stations=["A1", "B", "C", "C"])
+    assert [answer[0] for answer in second.values()] == ["warehouse", "warehouse", "cache"]
+    expired = serve(**kept, flush_stations=[], stations=["C"], as_of=at("2026-07-01T00:30"))
+    assert expired == {"C": ("warehouse", "partial", 2, 2, 15.0, 3.0)}
+    assert [flush["deleted"] for flush in warehouse.reports("flush")] == [2, 1]
+
+
+@pytest.mark.parametrize("stop", [(Table, "rewrite"), (Staging, "publish")], ids=["between_the_writes", "in_the_second"])
+def test_a_stopped_move_to_the_archive_loses_and_doubles_nothing(warehouse, stop):
+    def expire(as_of) -> int:
+        return retention.archive_expired(warehouse, as_of, timedelta(days=1))["rows_moved"]
+
+    rows = [observation("A", day) for day in ("2026-06-29", "2026-06-29", "2026-06-30", "2026-07-01")]
+    retention.catch_up(warehouse, frame("weather_observations", rows))
+    with stopped_at(*stop):
+        expire(FIRST_RUN)
+    warehouse.table(retention.LIVE).append(frame("weather_observations", rows[:1]))
+
+    assert [expire(SECOND_RUN), expire(SECOND_RUN)] == [2, 0]
+    tiers = [(tier, time.day) for tier, time in tuples_of(retention.both_tiers(warehouse), "tier", "observed_at")]
+    assert tiers == [("archive", 29)] * 3 + [("archive", 30), ("live", 1)]
+
+
+def test_a_forecast_is_scored_against_the_instants_of_its_twelve_hours(spark, tmp_path):
+    starts = ["2026-05-01T08:00:00+02:00", "noon", "2026-05-01T00:00:00Z", "2026-05-09T00:00:00Z"]
+    periods = [{"start_time": start, "temperature": 68.0} for start in starts]
+    times = {"05:59:59.999999": 2.0, "06:00:00": 10.0, "17:59:59": 293.15, "18:00:00": 50.0, "12:00:00": None}
+    reports = [report(f"2026-05-01T{time}Z", value) for time, value in times.items()]
+    documents = [
+        fetch(1, "Ames", reports, forecast=periods),
+        fetch(2, "Ames", None, historical_observations=[report("2026-05-01T06:00:00Z", 14.0)]),
+        fetch(3, "Ames", None, forecast=[periods[0] | {"temperature": 50.0}, periods[0] | {"temperature": None}]),
+        fetch(4, "ames", None, forecast=periods[:1]),
+    ]
+    assert tuples_of(queries.forecast_verification(spark, write_tables(tmp_path, station_fetches=documents))) == [
+        ("Ames", 1, 2, 2, -1.0, 5.0),
+        ("Ames", 3, 1, 1, 13.0, 13.0),
+        ("Ames", 4, 1, 0, None, None),
+        ("ames", 1, 1, 0, None, None),
+    ]

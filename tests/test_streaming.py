@@ -1,4 +1,4 @@
-"""Streams give the batch answer although they are stopped midway and their rows arrive late and out of order."""
+"""Streams give the batch answer although they are stopped midway or their rows arrive late and out of order."""
 
 import random
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -14,24 +14,24 @@ from pyspark.errors import StreamingQueryException
 from agrilake.plans.cache import store
 from agrilake.plans.readings import posts
 from agrilake.sources import schemas
+from agrilake.sources.changes import ChangeTable
 from agrilake.sources.files import arriving_files
-from agrilake.sources.staging import Staging
 from agrilake.sources.tables import Table
 from agrilake.streaming import queries, readings, soil, weather
 from tests.sql_cases import CASES
-from tests.support import STOPPED, assert_same_rows, at, data_files, rows_of, run_sql, stopping, tuples_of
+from tests.support import STOPPED, assert_same_rows, at, data_files, rows_of, run_sql, stopping, stored_rows, tuples_of
 from tests.tables import arrow_table, awkward_tables, observation
 
 # For each job the table, the method and the number of the call at which a stop leaves its second batch half done.
 STOPS = {
     queries.stream_ingest_readings: (posts.QUARANTINE, Table, "append", 2),
-    queries.stream_write_behind: (store.WRITE_BEHIND_STORE, Table, "merge", 2),
-    queries.stream_farm_stats: (readings.FARM_STATS, Staging, "publish", 1),
-    queries.stream_weather_rollup: (weather.LIVE_DAILY, Table, "rewrite", 2),
-    queries.weather_scheduled_sync: (weather.SYNCED_MONTHLY, Table, "rewrite", 2),
-    queries.stream_dedup_observations: (weather.UNIQUE_OBSERVATIONS, Staging, "publish", 1),
-    queries.stream_migrate_readings: (soil.SHARD_INDEX, Table, "accumulate", 2),
-    queries.stream_sensor_outages: (soil.SILENCES, Staging, "publish", 1),
+    queries.stream_write_behind: (store.WRITE_BEHIND_STORE, ChangeTable, "upsert", 2),
+    queries.stream_farm_stats: (readings.FARM_STATS, ChangeTable, "upsert", 2),
+    queries.stream_weather_rollup: (weather.LIVE_DAILY, ChangeTable, "upsert", 2),
+    queries.weather_scheduled_sync: (weather.SYNCED_MONTHLY, ChangeTable, "upsert", 2),
+    queries.stream_dedup_observations: (weather.UNIQUE_OBSERVATIONS, ChangeTable, "upsert", 2),
+    queries.stream_migrate_readings: (soil.SHARD_INDEX, ChangeTable, "upsert", 2),
+    queries.stream_sensor_outages: (soil.SILENCES, ChangeTable, "upsert", 2),
 }
 
 
@@ -84,12 +84,13 @@ def test_a_scheduled_run_touches_only_what_its_new_rows_reach(spark, warehouse,
     first, second = at("2026-07-01"), at("2026-07-02")
     daily = warehouse.table(weather.SYNCED_DAILY)
     run([observation("A", "2026-04-01"), observation("A", "2026-05-01"), observation("B", "2026-05-01")], first)
-    april_files = data_files(f"{daily.folder.path}/month=202604")
+    first_files = data_files(warehouse.root.path)
     run([observation("A", "2026-05-01T05:00")], second)
 
     days = tuples_of(daily.read(), "station_id", "observation_count", "warehouse_load_time")
     assert days == [("A", 1, first), ("A", 2, second), ("B", 1, first)]
-    assert data_files(f"{daily.folder.path}/month=202604") == april_files
+    # One hour, one day, one month and the station's two snapshots.
+    assert stored_rows(data_files(warehouse.root.path) - first_files) == 5
     refreshed = tuples_of(warehouse.table(weather.SYNCED_SNAPSHOTS).read(), "cache_key", "cached_at")
     assert [cached_at for _, cached_at in refreshed] == [second, second, first, first]
     runs = warehouse.reports("weather_sync")
@@ -129,5 +130,5 @@ def test_write_behind_flushes_at_an_interval_and_counts_a_redelivered_write_once
         running.stop()
 
     table = warehouse.table(store.WRITE_BEHIND_STORE)
-    assert table.finished_loads() == {"write_behind": 1}
+    assert [progress.batchId for progress in running.recentProgress if progress.numInputRows] == [0, 1]
     assert tuples_of(table.read(), "reading", "unit", "write_count") == [(2.0, "%", 2)]
