@@ -53,7 +53,9 @@ def match_in_tiles(
 
     def tiled(rows: DataFrame, own: str, own_count: Column, other: str, other_count: Column) -> GroupedData:
         blocks = {own: F.pmod(F.hash("id"), own_count), other: F.explode(F.sequence(F.lit(0), other_count - 1))}
-        return rows.select("id", "vector", "cell", *named(**blocks)).groupBy("cell", "query_block", "candidate_block")
+        # New aliases keep the two sides apart although they may come from one frame.
+        own_columns = {name: F.col(name) for name in ("id", "vector", "cell")}
+        return rows.select(*named(**own_columns, **blocks)).groupBy("cell", "query_block", "candidate_block")
 
     left = tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     right = tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)

@@ -42,7 +42,8 @@ def look_up(
     cache = warehouse.table(DEVICE_SNAPSHOTS)
     hits = cache.read(like=requested.select("cache_key")).where(snapshots.is_fresh(as_of))
     missed = matching(with_measures(readings), not_matching(requested, hits, ["cache_key"]), ["device_id"])
-    newest = latest_per_key(missed.select("device_id", "ingested_at", *_FIELDS), ["device_id"], ["ingested_at", "doc_id"])
+    candidates = missed.select("device_id", "ingested_at", *_FIELDS)
+    newest = latest_per_key(candidates, ["device_id"], ["ingested_at", "doc_id"])
     cached = cache.upsert(snapshots.entries(newest, key, record(*_FIELDS), as_of, ttl_seconds))
     warehouse.report("look_up", cached=cached)
 

@@ -13,7 +13,6 @@ from agrilake.functions.times import parse_instant
 from agrilake.operators.joins import lookup
 from agrilake.operators.observing import counted
 from agrilake.operators.patches import FieldMerge
-from agrilake.operators.ranking import latest_per_key
 from agrilake.operators.reuse import persisted
 from agrilake.plans.handhelds.envelopes import (
     BATCH_SIZE,
@@ -67,7 +66,9 @@ MERGED_RECORDS = ChangeTableSpec(
     RECORD_KEY,
     aggregates=RECORD_MERGE.aggregates,
 )
-NEWEST_UPLOADS = ChangeTableSpec("newest_uploads", f"author string, {schemas.SYNC_ENVELOPES}", ["author"], ENVELOPE_ORDER)
+NEWEST_UPLOADS = ChangeTableSpec(
+    "newest_uploads", f"author string, {schemas.SYNC_ENVELOPES}", ["author"], ENVELOPE_ORDER
+)
 
 
 def _refusal() -> Column:

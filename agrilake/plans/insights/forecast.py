@@ -83,7 +83,8 @@ def train_and_score(
     """
     rows = materialize(examples(payloads, max_swing_c), "examples")
     is_training = F.col("obs_date") < holdout_from
-    clipped = named(features=or_zero(F.sum("clipped")), labels=F.count_if(is_training & (F.abs(_change()) > max_swing_c)))
+    is_clipped_label = is_training & (F.abs(_change()) > max_swing_c)
+    clipped = named(features=or_zero(F.sum("clipped")), labels=F.count_if(is_clipped_label))
     warehouse.report("clip_swings", **rows.agg(*clipped).first().asDict())
     model = train(rows.where(is_training), max_swing_c)
     if model is not None:

@@ -134,7 +134,8 @@ WITH matches AS (
     UNION ALL SELECT 3, 500, measured_at, * FROM {READINGS} WHERE measured_at > TIMESTAMPTZ '2026-06-30T14:40:00Z'
     UNION ALL SELECT 4, 25, measured_at, * FROM {READINGS} WHERE farm_id = 'FM-00001' AND measured_at IS NOT NULL
 )
-SELECT search_id, (row_number() OVER (PARTITION BY search_id ORDER BY clock_time DESC, doc_id DESC))::INT AS recency_rank,
+SELECT search_id,
+    (row_number() OVER (PARTITION BY search_id ORDER BY clock_time DESC, doc_id DESC))::INT AS recency_rank,
     doc_id, device_id, farm_id, clock_time, temp_c, moisture, humidity
 FROM matches QUALIFY recency_rank <= most
 """

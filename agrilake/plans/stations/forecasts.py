@@ -14,7 +14,7 @@ _PERIOD_MICROS = 12 * SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 
 def forecast_errors(fetches: DataFrame) -> DataFrame:
-    """Per city and period ahead: the forecasts, those with observations to score them, their bias and absolute error."""
+    """Per city and period ahead: the forecasts, those that can be scored, their bias and absolute error."""
     periods = fetches.select("city", F.posexplode("forecast").alias("place", "period"))
     forecasts = _timed(periods, "period.start_time").select(
         "city", "micros", *named(period_no=F.col("place") + 1, expected_c=to_celsius(F.col("period.temperature")))
@@ -27,7 +27,9 @@ def forecast_errors(fetches: DataFrame) -> DataFrame:
 
     means = _means_over_periods(observed, forecasts.select("city", "micros").distinct())
     error = F.col("expected_c") - F.col("observed_c")
-    scores = named(forecast_count=F.count("*"), scored_count=F.count(error), bias_c=F.avg(error), mae_c=F.avg(F.abs(error)))
+    scores = named(
+        forecast_count=F.count("*"), scored_count=F.count(error), bias_c=F.avg(error), mae_c=F.avg(F.abs(error))
+    )
     return lookup(forecasts, means, ["city", "micros"], "left").groupBy("city", "period_no").agg(*scores)
 
 

@@ -168,9 +168,11 @@ SELECT station_id, count(*)::INT AS period_months, sum(observation_count)::BIGIN
 FROM {_newest_months("station_id")} GROUP BY station_id"""
 
 
+_EARLY_OBSERVATIONS = "(FROM weather_observations WHERE ingest_time_utc < TIMESTAMPTZ '2026-06-01 00:00:00Z')"
+
 SERVED_STATIONS = f"""
 WITH cached AS (
-    FROM ({_station_overviews("(FROM weather_observations WHERE ingest_time_utc < TIMESTAMPTZ '2026-06-01 00:00:00Z')")})
+    FROM ({_station_overviews(_EARLY_OBSERVATIONS)})
     WHERE NOT starts_with(station_id, 'WX0001') AND station_id <> 'WX00002W'
 ), answers AS (
     SELECT 'cache' AS origin, 'full' AS status, * FROM cached

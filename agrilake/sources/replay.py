@@ -88,12 +88,13 @@ class Backfill:
             return self._read(path)
         known = listing.sparkSession.read.schema(listing.schema).parquet((self._runs / runs[-1] / "files").path)
         if known.subtract(listing).isEmpty():
-            return self._read(*[unquote(file.path) for file in listing.subtract(known).collect()])
+            added = [unquote(file.path) for file in listing.subtract(known).collect()]
+            return self._read(*added, basePath=path) if added else self._read()
         taken = [self.inbox / name for name in self.inbox.names()] + list(self._waiting().values())
         return self._read(path).exceptAll(self._read(*[part.path for part in taken]))
 
-    def _read(self, *paths: str) -> DataFrame:
-        return self.inbox.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+    def _read(self, *paths: str, **options: str) -> DataFrame:
+        return self.inbox.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
 
 
 def _cuts(rows: DataFrame, arrival: str, count: int) -> list[Column]:

@@ -36,7 +36,9 @@ _SOURCES = {
 }
 
 
-def _backfill(warehouse: Warehouse, data_dir: str, table: str, job: str, columns: Sequence[str] = ()) -> replay.Backfill:
+def _backfill(
+    warehouse: Warehouse, data_dir: str, table: str, job: str, columns: Sequence[str] = ()
+) -> replay.Backfill:
     """What a job has not had yet of an input table, with all its columns or only those given."""
     declared, arrival = _SOURCES[table]
     fields = [field for field in StructType.fromDDL(declared) if not columns or field.name in (*columns, arrival)]
@@ -69,7 +71,7 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str, *, root: str | No
 def stream_write_behind(
     spark: SparkSession, data_dir: str, *, root: str | None = None, interval: str = readings.FLUSH_INTERVAL
 ) -> DataFrame:
-    """Drain the queue of partial sensor updates into the store by one bulk upsert per interval, and return the store."""
+    """Drain the queue of partial sensor updates by one bulk upsert per interval, and return the store."""
     warehouse = Warehouse(spark, root)
     arriving = _backfill(warehouse, data_dir, "cache_writes", "write_behind")
     _drain(arriving, warehouse, readings.start_write_behind, interval)

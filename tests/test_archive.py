@@ -125,7 +125,8 @@ def test_soil_layers_are_linked_and_a_late_older_payload_revises_nothing(spark,
 def test_only_the_newest_seven_days_of_a_city_have_live_keys(spark, warehouse, tmp_path):
     def publish(city: str, last_day: int, as_of) -> list[str]:
         series = {"time": [f"2026-05-{day:02}T00:00" for day in range(1, last_day + 1)]}
-        data_dir = write_tables(tmp_path / str(last_day), weather_payloads=[payload(1, city, "2026-06-01", soil=series)])
+        fetched = payload(1, city, "2026-06-01", soil=series)
+        data_dir = write_tables(tmp_path / str(last_day), weather_payloads=[fetched])
         keys = queries.soil_weather_day_keys(spark, data_dir, root=warehouse.root.path, as_of=as_of)
         return [key for (key,) in tuples_of(keys, "cache_key")]
 

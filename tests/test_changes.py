@@ -36,7 +36,8 @@ def test_a_change_of_one_row_writes_one_row_however_large_the_table(spark, wareh
 
 
 def test_the_later_change_wins_unless_an_order_says_otherwise(warehouse):
-    for spec, expected in [(LATEST, [(None, 1), (1, None)]), (replace(LATEST, name="top", order=["total"]), [(None, 5), (1, 2)])]:
+    greatest = replace(LATEST, name="greatest", order=["total"])
+    for spec, expected in [(LATEST, [(None, 1), (1, None)]), (greatest, [(None, 5), (1, 2)])]:
         table = warehouse.table(spec)
         table.upsert(counts((None, 5), (1, 2)))
         table.upsert(counts((None, 1), (1, None)))

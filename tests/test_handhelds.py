@@ -78,12 +78,14 @@ def test_an_authors_newest_upload_replaces_all_and_is_searched_by_id(spark, ware
     found = queries.author_records_reload(spark, data_dir, root=root)
     assert tuples_of(found, *shown) == [("ann", 2, 2, 2), ("ann", 3, 2, 2), ("bo", 0, 2, 1)]
 
-    found = queries.author_records_reload(spark, "unread", root=root, reload=False, record_ids=[12, 12, 1], author="ann")
+    lookup = {"reload": False, "record_ids": [12, 12, 1], "author": "ann"}
+    found = queries.author_records_reload(spark, "unread", root=root, **lookup)
     assert tuples_of(found, *shown) == [("ann", 0, 12, 1)]
     assert "EqualTo(author,ann)" in physical_plan(found)
 
 
 def test_samples_too_large_for_decimals_still_decide_an_alert(spark, tmp_path):
     samples = [[-1e19, 1.0], [3.4e38, 10.0], [1e30, 9.0, -1e30], [1.7e308, 1.7e308]]
-    data_dir = write_tables(tmp_path, field_records=[(index, "A", "oats", values) for index, values in enumerate(samples)])
+    records = [(index, "A", "oats", values) for index, values in enumerate(samples)]
+    data_dir = write_tables(tmp_path, field_records=records)
     assert tuples_of(queries.soil_alerts(spark, data_dir), "record_id", "avg_moisture") == [(0, None), (2, 3)]

@@ -91,7 +91,8 @@ def test_an_existing_output_is_verified_without_being_rewritten(spark, warehouse
 
     findings = queries.migrate_and_verify_shards(spark, data_dir, root=warehouse.root.path, verify_only=True)
 
-    assert [status for _, status in tuples_of(findings, "shard", "status")] == ["misplaced", "ok", "altered", "wrong_count"]
+    statuses = [status for _, status in tuples_of(findings, "shard", "status")]
+    assert statuses == ["misplaced", "ok", "altered", "wrong_count"]
     assert json_lines(folder.path) == damaged
 
 
@@ -178,7 +179,8 @@ def test_embedded_documents_match_their_sql_and_their_files(request, spark, ware
 
 def test_a_customers_orders_continue_over_pages(spark, awkward_dir):
     pages = queries.embed_related_rows(spark, awkward_dir, page_size=1)
-    assert tuples_of(pages, "c_custkey", "page", "children.o_orderkey") == [(1, 1, [4]), (1, 2, [9]), (2, 1, [5]), (3, 1, [])]
+    orders = tuples_of(pages, "c_custkey", "page", "children.o_orderkey")
+    assert orders == [(1, 1, [4]), (1, 2, [9]), (2, 1, [5]), (3, 1, [])]
     assert len(set(tuples_of(pages, "doc_id"))) == 4
 
 

@@ -126,7 +126,7 @@ def test_stations_are_served_from_the_cache_until_they_are_flushed_or_expire(spa
     assert [flush["deleted"] for flush in warehouse.reports("flush")] == [2, 1]
 
 
-@pytest.mark.parametrize("stop", [(Table, "rewrite"), (Staging, "publish")], ids=["between_the_writes", "in_the_second"])
+@pytest.mark.parametrize("stop", [(Table, "rewrite"), (Staging, "publish")], ids=["between_writes", "in_a_write"])
 def test_a_stopped_move_to_the_archive_loses_and_doubles_nothing(warehouse, stop):
     def expire(as_of) -> int:
         return retention.archive_expired(warehouse, as_of, timedelta(days=1))["rows_moved"]

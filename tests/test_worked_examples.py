@@ -74,7 +74,8 @@ def test_migration_audit(run):
     sensors = [(1, 1, "D", "old"), (2, 1, "D", None), {"row_no": 3, "extra": '{"id":"2","farmId":"UNKNOWN"}'}]
     merged = [(1, 1, TIME), (2, 2, TIME), *[(day, 1, f"day {day}") for day in range(3, 10)]]
     readings = [*merged, (10, None, TIME), (11, 9, ""), (12, 9, TIME), (12, 9, TIME)]
-    assert run("migration_audit", sensors=sensors, soil_readings=readings) == [(3, 13, 2, 2, 9, 1, 8, 8, Decimal("1.13"))]
+    audit = run("migration_audit", sensors=sensors, soil_readings=readings)
+    assert audit == [(3, 13, 2, 2, 9, 1, 8, 8, Decimal("1.13"))]
 
 
 def test_orphan_readings(run):
@@ -193,7 +194,8 @@ def test_farm_daily_conditions(run):
 
 
 def test_weather_rollup_by_grain(run):
-    series = days(["2025-12-31", "2026-01-04", "2026-01-05", "2026-01-04"], [4.0, 99.0, 6.0, 9.0], [2.0] * 3, [1.0, 9.0])
+    dates = ["2025-12-31", "2026-01-04", "2026-01-05", "2026-01-04"]
+    series = days(dates, [4.0, 99.0, 6.0, 9.0], [2.0] * 3, [1.0, 9.0])
     assert run("weather_rollup_by_grain", weather_payloads=[payload(1, "Ames", "2026-06-01", daily=series)]) == [
         ("Ames", "day", date(2025, 12, 31), 1, 3.0, 1.0),
         ("Ames", "day", date(2026, 1, 4), 1, None, None),
