@@ -29,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes become the letters from U+0100 on, none of which SentencePiece treats specially.
 _BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _NO_LETTER = "\N{REPLACEMENT CHARACTER}"
+_DECODED_SCHEMA = "doc_id bigint, ids array<int>, decoded binary"
 
 
 class BytePairTokenizer:
@@ -93,10 +94,21 @@ def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     return map_batches(
         rows,
         lambda batches: ((*batch.columns, shared.value.decode(batch["ids"])) for batch in batches),
-        "doc_id bigint, ids array<int>, decoded binary",
+        _DECODED_SCHEMA,
     )
 
 
+def round_trip(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+    """`decode` after `encode` in a single step, which needs one Python worker per task instead of two."""
+    shared = broadcast(documents.sparkSession, tokenizer)
+
+    def both_ways(block: pa.RecordBatch) -> Columns:
+        ids = shared.value.encode(block["text"])
+        return block["doc_id"], ids, shared.value.decode(ids)
+
+    return map_blocks(texts(documents), both_ways, _DECODED_SCHEMA)
+
+
 def serialize_model(tokens: Sequence[bytes]) -> bytes:
     """A SentencePiece `ModelProto` whose piece ids are the ranks. The obligatory unknown piece comes last."""
     # Field numbers and enum values of sentencepiece_model.proto.

@@ -3,7 +3,7 @@
 A log has one row per event, with these columns:
 
 - `conv_id`, `turn` and `message_id` name the message; messages are ordered by the last two, nulls last.
-- `seq` orders the events of a conversation.
+- `seq` is the sequence number, which orders the events of a message.
 - `kind` is `message`, `edit` or `regenerate`, whose `text` replaces the message's, `delta`, whose `text` is appended
   to it, or `delete`.
 - `role` is the speaker, which any event of the message may give.

@@ -71,7 +71,8 @@ class Passages:
         """A row of hashes for each passage, with `margin` more words on both sides; 0 beyond its text."""
         text = self.text[which, None]
         places = self.start[which, None] + np.arange(-margin, PASSAGE_WORDS + margin)
-        return self.hashes.take(places, mode="clip") * ((places >= self.bounds[text]) & (places < self.bounds[text + 1]))
+        is_inside = (places >= self.bounds[text]) & (places < self.bounds[text + 1])
+        return self.hashes.take(places, mode="clip") * is_inside
 
     def term_counts(self) -> SparseRows:
         words = self.words().ravel()
@@ -103,7 +104,7 @@ class BenchmarkIndex:
         placed = passages.term_counts().tf_idf(self.idf).renumbered(self.column_of_term).times(self.basis)
         kept = np.maximum(np.einsum("ij,ij->i", self.vectors, self.vectors), 1e-12)
         # By the Cauchy-Schwarz inequality, shorter vectors cannot reach any item.
-        live = np.flatnonzero(np.einsum("ij,ij->i", placed, placed) >= min_cosine**2 * kept.min())
+        live = np.flatnonzero(np.einsum("ij,ij->i", placed, placed) >= max(min_cosine, 0) ** 2 * kept.min())
         for some in _in_blocks(live, max(1, _PRODUCTS_PER_BLOCK // len(kept))):
             cosines = placed[some] @ self.vectors.T / kept
             for found in _in_blocks(np.flatnonzero(cosines >= min_cosine), _CHECKS_PER_BLOCK):
@@ -224,9 +225,9 @@ def _matches_in(documents: DataFrame, index: BenchmarkIndex, search: Search) ->
 def _item_groups(benchmark: DataFrame, most_chars: int) -> Iterator[list[Row]]:
     """The items as (id, text, answer), in groups of bounded size of which only one is held at a time."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
-    columns = named(item_id=F.col("item_id").cast("bigint"), text=F.concat_ws("", "text"), answer=F.concat_ws("", answer))
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text", answer.alias("answer")).fillna("").distinct()
     group, chars = [], 0
-    for item in benchmark.select(*columns).distinct().orderBy("item_id", "text", "answer").toLocalIterator():
+    for item in items.orderBy(items.columns).toLocalIterator():
         size = len(item.text) + len(item.answer) + 1
         if group and chars + size > most_chars:
             yield group

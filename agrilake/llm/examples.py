@@ -30,9 +30,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     examples = texts(documents).join(F.broadcast(drawn), "doc_id")
     examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     families = map_blocks(examples, _with_family, "doc_id bigint, label double, text string, family bigint")
-    return families.groupBy("family", "label").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")
-    ).drop("family")
+    first_member = F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")
+    return families.groupBy("family", "label").agg(*first_member).drop("family")
 
 
 def _with_family(block: pa.RecordBatch) -> Columns:

@@ -90,10 +90,11 @@ def summed(texts: DataFrame, update_of: Callable[[pa.Array], RowUpdate], shape:
         firsts = np.flatnonzero(changes(rows))
         return rows[firsts], np.add.reduceat(values, firsts, dtype=np.float64)
 
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return added_up(update_of(block["text"]) for block in text_blocks(batches))
+
     schema = "row int, values array<float>"
-    partial = map_batches(
-        texts.select("text"), lambda batches: added_up(update_of(block["text"]) for block in text_blocks(batches)), schema
-    )
+    partial = map_batches(texts.select("text"), of_task, schema)
     totals = map_batches(partial.repartition("row"), lambda batches: added_up(map(merged, batches)), schema).toArrow()
     matrix = np.zeros(shape, np.float32)
     matrix[totals["row"].to_numpy()] = totals["values"].combine_chunks().flatten().to_numpy().reshape(-1, shape[1])

@@ -86,13 +86,15 @@ class Parser:
         """
         sizes = np.diff(bounds)
         phrase_sizes = lead + self.trigger_bytes
-        phrases = _padded(content, bounds[:-1], phrase_sizes, self.span + self.trigger_bytes)
-        sequels = _padded(content, bounds[:-1] + phrase_sizes, sizes - phrase_sizes, self.window - self.trigger_bytes + 1)
+        phrase_width, sequel_width = self.span + self.trigger_bytes, self.window - self.trigger_bytes + 1
+        phrases = _padded(content, bounds[:-1], phrase_sizes, phrase_width)
+        sequels = _padded(content, bounds[:-1] + phrase_sizes, sizes - phrase_sizes, sequel_width)
 
+        # The inverse suffix arrays: of the distinct phrases, and of the parse, spelt out as far as a window reaches.
         entries, entry_of = _ranks(phrases)
         entry, cut = unfold(lead[entries] + 1)
         source = entries[entry]
-        _, dictionary_rank = _ranks(_padded(content, bounds[source] + cut, phrase_sizes[source] - cut, phrases.shape[1]))
+        _, dictionary_rank = _ranks(_padded(content, bounds[source] + cut, phrase_sizes[source] - cut, phrase_width))
         _, parse_rank = _ranks(sequels)
 
         context, offset = unfold(sizes - self.window + 1)

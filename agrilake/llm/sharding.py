@@ -8,7 +8,7 @@ needed, and appending a shard to n others moves only the 1/(n + 1) of the rows t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrilake.functions.structs import record
+from agrilake.functions.structs import named, record
 from agrilake.operators.ranking import number_within, with_copy_number
 from agrilake.operators.reuse import intermediate_tables
 
@@ -47,7 +47,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     Rows with equal keys share a shard and take neighbouring slots, null keys first. Columns of these two names are
     replaced. Slots come from a range sort, so that neither a shard nor a repeated key has to fit into one task.
     """
-    keyed = rows.select(F.col(key).alias("key"), shard_of(F.col(key), shards).alias("shard"), F.struct("*").alias("row"))
+    keyed = rows.select(*named(key=F.col(key), shard=shard_of(F.col(key), shards), row=F.struct("*")))
     with intermediate_tables(rows.sparkSession, "shards") as keep:
         numbered = number_within(with_copy_number(keep(keyed), "copy"), ["shard"], ["key", "copy"], "slot")
     others = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
@@ -55,7 +55,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
-    """Write the rows as Parquet into a new folder, with a subfolder per shard. A large shard is written by many tasks."""
+    """Write the rows as Parquet into a new folder, with a subfolder per shard. Many tasks share a large shard."""
     placed = rows.withColumn("shard", shard_of(F.col(key), shards))
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 

@@ -26,10 +26,13 @@ _CLASHING_NAMES = """
 def prose(seed: int, words: int = 80) -> str:
     """A text of its own for every seed, in which a third of the words are function words."""
     draw = random.Random(seed)
-    return " ".join(
-        draw.choice(_FUNCTION_WORDS) if draw.random() < 0.33 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 3)))
-        for _ in range(words)
-    )
+
+    def word() -> str:
+        if draw.random() < 0.33:
+            return draw.choice(_FUNCTION_WORDS)
+        return "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 3)))
+
+    return " ".join(word() for _ in range(words))
 
 
 def documents(texts: Iterable[str | None]) -> DataFrame:

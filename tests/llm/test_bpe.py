@@ -59,7 +59,9 @@ def test_odd_and_long_rows_make_the_round_trip(tokenizer, library):
     more = [(None, "no id"), (5, "a")]
     rows = documents(texts).unionByName(frame(DOCUMENTS, more), allowMissingColumns=True)
     expected = [more[0], *sorted([*enumerate(texts), more[1]], key=lambda row: row[0])]
-    assert tuples_of(bpe.decode(bpe.encode(rows, tokenizer), tokenizer)) == [
+    in_two_steps = tuples_of(bpe.decode(bpe.encode(rows, tokenizer), tokenizer))
+    assert in_two_steps == tuples_of(bpe.round_trip(rows, tokenizer))
+    assert in_two_steps == [
         (doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in expected
     ]
     assert tuples_of(bpe.decode(bpe.encode(documents([]), tokenizer), tokenizer)) == []
@@ -67,7 +69,8 @@ def test_odd_and_long_rows_make_the_round_trip(tokenizer, library):
 
 def test_null_ids_decode_to_nothing():
     rows = frame("doc_id int, ids array<bigint>", [(1, None), (2, [104, None, 105])])
-    assert tuples_of(bpe.decode(rows, bpe.BytePairTokenizer(SINGLE_BYTES)), "doc_id", "decoded") == [(1, b""), (2, b"hi")]
+    decoded = bpe.decode(rows, bpe.BytePairTokenizer(SINGLE_BYTES))
+    assert tuples_of(decoded, "doc_id", "decoded") == [(1, b""), (2, b"hi")]
 
 
 def test_the_digests_of_the_sample_documents(spark, sample_dir, library):

@@ -53,7 +53,8 @@ def test_nulls_and_ties_in_a_log():
         (1, 0, 0, 9, "typing", "ghost", "ignored"),
         (1, 1, 0, 9, None, "ghost", "ignored"),
     ]
-    assert tuples_of(chats.fold_events(frame(EVENTS, events))) == [(None, None, None, "", "x"), (1, 0, 0, "user", "b12")]
+    folded = chats.fold_events(frame(EVENTS, events))
+    assert tuples_of(folded) == [(None, None, None, "", "x"), (1, 0, 0, "user", "b12")]
 
 
 def test_the_template_and_its_loss_mask():
@@ -81,7 +82,7 @@ def test_an_endless_conversation_comes_in_bounded_parts():
 
 def test_odd_messages_and_none():
     long_text = "<" * 300_000 + "\\" * 300_000
-    messages = [(None, None, None, None, None), *[(None, 0, None, "assistant", long_text)] * 2, (None, 0, 1, "user", "")]
+    messages = [(None,) * 5, *[(None, 0, None, "assistant", long_text)] * 2, (None, 0, 1, "user", "")]
     parts = read_back(chats.render(frame(MESSAGES, messages).withColumns({"part": F.lit(9), "end": F.lit(9)})))
     assert [[turn["role"] for turn in part["turns"]] for part in parts] == [["user", "assistant", "assistant"], [""]]
     assert [part["learnt"] for part in parts] == [long_text * 2, ""]

@@ -63,6 +63,16 @@ def test_copies_and_paraphrases_are_found_wherever_they_stand(search):
     assert len(found & paraphrases) >= 0.97 * count
 
 
+def test_the_latent_search_recalls_what_checking_every_pair_of_passages_finds():
+    rows = documents(hidden_in(seed, reworded(item(seed % 40), every=3 + seed % 3)) for seed in range(120))
+    benchmark = frame(BENCHMARK, [(index, item(index)) for index in range(40)])
+    found, brute_force = (
+        set(tuples_of(find_matches(rows, benchmark, search), "doc_id", "item_id"))
+        for search in (Search(rank=48), Search(min_cosine=-np.inf))
+    )
+    assert len(brute_force) > 60 and found <= brute_force and len(found) >= 0.95 * len(brute_force)
+
+
 def test_a_loose_paraphrase_leaks_only_together_with_its_answer():
     question = " ".join(f"term{place}" for place in range(30))
     loose = " ".join(word if place % 5 < 3 else "else" for place, word in enumerate(question.split()))

@@ -89,8 +89,8 @@ def test_a_register_holds_leading_zeros_and_mantissa():
 
 
 def test_very_long_texts_and_repeated_and_missing_ids():
-    start, end = prose(5, 100_000), prose(6, 100_000)
-    rows = [(-5, f"{start} {end}"), (3, f"{start} edit {end}"), (3, None), (4, f"{start} {prose(7, 100_000)}"), (None, "a")]
+    start, end, other = (prose(seed, 100_000) for seed in (5, 6, 7))
+    rows = [(-5, f"{start} {end}"), (3, f"{start} edit {end}"), (3, None), (4, f"{start} {other}"), (None, "a")]
     assert tuples_of(group_near_copies(frame(DOCUMENTS, rows)), "doc_id", "component_id") == [(-5, -5), (3, -5), (4, 4)]
 
 

@@ -31,7 +31,7 @@ def assert_gapless(places: list[tuple[int, int]]) -> None:
 def test_the_hash_equals_the_algorithm_in_unbounded_integers(shards):
     draw = random.Random(shards)
     keys = sorted([0, 1, -1, 2**32 - 1, 2**63 - 1, -(2**63), *[draw.randrange(-(2**63), 2**63) for _ in range(300)]])
-    hashed = frame("key bigint", [(None,), *[(key,) for key in keys]]).withColumn("shard", jump_hash(F.col("key"), shards))
+    hashed = frame("key bigint", [(key,) for key in (None, *keys)]).select("key", jump_hash(F.col("key"), shards))
     assert tuples_of(hashed) == [(None, None), *[(key, jumps(key, shards)) for key in keys]]
 
 
