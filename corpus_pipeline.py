@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids` and their number, with digests of them and of their decoding. A null text has no ids."""
     tokenizer = queries.byte_pair_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select("doc_id", *queries.round_trip_digests(), "ids")
+    return bpe.round_trip(docs, tokenizer).select("doc_id", *queries.round_trip_digests(), "ids")
 
 
 STAGES = [
