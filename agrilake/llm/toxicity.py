@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agrilake.functions.numbers import or_zero
 from agrilake.llm.blocks import Columns, as_lists, broadcast, map_blocks, offsets, unfold
 from agrilake.llm.documents import texts
 from agrilake.llm.examples import labelled_sample
@@ -22,6 +23,8 @@ from agrilake.operators.reuse import intermediate_tables
 _TERM_BITS = 31
 # A word's first letters are a term too, which its inflected forms share.
 _STEM_LETTERS = 5
+# About what the best of many thousand meaningless terms reach by chance.
+_CHANCE_CHI_SQUARE = 20
 _STEPS = 1500
 _BATCH_EXAMPLES = 256
 _LEARNING_RATE = 0.1
@@ -39,7 +42,7 @@ class ToxicityModel:
     factors: np.ndarray
 
     def score(self, block: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
+        """How likely each text is to be toxic, from 0 to 1."""
         present = term_presence(block, self.terms)
         own_share = self.weights - (self.factors**2).sum(axis=1) / 2
         sums = present.times(np.column_stack([own_share, self.factors])).astype(np.float64)
@@ -53,17 +56,17 @@ def fit_toxicity(
     max_examples: int = 40_000,
     max_terms: int = 1024,
     factors: int = 8,
-    penalty: float = 0.1,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit the machine to the `labelled_sample`, over the `max_terms` terms that say most about the label.
 
     Spark draws the sample, counts its terms and ranks them. What is then fitted is a table of at most
     `max_examples * max_terms` bytes, however long the texts are. `penalty` weighs the absolute values of the
-    parameters against the summed log loss, which sets those of chance terms to zero.
+    parameters against the summed log loss, and the more so the weaker a term's own evidence is (an adaptive lasso).
     """
     with intermediate_tables(documents.sparkSession, "toxicity") as keep:
         examples = keep(labelled_sample(documents, labels, max_examples))
-        terms = _telling_terms(examples, max_terms)
+        terms, chi_squares = _telling_terms(examples, max_terms)
 
         def reduced(block: pa.RecordBatch) -> Columns:
             return block["doc_id"], block["label"], _column_lists(term_presence(block["text"], terms))
@@ -73,7 +76,8 @@ def fit_toxicity(
     lists = table["terms"].combine_chunks()
     present = np.zeros((len(table), len(terms)), bool)
     present[unfold(lists.value_lengths().to_numpy())[0], lists.flatten().to_numpy()] = True
-    return ToxicityModel(terms, *_descend(present, table["label"].to_numpy().astype(np.float32), factors, penalty))
+    penalties = (penalty * (_CHANCE_CHI_SQUARE / (chi_squares + 1)) ** 2).astype(np.float32)
+    return ToxicityModel(terms, *_descend(present, table["label"].to_numpy().astype(np.float32), factors, penalties))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,8 +113,8 @@ def _column_lists(matrix: SparseRows) -> pa.ListArray:
     return as_lists(offsets(np.bincount(matrix.rows, minlength=matrix.height)), matrix.columns)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms of at least two examples whose presence is furthest from independent of the label, by chi-square."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of at least two examples whose presence depends most on the label, and their chi-squares."""
     size, base_rate = examples.agg(F.count("*"), F.avg("label")).first()
     listed = map_blocks(
         examples,
@@ -119,10 +123,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     )
     by_term = listed.select("label", F.explode("terms").alias("term")).groupBy("term")
     counted = by_term.agg(F.count("*").alias("seen"), F.sum("label").alias("toxic")).where("seen >= 2")
-    seen = F.col("seen")
-    evidence = (F.col("toxic") - seen * F.lit(base_rate)) ** 2 / (seen * (size + 1 - seen))
-    best = counted.orderBy(evidence.desc(), "term").limit(max_terms)
-    return np.sort(best.select("term").toArrow()["term"].to_numpy())
+    seen, rate = F.col("seen"), F.lit(base_rate or 0.0)
+    variance = seen * (size + 1 - seen) / (size + 1) * rate * (1 - rate)
+    ranked = counted.select("term", or_zero(F.try_divide((F.col("toxic") - seen * rate) ** 2, variance)).alias("chi"))
+    best = ranked.orderBy(F.desc("chi"), "term").limit(max_terms).toArrow().sort_by("term")
+    return best["term"].to_numpy(), best["chi"].to_numpy()
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -130,7 +135,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _descend(
-    present: np.ndarray, labels: np.ndarray, factors: int, penalty: float
+    present: np.ndarray, labels: np.ndarray, factors: int, penalties: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The bias, weights and vectors found by proximal Adam. Column 0 of the parameters holds the weights."""
     random = np.random.default_rng(0)
@@ -140,6 +145,7 @@ def _descend(
     parameters = random.normal(0, 0.02, (width, 1 + factors)).astype(np.float32)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1 if size else 0):
+        remaining = 1 - step / (_STEPS + 1)
         drawn = random.integers(size, size=_BATCH_EXAMPLES)
         shown = random.random((_BATCH_EXAMPLES, width), np.float32) >= _DROPOUT
         batch = (present[drawn] & shown).astype(np.float32)
@@ -152,9 +158,8 @@ def _descend(
 
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
-        remaining = 1 - step / (_STEPS + 1)
         rate = _LEARNING_RATE * remaining / (np.sqrt(energy / (1 - 0.99**step)) + 1e-4)
         moved = parameters - rate * momentum
-        parameters = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty / size, 0)
+        parameters = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalties[:, None] / size, 0)
         bias -= remaining * float(errors.sum())
     return bias, parameters[:, 0], parameters[:, 1:]
