@@ -6,11 +6,12 @@ expanded into its pairs:
 1. Documents with equal sets become one representative.
 2. Every member of a bucket is compared with the bucket's first. That connects most groups in linear time.
 3. A bucket that still spans several components is cut into tiles of bounded size. Tasks compare members of different
-   components, sketches first, and return only links that join two of them. No tile pairs the bucket's largest
-   component with itself.
+   components, and return only links that join two of them. No tile pairs the bucket's largest component with itself.
+
+In both steps the sketches are compared first, and a full set travels only where they leave a link possible.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,8 +66,11 @@ def group_near_copies(
         buckets = keep(_shared_buckets(representatives))
         profiles = keep(_profiles(matching(documents, buckets, ["doc_id"]), similarity, with_sets=True).drop("digest"))
 
-        nodes = profiles.select(F.col("doc_id").alias("node_id"))
-        stars = with_component(nodes, _links_to_pivots(buckets, profiles, similarity)).toDF("doc_id", "star")
+        pairs = buckets.where("doc_id != pivot").select("doc_id", "pivot").toDF("src_id", "dst_id").distinct()
+        hopeful = keep(_pairs_where(_Profiles.may_be_linked, pairs, profiles.drop("shingles"), similarity))
+        links = _pairs_where(_Profiles.each_linked, hopeful, profiles.drop("registers"), similarity)
+        stars = with_component(profiles.select("doc_id").toDF("node_id"), links).toDF("doc_id", "star")
+
         bridges = _links_between_stars(keep(_tiles(buckets, stars, profiles, slice_bytes)), profiles, similarity)
         linked = with_component(stars.toDF("doc_id", "node_id"), bridges).select("doc_id", "component")
 
@@ -107,19 +111,21 @@ def _shared_buckets(representatives: DataFrame) -> DataFrame:
     return lookup(banded, counted.where(F.col("pivot") < F.col("last")).drop("last"), ["band"])
 
 
-def _links_to_pivots(buckets: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _pairs_where(
+    passes: Callable[..., Sequence[bool]], pairs: DataFrame, profiles: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The pairs (`src_id`, `dst_id`) whose profiles pass a test that `_Profiles` has for arrays of rows."""
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            ends = _Profiles(pa.Table.from_struct_array(pa.concat_arrays([batch["src"], batch["dst"]])), similarity)
-            pairs = np.arange(len(batch))
-            hopeful = pairs[ends.may_be_linked(pairs, pairs + len(batch))]
-            links = batch.take(pa.array([pair for pair in hopeful if ends.are_linked(pair, pair + len(batch))], "int64"))
-            yield links["src_id"], links["dst_id"]
+            ends = pa.Table.from_struct_array(pa.concat_arrays([batch["src"], batch["dst"]]))
+            passed = batch.filter(passes(_Profiles(ends, similarity), *np.arange(len(ends)).reshape(2, -1)))
+            yield passed["src_id"], passed["dst_id"]
 
-    packed = profiles.select("doc_id", F.struct("n_shingles", "registers", "shingles"))
-    pairs = buckets.where("doc_id != pivot").select("doc_id", "pivot").toDF("src_id", "dst_id").distinct()
-    pairs = lookup(lookup(pairs, packed.toDF("src_id", "src"), ["src_id"]), packed.toDF("dst_id", "dst"), ["dst_id"])
-    return map_batches(pairs, confirmed, "src_id bigint, dst_id bigint")
+    for end in ("src", "dst"):
+        described = profiles.select("doc_id", F.struct(*profiles.drop("doc_id", "bands").columns))
+        pairs = lookup(pairs, described.toDF(f"{end}_id", end), [f"{end}_id"])
+    return map_batches(pairs, filtered, "src_id bigint, dst_id bigint")
 
 
 def _tiles(buckets: DataFrame, stars: DataFrame, profiles: DataFrame, slice_bytes: int) -> DataFrame:
@@ -148,38 +154,57 @@ def _tiles(buckets: DataFrame, stars: DataFrame, profiles: DataFrame, slice_byte
 
 
 def _links_between_stars(tiles: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    def bridges(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        band, low, high = (part.as_py() for part in key)
-        members = _Profiles(tile, similarity)
-        stars, slices = tile["star"].to_numpy(), tile["slice"].to_numpy()
-        keys = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        earlier_keys = keys[:, : np.argmax(keys[0] == band)]
+    columns, tile_key = tiles.columns, ["band", "low", "high"]
+
+    def contenders(tile: pa.Table) -> pa.Table:
+        is_needed = np.zeros(len(tile), bool)
+        for one, others in _hopeful_pairs(_Profiles(tile, similarity)):
+            is_needed[one] = is_needed[others] = True
+        return tile.select(columns).filter(is_needed)
+
+    def bridges(tile: pa.Table) -> pa.Table:
+        members, stars = _Profiles(tile, similarity), tile["star"].to_numpy()
         component, links = stars.copy(), []
-        is_open = slices == high
-        for one in np.flatnonzero(slices == low):
-            is_open[one] = False
-            others = np.flatnonzero(is_open & (component != component[one]))
-            # A pair that also shares an earlier band is left to the tiles of that band.
-            others = others[~(earlier_keys[others] == earlier_keys[one]).any(axis=1)]
-            for other in others[members.may_be_linked(one, others)]:
+        for one, others in _hopeful_pairs(members):
+            for other in others[component[others] != component[one]]:
                 if component[other] != component[one] and members.are_linked(one, other):
                     component[component == component[other]] = component[one]
                     links.append((stars[one], stars[other]))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src_id", "dst_id"])
 
-    by_tile = tiles.join(profiles, "doc_id").groupBy("band", "low", "high")
-    return by_tile.applyInArrow(bridges, "src_id bigint, dst_id bigint")
+    hopeful = tiles.join(profiles.drop("shingles"), "doc_id").groupBy(tile_key).applyInArrow(contenders, tiles.schema)
+    return hopeful.join(profiles, "doc_id").groupBy(tile_key).applyInArrow(bridges, "src_id bigint, dst_id bigint")
+
+
+def _hopeful_pairs(members: "_Profiles") -> Iterator[tuple[int, np.ndarray]]:
+    """Members of a tile's low slice, each with those of other stars in its high slice whose sketches are close.
+
+    A pair that also shares an earlier band is left to the tiles of that band.
+    """
+    tile = members.rows
+    band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
+    stars, slices = tile["star"].to_numpy(), tile["slice"].to_numpy()
+    keys = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    earlier_keys = keys[:, : np.argmax(keys[0] == band)]
+    is_open = slices == high
+    for one in np.flatnonzero(slices == low):
+        is_open[one] = False
+        others = np.flatnonzero(is_open & (stars != stars[one]))
+        others = others[~(earlier_keys[others] == earlier_keys[one]).any(axis=1)]
+        if len(others) and (is_close := members.may_be_linked(one, others)).any():
+            yield one, others[is_close]
 
 
 class _Profiles:
-    """Some documents' sketches and sets in a task, addressed by row number."""
+    """Some documents' sketches or sets in a task, addressed by row number."""
 
     def __init__(self, rows: pa.Table, similarity: Similarity):
+        self.rows = rows
         self.percent = similarity.percent
         self.sizes = rows["n_shingles"].to_numpy()
         self.bounds = offsets(self.sizes)
-        self.registers = _numbers(rows["registers"], np.uint16).reshape(-1, hyperminhash.REGISTERS)
-        self.shingles = _numbers(rows["shingles"], np.uint64)
+        self.registers = _numbers(rows, "registers", np.uint16).reshape(-1, hyperminhash.REGISTERS)
+        self.shingles = _numbers(rows, "shingles", np.uint64)
 
     def may_be_linked(self, one: int | np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether the sizes and the estimated similarity leave a link possible."""
@@ -194,6 +219,12 @@ class _Profiles:
         common = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
         return 100 * common >= self.percent * (len(left) + len(right) - common)
 
+    def each_linked(self, ones: np.ndarray, others: np.ndarray) -> list[bool]:
+        return list(map(self.are_linked, ones, others))
+
 
-def _numbers(binaries: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return flat_bytes(binaries.combine_chunks())[1].view(kind)
+def _numbers(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The numbers packed into a binary column, back to back; none if the rows came without it."""
+    if column not in rows.schema.names:
+        return np.empty(0, kind)
+    return flat_bytes(rows[column].combine_chunks())[1].view(kind)
