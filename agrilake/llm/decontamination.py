@@ -23,7 +23,6 @@ from agrilake.llm.words import Words
 from agrilake.operators.reuse import materialize
 
 PASSAGE_WORDS = 32
-_STRIDE = PASSAGE_WORDS // 2
 _TERM_BITS = 18
 _CLOSING_WORDS = 4
 _PRODUCTS_PER_BLOCK = 1 << 20
@@ -61,11 +60,12 @@ class Passages:
     start: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.Array, min_words: int = 1) -> "Passages":
+    def of(cls, block: pa.Array, min_words: int = 1, stride: int = PASSAGE_WORDS // 2) -> "Passages":
+        """A passage every `stride` words, until one reaches the end of its text."""
         words = Words.normalized(block)
-        counts = np.maximum(1, (words.lengths - 1) // _STRIDE) * (words.lengths >= max(1, min_words))
-        text, number = unfold(counts)
-        return cls(words.hashes(), words.bounds, text, words.bounds[text] + number * _STRIDE)
+        counts = np.maximum(1, (words.lengths - PASSAGE_WORDS - 1) // stride + 2)
+        text, number = unfold(counts * (words.lengths >= max(1, min_words)))
+        return cls(words.hashes(), words.bounds, text, words.bounds[text] + number * stride)
 
     def words(self, which: np.ndarray | slice = slice(None), margin: int = 0) -> np.ndarray:
         """A row of hashes for each passage, with `margin` more words on both sides; 0 beyond its text."""
@@ -239,7 +239,8 @@ def _item_groups(benchmark: DataFrame, most_chars: int) -> Iterator[list[Row]]:
 
 
 def _term_counts(block: pa.Array) -> SparseRows:
-    return Passages.of(block).term_counts()
+    """The rows behind the weights and the decomposition. These passages do not overlap, so every word counts once."""
+    return Passages.of(block, stride=PASSAGE_WORDS).term_counts()
 
 
 def _in_blocks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:

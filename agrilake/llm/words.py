@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from agrilake.llm.blocks import as_lists, changes, offsets, unfold
+from agrilake.llm.blocks import as_binaries, changes, flat_bytes, offsets, unfold
 
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# Capitals become small letters and signs spaces. Most text is ASCII, for which this table is far faster than a pattern.
+_ASCII_FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,12 +53,12 @@ class Words:
     @classmethod
     def normalized(cls, texts: pa.Array) -> "Words":
         """The runs of letters, marks and digits, in lower case."""
-        raw = cls.between_spaces(texts)
-        parts = cls.of_lists(pc.split_pattern_regex(pc.utf8_lower(raw.spellings), r"[^\pL\pM\pN]+"))
-        expanded = as_lists(parts.bounds, parts.codes).take(raw.codes)
+        bounds, content = flat_bytes(texts)
+        folded = as_binaries(bounds, np.frombuffer(content.tobytes().translate(_ASCII_FOLDING), np.uint8))
+        words = cls.between_spaces(pc.replace_substring_regex(folded.view(pa.string()), r"[^\pL\pM\pN ]", " "))
         # In upper case ß becomes SS and both sigmas become one, so only these forms are the same in either case.
-        spellings = pc.replace_substring(pc.replace_substring(parts.spellings, "ß", "ss"), "ς", "σ")
-        return cls(spellings, expanded.values.to_numpy(), expanded.offsets.to_numpy()[raw.bounds].astype(np.int64))
+        spellings = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words.spellings), "ß", "ss"), "ς", "σ")
+        return cls(spellings, words.codes, words.bounds)
 
     @property
     def lengths(self) -> np.ndarray:
