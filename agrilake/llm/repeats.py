@@ -21,14 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named
-from agrilake.llm.blocks import Columns, as_binaries, as_lists, changes, flat_bytes, map_batches, map_blocks, offsets, text_blocks, unfold
+from agrilake.llm.blocks import (
+    Columns,
+    as_binaries,
+    as_lists,
+    changes,
+    flat_bytes,
+    map_batches,
+    map_blocks,
+    offsets,
+    text_blocks,
+    unfold,
+)
 from agrilake.llm.documents import identified, texts
 from agrilake.llm.phrases import Parse, Parser
 from agrilake.operators.joins import lookup
 from agrilake.operators.reuse import intermediate_tables, materialize
 
 CROWDED_CONTEXTS = 1024
-_CONTEXTS_PER_BUCKET = 8192
+_CONTEXTS_PER_BUCKET = 2048
 _CONTEXTS_PER_BATCH = 16_384
 
 
@@ -47,7 +58,7 @@ def remove_repeats(documents: DataFrame, window: int = 100, crowded_contexts: in
     documents = identified(texts(documents))
     with intermediate_tables(documents.sparkSession, "repeats") as keep:
         lone = keep(_lone_phrases(documents, parser))
-        contexts = keep(_distinct_contexts(documents.join(lone, "doc_id", "left"), parser))
+        contexts = keep(_earliest(keep(_shared_contexts(documents.join(lone, "doc_id", "left"), parser))))
         firsts = _first_windows(contexts, parser, crowded_contexts, keep)
         verdicts = materialize(lone.join(firsts, "doc_id", "full"), "first-windows")
     return map_blocks(
@@ -71,8 +82,8 @@ def _lone_phrases(documents: DataFrame, parser: Parser) -> DataFrame:
     return _per_document(by_word.agg(F.expr("bit_or(shiftleft(1L, ordinal % 64))").alias("bits")), "lone")
 
 
-def _distinct_contexts(documents: DataFrame, parser: Parser) -> DataFrame:
-    """The contexts of all phrases that are not lone, each with the place where it first occurs."""
+def _shared_contexts(documents: DataFrame, parser: Parser) -> DataFrame:
+    """The contexts of all phrases that are not lone, each with the place where its block of texts first has it."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches):
@@ -88,9 +99,11 @@ def _distinct_contexts(documents: DataFrame, parser: Parser) -> DataFrame:
                 place = block["doc_id"].take(parse.text[some]), parse.ordinal[some]
                 yield parser.trigger_hashes(content, trigger), lead, coded.dictionary, *place
 
-    schema = "trigger bigint, lead int, context binary, doc_id bigint, ordinal int"
-    by_context = map_batches(documents, contexts, schema).groupBy("trigger", "lead", "context")
-    earliest = by_context.agg(F.min(F.struct("doc_id", "ordinal")).alias("place"))
+    return map_batches(documents, contexts, "trigger bigint, lead int, context binary, doc_id bigint, ordinal int")
+
+
+def _earliest(contexts: DataFrame) -> DataFrame:
+    earliest = contexts.groupBy("trigger", "lead", "context").agg(F.min(F.struct("doc_id", "ordinal")).alias("place"))
     return earliest.select("trigger", "lead", "context", "place.*")
 
 
@@ -128,14 +141,7 @@ def _cut_out_repeats(parser: Parser, block: pa.RecordBatch) -> Columns:
     bounds, content = flat_bytes(block["text"])
     parse = parser.parse(bounds, content)
     firsts = np.where(_is_lone(block["lone"], parse), -1, _bits_at(block["firsts"], parse, parse.ordinal))
-    repeating = np.flatnonzero(~firsts & ((1 << parse.windows) - 1))
-    run, offset = unfold(parse.windows[repeating])
-    phrase = repeating[run]
-    is_repeat = firsts[phrase] >> offset & 1 == 0
-    text, position = parse.text[phrase][is_repeat], (parse.start[phrase] + offset)[is_repeat]
-
-    opens = changes(text) | (np.diff(position, prepend=0) > parser.window)
-    text, starts, ends = text[opens], position[opens], position[np.roll(opens, -1)] + parser.window
+    text, starts, ends = _covered_runs(parse, firsts, parser.window)
     spans = pa.StructArray.from_arrays([starts - bounds[text], ends - starts], ["start", "length"])
     span_bounds = offsets(np.bincount(text, minlength=len(block)))
 
@@ -145,6 +151,22 @@ def _cut_out_repeats(parser: Parser, block: pa.RecordBatch) -> Columns:
     return block["doc_id"], np.diff(bounds), as_lists(span_bounds, spans), kept
 
 
+def _covered_runs(parse: Parse, firsts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of each maximal run of bytes under windows whose bit in `firsts` is not set.
+
+    A phrase without any first window is one piece, and any other is looked at window by window.
+    """
+    every_window = (1 << parse.windows) - 1
+    firsts = firsts & every_window
+    pieces = np.select([firsts == every_window, firsts == 0], [0, 1], parse.windows)
+    phrase, offset = unfold(pieces)
+    is_repeat = firsts[phrase] >> offset & 1 == 0
+    phrase, starts = phrase[is_repeat], (parse.start[phrase] + offset)[is_repeat]
+    text, ends = parse.text[phrase], starts + (parse.windows - pieces)[phrase] + window
+    opens = changes(text) | (starts > np.roll(ends, 1))
+    return text[opens], starts[opens], ends[np.roll(opens, -1)]
+
+
 def _per_document(masks: DataFrame, name: str) -> DataFrame:
     """A document's masks as one list, which is no larger than its text."""
     return masks.groupBy("doc_id").agg(F.collect_list(F.struct("index", "bits")).alias(name))
