@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrilake.functions.structs import named, record
-from agrilake.operators.joins import lookup
+from agrilake.operators.joins import lookup, not_matching
+from agrilake.operators.reuse import materialize
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
+TURNS_PER_PART = 256
+CROWDED_EVENTS = 16_384
 _MARKER_TAIL = r"(?=\\*+(?:turn|text|/turn)>)"
 _MESSAGE = ["conv_id", "turn", "message_id"]
 _RESETS = ["message", "edit", "regenerate", "delete"]
@@ -36,14 +39,10 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _MARKER_TAIL, "<")
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages: `conv_id`, `turn`, `message_id`, `role` and `text`.
-
-    A message is its last replacing event followed by the deltas from that `seq` on; it is gone if that event deletes
-    it. What was replaced is dropped before anything is collected, so no task holds more than a final message.
+def thin_log(events: DataFrame, crowded_events: int = CROWDED_EVENTS) -> DataFrame:
+    """A log with the same fold, in which a message of over `crowded_events` events has no replaced or repeated ones.
 
-    An event delivered twice counts once, and events of a null or unknown kind are ignored. A null `seq` comes first,
-    and ties are ordered by kind and text. Null texts and roles are empty; null is a value of the keys like any other.
+    Those messages are found by counting in the tasks, for which no text is read.
     """
     events = events.where(F.col("kind").isin(*_RESETS, "delta")).select(
         *_MESSAGE,
@@ -51,19 +50,42 @@ def fold_events(events: DataFrame) -> DataFrame:
         "role",
         *named(seq=F.coalesce(F.col("seq").cast("bigint"), F.lit(-(2**63))), text=F.coalesce("text", F.lit(""))),
     )
-    is_delta = F.col("kind") == "delta"
-    heads = events.groupBy(*_MESSAGE).agg(
+    last_reset = F.max(F.when(F.col("kind") != "delta", F.col("seq")))
+    counted = events.groupBy(*_MESSAGE).agg(
+        _last_role(), *named(events=F.count("*"), live_from=F.coalesce(last_reset, F.min("seq")))
+    )
+    crowded = materialize(counted.where(F.col("events") > crowded_events), "crowded-messages")
+    live = lookup(events.drop("role"), crowded, _MESSAGE).where("seq >= live_from")
+    return not_matching(events, crowded, _MESSAGE).unionByName(live.select(events.columns).distinct())
+
+
+def fold_events(
+    events: DataFrame, *, turns_per_part: int = TURNS_PER_PART, crowded_events: int = CROWDED_EVENTS
+) -> DataFrame:
+    """The final messages: `conv_id`, `turn`, `message_id`, `role` and `text`.
+
+    A message is its last replacing event followed by the deltas from that `seq` on; it is gone if that event deletes
+    it. The texts are shuffled once, by conversation and part, and `render` needs no other shuffle for the same parts.
+    `thin_log` comes first, so that a runaway message brings no more into its task than its final text.
+
+    An event delivered twice counts once, and events of a null or unknown kind are ignored. A null `seq` comes first,
+    and ties are ordered by kind and text. Null texts and roles are empty; null is a value of the keys like any other.
+    """
+    part, is_delta, reset = _part(turns_per_part), F.col("kind") == "delta", F.col("reset")
+    by_message = thin_log(events, crowded_events).repartition("conv_id", part).groupBy(part, *_MESSAGE)
+    histories = by_message.agg(
         F.max(F.when(~is_delta, F.struct("seq", "kind", "text"))).alias("reset"),
-        F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"].alias("role"),
+        F.sort_array(F.collect_set(F.when(is_delta, F.struct("seq", "text")))).alias("deltas"),
+        _last_role(),
     )
-    deltas = events.where(is_delta).select(*_MESSAGE, "seq", "text").distinct()
-    live = lookup(deltas, heads, _MESSAGE).where(F.col("reset").isNull() | (F.col("seq") >= F.col("reset.seq")))
-    tails = live.groupBy(*_MESSAGE).agg(joined_in_order(F.col("text"), F.col("seq")).alias("tail"))
-    messages = lookup(heads.where(~F.col("reset.kind").eqNullSafe("delete")), tails, _MESSAGE, "left")
-    return messages.select(*_MESSAGE, *named(role=F.concat_ws("", "role"), text=F.concat_ws("", "reset.text", "tail")))
+    tail = F.filter("deltas", lambda delta: reset.isNull() | (delta["seq"] >= reset["seq"]))
+    final = named(role=F.concat_ws("", "role"), text=F.concat_ws("", reset["text"], tail["text"]))
+    return histories.where(~reset["kind"].eqNullSafe("delete")).select(*_MESSAGE, *final)
 
 
-def render(messages: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 256) -> DataFrame:
+def render(
+    messages: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """`conv_id`, `part`, the `formatted` text and its `loss_spans`, the escaped texts of the `loss_roles`.
 
     A span has a `start`, from 0, and a `length` in code points. So that an endless conversation fills neither one task
@@ -75,7 +97,7 @@ def render(messages: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), t
     turns = messages.select(
         *_MESSAGE,
         *named(
-            part=F.expr(f"turn div {turns_per_part:d}"),
+            part=_part(turns_per_part),
             rendered=F.concat(opening, body, F.lit(TURN_END)),
             body_length=F.length(body),
             is_learnt=F.col("role").isin(*loss_roles),
@@ -110,3 +132,11 @@ def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
 def joined_in_order(text: Column, order: Column) -> Column:
     """An aggregate: the texts of a group one after the other."""
     return F.array_join(F.sort_array(F.collect_list(record(order=order, text=text)))["text"], "")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"turn div {turns_per_part:d}")
+
+
+def _last_role() -> Column:
+    return F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"].alias("role")

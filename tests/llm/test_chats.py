@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from agrilake.llm import chats
@@ -19,7 +20,8 @@ def read_back(parts) -> list[dict]:
     return rows_of(parts.withColumns(read).orderBy("conv_id", F.asc_nulls_last("part")))
 
 
-def test_the_fold_equals_applying_the_events_one_by_one():
+@pytest.mark.parametrize("crowded_events", [0, 14, chats.CROWDED_EVENTS])
+def test_the_fold_equals_applying_the_events_one_by_one(crowded_events):
     draw = random.Random(9)
     kinds = ["message", "edit", "regenerate", "delete", *["delta"] * 8]
     events = [
@@ -35,13 +37,31 @@ def test_the_fold_equals_applying_the_events_one_by_one():
             state[*key, role] = None if kind == "delete" else text
 
     delivered = draw.sample(events + events[::7], len(events) + len(events[::7]))
-    folded = chats.fold_events(frame(EVENTS, delivered).withColumns({"reset": F.lit(1), "tail": F.lit(2)}))
+    log = frame(EVENTS, delivered).withColumns(dict.fromkeys(["reset", "deltas", "events", "live_from"], F.lit(1)))
+    folded = chats.fold_events(log, crowded_events=crowded_events)
 
     assert tuples_of(folded) == sorted((*key, text) for key, text in state.items() if text is not None)
     assert "Python" not in physical_plan(chats.render(folded))
 
 
-def test_nulls_and_ties_in_a_log():
+def test_folding_and_rendering_share_one_shuffle():
+    events = [(at % 7, at // 7, 0, 0, "message", "user", f"text {at}") for at in range(70)]
+    parts = chats.render(chats.fold_events(frame(EVENTS, events)))
+    assert len(parts.collect()) == 7
+    executed = physical_plan(parts).split("== Initial Plan ==")[0]
+    assert executed.count("Exchange hashpartitioning") == 1
+
+
+def test_a_runaway_message_is_reduced_before_its_conversation_is_gathered():
+    drafts = [(1, 0, 0, seq, "regenerate", None if seq else "assistant", f"draft {seq}") for seq in range(2000)]
+    log = frame(EVENTS, [*drafts, *[(1, 0, 0, 2000, "delta", None, "!")] * 2000, (2, 0, 0, 0, "message", "user", "a")])
+    assert chats.thin_log(log, 100).count() == 3
+    folded = chats.fold_events(log, crowded_events=100)
+    assert tuples_of(folded) == [(1, 0, 0, "assistant", "draft 1999!"), (2, 0, 0, "user", "a")]
+
+
+@pytest.mark.parametrize("crowded_events", [0, chats.CROWDED_EVENTS])
+def test_nulls_and_ties_in_a_log(crowded_events):
     events = [
         (None, None, None, None, "message", None, None),
         (None, None, None, 1, "delta", None, "x"),
@@ -53,7 +73,7 @@ def test_nulls_and_ties_in_a_log():
         (1, 0, 0, 9, "typing", "ghost", "ignored"),
         (1, 1, 0, 9, None, "ghost", "ignored"),
     ]
-    folded = chats.fold_events(frame(EVENTS, events))
+    folded = chats.fold_events(frame(EVENTS, events), crowded_events=crowded_events)
     assert tuples_of(folded) == [(None, None, None, "", "x"), (1, 0, 0, "user", "b12")]
 
 
