@@ -15,12 +15,14 @@ def identified(documents: DataFrame) -> DataFrame:
     """One row per `doc_id`, with all columns, for operators whose results refer to documents by id.
 
     A row without an id cannot be referred to and is left out. Of rows that share an id, the one with the greatest text
-    counts. Only the ids are shuffled to find out whether there are any.
+    counts, and of those the one with the greatest hash, so that a retried task picks the same. Only the ids are
+    shuffled to find out whether there are any.
     """
     documents = documents.where(F.col("doc_id").isNotNull())
     if documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
         return documents
-    winner = F.max_by(F.struct("*"), F.coalesce("text", F.lit("")))
+    row = F.struct("*")
+    winner = F.max_by(row, F.struct(F.coalesce("text", F.lit("")), F.xxhash64(row.cast("string"))))
     return documents.groupBy("doc_id").agg(winner.alias("winner")).select("winner.*")
 
 
