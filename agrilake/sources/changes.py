@@ -70,6 +70,10 @@ class ChangeTable:
             rows = self._merged(rows, F.col("_change"), ~F.col("_deleted"))
         return (rows if self.spec.aggregates else rows.where(~F.col("_deleted"))).select(*self.schema.names)
 
+    def change_count(self) -> int:
+        """How many changes a reader has to merge."""
+        return len(self._changes())
+
     def last_change(self) -> DataFrame:
         """The rows that the newest change stored."""
         return self._stored(self._changes()[-1:]).where(~F.col("_deleted")).select(*self.schema.names)

@@ -13,6 +13,9 @@ from agrilake.sources.tables import Table, TableSpec
 
 log = logging.getLogger("agrilake")
 
+# An hour of batches at the write-behind interval.
+COMPACT_AFTER = 1200
+
 
 class Warehouse:
     """The tables under `root`. Without a root it is a new scratch folder that ends with the application.
@@ -20,10 +23,19 @@ class Warehouse:
     Hash-partitioned tables have `buckets` partitions, by default one per core of the cluster. The number is
     noted in the folder on first use and holds from then on. It sets how little a small change rewrites; it does
     not limit parallelism, since a partition has as many files as its size calls for.
+
+    A stream is the only writer of its change tables, so it compacts one itself once that has `compact_after` changes.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        buckets: int | None = None,
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.spark = configure(spark)
+        self.compact_after = compact_after
         self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
         noted = (self.root / "_buckets").names()
         self.buckets = int(noted[0]) if noted else buckets or spark.sparkContext.defaultParallelism

@@ -1,10 +1,11 @@
 """Running a function on every micro-batch of a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from agrilake.sources.changes import ChangeTable
 from agrilake.sources.tables import Load
 from agrilake.sources.warehouse import Warehouse
 
@@ -15,18 +16,27 @@ def start_batches(
     job: str,
     process: Callable[[DataFrame, Load], object],
     interval: str | None,
+    tables: Sequence[ChangeTable] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `process(batch, load)` for each batch; after a stop, Spark repeats the unfinished one as it was.
 
     Progress is kept in the warehouse, because the tables remember batches by their numbers: keep or discard the
-    checkpoint and the tables together.
+    checkpoint and the tables together. The `tables` that the batches change are compacted between them when they are
+    due, so that a stream that runs for months does not get slower with every batch.
     """
+
+    def process_and_compact(batch: DataFrame, batch_id: int) -> None:
+        process(batch, Load(job, batch_id))
+        for table in tables:
+            if table.change_count() >= warehouse.compact_after:
+                table.compact()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{job}"))
         .outputMode(output_mode)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, batch_id: process(batch, Load(job, batch_id)))
+        .foreachBatch(process_and_compact)
         .start()
     )

@@ -29,7 +29,10 @@ def start_write_behind(
     writes: DataFrame, warehouse: Warehouse, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Drain the queue of sensor writes into the store, one bulk upsert per interval."""
-    return start_batches(writes, warehouse, "write_behind", lambda batch, _: store.flush(warehouse, batch), interval)
+    table = warehouse.table(store.WRITE_BEHIND_STORE)
+    return start_batches(
+        writes, warehouse, "write_behind", lambda batch, _: store.flush(warehouse, batch), interval, [table]
+    )
 
 
 def start_farm_stats(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -37,4 +40,6 @@ def start_farm_stats(readings: DataFrame, warehouse: Warehouse, interval: str |
     farms = collection.with_measures(readings).dropna(subset="farm_id").groupBy("farm_id")
     stats = farms.agg(F.count("*").alias("reading_count"), *collection.mean_conditions(), collection.last_reading_at())
     table = warehouse.table(FARM_STATS)
-    return start_batches(stats, warehouse, "farm_stats", lambda changed, _: table.upsert(changed), interval, "update")
+    return start_batches(
+        stats, warehouse, "farm_stats", lambda changed, _: table.upsert(changed), interval, [table], "update"
+    )

@@ -61,7 +61,7 @@ def start_migration(
         index.upsert(documents.read([load.number]).groupBy("shard").agg(*counts), load=load)
 
     usable = readings.where(register.is_migratable()).drop("extra")
-    return start_batches(usable, warehouse, "migration", migrate, interval)
+    return start_batches(usable, warehouse, "migration", migrate, interval, [index])
 
 
 def activity_spans(readings: DataFrame, longest_gap: timedelta) -> DataFrame:
@@ -118,7 +118,7 @@ def start_outages(
             with persisted(shorten_silences(before, spans, longest_gap)) as after:
                 table.upsert(after.subtract(before), deleted=before.subtract(after))
 
-    return start_batches(readings.select("sensor_id", "ts_utc"), warehouse, "outages", absorb, interval)
+    return start_batches(readings.select("sensor_id", "ts_utc"), warehouse, "outages", absorb, interval, [table])
 
 
 def outages(warehouse: Warehouse) -> DataFrame:

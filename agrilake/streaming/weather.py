@@ -94,12 +94,14 @@ def start_rollup(
         with persisted(rollups.hourly_totals(batch)) as totals:
             rollups.store_periods(daily, _absorb_hours(hourly, totals, load), clock())
 
-    return start_batches(observations.select(*ROLLUP_INPUT), warehouse, "weather_rollup", absorb, interval)
+    needed = observations.select(*ROLLUP_INPUT)
+    return start_batches(needed, warehouse, "weather_rollup", absorb, interval, [hourly, daily])
 
 
 def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: datetime) -> StreamingQuery:
     """One scheduled run: take what has arrived since the last, and refresh the days, months and snapshots touched."""
-    hourly, daily, monthly = map(warehouse.table, (SYNCED_HOURLY, SYNCED_DAILY, SYNCED_MONTHLY))
+    tables = [warehouse.table(spec) for spec in (SYNCED_HOURLY, SYNCED_DAILY, SYNCED_MONTHLY, SYNCED_SNAPSHOTS)]
+    hourly, daily, monthly, snapshots = tables
 
     def sync(batch: DataFrame, load: Load) -> None:
         with persisted(rollups.hourly_totals(batch)) as totals:
@@ -111,7 +113,7 @@ def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: d
             months_loaded = rollups.store_periods(monthly, recomputed, as_of)
 
             periods = [table.read(like=stations) for table in (daily, monthly)]
-            warehouse.table(SYNCED_SNAPSHOTS).upsert(serving.all_snapshots(*periods, "station_id", as_of))
+            snapshots.upsert(serving.all_snapshots(*periods, "station_id", as_of))
             warehouse.report(
                 "weather_sync",
                 batch_id=load.number,
@@ -122,7 +124,7 @@ def start_scheduled_sync(observations: DataFrame, warehouse: Warehouse, as_of: d
                 months_loaded=months_loaded,
             )
 
-    return start_batches(observations.select(*ROLLUP_INPUT), warehouse, "weather_sync", sync, interval=None)
+    return start_batches(observations.select(*ROLLUP_INPUT), warehouse, "weather_sync", sync, None, tables)
 
 
 def start_deduplication(observations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -132,4 +134,4 @@ def start_deduplication(observations: DataFrame, warehouse: Warehouse, interval:
     def keep_latest(batch: DataFrame, _: Load) -> None:
         table.upsert(table.merged(batch))
 
-    return start_batches(observations, warehouse, "observation_dedup", keep_latest, interval)
+    return start_batches(observations, warehouse, "observation_dedup", keep_latest, interval, [table])

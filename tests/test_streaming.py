@@ -4,8 +4,10 @@ import random
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ from agrilake.sources import schemas
 from agrilake.sources.changes import ChangeTable
 from agrilake.sources.files import arriving_files
 from agrilake.sources.tables import Table
+from agrilake.sources.warehouse import COMPACT_AFTER, Warehouse
 from agrilake.streaming import queries, readings, soil, weather
 from tests.sql_cases import CASES
 from tests.support import STOPPED, assert_same_rows, at, data_files, rows_of, run_sql, stopping, stored_rows, tuples_of
@@ -53,8 +56,8 @@ def shuffled_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def resumed(spark, shuffled_dir, tmp_path_factory) -> dict[object, Future]:
+@pytest.fixture(scope="module", params=[COMPACT_AFTER, 2], ids=["appending", "compacting"])
+def resumed(request, spark, shuffled_dir, tmp_path_factory) -> dict[object, Future]:
     """Every job's result after it was stopped and run again. The jobs run side by side in one warehouse."""
     root = str(tmp_path_factory.mktemp("warehouse"))
 
@@ -64,6 +67,7 @@ def resumed(spark, shuffled_dir, tmp_path_factory) -> dict[object, Future]:
         return rows_of(job(spark, shuffled_dir, root=root))
 
     with ExitStack() as patches, ThreadPoolExecutor(len(STOPS)) as pool:
+        patches.enter_context(patch.object(queries, "Warehouse", partial(Warehouse, compact_after=request.param)))
         for spec, *call in STOPS.values():
             path = f"{root}/{spec.name}"
             patches.enter_context(stopping(*call, counts=lambda writer, path=path: writer.folder.path == path))
@@ -75,6 +79,17 @@ def test_a_stream_stopped_inside_a_batch_resumes_exactly(awkward_dir, resumed, j
     assert_same_rows(resumed[job].result(), run_sql(CASES[job], awkward_dir))
 
 
+def test_a_stream_never_leaves_more_changes_than_its_warehouse_allows(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), compact_after=3)
+    table, rows, changes = warehouse.table(readings.FARM_STATS), awkward_tables()["farm_readings"], []
+    for part in range(4):
+        inbox = deliver(tmp_path / "inbox", "farm_readings", rows[part::4])
+        readings.start_farm_stats(arriving_files(spark, inbox, schemas.FARM_READINGS), warehouse).awaitTermination()
+        changes.append(table.change_count())
+    assert changes == [1, 2, 1, 2]
+    assert_same_rows(rows_of(table.read()), run_sql(CASES[queries.stream_farm_stats], awkward_dir))
+
+
 def test_a_scheduled_run_touches_only_what_its_new_rows_reach(spark, warehouse, tmp_path):
     def run(rows: list, as_of) -> None:
         inbox = deliver(tmp_path / "inbox", "weather_observations", rows)
