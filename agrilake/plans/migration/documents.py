@@ -80,7 +80,9 @@ def migrate(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, run:
     document = enriched_document(run)
     readings, readings_seen = counted(readings)
     merged = materialize(merge_readings(readings, sensors).drop("sensor_id", "model"), "merged")
-    shards.write_shards(merged, document, warehouse.path(SHARDS_FOLDER))
+    reading_count = readings_seen()
+    is_large = reading_count > shards.MAX_PLAIN_READINGS
+    shards.write_shards(merged, document, warehouse.path(SHARDS_FOLDER), compressed=is_large)
     counts = merged.groupBy("shard").agg(*named(doc_count=F.count("*"), first_reading_id=F.min("reading_id")))
     index = shards.write_index(counts, warehouse.path(INDEX_FOLDER))
 
@@ -89,7 +91,7 @@ def migrate(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame, run:
     warehouse.report(
         "migrate",
         sensors=sensors.count(),
-        readings=readings_seen(),
+        readings=reading_count,
         documents=document_count or 0,
         shards=shard_count,
         preview=[row.asDict(recursive=True) for row in preview],

@@ -1,5 +1,6 @@
 """The files that the migrations write, their verification, and the anomaly model."""
 
+import gzip
 import json
 import random
 from collections import Counter
@@ -28,6 +29,11 @@ def exports(readings: list = READINGS, sensors: list = SENSORS) -> tuple:
     return frame("soil_readings", readings), frame("sensors", sensors)
 
 
+def many_readings(count: int) -> list[tuple]:
+    """Readings that all belong to one shard."""
+    return [(100 + step, 1, "2026-06-28T10:00:00Z", step % 997 / 10, step % 31 + 0.5, 3.9) for step in range(count)]
+
+
 def test_documents_carry_their_lineage_and_the_report_their_counts(warehouse):
     with stopped_at(shards, "write_index"):
         documents.migrate(warehouse, *exports(), RUN)
@@ -56,6 +62,26 @@ def test_exports_are_read_from_delivered_json_arrays(spark, tmp_path):
     assert tuples_of(migrated, "reading_id", "lineage", "shard") == [(8, "UNKNOWN/2026", "readings_F_2026")]
 
 
+def test_the_shards_of_a_large_export_are_compressed_without_changing_a_document(spark, warehouse):
+    paths = [warehouse.path(documents.SHARDS_FOLDER), warehouse.path("readings_by_farm_id_day/shards")]
+
+    def write(readings: list) -> None:
+        documents.migrate(warehouse, *exports(readings), RUN)
+        shards.shard_readings(warehouse, *exports(readings), key=["farm_id", "day"])
+
+    write(READINGS)
+    plain = {path: json_lines(path) for path in paths}
+    write(READINGS + many_readings(12_000))
+
+    for path in paths:
+        stored = [file.read_bytes() for file in sorted(Path(path).rglob("part-*"))]
+        lines = [line for content in stored for line in gzip.decompress(content).splitlines()]
+        assert len(lines) == 12_004
+        assert sum(map(len, stored)) < sum(map(len, lines)) / 5
+        assert [document for document in map(json.loads, lines) if document["reading_id"] < 100] == plain[path]
+        assert shards.read_shard(spark, path, "readings_F/1_2026-06-28", "shard string").count() == 12_000
+
+
 def test_verification_finds_altered_and_broken_documents(warehouse):
     documents.migrate(warehouse, *exports(), RUN)
 

@@ -145,6 +145,12 @@ def test_json_arrays_are_bounded_and_read_back_exactly(spark, tmp_path):
     assert tuples_of(read) == values
 
 
+def test_json_arrays_take_a_fraction_of_their_text(spark, tmp_path):
+    files.write_json_arrays(spark.range(5000).toDF("reading_id"), str(tmp_path))
+    text = sum(len(line) for (line,) in tuples_of(spark.read.text(str(tmp_path))))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("part-*")) < text / 4
+
+
 @pytest.mark.parametrize("name", ["", "missing"])
 def test_reading_no_json_files_fails_clearly(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="no JSON files"):
