@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +10,11 @@ from agrilake.functions.arrays import names_where
 from agrilake.functions.numbers import or_zero
 from agrilake.functions.structs import named
 from agrilake.functions.text import row_hash
+from agrilake.operators.reuse import materialize
 from agrilake.plans.migration import register, shards
 from agrilake.plans.migration.documents import INDEX_FOLDER, SHARDS_FOLDER, content_checksum, merge_readings
 from agrilake.plans.migration.register import MEASURES, SENSOR_COLUMNS
+from agrilake.sources.files import broken_gzip_files
 from agrilake.sources.warehouse import Warehouse
 
 _STORED_FIELDS = """
@@ -28,14 +31,26 @@ def verify_shards(warehouse: Warehouse, readings: DataFrame, sensors: DataFrame)
     """The `shard_report` of the files that `documents.migrate` wrote, which are only read.
 
     A document counts for the shard that it names, and is misplaced outside that shard's folder. Lines that are no
-    JSON documents are counted under the null shard.
+    JSON documents are counted under the null shard, and so is the unreadable rest of a compressed file. Such files
+    are searched for only once reading has failed, so intact shards are read once.
     """
-    reader = warehouse.spark.read
-    stored = reader.json(warehouse.path(SHARDS_FOLDER), _STORED_FIELDS).select(
-        "*", "gps.*", "metadata.*", (F.col("safe_name") != shards.shard_folder(F.col("shard"))).alias("is_misplaced")
-    )
-    index = reader.json(warehouse.path(INDEX_FOLDER), "shard string, doc_count bigint")
-    return shard_report(merge_readings(readings, sensors), stored, index, _CONTENT)
+    spark, path = warehouse.spark, warehouse.path(SHARDS_FOLDER)
+    expected = merge_readings(readings, sensors)
+    index = spark.read.json(warehouse.path(INDEX_FOLDER), "shard string, doc_count bigint")
+    is_misplaced = (F.col("safe_name") != shards.shard_folder(F.col("shard"))).alias("is_misplaced")
+
+    def report(lines: DataFrame) -> DataFrame:
+        stored = lines.select("*", "gps.*", "metadata.*", is_misplaced)
+        return materialize(shard_report(expected, stored, index, _CONTENT), "verification")
+
+    try:
+        return report(spark.read.json(path, _STORED_FIELDS))
+    except Py4JJavaError:
+        broken = materialize(broken_gzip_files(spark, path), "broken")
+        if broken.isEmpty():
+            raise
+    readable = spark.read.option("ignoreCorruptFiles", True).json(path, _STORED_FIELDS)
+    return report(readable.unionByName(broken, allowMissingColumns=True))
 
 
 def audit_flat_shards(readings: DataFrame, sensors: DataFrame, documents: DataFrame, index: DataFrame) -> DataFrame:

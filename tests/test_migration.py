@@ -123,6 +123,40 @@ def test_an_existing_output_is_verified_without_being_rewritten(spark, warehouse
     assert json_lines(folder.path) == damaged
 
 
+def test_large_shards_are_verified_from_bounded_compressed_files_even_if_some_are_broken(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "input", soil_readings=READINGS + many_readings(50_001), sensors=SENSORS)
+
+    def verify(**options) -> list[tuple]:
+        report = queries.migrate_and_verify_shards(spark, data_dir, root=warehouse.root.path, **options)
+        return tuples_of(report, "shard", "stored_docs", "status")
+
+    def files_of(shard: str) -> list[Path]:
+        return list(Path(warehouse.path(documents.SHARDS_FOLDER), f"safe_name=readings_{shard}").glob("*.json.gz"))
+
+    def damage(shard: str, change) -> None:
+        (file,) = files_of(shard)
+        file.write_bytes(change(file.read_bytes()))
+        file.with_name(f".{file.name}.crc").unlink()
+
+    assert [status for *_, status in verify()] == ["ok"] * 5
+    sizes = [gzip.decompress(file.read_bytes()).count(b"\n") for file in files_of("F_1_2026-06-28")]
+    assert sum(sizes) == 50_001 and max(sizes) <= 50_000
+
+    # Damage made up for the test: a changed measure, a file that lacks its last bytes, and one cut after its header.
+    damage("F_1_2026-06-29", lambda packed: gzip.compress(gzip.decompress(packed).replace(b":21.0", b":12.0")))
+    damage("F_1_2026-06-30", lambda packed: packed[:-4])
+    damage("F2_2026-06-29", lambda packed: packed[:12])
+
+    assert verify(verify_only=True) == [
+        (None, 2, "wrong_count"),
+        ("readings_F/1_2026-06-28", 50_001, "ok"),
+        ("readings_F/1_2026-06-29", 1, "altered"),
+        ("readings_F/1_2026-06-30", 1, "ok"),
+        ("readings_F2_2026-06-29", 0, "wrong_count"),
+        ("readings_F2_2026-06-30", 1, "ok"),
+    ]
+
+
 def test_each_fault_of_an_earlier_migration_is_named(spark, awkward_dir):
     assert tuples_of(queries.stored_document_faults(spark, awkward_dir), "reading_id", "faults") == [
         (None, ["unknown", "repeated", "misplaced", "wrong_checksum"]),
