@@ -1,5 +1,6 @@
 """Column expressions at their limits. The malformed texts are made up for the tests."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agrilake.functions import arrays, json_values, numbers, text, times, vectors, weather
-from tests.support import at, rows_of, tuples_of
+from tests.support import at, physical_plan, rows_of, tuples_of
 from tests.tables import BAD_TIMES, INFINITY, NAN, frame
 
 
@@ -113,6 +114,17 @@ def test_safe_names_replace_each_character_once():
     check(text.safe_name, "string", [("a/b c.d-e_🌱", "a_b_c.d-e__")])
 
 
+def test_an_unsafe_character_is_found_at_either_end_of_a_name():
+    names = [name for code in range(0x180) for name in (f"{chr(code)}a", f"a{chr(code)}")] + ["", "x" * 50_000 + "/"]
+    cases = [(name, re.sub("[^A-Za-z0-9._-]", "_", name)) for name in names]
+    check(text.safe_name, "string", [*cases, (None, None)])
+
+
+def test_only_unsafe_names_are_rebuilt(spark):
+    plan = physical_plan(spark.range(1).select(text.safe_name(F.col("id").cast("string")).alias("name")))
+    assert re.search("CASE WHEN RLIKE.* ELSE regexp_replace", plan)
+
+
 def test_a_days_temperature_falls_back_on_the_midpoint_of_both_extremes():
     cases = [((20.0, 10.0, 13.0), 13.0), ((20.0, 10.0, None), 15.0), ((20.0, None, None), None)]
     day_type = "struct<high: double, low: double, mean: double>"
