@@ -1,6 +1,5 @@
 """The whole station job in one call: documents, observations, rollups and snapshots per city."""
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from agrilake.operators.reuse import materialize, persisted
 from agrilake.plans.stations import fetches, rollups, serving
 from agrilake.sources import files, schemas
 from agrilake.sources.snapshots import snapshot_table
+from agrilake.sources.tables import Table
 from agrilake.sources.warehouse import Warehouse
 
 CITY_DAILY = rollups.period_table("city_daily_station_weather", "city", "obs_date")
@@ -17,20 +17,44 @@ CITY_MONTHLY = rollups.period_table("city_monthly_station_weather", "city", "mon
 CITY_SNAPSHOTS = snapshot_table("city_station_snapshots")
 
 
-def _refresh_rollups(warehouse: Warehouse, cities: DataFrame, months: Collection[int], as_of: datetime) -> dict:
-    """Recompute these months of these cities from all their stored observations."""
-    observations = matching(warehouse.table(fetches.OBSERVATIONS).read(months), cities, ["city"])
-    daily, monthly = warehouse.table(CITY_DAILY), warehouse.table(CITY_MONTHLY)
-    with persisted(rollups.daily_weather(observations, "city")) as days:
-        return {
-            "days": rollups.store_periods(daily, days, as_of),
-            "months": rollups.store_periods(monthly, rollups.months_from_days(days, "city"), as_of),
-        }
+def _load_observations(
+    warehouse: Warehouse, documents: DataFrame, cities: DataFrame, as_of: datetime
+) -> tuple[dict, DataFrame]:
+    """Load the documents' observations. Returns the figures, and all observations of their cities and months.
+
+    The table is read back only if it held one of these months before. Otherwise they hold just what was loaded.
+    """
+    table = warehouse.table(fetches.OBSERVATIONS)
+    earlier_months, new = table.partitions(), fetches.unloaded_fetches(warehouse, documents)
+    figures = fetches.load_observations(warehouse, documents, as_of)
+    continued_months = table.partitions_of(table.within(fetches.observation_times(documents).dropna(), earlier_months))
+    if not continued_months:
+        return figures, fetches.as_stored(fetches.flatten_observations(new), as_of)
+    new_months = table.partitions() - earlier_months
+    return figures, matching(table.read([*continued_months, *new_months]), cities, ["city"])
+
+
+def _store_periods(table: Table, periods: DataFrame, cities: DataFrame, as_of: datetime) -> tuple[int, DataFrame]:
+    """Store cached days or months. Returns their number, and all periods of the cities.
+
+    A month that is new to the table holds only these periods, so it is not read back.
+    """
+    earlier_months = table.partitions()
+    loaded = rollups.store_periods(table, periods, as_of)
+    stored = matching(table.read(earlier_months), cities, ["city"]).select(*periods.columns)
+    return loaded, stored.unionByName(table.within(periods, table.partitions() - earlier_months))
 
 
-def _refresh_snapshots(warehouse: Warehouse, cities: DataFrame, as_of: datetime) -> dict:
-    days, months = (matching(warehouse.table(spec).read(), cities, ["city"]) for spec in (CITY_DAILY, CITY_MONTHLY))
-    return {"snapshots": warehouse.table(CITY_SNAPSHOTS).upsert(serving.all_snapshots(days, months, "city", as_of))}
+def _refresh_cities(warehouse: Warehouse, cities: DataFrame, observations: DataFrame, as_of: datetime) -> dict:
+    """Recompute the days and months of these observations, and then the cities' snapshots."""
+    with (
+        persisted(rollups.daily_weather(observations, "city")) as days,
+        persisted(rollups.months_from_days(days, "city")) as months,
+    ):
+        day_count, all_days = _store_periods(warehouse.table(CITY_DAILY), days, cities, as_of)
+        month_count, all_months = _store_periods(warehouse.table(CITY_MONTHLY), months, cities, as_of)
+        published = warehouse.table(CITY_SNAPSHOTS).upsert(serving.all_snapshots(all_days, all_months, "city", as_of))
+    return {"days": day_count, "months": month_count, "snapshots": published}
 
 
 def sync_fetch_files(warehouse: Warehouse, path: str, as_of: datetime) -> dict:
@@ -41,9 +65,7 @@ def sync_fetch_files(warehouse: Warehouse, path: str, as_of: datetime) -> dict:
     """
     with persisted(files.read_json(warehouse.spark, path, schemas.STATION_FETCHES)) as documents:
         figures = fetches.store_fetches(warehouse, documents, as_of)
-        figures |= fetches.load_observations(warehouse, documents, as_of)
         cities = materialize(documents.select("city").distinct(), "cities")
-        months = warehouse.table(fetches.OBSERVATIONS).partitions_of(fetches.observation_times(documents).dropna())
-    figures |= _refresh_rollups(warehouse, cities, months, as_of)
-    figures |= _refresh_snapshots(warehouse, cities, as_of)
+        loaded, observations = _load_observations(warehouse, documents, cities, as_of)
+        figures |= loaded | _refresh_cities(warehouse, cities, observations, as_of)
     return warehouse.report("sync_fetch_files", **figures)

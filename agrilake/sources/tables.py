@@ -66,6 +66,16 @@ class Table:
         """The partitions into which the rows fall."""
         return sorted(self.rows_per_partition(rows))
 
+    def partitions(self) -> set[int]:
+        """The partitions that are stored, including those that a stopped run had ready."""
+        self._staging.finish_stopped()
+        prefix = f"{self._partition_column}="
+        return {int(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)}
+
+    def within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
+        """The rows that fall into one of the partitions. If none is given, Spark does not compute the rows at all."""
+        return rows.where(self._partition.isin(sorted(partitions)))
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions, whose folders alone are listed."""
         if partitions is None:

@@ -2,10 +2,12 @@
 
 import json
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from agrilake.plans.stations import fetches, full_sync, queries, retention, rollups, serving
+from agrilake.sources.changes import ChangeTable
 from agrilake.sources.files import write_json
 from agrilake.sources.staging import Staging
 from agrilake.sources.tables import Table
@@ -77,6 +79,72 @@ def test_a_full_sync_stops_at_a_failure_and_resumes_without_doubling(warehouse,
     ]
 
 
+@pytest.fixture
+def sync_fetches(warehouse, tmp_path):
+    def sync(*documents: dict) -> dict:
+        write_json(frame("station_fetches", list(documents)), str(tmp_path / "fetches"))
+        return full_sync.sync_fetch_files(warehouse, str(tmp_path / "fetches"), FIRST_RUN)
+
+    return sync
+
+
+def published_overviews(warehouse) -> list[tuple]:
+    published = serving.read_monthly_snapshots(warehouse.table(full_sync.CITY_SNAPSHOTS).read(), "city", FIRST_RUN)
+    return tuples_of(serving.overviews(published, "city"), "city", "avg_temperature_c", "observation_count")
+
+
+def test_a_full_sync_does_not_read_back_the_months_that_it_began(sync_fetches):
+    read, tables_read = Table.read, set()
+
+    def noting(table: Table, *partitions):
+        rows = read(table, *partitions)
+        if rows.inputFiles():
+            tables_read.add(table.spec.name)
+        return rows
+
+    with patch.object(Table, "read", noting):
+        sync_fetches(MAY)
+        assert not tables_read
+        sync_fetches(JUNE)
+        assert fetches.OBSERVATIONS.name not in tables_read
+        assert {full_sync.CITY_DAILY.name, full_sync.CITY_MONTHLY.name} <= tables_read
+
+
+def test_a_full_sync_joins_new_months_with_stored_ones(warehouse, sync_fetches):
+    sync_fetches(MAY)
+    redelivered = fetch(1, "Ames", [report("2026-04-02T00:00:00Z", 99.0)])
+    sync_fetches(redelivered, fetch(4, "Ames", [report("2026-04-01T00:00:00Z", 0.0)]))
+    assert published_overviews(warehouse) == [("Ames", 5.0, 2)]
+
+    sync_fetches(MORE_OF_MAY, JUNE)
+    assert published_overviews(warehouse) == [("Ames", 7.5, 3), ("Bend", 30.0, 1)]
+
+
+def test_a_first_sync_and_its_rerun_agree_on_repeated_and_incomplete_fetches(warehouse, sync_fetches):
+    nameless = fetch(4, None, [report("2026-05-02T00:00:00Z", 5.0), report("2026-06-02T00:00:00Z", None), None])
+    for _ in range(2):
+        sync_fetches(MAY, MAY, nameless, fetch(5, "Bend", None), fetch(None, "Bend", [report(None)]))
+        months = warehouse.table(full_sync.CITY_MONTHLY).read()
+        expected = [(None, 5.0, 1), ("Ames", 10.0, 2)]
+        assert tuples_of(months, "city", "avg_temperature_c", "observation_count") == expected
+        assert published_overviews(warehouse) == expected[1:]
+
+
+def test_a_first_sync_that_stopped_before_listing_its_fetches_doubles_nothing(warehouse, sync_fetches):
+    with stopped_at(ChangeTable, "upsert"):
+        sync_fetches(MAY)
+    sync_fetches(MAY, JUNE)
+    assert published_overviews(warehouse) == [("Ames", 10.0, 1), ("Bend", 30.0, 1)]
+
+
+def test_a_month_that_a_stopped_sync_had_staged_is_not_taken_for_new(warehouse, sync_fetches):
+    sync_fetches(MAY)
+    with stopped_at(Staging, "publish", call=2):
+        sync_fetches(JUNE)
+    sync_fetches(fetch(4, "Bend", [report("2026-04-01T00:00:00Z", 10.0)]))
+    assert published_overviews(warehouse) == [("Ames", 10.0, 1), ("Bend", 20.0, 2)]
+
+
 def test_a_snapshot_is_versioned_json_with_the_newest_month_first():
     reports = [observation("A", "2026-04-01", 10.0, humidity=120.0), observation("A", "2026-06-01", 20.0)]
     months = rollups.monthly_weather(frame("weather_observations", reports))
